@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import ratio
@@ -29,26 +29,29 @@ def active_customers(sketches: DataFrame, windows: Sequence[int] = (7, 30, 365))
     The calendar is cut into stretches as long as the window. A window is then the start of one stretch
     plus the end of the one before, so a year costs no more merges than a week.
     """
-    span = sketches.agg(F.sequence(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).alias("numbers"))
-    days = span.select(F.explode("numbers").alias("number")).withColumn("day", F.date_from_unix_date("number"))
-    series = days.join(sketches, "day", "left").withColumn("window_days", F.explode(F.lit(list(windows))))
+    numbered = sketches.select(F.unix_date("day").alias("number"), "sketch")
+    span = numbered.agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    days = span.withColumn("window_days", F.explode(F.lit(list(windows))))
+    days = days.withColumn("number", F.explode(F.sequence(F.col("first") - F.col("window_days") + 1, "last")))
     stretch = Window.partitionBy("window_days", F.floor(F.col("number") / F.col("window_days")))
-    merged = F.hll_union_agg("sketch")
-    parts = series.select(
-        "number",
-        "window_days",
-        merged.over(stretch.orderBy("number")).alias("start"),
-        merged.over(stretch.orderBy(F.desc("number"))).alias("end"),
-        F.count("sketch").over(stretch.orderBy("number")).alias("start_days"),
-        F.count("sketch").over(stretch.orderBy(F.desc("number"))).alias("end_days"),
+
+    def merged(order: Column) -> Column:
+        # A union of no sketches has the default size, and would not merge with the others.
+        so_far = stretch.orderBy(order)
+        return F.when(F.count("sketch").over(so_far) > 0, F.hll_union_agg("sketch").over(so_far))
+
+    parts = days.join(numbered, "number", "left").withColumns(
+        {"up_to": merged(F.asc("number")), "from_on": merged(F.desc("number"))}
+    )
+    uses = F.stack(
+        F.lit(2),
+        *("number", "up_to", F.col("number") >= F.col("first")),
+        *(F.col("number") + F.col("window_days") - 1, "from_on", F.lit(False)),
     )
-    # A union of no sketches has the default size, and would coarsen any sketch merged with it.
-    start, end = (F.when(F.col(f"{part}_days") > 0, F.col(part)) for part in ("start", "end"))
-    last_day = F.col("number") + F.col("window_days") - 1
-    uses = F.stack(F.lit(2), "number", start, F.lit(True), last_day, end, F.lit(False))
-    per_window = parts.select("window_days", uses.alias("number", "sketch", "in_span")).groupBy("number", "window_days")
-    estimates = per_window.agg(F.hll_sketch_estimate(merged).alias("active_customers"), F.bool_or("in_span").alias("in_span"))
-    return estimates.where("in_span").select(F.date_from_unix_date("number").alias("day"), "window_days", "active_customers")
+    per_window = parts.select("window_days", uses.alias("ends", "sketch", "in_span")).groupBy("ends", "window_days")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    found = per_window.agg(estimate.alias("active_customers"), F.bool_or("in_span").alias("in_span"))
+    return found.where("in_span").select(F.date_from_unix_date("ends").alias("day"), "window_days", "active_customers")
 
 
 def order_value_quantiles(

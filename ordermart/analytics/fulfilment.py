@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import TOTAL, or_zero, ratio, total
-from ordermart.operators.joins import join_order_header, lookup
+from ordermart.functions.money import TOTAL, decimal_ratio, or_zero, ratio, total
+from ordermart.operators.joins import join_order_header, lookup, lookup_date, lookup_optional_date
 from ordermart.operators.quantiles import quantile, ranked_values
-from ordermart.operators.relational import distinct_rows, filter_present, sum_by
+from ordermart.operators.relational import conform_columns, distinct_rows, filter_present, sum_by
 from ordermart.operators.timeline import fill_gaps
 from ordermart.transforms.orders import distinct_items, distinct_orders, purchases
 from ordermart.transforms.parties import customer_states, product_categories, scores_per_order, seller_states
@@ -71,6 +71,23 @@ def delivery_by_lane(orders: DataFrame, items: DataFrame, customers: DataFrame,
     )
 
 
+def delivery_weekdays(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per purchase weekday, the orders and their share by delivery weekday; null stands for undelivered.
+
+    Both days are looked up in the date dimension, so weekdays are numbered as they are there.
+    """
+    dated = lookup_date(orders, dim_date, "order_purchase_timestamp", "purchase_key")
+    dated = lookup_optional_date(dated, dim_date, "order_delivered_customer_date", "delivery_key")
+    counts = dated.dropDuplicates(["order_id"]).groupBy("purchase_key", "delivery_key").count()
+    for role in ("purchase", "delivery"):
+        weekdays = conform_columns(dim_date, {"date_key": f"{role}_key", "day_of_week": f"{role}_weekday"})
+        counts = lookup(counts, weekdays, f"{role}_key", "left")
+    order_count = F.sum("count")
+    share = decimal_ratio(order_count, F.sum(order_count).over(Window.partitionBy("purchase_weekday")))
+    per_pair = counts.groupBy("purchase_weekday", "delivery_weekday")
+    return per_pair.agg(order_count.alias("order_count"), share.alias("order_share"))
+
+
 def category_review_scores(reviews: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Review scores per category and punctuality. A review counts once for each category in its order."""
     delivery = F.when(arrived_late(), "late").when(~arrived_late(), "on_time").otherwise(UNKNOWN)

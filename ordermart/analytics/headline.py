@@ -103,9 +103,14 @@ def feed_categories(
     return best_categories(sales.drop("units"), k)
 
 
-def feed_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    spans = order_months(orders).groupBy("customer_id").agg((F.min("month") < F.max("month")).alias("repeats"))
-    return _retention(spans.join(sole_customers(customers), "customer_id"), F.col("repeats"))
+def feed_retention(orders: DataFrame, customers: DataFrame, identities: DataFrame | None = None) -> DataFrame:
+    """A customer is an account, or given ``identities`` all the accounts with one ``identity_id``."""
+    spans = order_months(orders).groupBy("customer_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    spans = spans.join(sole_customers(customers), "customer_id")
+    if identities is not None:
+        per_person = spans.join(identities, "customer_id").groupBy("identity_id")
+        spans = per_person.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return _retention(spans, F.col("first") < F.col("last"))
 
 
 def order_months(orders: DataFrame) -> DataFrame:

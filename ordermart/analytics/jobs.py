@@ -104,6 +104,11 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
     return products.best_products(*read_inputs(spark, source_dir, ITEMS, ORDERS, PRODUCTS))
 
 
+def category_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each category's usual and extreme prices, against which mistyped ones stand out."""
+    return products.price_levels(*read_inputs(spark, source_dir, ITEMS, PRODUCTS))
+
+
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank all products by sales and class them by the first 80% and 95%."""
     return products.abc_classes(read_input(spark, source_dir, ITEMS))

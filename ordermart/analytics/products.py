@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import first_that_applies
-from ordermart.functions.money import ratio
+from ordermart.functions.money import ratio, round_money, total
 from ordermart.functions.times import month_start
 from ordermart.operators import baskets
 from ordermart.operators.joins import join_order_header, lookup
+from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import sum_by
 from ordermart.operators.windows import group_sum, over_blocks, row_number, running_sum
 from ordermart.sources.scratch import materialize
@@ -37,6 +38,18 @@ def best_products(items: DataFrame, orders: DataFrame, products: DataFrame, k: i
     return ranked.where(F.col("position") <= k).select("month", "category_name", "position", "product_id", "units", "sales")
 
 
+def price_levels(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, the units sold and their mean, exact median and exact 99th percentile price."""
+    priced = lookup(distinct_items(items), product_categories(products), "product_id")
+    ranked = ranked_values(priced, ["category_name"], "price", F.sum("price").alias("sales"))
+    return ranked.groupBy("category_name").agg(
+        F.sum("value_count").alias("units"),
+        round_money(total("sales") / F.sum("value_count")).alias("mean_price"),
+        quantile("price", 50).alias("median_price"),
+        quantile("price", 99).alias("p99_price"),
+    )
+
+
 def abc_classes(items: DataFrame) -> DataFrame:
     """Every product with sales, ranked, with its cumulative share of all sales and its class."""
     sales = sum_by(distinct_items(items), ["product_id"], sales="price").where("sales > 0")
@@ -51,7 +64,7 @@ def abc_classes(items: DataFrame) -> DataFrame:
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """The product pairs that share at least ``min_orders`` orders, with both confidences and the lift."""
     members = materialize(_order_products(items))
-    order_count = members.agg(F.count_distinct("basket")).scalar()
+    order_count = members.agg(F.count_distinct("basket").cast("double")).scalar()
     pairs = baskets.frequent_pairs(members, min_orders)
     return pairs.select(
         F.col("item_a").alias("product_a"),
@@ -59,7 +72,7 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
         "together",
         ratio("together", "baskets_a").alias("confidence_a"),
         ratio("together", "baskets_b").alias("confidence_b"),
-        (ratio("together", "baskets_a") * ratio(order_count, "baskets_b")).alias("lift"),
+        ratio(F.col("together") * order_count, F.col("baskets_a").cast("double") * F.col("baskets_b")).alias("lift"),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.analytics.headline import feed_retention
 from ordermart.functions.times import midnight
 from ordermart.history import customers, identities, orders, sellers
 from ordermart.operators.joins import lookup, lookup_key
@@ -90,3 +91,9 @@ def merge_order_updates(
 def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the accounts that shared person ids tie together, directly or through others."""
     return identities.resolve_identities(*read_inputs(spark, source_dir, CUSTOMERS, CUSTOMER_UPDATES))
+
+
+def retention_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure retention so that someone who returns under another account counts as a repeat customer."""
+    people = resolve_customer_identities(spark, source_dir)
+    return feed_retention(*read_inputs(spark, source_dir, ORDERS, CUSTOMERS), people)

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.operators.constraints import check_not_null, check_primary_key
+from ordermart.operators.constraints import check_primary_key
 from ordermart.operators.joins import not_stored
-from ordermart.operators.relational import union_all
 from ordermart.schemas import FACT_FEEDS, Table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, with_missing_feeds
 from ordermart.sources.scratch import materialize
-from ordermart.warehouse.audit import ConstraintError
+from ordermart.warehouse.audit import require_identified
 from ordermart.warehouse.facts import Screened, with_order_presence
 from ordermart.warehouse.star import DIMENSION_BUILDERS, build_dimension, in_waves, screen_fact
 
@@ -32,7 +31,7 @@ def append_delivery(delivery: Tables, warehouse: Database, wait_for_parents: boo
     With ``wait_for_parents``, items and payments need their order too, and rows whose parent hasn't
     arrived are returned, by feed, instead of being quarantined. Add them to the next delivery.
     """
-    _require_identified(delivery)
+    require_identified(delivery)
 
     def extend(table: Table, inputs: Tables) -> Tables:
         stored = warehouse.read_or_empty(table)
@@ -66,16 +65,3 @@ def _screen_new_rows(fact: Table, inputs: Tables, stored: DataFrame, needs_order
         rows = with_order_presence(rows, inputs[schemas.FACT_ORDERS])
         reason = F.coalesce(reason, F.when(F.isnull("has_order"), "unknown_order"))
     return replace(screened, rows=rows.withColumn("reason", reason)).materialized()
-
-
-def _require_identified(delivery: Tables) -> None:
-    """Refuse a delivery that lacks required values. Missing times merely send a row to quarantine."""
-    missing = union_all(
-        check_not_null(rows, [name for name in feed.required if name not in feed.times]).select(
-            F.concat_ws(".", F.lit(feed.name), "column_name").alias("column"), "n"
-        )
-        for feed, rows in delivery.items()
-    )
-    problems = [f"{column} required: {n} rows" for column, n in missing.collect()]
-    if problems:
-        raise ConstraintError("; ".join(sorted(problems)))

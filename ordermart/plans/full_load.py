@@ -19,19 +19,21 @@ def build_warehouse(spark: SparkSession, feeds: Tables) -> Tables:
     return in_waves(spark, feeds, draft_table)
 
 
-def rebuild(feeds: Tables, warehouse: Database, empty_staging: bool = False, enforce_widths: bool = False) -> Tables:
-    """Replace the warehouse by what the eight feeds hold, and return its tables as stored.
-
-    If a new table breaks a constraint, ``ConstraintError`` is raised and the old tables stay.
-    """
-    drafts = build_warehouse(warehouse.spark, stage_feeds(feeds, warehouse))
-    require_valid(warehouse.spark, drafts, STAR, enforce_widths)
-    stored = warehouse.write_all(drafts)
+def rebuild(feeds: Tables, warehouse: Database, empty_staging: bool = False) -> Tables:
+    """Stage the eight feeds and replace the warehouse by what they hold; return its tables as stored."""
+    stored = replace_tables(stage_feeds(feeds, warehouse), warehouse)
     if empty_staging:
         reset_staging(warehouse)
     return stored
 
 
+def replace_tables(staged: Tables, warehouse: Database) -> Tables:
+    """Replace all tables, unless a new one breaks a constraint: then ``ConstraintError`` leaves the old ones."""
+    drafts = build_warehouse(warehouse.spark, staged)
+    require_valid(warehouse.spark, drafts, STAR)
+    return warehouse.write_all(drafts)
+
+
 def analyse_export(spark: SparkSession, csv_dir: str, target_dir: str | None = None) -> Answers:
     """Load a folder of CSV feeds into a warehouse, and answer the headline questions from its tables."""
     return answers_from_warehouse(rebuild(read_export(spark, csv_dir), Database(spark, target_dir)))

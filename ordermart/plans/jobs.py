@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.relational import union_all
 from ordermart.plans import full_load, staging, versioned_load
-from ordermart.schemas import LANDING_LINES, REVIEWS, VERSIONED_STAR
+from ordermart.schemas import LANDING_LINES, REVIEWS, STAR, VERSIONED_STAR
 from ordermart.sources import csv_files, landing
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input
 from ordermart.sources.scratch import scratch_folder
-from ordermart.warehouse.star import table_totals
+from ordermart.warehouse.audit import violations
+from ordermart.warehouse.totals import table_totals
 
 
 def load_warehouse(
@@ -23,6 +25,12 @@ def load_warehouse(
     return table_totals(warehouse)
 
 
+def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Try a load without storing it, and list the constraints it would break, text widths included."""
+    drafts = full_load.build_warehouse(spark, read_feeds(spark, source_dir))
+    return union_all(violations(drafts, table, widths=True) for table in STAR)
+
+
 def load_versioned_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from cleansed feeds, tying each sale to its customer's and seller's version."""
     warehouse = Database(spark, target_dir)

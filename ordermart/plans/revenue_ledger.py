@@ -13,6 +13,7 @@ from ordermart.schemas import ORDERS, PAYMENTS
 from ordermart.session import run_together
 from ordermart.sources.batches import BatchTable, RunningTotals
 from ordermart.sources.database import Database
+from ordermart.sources.inputs import no_rows
 from ordermart.sources.scratch import materialize
 from ordermart.transforms.orders import purchases
 from ordermart.transforms.payments import distinct_payments
@@ -31,8 +32,10 @@ class RevenueLedger:
         self.waiting = BatchTable(database, "ledger_waiting", f"order_id string, {amounts}")
         self.revenue = RunningTotals(database, "ledger_revenue", f"month date, {amounts}", key=["month"])
 
-    def apply(self, delivery: int, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    def apply(self, delivery: int, orders: DataFrame | None = None, payments: DataFrame | None = None) -> DataFrame:
         """Take in a delivery and return the revenue so far. Numbers must rise; the last may be redone."""
+        orders = no_rows(self.spark, ORDERS.schema) if orders is None else orders
+        payments = no_rows(self.spark, PAYMENTS.schema) if payments is None else payments
         months = purchases(orders).select("order_id", month_start("purchase_day").alias("month"))
         unseen = {
             self.orders: not_stored(months, self.orders.all_rows(before=delivery), ORDERS.key),

@@ -28,9 +28,9 @@ def stage_feeds(feeds: Tables, database: Database) -> Tables:
     return run_together(database.spark, lambda feed: database.write_table(staging_table(feed), feeds[feed]), feeds)
 
 
-def stage_export(folder: str, database: Database) -> Tables:
-    """Stage the eight CSV feeds of an export folder. A record that doesn't fit its schema fails."""
-    return stage_feeds(read_export(database.spark, folder), database)
+def stage_export(folder: str, database: Database, feeds: Iterable[Table] = FEEDS) -> Tables:
+    """Stage the CSV feeds of an export folder. A record that doesn't fit its schema fails."""
+    return stage_feeds(read_export(database.spark, folder, feeds), database)
 
 
 def stage_if_clean(feeds: Tables, database: Database) -> DataFrame:

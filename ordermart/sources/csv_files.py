@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,14 @@ def read_feed(
     return reader.csv(path).select([_typed(feed, field) for field in feed.fields])
 
 
-def read_export(spark: SparkSession, folder: str) -> Tables:
-    """The eight feeds of an export folder."""
-    return {feed: read_feed(spark, feed, f"{folder}/{name}") for feed, name in FILE_NAMES.items()}
+def read_export(spark: SparkSession, folder: str, feeds: Iterable[Table] = schemas.FEEDS) -> Tables:
+    """The feeds of an export folder."""
+    return {feed: read_feed(spark, feed, f"{folder}/{FILE_NAMES[feed]}") for feed in feeds}
+
+
+def feeds_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The feeds that a folder has files for."""
+    return [feed for feed, name in FILE_NAMES.items() if filesystem.exists(spark, f"{folder}/{name}")]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

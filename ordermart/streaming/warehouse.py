@@ -15,7 +15,7 @@ from ordermart.sources.batches import BatchTable
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
 from ordermart.streaming.runtime import launch
-from ordermart.warehouse.star import table_totals
+from ordermart.warehouse.totals import table_totals
 
 
 class LiveWarehouse:

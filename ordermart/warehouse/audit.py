@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import check_foreign_key, check_not_null, check_primary_key, check_width
 from ordermart.operators.relational import union_all
+from ordermart.quality.checks import broken_column_rules
 from ordermart.schemas import Table
 from ordermart.session import run_together
 from ordermart.sources.inputs import Tables
 
 
 class ConstraintError(Exception):
-    """Rows that were about to be stored break declared constraints."""
+    """Rows break declared constraints. The message has one line for each."""
 
 
 def violations(star: Tables, table: Table, widths: bool = False) -> DataFrame:
@@ -27,9 +28,29 @@ def violations(star: Tables, table: Table, widths: bool = False) -> DataFrame:
 def require_valid(spark: SparkSession, star: Tables, tables: Iterable[Table], widths: bool = False) -> None:
     """Raise ``ConstraintError`` if any of the tables breaks a constraint. ``star`` also holds their parents."""
     found = run_together(spark, lambda table: violations(star, table, widths).collect(), tables)
-    problems = [f"{table}.{column} {rule}: {n} rows" for rows in found.values() for table, column, rule, n in rows]
+    _refuse(row for rows in found.values() for row in rows)
+
+
+def require_clean(feeds: Tables) -> None:
+    """Raise ``ConstraintError`` if a feed lacks a required value, or has overlong text or an invalid time."""
+    _refuse(broken_column_rules(feeds).drop("example").collect())
+
+
+def require_identified(feeds: Tables) -> None:
+    """Raise ``ConstraintError`` if a feed lacks a required value other than a time, which only rejects its row."""
+    missing = union_all(
+        check_not_null(rows, [name for name in feed.required if name not in feed.times]).select(
+            F.lit(feed.name).alias("feed"), "column_name", "rule", "n"
+        )
+        for feed, rows in feeds.items()
+    )
+    _refuse(missing.collect())
+
+
+def _refuse(found: Iterable[Row]) -> None:
+    problems = sorted(f"{table}.{column} {rule}: {n} rows" for table, column, rule, n in found)
     if problems:
-        raise ConstraintError("; ".join(sorted(problems)))
+        raise ConstraintError("\n".join(problems))
 
 
 def _checks(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.analytics import fulfilment, headline
 from ordermart.operators.joins import join_dimensions, lookup
 from ordermart.operators.relational import distinct_rows, union_all
 from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, Table
 from ordermart.sources.database import Database
-from ordermart.sources.inputs import Tables, read_feeds
+from ordermart.sources.inputs import Tables, read_feeds, read_input
 from ordermart.warehouse.admission import sole_customers, timely_orders
 from ordermart.warehouse.facts import missing_amounts
 from ordermart.warehouse.star import load_tables, screen_fact
@@ -100,6 +101,34 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str, target_dir: s
     return missing_amounts(*rejected.values(), feeds[PAYMENTS])
 
 
+def customer_months(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the orders, and list from the stored tables the months in which each customer bought."""
+    star = _load_orders(spark, source_dir, target_dir)
+    return _by_customer_id(headline.customer_months(star), star)
+
+
+def customer_month_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the orders, and count from the stored tables the months in which each customer bought."""
+    star = _load_orders(spark, source_dir, target_dir)
+    return _by_customer_id(headline.customer_month_counts(star), star)
+
+
+def delivery_weekdays(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the dates, and show through them on which weekdays each weekday's orders arrive."""
+    dim_date = load_dim_date(spark, source_dir, target_dir)
+    return fulfilment.delivery_weekdays(read_input(spark, source_dir, ORDERS), dim_date)
+
+
+def _load_orders(spark: SparkSession, source_dir: str, target_dir: str | None) -> Tables:
+    feeds = read_feeds(spark, source_dir, [ORDERS, CUSTOMERS, ITEMS, REVIEWS])
+    return load_tables(feeds, Database(spark, target_dir), schemas.DIM_DATE, schemas.DIM_CUSTOMER, schemas.FACT_ORDERS)
+
+
+def _by_customer_id(rows: DataFrame, star: Tables) -> DataFrame:
+    named = join_dimensions(rows, [(star[schemas.DIM_CUSTOMER], "customer_key")])
+    return named.select("customer_id", *rows.drop("customer_key").columns)
+
+
 def _spelled_out(star: Tables, table: Table, **labels: list[str]) -> DataFrame:
     """A stored table with, after each given key, the named columns of the row that it points to."""
     path = [(star[table.parents[key]].select(key, *names), key) for key, names in labels.items()]

@@ -1,4 +1,4 @@
-"""The star schema as a whole: its load order, what each table is built from, and its totals."""
+"""The star schema as a whole: what each table is built from, and in which order."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.money import TOTAL
-from ordermart.operators.relational import union_all
-from ordermart.schemas import FACT_FEEDS, STAR, Table, quarantine_table
+from ordermart.schemas import STAR, Table
 from ordermart.session import run_together
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
@@ -53,8 +50,6 @@ FACT_BUILDERS = {
     schemas.FACT_REVIEWS: (facts.fact_reviews, (schemas.REVIEWS, schemas.DIM_REVIEW_SCORE, schemas.FACT_ORDERS)),
 }
 
-_CONTROL_AMOUNTS = ("price", "payment_value")
-
 
 class Step(Protocol):
     """Builds one table, and returns it together with any by-products such as its quarantine."""
@@ -108,23 +103,3 @@ def reset_warehouse(warehouse: Database, namespace: str | None = None) -> None:
     warehouse.reset(STAR)
     if namespace:
         warehouse.register(namespace, STAR)
-
-
-def table_totals(warehouse: Database, tables: Iterable[Table] = STAR) -> DataFrame:
-    """Per stored table its ``row_count``, the ``rejected_count`` in its quarantine and its money ``amount``."""
-    quarantines = {fact.name: quarantine_table(feed) for fact, feed in FACT_FEEDS.items()}
-
-    def totals(table: Table) -> DataFrame:
-        amount = next((F.col(name) for name in _CONTROL_AMOUNTS if name in table.columns), F.lit(None).cast(TOTAL))
-        rows = warehouse.read(table).select(F.lit(True).alias("loaded"), amount.alias("amount"))
-        if table.name in quarantines:
-            rejected = warehouse.read_or_empty(quarantines[table.name])
-            rows = rows.union(rejected.select(F.lit(False), F.lit(None)))
-        return rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if("loaded").alias("row_count"),
-            F.count_if(~F.col("loaded")).alias("rejected_count"),
-            F.sum("amount").cast(TOTAL).alias("amount"),
-        )
-
-    return union_all(map(totals, tables))
