@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import or_zero, total
 from ordermart.functions.times import parse_date, parse_time
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import filter_present
+from ordermart.operators.relational import distinct_rows, filter_present
+from ordermart.schemas import ITEMS
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import distinct_payments
-from ordermart.warehouse.admission import sole_customers, sole_products, sole_sellers, timely_orders
+from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
 
 # What each dimension adds to a cube row's level when it is summed over.
 CUBE_LEVELS = {"quarter": 4, "category_name": 2, "seller_state": 1}
@@ -41,11 +42,10 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     ``cube`` with an exact distinct count would shuffle every item eight times. Here an order's cells,
     of which it can't have more than the cube, come together once and are rolled up in place.
     """
-    ship_day = F.col("ship_by").cast("date")
-    lines = filter_present(distinct_items(items), "ship_by")
-    lines = lookup(lines, sole_products(products, translation), "product_id")
-    lines = lookup(lines, sole_sellers(sellers, "state").withColumnRenamed("state", "seller_state"), "seller_id")
-    lines = lines.withColumn("quarter", F.concat(F.lpad(F.year(ship_day), 4, "0"), F.lit("-Q"), F.quarter(ship_day)))
+    sellers = sole_sellers(sellers, "state").withColumnRenamed("state", "seller_state")
+    admitted = admitted_items(items, sole_products(products, translation), sellers)
+    quarter = F.concat(F.left("shipping_limit_date", F.lit(4)), F.lit("-Q"), F.quarter(parse_date("shipping_limit_date")))
+    lines = distinct_rows(admitted.withColumn("quarter", quarter), *ITEMS.key, *CUBE_LEVELS, "price", "freight_value")
     cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(
         F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )

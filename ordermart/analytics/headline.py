@@ -26,9 +26,8 @@ from ordermart.operators.relational import (
     top_k,
 )
 from ordermart.sources.inputs import Tables
-from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import paid_per_order
-from ordermart.warehouse.admission import sole_customers, sole_products, sole_sellers, timely_orders
+from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
 
 TOP_CATEGORIES = 10
 
@@ -99,8 +98,10 @@ def feed_revenue(payments: DataFrame, orders: DataFrame, customers: DataFrame) -
 def feed_categories(
     items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame, k: int = TOP_CATEGORIES
 ) -> DataFrame:
-    sales = category_sales(distinct_items(items), sole_products(products, translation), sole_sellers(sellers))
-    return best_categories(sales.drop("units"), k)
+    # After the lookups the product and seller ids are no longer needed, so deduplication shuffles less.
+    admitted = admitted_items(items, sole_products(products, translation), sole_sellers(sellers))
+    lines = distinct_rows(admitted, *schemas.ITEMS.key, "category_name", "price")
+    return best_categories(category_sales(lines).drop("units"), k)
 
 
 def feed_retention(orders: DataFrame, customers: DataFrame, identities: DataFrame | None = None) -> DataFrame:
@@ -119,15 +120,9 @@ def order_months(orders: DataFrame) -> DataFrame:
     return timely_orders(orders).select("order_id", "customer_id", month.alias("month"))
 
 
-def category_sales(lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """``units`` and ``total_sales`` per category, of distinct items and the admitted products and sellers.
-
-    Items are summed per product and seller first, so the joins see offers rather than units.
-    """
-    offers = filter_present(lines, "ship_by").groupBy("product_id", "seller_id")
-    sold = offers.agg(F.count("*").alias("units"), F.sum("price").alias("sales"))
-    admitted = lookup(lookup(sold, sellers, "seller_id"), products, "product_id")
-    return admitted.groupBy("category_name").agg(F.sum("units").alias("units"), total("sales").alias("total_sales"))
+def category_sales(lines: DataFrame) -> DataFrame:
+    """``units`` and ``total_sales`` per category, of distinct admitted items."""
+    return lines.groupBy("category_name").agg(F.count("*").alias("units"), total("price").alias("total_sales"))
 
 
 def best_categories(sales: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:

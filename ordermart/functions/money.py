@@ -35,8 +35,12 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 
 def divide_toward_zero(dividend: Column, divisor: Column) -> Column:
-    """The quotient of two whole decimals without its fraction."""
-    return ((dividend - dividend % divisor) / divisor).cast("decimal(28,0)")
+    """The quotient of two whole decimals without its fraction.
+
+    Decimal division is slow, so it is kept for the rare operands that don't fit a long.
+    """
+    quick = F.call_function("div", dividend.try_cast("long"), divisor.try_cast("long"))
+    return F.coalesce(quick, ((dividend - dividend % divisor) / divisor).cast("decimal(28,0)"))
 
 
 def divide_half_away(dividend: Column, divisor: Column) -> Column:
@@ -44,9 +48,8 @@ def divide_half_away(dividend: Column, divisor: Column) -> Column:
 
     Rounding the result of ``/`` would round twice, because division keeps as few as six places.
     """
-    goes_up = F.abs(dividend % divisor) * 2 >= F.abs(divisor)
-    direction = F.when((dividend < 0) == (divisor < 0), 1).otherwise(-1)
-    return divide_toward_zero(dividend, divisor) + F.when(goes_up, direction).otherwise(0)
+    half = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
+    return divide_toward_zero(dividend * 2 + half, divisor * 2)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

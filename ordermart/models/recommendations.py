@@ -40,11 +40,11 @@ def recommend(history: DataFrame, k: int = 10, best_sellers: int = BEST_SELLERS)
     history = materialize(history)
     catalogue = materialize(_by_popularity(history))
     shares = [share for _, share in sorted(catalogue.where(F.col("rank") <= best_sellers).select("rank", "share").collect())]
-    bought = lookup(history, catalogue, "product_id")
+    bought = materialize(lookup(history, catalogue, "product_id").select("customer_id", "rank", "buyers"))
     owned = F.collect_set(F.when(F.col("rank") <= best_sellers, F.col("rank")))
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("products"), owned.alias("owned")))
 
-    picks = _best_seller_picks(_affinities(bought, customers, len(shares)).join(customers, "customer_id"), shares, k)
+    picks = _best_seller_picks(_affinities(bought, customers, best_sellers).join(customers, "customer_id"), shares, k)
     listed = lookup(picks.unionByName(_further_picks(bought, customers, len(shares), k)), catalogue, "rank")
     return listed.select("customer_id", "position", "product_id", F.coalesce("score", "share").alias("score"))
 
@@ -57,15 +57,13 @@ def _by_popularity(history: DataFrame) -> DataFrame:
 
 def _affinities(bought: DataFrame, customers: DataFrame, best_sellers: int) -> DataFrame:
     """Per customer, their ``affinity`` to each best seller, as an array by rank."""
+    owns = F.array(*(F.array_contains("owned", rank).cast("double") for rank in range(1, best_sellers + 1)))
     weight = _exactly_summable(1 / (F.col("products") + CUSTOMER_DAMPING))
-    also_owned = F.transform(
-        F.sequence(F.lit(1), F.lit(best_sellers)),
-        lambda rank: F.when(F.array_contains("owned", rank) & (rank != F.col("rank")), weight).otherwise(0.0),
-    )
-    per_product = lookup(bought, customers, "customer_id").groupBy("rank", "buyers")
-    leads = F.transform(_sum_arrays(also_owned), lambda paths: _exactly_summable(paths / (F.col("buyers") + PRODUCT_DAMPING)))
-    profiles = per_product.agg(leads.alias("leads")).drop("buyers")
-    return lookup(bought, profiles, "rank").groupBy("customer_id").agg(_sum_arrays(F.col("leads")).alias("affinity"))
+    paths = vector_to_array(Summarizer.sum(array_to_vector(owns), weight))
+    per_product = lookup(bought, customers, "customer_id").groupBy("rank", "buyers").agg(paths.alias("paths"))
+    leads = F.transform("paths", lambda weight: _exactly_summable(weight / (F.col("buyers") + PRODUCT_DAMPING)))
+    per_customer = lookup(bought, per_product.select("rank", array_to_vector(leads).alias("leads")), "rank").groupBy("customer_id")
+    return per_customer.agg(vector_to_array(Summarizer.sum(F.col("leads"))).alias("affinity"))
 
 
 def _best_seller_picks(customers: DataFrame, shares: list[float], k: int) -> DataFrame:
@@ -91,10 +89,6 @@ def _further_picks(bought: DataFrame, customers: DataFrame, best_sellers: int, k
     return picks.where(F.col("position") <= k).select("customer_id", "position", "rank", F.lit(None).alias("score"))
 
 
-def _sum_arrays(values: Column) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(values)))
-
-
 def _exactly_summable(value: Column) -> Column:
     """Multiples of 2**-28 add up without rounding, so scores don't depend on the order of the rows."""
-    return F.rint(value * 2**28) / 2**28
+    return F.ceil(value * 2**28) / 2**28

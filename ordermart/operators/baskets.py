@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import top_k
+from ordermart.operators.relational import distinct_rows, top_k
 from ordermart.sources.scratch import materialize
 
 TILE_ITEMS = 128
 _MASK_BITS = 63
+# Iterations in one plan share the shuffles of the members; cutting the lineage keeps planning quick.
+_ITERATIONS_PER_PLAN = 5
 
 
 def shared_baskets(members: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
     pairs = _tiled_pairs(ordinary, tile_items).select(*columns, F.lit(1).alias("ordinary"))
     if masks is not None:
         linked = _class_links(masks, tile_items).where(F.col("giants_shared") >= min_baskets)
-        pairs = pairs.union(_class_members(linked, masks, tile_items).select(*columns, F.lit(0)))
+        pairs = pairs.union(_class_members(linked, masks).select(*columns, F.lit(0)))
     counted = pairs.groupBy(columns).agg((F.sum("ordinary") + F.col("giants_shared")).alias("together"))
     return counted.where(F.col("together") >= min_baskets).drop("giants_shared")
 
@@ -60,18 +62,25 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     No link is ever listed. Each item puts its score per unit of weight into each of its baskets, then
     takes what its baskets hold apart from its own part. An iteration is linear in the members.
     """
-    per_item = members.groupBy("item")
-    weights = materialize(per_item.agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")))
-    even_share = 1 / max(weights.count(), 1)
-    scores = weights.withColumn("score", F.lit(even_share))
-    offer = F.col("score") / F.col("weight")
-    for _ in range(iterations):
-        offered = lookup(members, scores.select("item", offer.alias("offer")), "item")
-        pooled = offered.groupBy("basket").agg(F.sum("offer").alias("pool"))
-        drawn = lookup(members, pooled, "basket").groupBy("item").agg(F.sum("pool").alias("drawn"))
-        score = (1 - damping) * even_share + damping * (F.col("drawn") - F.col("baskets") * offer)
-        scores = materialize(scores.join(drawn, "item").select(*weights.columns, score.alias("score")))
-    return scores.select("item", "score")
+    per_item = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
+    # The iterations shuffle numbers instead of ids. Being stored, the numbers are safe from task retries.
+    items = materialize(per_item.withColumn("node", F.monotonically_increasing_id()))
+    pools = materialize(distinct_rows(members, "basket").withColumn("pool", F.monotonically_increasing_id()))
+    shared = lookup(lookup(members, items, "item"), pools, "basket").select("node", "weight", "pool", F.lit(1).alias("draws"))
+    # A private pool, drawn on negatively, takes an item's own part out again without a further join.
+    private = items.select("node", "weight", -1 - F.col("node"), -F.col("baskets"))
+    stakes = materialize(shared.union(private))
+
+    even_share = 1 / max(items.count(), 1)
+    scores = items.withColumn("score", F.lit(even_share))
+    score = (1 - damping) * even_share + damping * F.sum(F.col("draws") * F.col("held"))
+    for done in range(1, iterations + 1):
+        offers = scores.select("node", (F.col("score") / F.col("weight")).alias("offer"))
+        held = lookup(stakes, offers, "node").groupBy("pool").agg(F.sum("offer").alias("held"))
+        scores = lookup(stakes, held, "pool").groupBy("node", "weight").agg(score.alias("score"))
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores.join(items, "node").select("item", "score")
 
 
 def _set_giants_aside(members: DataFrame, tile_items: int, *carried: str) -> tuple[DataFrame, DataFrame | None]:
@@ -108,7 +117,7 @@ def _class_links(masks: DataFrame, tile_items: int) -> DataFrame:
     return one_way.union(back).union(classes.select("mask", "class_size", "mask", "class_size", F.bit_count("mask")))
 
 
-def _class_members(linked: DataFrame, masks: DataFrame, tile_items: int) -> DataFrame:
+def _class_members(linked: DataFrame, masks: DataFrame) -> DataFrame:
     """The item pairs of linked classes. Every one of them is a row of the result."""
     firsts = lookup(_suffixed(masks, "a"), linked, "mask_a").repartition("item_a")
     return lookup(firsts, _suffixed(masks, "b"), "mask_b").where("item_a < item_b")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.relational import filter_present
 from ordermart.operators.windows import group_sum, over_blocks, running_sum
+from ordermart.sources.scratch import materialize
 
 # A block spans about 1.6% of its values' size, so any decimal column has at most 11,200 blocks.
 _BLOCKS_PER_LOG_UNIT = 64
@@ -25,6 +26,9 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: str, *aggregates
     must not be null.
     """
     counts = filter_present(rows, value).groupBy(*group, value).agg(F.count("*").alias("value_count"), *aggregates)
+    if aggregates:
+        # The block summaries don't use these, so Spark would prune them and compute the rows twice.
+        counts = materialize(counts)
     number = F.col(value).cast("double")
     block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_LOG_UNIT)
     return over_blocks(

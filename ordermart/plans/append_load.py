@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators.constraints import check_primary_key
 from ordermart.operators.joins import not_stored
-from ordermart.schemas import FACT_FEEDS, Table
+from ordermart.schemas import FACT_FEEDS, Table, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, with_missing_feeds
 from ordermart.sources.scratch import materialize
@@ -44,14 +42,15 @@ def append_delivery(delivery: Tables, warehouse: Database, wait_for_parents: boo
         feed = FACT_FEEDS[table]
         if feed not in delivery:
             return {table: stored}
-        screened = _screen_new_rows(table, inputs, stored, wait_for_parents)
+        quarantine = quarantine_table(feed)
+        new = _screen_new_rows(table, inputs, stored, wait_for_parents).tables()
         waits = F.col("reason").isin(*AWAITING_PARENT) & F.lit(wait_for_parents)
-        refused = screened.rejected.where(~waits).subtract(warehouse.read_or_empty(screened.quarantine))
-        written = warehouse.write_all({table: screened.accepted, screened.quarantine: refused}, "append")
-        return {table: written[table], screened.quarantine: screened.rejected.where(waits)}
+        refused = new[quarantine].where(~waits).subtract(warehouse.read_or_empty(quarantine))
+        written = warehouse.write_all({table: new[table], quarantine: refused}, "append")
+        return {table: written[table], quarantine: new[quarantine].where(waits)}
 
     built = in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)
-    return {feed: built[schemas.quarantine_table(feed)] for feed in FACT_FEEDS.values() if feed in delivery}
+    return {feed: built[quarantine_table(feed)] for feed in FACT_FEEDS.values() if feed in delivery}
 
 
 def _screen_new_rows(fact: Table, inputs: Tables, stored: DataFrame, needs_order: bool) -> Screened:
@@ -64,4 +63,4 @@ def _screen_new_rows(fact: Table, inputs: Tables, stored: DataFrame, needs_order
     if needs_order and fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
         rows = with_order_presence(rows, inputs[schemas.FACT_ORDERS])
         reason = F.coalesce(reason, F.when(F.isnull("has_order"), "unknown_order"))
-    return replace(screened, rows=rows.withColumn("reason", reason)).materialized()
+    return Screened(fact, rows.withColumn("reason", reason))

@@ -14,14 +14,15 @@ from ordermart.functions.money import ratio
 from ordermart.functions.times import month_start
 from ordermart.operators.joins import lookup
 from ordermart.operators.relational import sort_by_period
+from ordermart.schemas import ITEMS
 from ordermart.session import run_together
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.runtime import launch
-from ordermart.transforms.orders import distinct_items, purchase_days
+from ordermart.streaming.runtime import for_each_batch, launch
+from ordermart.transforms.orders import purchase_days
 from ordermart.transforms.payments import distinct_payments
-from ordermart.warehouse.admission import sole_customers, sole_products, sole_sellers
+from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers
 
 
 class LiveRevenue:
@@ -44,7 +45,7 @@ class LiveRevenue:
             period = F.year("month").alias("year"), F.month("month").alias("month")
             self.totals.add(batch, lookup(matched, admitted, "customer_id").select(*period, "payment_count", "total_revenue"))
 
-        return launch(matches.writeStream.foreachBatch(count), self.database, "live_revenue", interval)
+        return launch(for_each_batch(matches, count), self.database, "live_revenue", interval)
 
     def read(self) -> DataFrame:
         return sort_by_period(self.totals.read(), "year", "month")
@@ -68,11 +69,13 @@ class LiveCategories:
         admitted = run_together(self.database.spark, materialize, lookups).values()
 
         def publish(new_items: DataFrame, batch: int) -> None:
-            best = best_categories(self.sales.add(batch, category_sales(new_items, *admitted)), self.k)
+            sales = self.sales.add(batch, category_sales(admitted_items(new_items, *admitted)))
+            best = best_categories(sales, self.k)
             position = F.row_number().over(Window.orderBy(F.desc("total_sales"), "category_name"))
             self.ranking.write(batch, best.withColumn("position", position))
 
-        return launch(distinct_items(items).writeStream.foreachBatch(publish), self.database, "live_categories", interval)
+        writer = for_each_batch(items.dropDuplicates(list(ITEMS.key)), publish)
+        return launch(writer, self.database, "live_categories", interval)
 
     def read(self) -> DataFrame:
         return self.ranking.last_batch().orderBy("position")
@@ -91,7 +94,7 @@ class LiveRetention:
         month = month_start("purchase_day")
         per_customer = purchase_days(orders).groupBy("customer_id")
         changed = per_customer.agg(F.min(month).alias("cohort_month"), (F.min(month) < F.max(month)).alias("repeats"))
-        writer = changed.writeStream.outputMode("update").foreachBatch(self.standings.upsert)
+        writer = for_each_batch(changed, self.standings.upsert, mode="update")
         return launch(writer, self.database, "live_retention", interval)
 
     def read(self) -> DataFrame:

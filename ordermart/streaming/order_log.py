@@ -12,7 +12,7 @@ from ordermart.schemas import ORDER_UPDATES
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.runtime import launch
+from ordermart.streaming.runtime import for_each_batch, launch
 
 MILESTONE_STATUSES = ("invoiced", "shipped", "delivered", "canceled")
 CLOSING_STATUSES = ("shipped", "delivered", "canceled")
@@ -38,7 +38,7 @@ class LiveOrderStatus:
             *(F.min(entered_at(status)).alias(f"{status}_at") for status in MILESTONE_STATUSES),
             F.count("*").alias("update_count"),
         )
-        writer = changed.writeStream.outputMode("update").foreachBatch(self.orders.upsert)
+        writer = for_each_batch(changed, self.orders.upsert, mode="update")
         return launch(writer, self.database, "live_order_status", interval)
 
     def read(self) -> DataFrame:
@@ -60,7 +60,7 @@ class HourlyStatusCounts:
         self.late_updates = BatchTable(database, "late_order_updates", ORDER_UPDATES.schema)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = updates.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._count)
+        writer = for_each_batch(updates.dropDuplicates(["update_id"]), self._count)
         return launch(writer, self.database, "live_status_counts", interval)
 
     def read(self) -> DataFrame:
@@ -101,7 +101,7 @@ class OverdueShipments:
             F.min(entered_at(*CLOSING_STATUSES)).alias("closed_at"),
             F.max("changed_at").alias("now"),
         )
-        writer = changed.writeStream.outputMode("update").foreachBatch(self._assess)
+        writer = for_each_batch(changed, self._assess, mode="update")
         return launch(writer, self.database, "shipment_alerts", interval)
 
     def read(self) -> DataFrame:

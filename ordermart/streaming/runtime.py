@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordermart.session import configured
 from ordermart.sources.database import Database
 
 # Unless the session chooses otherwise, state lives on disk, where it may outgrow the heap.
@@ -16,8 +17,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def launch(writer: DataStreamWriter, database: Database, name: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream, or resume the one of that name.
@@ -25,11 +29,27 @@ def launch(writer: DataStreamWriter, database: Database, name: str, interval: st
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it takes in what has
     arrived so far and ends.
     """
+    spark = database.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(database.spark, STATE_SETTINGS):
+    # A stream copies the session as it starts, so the settings need only last that long.
+    with _starting, configured(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
         return writer.option("checkpointLocation", database.path(f"_streams/{name}")).trigger(**trigger).start()
 
 
+def for_each_batch(rows: DataFrame, action: Callable[[DataFrame, int], object], mode: str = "append") -> DataStreamWriter:
+    """A writer that hands each batch and its number to ``action``.
+
+    A stateful stream turns adaptive execution off. It is back on for the action, whose joins need it
+    to split hot keys.
+    """
+
+    def adaptively(batch_rows: DataFrame, batch: int) -> None:
+        with configured(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            action(batch_rows, batch)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
     try:
@@ -38,16 +58,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that are unset for a moment; a stream copies the session as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

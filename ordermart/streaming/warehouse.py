@@ -14,7 +14,7 @@ from ordermart.sources import landing
 from ordermart.sources.batches import BatchTable
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.runtime import launch
+from ordermart.streaming.runtime import for_each_batch, launch
 from ordermart.warehouse.totals import table_totals
 
 
@@ -35,7 +35,7 @@ class LiveWarehouse:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         self.warehouse.reset([table for table in STAR if not self.warehouse.exists(table)])
-        writer = landing.classify_lines(lines, FEEDS).writeStream.foreachBatch(self._load)
+        writer = for_each_batch(landing.classify_lines(lines, FEEDS), self._load)
         return launch(writer, self.warehouse, "live_warehouse", interval)
 
     def totals(self) -> DataFrame:

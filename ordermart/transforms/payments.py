@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import MONEY, divide_half_away, divide_toward_zero, from_cents, or_zero, to_cents
+from ordermart.functions.money import MONEY, TOTAL, divide_half_away, divide_toward_zero, from_cents, or_zero, to_cents
 from ordermart.operators.joins import join_order_header
 from ordermart.operators.numbering import repeat_rows
+from ordermart.operators.relational import distinct_rows, sum_by
 from ordermart.schemas import PAYMENTS
-from ordermart.transforms.orders import distinct_items, purchases
+from ordermart.sources.scratch import materialize
+from ordermart.transforms.orders import purchases
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -60,21 +62,24 @@ def allocate_to_items(items: DataFrame, payments: DataFrame) -> DataFrame:
     what rounding leaves over. Totals per order are aggregates, not windows, so that no task has to
     hold a whole order.
     """
-    labels = ["order_item_id", "product_id", "seller_id"]
-    lines = distinct_items(items).select("order_id", *labels, (F.col("price") + F.col("freight_value")).alias("weight"))
+    labels = ["order_id", "order_item_id", "product_id", "seller_id"]
+    lines = distinct_rows(items, *labels, "price", "freight_value")
     totals = lines.groupBy("order_id").agg(
-        F.sum("weight").alias("weights"), F.count("*").alias("lines"), F.max(F.struct(*labels)).alias("last")
+        to_cents(F.sum("price") + F.sum("freight_value")).alias("weights"),
+        F.count("*").alias("lines"),
+        F.max("order_item_id").alias("last_line"),
     )
-    totals = totals.join(paid_per_order(payments), "order_id")
+    weighed = join_order_header(lines, totals.join(paid_per_order(payments), "order_id"))
 
     weightless = F.col("weights") == 0
-    weight = F.when(weightless, 1).otherwise(to_cents("weight"))
-    weights = F.when(weightless, F.col("lines")).otherwise(to_cents("weights"))
-    is_last = F.col("order_item_id") == F.col("last.order_item_id")
-    cents = F.when(is_last, to_cents("paid")).otherwise(divide_half_away(to_cents("paid") * weight, weights))
-    shares = join_order_header(lines, totals).select("order_id", *labels, is_last.alias("is_last"), cents.alias("cents"))
-
-    remainder = F.sum(F.when(F.col("is_last"), F.col("cents")).otherwise(-F.col("cents")))
-    last_lines = shares.groupBy("order_id").agg(F.max(F.struct(*labels)).alias("last"), remainder.alias("cents"))
-    allocated = shares.where("NOT is_last").drop("is_last").unionByName(last_lines.select("order_id", "last.*", "cents"))
-    return allocated.select("order_id", *labels, from_cents("cents").alias("allocated"))
+    weight = F.when(weightless, 1).otherwise(to_cents(F.col("price") + F.col("freight_value")))
+    weights = F.when(weightless, F.col("lines")).otherwise(F.col("weights"))
+    weighed = weighed.withColumns({"claim": to_cents("paid") * weight, "weights": weights})
+    is_last = F.col("order_item_id") == F.col("last_line")
+    # The last line starts out with all that was paid, and then gives up the other lines' shares.
+    share = F.when(is_last, F.col("paid")).otherwise(from_cents(divide_half_away(F.col("claim"), F.col("weights"))))
+    shares = materialize(weighed.select(*labels, share.alias("allocated"), is_last.alias("is_last")))
+
+    earlier_lines = shares.where("NOT is_last").drop("is_last")
+    last_lines = shares.where("is_last").join(sum_by(earlier_lines, ["order_id"], given="allocated"), "order_id", "left")
+    return earlier_lines.union(last_lines.select(*labels, (F.col("allocated") - or_zero("given")).cast(TOTAL)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import any_of, first_that_applies
 from ordermart.functions.times import is_bad_time, parse_time
 from ordermart.operators.joins import lookup
-from ordermart.schemas import ORDERS, Kind, Table
+from ordermart.schemas import ITEMS, ORDERS, Kind, Table
 from ordermart.warehouse.dimensions import category_members, customer_members, seller_members
 
 
@@ -58,5 +58,10 @@ def timely_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~has_bad_time(ORDERS))
 
 
+def admitted_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The item rows that load, repeats included, with the columns of ``sole_products`` and ``sole_sellers``."""
+    return lookup(lookup(items.where(~has_bad_time(ITEMS)), sellers, "seller_id"), products, "product_id")
+
+
 def _sole(members: DataFrame, natural_key: str, *carried: str) -> DataFrame:
     return count_matches(members, natural_key, *carried).where("matches = 1").drop("matches")

@@ -1,12 +1,12 @@
 """The four facts.
 
-Each builder starts from the distinct rows of its feed and either resolves a row's keys or says why
-it can't. Date keys are computed, not joined: the date dimension holds every valid day of the feeds.
+Each builder either resolves a feed row's keys or says why it can't, and repeated rows count once.
+Date keys are computed, not joined: the date dimension holds every valid day of the feeds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from ordermart import schemas
 from ordermart.functions import first_that_applies
 from ordermart.functions.money import TOTAL, or_zero
 from ordermart.functions.times import date_key, parse_date
-from ordermart.operators.constraints import check_primary_key
 from ordermart.operators.joins import lookup
+from ordermart.operators.relational import distinct_rows
 from ordermart.schemas import FACT_FEEDS, Table, quarantine_table
 from ordermart.sources.inputs import Tables
 from ordermart.sources.scratch import materialize
@@ -38,7 +38,7 @@ DATE_ROLES = {
 
 @dataclass(frozen=True)
 class Screened:
-    """A feed's rows with the columns of their fact and a ``reason``, which is null if a row loads."""
+    """A feed's rows, repeats too, with the columns of their fact and a ``reason`` that is null if a row loads."""
 
     fact: Table
     rows: DataFrame
@@ -47,26 +47,24 @@ class Screened:
     def quarantine(self) -> Table:
         return quarantine_table(FACT_FEEDS[self.fact])
 
-    @property
-    def accepted(self) -> DataFrame:
-        """The rows of the fact."""
-        return self.rows.where(F.isnull("reason")).select(self.fact.columns)
-
-    @property
     def rejected(self) -> DataFrame:
-        """The other feed rows, whole, with the first reason that applies."""
-        return self.rows.where(F.isnotnull("reason")).select(self.quarantine.columns)
+        """The distinct feed rows that don't load, whole, with the first reason that applies."""
+        return self._split(self.rows)[self.quarantine].distinct()
 
-    def materialized(self) -> Screened:
-        """The same rows computed once, keeping the feed's own columns only where a row is rejected."""
+    def tables(self) -> Tables:
+        """The rows of the fact and of its quarantine, computed in one pass.
+
+        Only rejected rows keep the feed's own columns, so the shuffle that removes repeats is narrow.
+        """
         evidence = [name for name in self.quarantine.columns if name not in self.fact.columns]
         kept = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in evidence]
-        return replace(self, rows=materialize(self.rows.select(*self.fact.columns, *kept)))
+        return self._split(materialize(distinct_rows(self.rows, *self.fact.columns, *kept)))
 
-    def tables(self) -> Tables:
-        """The fact and its quarantine, ready to be written."""
-        computed = self.materialized()
-        return {self.fact: computed.accepted, self.quarantine: computed.rejected}
+    def _split(self, rows: DataFrame) -> Tables:
+        return {
+            self.fact: rows.where(F.isnull("reason")).select(self.fact.columns),
+            self.quarantine: rows.where(F.isnotnull("reason")).select(self.quarantine.columns),
+        }
 
 
 def fact_orders(orders: DataFrame, dim_customer: DataFrame) -> Screened:
@@ -76,7 +74,7 @@ def fact_orders(orders: DataFrame, dim_customer: DataFrame) -> Screened:
         match_fault("matches", "customer"),
         F.when(F.isnull("order_approved_at"), "not_approved").when(has_bad_time(schemas.ORDERS), "bad_time"),
     )
-    return _screened(schemas.FACT_ORDERS, lookup(orders.distinct(), customers, "customer_id", "left"), reason)
+    return _screened(schemas.FACT_ORDERS, lookup(orders, customers, "customer_id", "left"), reason)
 
 
 def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, products: DataFrame) -> Screened:
@@ -91,7 +89,7 @@ def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataF
         F.count("product_key").alias("product_matches"), F.min("product_key").alias("product_key")
     )
     seller_keys = count_matches(dim_seller, "seller_id", "seller_key", out="seller_matches")
-    rows = lookup(lookup(items.distinct(), product_keys, "product_id", "left"), seller_keys, "seller_id", "left")
+    rows = lookup(lookup(items, product_keys, "product_id", "left"), seller_keys, "seller_id", "left")
     reason = F.coalesce(
         F.when(F.col("product_matches") == 0, "untranslated_product"),
         match_fault("product_matches", "product"),
@@ -103,19 +101,21 @@ def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataF
 
 def fact_payments(payments: DataFrame, dim_payment_type: DataFrame) -> Screened:
     """Every payment with a type loads, with or without an order."""
-    rows = lookup(payments.distinct(), dim_payment_type, "payment_type", "left")
+    rows = lookup(payments, dim_payment_type, "payment_type", "left")
     reason = F.when(F.isnull("payment_type_key"), "unknown_payment_type")
     return _screened(schemas.FACT_PAYMENTS, rows.withColumn("payment_seq", F.col("payment_sequential")), reason)
 
 
 def fact_reviews(reviews: DataFrame, dim_review_score: DataFrame, loaded_orders: DataFrame) -> Screened:
     """Reviews need an id of their own, two valid times and a loaded order. Their text isn't kept."""
-    distinct = reviews.distinct()
-    rows = lookup(distinct, check_primary_key(distinct, ["review_id"]), "review_id", "left")
+    # Rows of one id are told apart by a hash, so that their texts needn't be shuffled for it.
+    content = F.xxhash64(*map(F.xxhash64, schemas.REVIEWS.attributes))
+    ids = reviews.groupBy("review_id").agg((F.min(content) < F.max(content)).alias("is_shared"))
+    rows = lookup(reviews, ids.where("is_shared"), "review_id", "left")
     rows = lookup(with_order_presence(rows, loaded_orders), dim_review_score, "review_score", "left")
     reason = first_that_applies(
         [
-            (F.isnotnull("n"), "repeated_key"),
+            (F.col("is_shared"), "repeated_key"),
             (F.isnull("review_answer_timestamp"), "not_answered"),
             (has_bad_time(schemas.REVIEWS), "bad_time"),
             (F.isnull("review_score_key"), "unknown_score"),

@@ -97,7 +97,7 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str, target_dir: s
     feeds = read_feeds(spark, source_dir, [ORDERS, CUSTOMERS, ITEMS, PRODUCTS, TRANSLATION, SELLERS, PAYMENTS])
     inputs = feeds | load_tables(feeds, Database(spark), schemas.DIM_CUSTOMER, *_CATALOGUE)
     screened = [screen_fact(fact, inputs) for fact in (schemas.FACT_ORDERS, schemas.FACT_ITEMS)]
-    rejected = Database(spark, target_dir).write_all({rows.quarantine: rows.rejected for rows in screened})
+    rejected = Database(spark, target_dir).write_all({rows.quarantine: rows.rejected() for rows in screened})
     return missing_amounts(*rejected.values(), feeds[PAYMENTS])
 
 

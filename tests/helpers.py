@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -44,19 +42,6 @@ def assert_matches_statement(rows: list[Row], sql: str, source_dir: str) -> None
         assert all(map(_agree, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan; once the DataFrame has been collected, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ordermart import schemas
+from ordermart.session import configured
 from ordermart.sources import csv_files
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.scratch import materialize
 from tests import shops
-from tests.helpers import configured, feed_frames, frame, in_order, rows_of
+from tests.helpers import feed_frames, frame, in_order, rows_of
 
 PAYMENT_HEADER = ",".join(schemas.PAYMENTS.columns)
 

@@ -9,6 +9,7 @@ import pytest
 
 from ordermart import schemas
 from ordermart.analytics.headline import answers_from_warehouse
+from ordermart.session import configured
 from ordermart.sources.database import Database
 from ordermart.sources.landing import stream_landing_folder
 from ordermart.statements import statement
@@ -19,7 +20,7 @@ from ordermart.streaming.runtime import wait_for
 from ordermart.streaming.warehouse import LiveWarehouse
 from ordermart.warehouse.audit import require_valid
 from tests import shops
-from tests.helpers import assert_matches_statement, configured, rows_of
+from tests.helpers import assert_matches_statement, rows_of
 
 STREAMED_TABLES = {
     jobs.stream_landing_payments: [schemas.LANDING_LINES],
