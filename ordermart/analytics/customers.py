@@ -66,8 +66,8 @@ def monthly_churn(orders: DataFrame) -> DataFrame:
     )
     active_before = F.lag("active_customers", 1, 0).over(Window.orderBy("month"))
     lapsed = active_before - F.col("retained_customers")
-    churn = fill_gaps(counts, "month").withColumns({"lapsed_customers": lapsed, "churn_rate": ratio(lapsed, active_before)})
-    return churn.withColumn("month", month_from_number("month"))
+    losses = {"lapsed_customers": lapsed, "churn_rate": ratio(lapsed, active_before)}
+    return fill_gaps(counts, "month").withColumns(losses).withColumn("month", month_from_number("month"))
 
 
 def lifetime_value(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,11 +78,9 @@ def lifetime_value(orders: DataFrame, payments: DataFrame, customers: DataFrame)
     per_day = valued_purchases(orders, payments).groupBy("customer_id", "purchase_day")
     account_days = per_day.agg(F.count("*").alias("orders"), F.sum("paid").alias("paid"))
     opens_account = F.row_number().over(Window.partitionBy("customer_id").orderBy("purchase_day")) == 1
-    person_days = (
-        account_days.withColumn("opens_account", opens_account)
-        .join(customer_persons(customers), "customer_id")
-        .groupBy("customer_unique_id", "purchase_day")
-        .agg(F.count_if("opens_account").alias("accounts"), F.sum("orders").alias("orders"), F.sum("paid").alias("paid"))
+    owned = account_days.withColumn("opens_account", opens_account).join(customer_persons(customers), "customer_id")
+    person_days = owned.groupBy("customer_unique_id", "purchase_day").agg(
+        F.count_if("opens_account").alias("accounts"), F.sum("orders").alias("orders"), F.sum("paid").alias("paid")
     )
     age = F.datediff("purchase_day", F.min("purchase_day").over(Window.partitionBy("customer_unique_id")))
     per_person = person_days.withColumn("age", age).groupBy("customer_unique_id")
@@ -105,7 +103,8 @@ def recency_frequency_monetary(orders: DataFrame, payments: DataFrame) -> DataFr
         )
     )
     latest = standing.agg(F.unix_date(F.max("last_day"))).first()[0] or 0
-    return standing.select("customer_id", (latest - F.unix_date("last_day")).alias("recency_days"), "frequency", "monetary")
+    recency = latest - F.unix_date("last_day")
+    return standing.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 
 
 def rfm_scores(orders: DataFrame, payments: DataFrame) -> DataFrame:

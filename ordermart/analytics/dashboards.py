@@ -28,7 +28,8 @@ def wide_orders(
     purchase_day = parse_date("order_purchase_timestamp")
     delivery_days = F.datediff(parse_date("order_delivered_customer_date"), purchase_day)
     dated = timely_orders(orders).withColumns({"purchase_day": purchase_day, "delivery_days": delivery_days})
-    wide = lookup(dated, sole_customers(customers, "customer_unique_id", "state"), "customer_id").dropDuplicates(["order_id"])
+    accounts = sole_customers(customers, "customer_unique_id", "state")
+    wide = lookup(dated, accounts, "customer_id").dropDuplicates(["order_id"])
     for part in (_item_summary(items), _payment_summary(payments), _latest_review(reviews)):
         wide = wide.join(part, "order_id", "left")
     amounts = [or_zero(name).alias(name) for name in ("item_count", "seller_count", "sales", "freight", "paid")]
@@ -44,16 +45,17 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     """
     sellers = sole_sellers(sellers, "state").withColumnRenamed("state", "seller_state")
     admitted = admitted_items(items, sole_products(products, translation), sellers)
-    quarter = F.concat(F.left("shipping_limit_date", F.lit(4)), F.lit("-Q"), F.quarter(parse_date("shipping_limit_date")))
+    year = F.substring("shipping_limit_date", 1, 4)
+    quarter = F.concat(year, F.lit("-Q"), F.quarter(parse_date("shipping_limit_date")))
     lines = distinct_rows(admitted.withColumn("quarter", quarter), *ITEMS.key, *CUBE_LEVELS, "price", "freight_value")
     cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(
         F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )
     levels = cells.repartition("order_id").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
     kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_LEVELS.items()]
-    units, sales, freight = F.sum("units").alias("units"), total("sales").alias("sales"), total("freight").alias("freight")
-    per_order = levels.groupBy("order_id", "level", *kept).agg(units, sales, freight)
-    return per_order.groupBy("level", *CUBE_LEVELS).agg(units, F.count("*").alias("order_count"), sales, freight)
+    units, *amounts = F.sum("units").alias("units"), total("sales").alias("sales"), total("freight").alias("freight")
+    per_order = levels.groupBy("order_id", "level", *kept).agg(units, *amounts)
+    return per_order.groupBy("level", *CUBE_LEVELS).agg(units, F.count("*").alias("order_count"), *amounts)
 
 
 def _item_summary(items: DataFrame) -> DataFrame:

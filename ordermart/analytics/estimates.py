@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import ratio
 from ordermart.functions.times import month_start, year_month
-from ordermart.operators.relational import conditional_count, filter_present
+from ordermart.operators.relational import conditional_count, conform_columns, filter_present
 from ordermart.transforms.orders import purchase_days
 from ordermart.transforms.payments import valued_purchases
 
@@ -74,10 +74,10 @@ def heavy_hitters(items: DataFrame, one_in: int = 100) -> DataFrame:
     A first pass keeps twice that many counters per kind, and so can't miss such an id. A second counts
     just those candidates. Neither shuffles more than a few hundred ids per task.
     """
-    kinds = {"product": "product_id", "seller": "seller_id"}
-    found = items.freqItems(list(kinds.values()), support=0.5 / one_in).first()
-    candidates = [F.when(F.col(name).isin(ids), F.col(name)).alias(kind) for (kind, name), ids in zip(kinds.items(), found)]
-    per_id = items.select(candidates).unpivot([], list(kinds), "kind", "id").groupBy("kind", "id")
+    ids = conform_columns(items, {"product_id": "product", "seller_id": "seller"})
+    found = ids.freqItems(ids.columns, support=0.5 / one_in).first()
+    candidates = {kind: F.when(F.col(kind).isin(frequent), F.col(kind)) for kind, frequent in zip(ids.columns, found)}
+    per_id = ids.withColumns(candidates).unpivot([], ids.columns, "kind", "id").groupBy("kind", "id")
     rows = F.count("*")
     counts = per_id.agg(rows.alias("row_estimate"), F.sum(rows).over(Window.partitionBy("kind")).alias("all_rows"))
     return filter_present(counts, "id").where(F.col("row_estimate") * one_in >= F.col("all_rows")).drop("all_rows")

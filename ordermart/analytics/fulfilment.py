@@ -24,7 +24,7 @@ def arrived_late() -> Column:
 
 def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: units, sales, orders, cancellations, the share of late handovers and the mean score."""
-    headers = distinct_orders(orders).select("order_id", "carrier_at", (F.col("order_status") == "canceled").alias("canceled"))
+    headers = distinct_orders(orders).withColumn("canceled", F.col("order_status") == "canceled")
     outcomes = headers.join(scores_per_order(reviews), "order_id", "full")
     late = F.col("carrier_at") > F.col("ship_by")
     per_order = lookup(distinct_items(items), outcomes, "order_id", "left").groupBy(
@@ -52,8 +52,8 @@ def delivery_by_lane(orders: DataFrame, items: DataFrame, customers: DataFrame,
     A shipment is one seller's part of a delivered order.
     """
     lane = ["seller_state", "customer_state"]
-    delivered = filter_present(purchases(orders), "delivery_day", "estimate_day").select(
-        "order_id", "customer_id", F.datediff("delivery_day", "purchase_day").alias("days"), arrived_late().alias("late")
+    delivered = filter_present(purchases(orders), "delivery_day", "estimate_day").withColumns(
+        {"days": F.datediff("delivery_day", "purchase_day"), "late": arrived_late()}
     )
     parcels = sum_by(distinct_items(items), ["order_id", "seller_id"], freight="freight_value")
     shipments = join_order_header(
@@ -91,7 +91,7 @@ def delivery_weekdays(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
 def category_review_scores(reviews: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Review scores per category and punctuality. A review counts once for each category in its order."""
     delivery = F.when(arrived_late(), "late").when(~arrived_late(), "on_time").otherwise(UNKNOWN)
-    reviewed = distinct_orders(orders).select("order_id", delivery.alias("delivery")).join(scores_per_order(reviews), "order_id")
+    reviewed = distinct_orders(orders).withColumn("delivery", delivery).join(scores_per_order(reviews), "order_id")
     categories = distinct_rows(lookup(items, product_categories(products), "product_id"), "order_id", "category_name")
     review_count = F.sum("review_count")
     per_category = categories.join(reviewed, "order_id").groupBy("category_name", "delivery")

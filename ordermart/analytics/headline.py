@@ -17,14 +17,7 @@ from ordermart.functions import ColumnOrName, as_column
 from ordermart.functions.money import ratio, total
 from ordermart.functions.times import month_start, parse_date, year_month
 from ordermart.operators.joins import join_dimensions, join_order_header, lookup
-from ordermart.operators.relational import (
-    conditional_count,
-    distinct_rows,
-    filter_present,
-    sort_by_period,
-    sum_by,
-    top_k,
-)
+from ordermart.operators.relational import conditional_count, distinct_rows, sort_by_period, sum_by, top_k
 from ordermart.sources.inputs import Tables
 from ordermart.transforms.payments import paid_per_order
 from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders

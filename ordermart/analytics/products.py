@@ -35,7 +35,8 @@ def best_products(items: DataFrame, orders: DataFrame, products: DataFrame, k: i
     sales = per_product.agg(F.count("*").alias("units"), F.sum("price").alias("sales"))
     ranking = Window.partitionBy("month", "category_name").orderBy(F.desc("sales"), "product_id")
     ranked = sales.join(product_categories(products), "product_id").withColumn("position", F.row_number().over(ranking))
-    return ranked.where(F.col("position") <= k).select("month", "category_name", "position", "product_id", "units", "sales")
+    best = ranked.where(F.col("position") <= k)
+    return best.select("month", "category_name", "position", "product_id", "units", "sales")
 
 
 def price_levels(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,12 +54,14 @@ def price_levels(items: DataFrame, products: DataFrame) -> DataFrame:
 def abc_classes(items: DataFrame) -> DataFrame:
     """Every product with sales, ranked, with its cumulative share of all sales and its class."""
     sales = sum_by(distinct_items(items), ["product_id"], sales="price").where("sales > 0")
-    order = [-F.col("sales"), "product_id"]
-    ranked = over_blocks(sales, [], order, position=row_number(), so_far=running_sum("sales"), overall=group_sum("sales"))
+    best_first = [-F.col("sales"), "product_id"]
+    ranked = over_blocks(
+        sales, [], best_first, position=row_number(), so_far=running_sum("sales"), overall=group_sum("sales")
+    )
     ahead = F.col("so_far") - F.col("sales")
-    abc_class = first_that_applies((ahead * 100 < F.col("overall") * limit, name) for name, limit in ABC_CLASSES.items())
-    share = ratio("so_far", "overall")
-    return ranked.select("product_id", "sales", "position", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    classes = [(ahead * 100 < F.col("overall") * percent, name) for name, percent in ABC_CLASSES.items()]
+    placing = {"cumulative_share": ratio("so_far", "overall"), "abc_class": first_that_applies(classes)}
+    return ranked.withColumns(placing).drop("so_far", "overall")
 
 
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:

@@ -46,7 +46,7 @@ def retention_report(retention: DataFrame) -> DataFrame:
 
 def answer_sheet(answers: Answers) -> DataFrame:
     """All three answers as rows of ``analysis``, ``label`` and ``value``."""
-    counts = answers.retention.select(F.col("total_customers").alias("total"), F.col("repeat_customers").alias("repeat"))
+    counts = conform_columns(answers.retention, {"total_customers": "total", "repeat_customers": "repeat"})
     parts = {
         "revenue": revenue_report(answers.revenue).select(year_month("month"), "payment_value"),
         "categories": answers.categories,
@@ -71,7 +71,8 @@ def publish(spark: SparkSession, answers: Answers, folder: str) -> None:
 
 def published_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The report files as rows of ``file_name``, ``line_no`` and ``line_text``."""
-    files = spark.read.text([f"{folder}/{name}" for name in (REVENUE_FILE, CATEGORY_FILE, RETENTION_FILE)], wholetext=True)
+    paths = [f"{folder}/{name}" for name in (REVENUE_FILE, CATEGORY_FILE, RETENTION_FILE)]
+    files = spark.read.text(paths, wholetext=True)
     lines = files.select("_metadata.file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")))
     return lines.select("file_name", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text"))
 

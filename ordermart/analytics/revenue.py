@@ -47,7 +47,7 @@ def daily_trend(orders: DataFrame, payments: DataFrame) -> DataFrame:
         }
     )
     growth = ratio("revenue_28d", F.lag("revenue_28d", YEAR_EARLIER_DAYS).over(by_day)) - 1
-    return totals.select(day.alias("day"), "order_count", "revenue", "revenue_28d", "revenue_ytd", growth.alias("growth"))
+    return totals.select(day.alias("day"), "*", growth.alias("growth")).drop("day_number")
 
 
 def demand_by_weekday_and_hour(orders: DataFrame, payments: DataFrame, first_day: int = MONDAY) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER best_first AS position, sum(sales) OVER best_first AS so_far, sum(sales) OVER () AS total
+    SELECT *, row_number() OVER best_first AS position, sum(sales) OVER best_first AS so_far,
+           sum(sales) OVER () AS total
     FROM (SELECT product_id, sum(price)::DECIMAL(28, 2) AS sales FROM typed_items GROUP BY product_id HAVING sales > 0)
     WINDOW best_first AS (ORDER BY sales DESC, product_id)
 )

@@ -26,7 +26,7 @@ def total(amount: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as a whole number of cents. Spark never rounds products of whole decimals."""
+    """An amount as a whole number of cents. Products of whole decimals are exact in Spark."""
     return (as_column(amount).cast(TOTAL) * 100).cast("decimal(28,0)")
 
 

@@ -31,7 +31,9 @@ from ordermart.sources.scratch import materialize
 EXPORT_DAY = date(2025, 1, 1)
 
 
-def upsert_customers(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Store the accounts, then merge their changes batch by batch in the order received."""
     accounts, updates = read_inputs(spark, source_dir, CUSTOMERS, CUSTOMER_UPDATES)
     dimension = customers.CurrentCustomers(Database(spark, target_dir))

@@ -51,15 +51,15 @@ class CurrentOrders:
         per_order = logged.unionByName(affected, allowMissingColumns=True).groupBy("order_id")
         latest = F.max(F.struct("last_changed_at", "last_update_id", "order_status", "customer_id"))
         delivery = F.min("logged_delivery_at")
-        self.table.upsert(
-            per_order.agg(
-                F.coalesce(F.max(F.when(F.col("exported"), F.col("customer_id"))), latest["customer_id"]).alias("customer_id"),
-                F.coalesce(date_key(delivery.cast("date")), F.max("delivered_date_key")).alias("delivered_date_key"),
-                (F.count_if("exported") > 0).alias("exported"),
-                delivery.alias("logged_delivery_at"),
-                *(latest[name].alias(name) for name in ("order_status", "last_changed_at", "last_update_id")),
-            )
+        exported_customer = F.max(F.when(F.col("exported"), F.col("customer_id")))
+        merged = per_order.agg(
+            F.coalesce(exported_customer, latest["customer_id"]).alias("customer_id"),
+            F.coalesce(date_key(delivery.cast("date")), F.max("delivered_date_key")).alias("delivered_date_key"),
+            (F.count_if("exported") > 0).alias("exported"),
+            delivery.alias("logged_delivery_at"),
+            *(latest[name].alias(name) for name in ("order_status", "last_changed_at", "last_update_id")),
         )
+        self.table.upsert(merged)
 
 
 def entered_at(*statuses: str) -> Column:

@@ -10,7 +10,8 @@ reach AS (
 ),
 people AS (
     SELECT count(DISTINCT purchase_month) AS months
-    FROM loaded_orders JOIN (SELECT customer_id, min(other) AS person FROM reach GROUP BY customer_id) USING (customer_id)
+    FROM loaded_orders
+    JOIN (SELECT customer_id, min(other) AS person FROM reach GROUP BY customer_id) USING (customer_id)
     GROUP BY person
 )
 SELECT count(*) AS total_customers, count(*) FILTER (months > 1) AS repeat_customers,

@@ -11,8 +11,8 @@ sightings AS (
 runs AS (
     SELECT seller_id, zip_code_prefix, city, state, min(snapshot_date) AS valid_from, max(export_no) + 1 AS next_no
     FROM (
-        SELECT *, export_no - row_number() OVER (PARTITION BY seller_id, zip_code_prefix, city, state ORDER BY export_no)
-                      AS run
+        SELECT *, export_no - row_number()
+                      OVER (PARTITION BY seller_id, zip_code_prefix, city, state ORDER BY export_no) AS run
         FROM sightings
     )
     GROUP BY seller_id, zip_code_prefix, city, state, run

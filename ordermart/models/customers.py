@@ -120,9 +120,9 @@ def segment_centres(features: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if not features.isEmpty():
         points = _vector(SEGMENT_FEATURES).transform(features)
         centres = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points).clusterCenters()
-    rows = [(segment, *centre) for segment, centre in enumerate(sorted(centre.tolist() for centre in centres))]
-    schema = ", ".join(["segment int", *(f"{name} double" for name in SEGMENT_FEATURES)])
-    return features.sparkSession.createDataFrame(rows, schema)
+    ordered = F.lit(sorted(centre.tolist() for centre in centres)).cast("array<array<double>>")
+    listed = features.sparkSession.range(1, numPartitions=1).select(F.posexplode(ordered).alias("segment", "centre"))
+    return listed.select("segment", *(F.get("centre", at).alias(name) for at, name in enumerate(SEGMENT_FEATURES)))
 
 
 def assign_segments(features: DataFrame, centres: DataFrame) -> DataFrame:

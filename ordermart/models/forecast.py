@@ -1,4 +1,4 @@
-"""Forecasting each category's daily sales as its recent level times the shop's weekly rhythm."""
+"""Forecasting daily sales as the shop's recent level, times its weekly rhythm, times a category's share."""
 
 from __future__ import annotations
 
@@ -14,38 +14,52 @@ from ordermart.operators.timeline import fill_gaps
 from ordermart.transforms.orders import distinct_items, purchases
 from ordermart.transforms.parties import product_categories
 
-HISTORY_DAYS = 182
+# The level drifts and is measured on much data; rhythm and shares are steady but need many weeks.
+LEVEL_WEEKS = 8
+PATTERN_WEEKS = 26
 
 
 def daily_category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The ``sales`` of each category on each purchase ``day`` on which it has any."""
     sold = join_order_header(distinct_items(items), purchases(orders))
-    return sum_by(lookup(sold, product_categories(products), "product_id"), ["category_name", F.col("purchase_day").alias("day")], sales="price")
+    categorised = lookup(sold, product_categories(products), "product_id")
+    return sum_by(categorised, ["category_name", F.col("purchase_day").alias("day")], sales="price")
 
 
 def forecast_sales(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """For each category that sold before the cutoff, the ``forecast_sales`` and ``actual_sales`` of each next day.
 
-    Level and rhythm are medians over the last half year, so mistyped prices and rush days don't move
-    them. The rhythm is shared, because a small category has too few sales to show its own. Every group
-    here has at most one row per calendar day.
+    All three factors are medians over weeks, so mistyped prices and rush days don't move them. The rhythm
+    is shared, because a small category has too few sales to show its own. Every group here has at most
+    one row per calendar day or per category.
     """
     ahead = daily.select("category_name", F.datediff("day", F.lit(cutoff)).alias("ahead"), "sales")
-    past = fill_gaps(ahead.where("ahead < 0"), "ahead", group=["category_name"], through=F.lit(-1))
     weekday = F.pmod("ahead", F.lit(7))
-    recent = past.where(F.col("ahead") >= -HISTORY_DAYS).withColumn("weekday", weekday)
+    past = fill_gaps(ahead.where("ahead < 0"), "ahead", group=["category_name"], through=F.lit(-1))
+    recent = past.withColumns({"week": F.floor(F.col("ahead") / 7), "weekday": weekday})
+    recent = recent.where(F.col("week") >= -PATTERN_WEEKS)
 
-    typical = F.median("sales")
-    rhythm = sum_by(recent, ["ahead", "weekday"], sales="sales").groupBy("weekday")
-    rhythm = rhythm.agg(ratio(typical, F.median(typical).over(Window.partitionBy())).alias("factor"))
-    adjusted = recent.join(F.broadcast(rhythm), "weekday").groupBy("category_name")
-    levels = adjusted.agg(F.median(ratio("sales", "factor")).alias("level"))
-
-    future = levels.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).withColumn("weekday", weekday)
-    compared = future.join(F.broadcast(rhythm), "weekday", "left").join(ahead, ["category_name", "ahead"], "left")
-    return compared.select(
+    future = _weekly_sales(recent).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    expected = future.withColumn("weekday", weekday).join(_rhythm(recent), "weekday", "left")
+    forecast = F.greatest(F.col("weekly_sales") * F.coalesce("weekday_share", F.lit(1 / 7)), F.lit(0.0))
+    return expected.join(ahead, ["category_name", "ahead"], "left").select(
         "category_name",
         F.date_add(F.lit(cutoff), "ahead").alias("day"),
         or_zero("sales").alias("actual_sales"),
-        F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast_sales"),
+        forecast.alias("forecast_sales"),
     )
+
+
+def _weekly_sales(recent: DataFrame) -> DataFrame:
+    """What each category can expect in a week: its usual share of what the shop has lately sold."""
+    weekly = sum_by(recent, ["category_name", "week"], sales="sales")
+    weekly = weekly.withColumn("shop", F.sum("sales").over(Window.partitionBy("week")))
+    level = F.median(F.when(F.col("week") >= -LEVEL_WEEKS, F.col("shop")))
+    return weekly.groupBy("category_name").agg((F.median(ratio("sales", "shop")) * level).alias("weekly_sales"))
+
+
+def _rhythm(recent: DataFrame) -> DataFrame:
+    """The share of a week's sales that falls on each weekday."""
+    typical = F.median("sales")
+    per_weekday = sum_by(recent, ["week", "weekday"], sales="sales").groupBy("weekday")
+    return per_weekday.agg(ratio(typical, F.sum(typical).over(Window.partitionBy())).alias("weekday_share"))

@@ -50,8 +50,9 @@ def late_delivery_model(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Estimate, from what is known at purchase, each order's chance of missing its estimated day."""
-    delivered = materialize(delivery.delivered_orders(*read_inputs(spark, source_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS)))
-    model = training.store(delivery.train_lateness(delivered, cutoff), Database(spark, target_dir), "late_delivery_model")
+    inputs = read_inputs(spark, source_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS)
+    delivered = materialize(delivery.delivered_orders(*inputs))
+    model = training.store(delivery.train_lateness(delivered, cutoff), Database(spark, target_dir), "lateness_model")
     return delivery.score_lateness(model, delivered, cutoff)
 
 

@@ -39,9 +39,10 @@ def recommend(history: DataFrame, k: int = 10, best_sellers: int = BEST_SELLERS)
     """For each customer, the ``k`` best products that they haven't bought, by ``position`` and ``score``."""
     history = materialize(history)
     catalogue = materialize(_by_popularity(history))
-    shares = [share for _, share in sorted(catalogue.where(F.col("rank") <= best_sellers).select("rank", "share").collect())]
+    is_best_seller = F.col("rank") <= best_sellers
+    shares = [share for _, share in sorted(catalogue.where(is_best_seller).select("rank", "share").collect())]
     bought = materialize(lookup(history, catalogue, "product_id").select("customer_id", "rank", "buyers"))
-    owned = F.collect_set(F.when(F.col("rank") <= best_sellers, F.col("rank")))
+    owned = F.collect_set(F.when(is_best_seller, F.col("rank")))
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("products"), owned.alias("owned")))
 
     picks = _best_seller_picks(_affinities(bought, customers, best_sellers).join(customers, "customer_id"), shares, k)
@@ -57,13 +58,19 @@ def _by_popularity(history: DataFrame) -> DataFrame:
 
 def _affinities(bought: DataFrame, customers: DataFrame, best_sellers: int) -> DataFrame:
     """Per customer, their ``affinity`` to each best seller, as an array by rank."""
-    owns = F.array(*(F.array_contains("owned", rank).cast("double") for rank in range(1, best_sellers + 1)))
     weight = _exactly_summable(1 / (F.col("products") + CUSTOMER_DAMPING))
-    paths = vector_to_array(Summarizer.sum(array_to_vector(owns), weight))
-    per_product = lookup(bought, customers, "customer_id").groupBy("rank", "buyers").agg(paths.alias("paths"))
-    leads = F.transform("paths", lambda weight: _exactly_summable(weight / (F.col("buyers") + PRODUCT_DAMPING)))
-    per_customer = lookup(bought, per_product.select("rank", array_to_vector(leads).alias("leads")), "rank").groupBy("customer_id")
-    return per_customer.agg(vector_to_array(Summarizer.sum(F.col("leads"))).alias("affinity"))
+    ranks = F.sequence(F.lit(1), F.lit(best_sellers))
+    owns = F.transform(ranks, lambda rank: F.when(F.array_contains("owned", rank), weight).otherwise(0.0))
+    from_buyers = _sum_along(bought, customers, "customer_id", owns, to=["rank", "buyers"])
+    leads = F.transform("total", lambda paths: _exactly_summable(paths / (F.col("buyers") + PRODUCT_DAMPING)))
+    return _sum_along(bought, from_buyers, "rank", leads, to=["customer_id"]).withColumnRenamed("total", "affinity")
+
+
+def _sum_along(bought: DataFrame, senders: DataFrame, key: str, array: Column, to: list[str]) -> DataFrame:
+    """One step of the path: each sender passes an array along its purchases, to be summed as ``total``."""
+    vectors = senders.select(key, array_to_vector(array).alias("vector"))
+    summed = vector_to_array(Summarizer.sum(F.col("vector")))
+    return lookup(bought, vectors, key).groupBy(to).agg(summed.alias("total"))
 
 
 def _best_seller_picks(customers: DataFrame, shares: list[float], k: int) -> DataFrame:
@@ -73,7 +80,7 @@ def _best_seller_picks(customers: DataFrame, shares: list[float], k: int) -> Dat
     entries = F.transform(F.lit(shares).cast("array<double>"), entry)
     best = F.slice(F.sort_array(F.filter(entries, lambda pick: ~F.array_contains("owned", pick["rank"]))), 1, k)
     picks = customers.select("customer_id", F.posexplode(best).alias("at", "pick"))
-    return picks.select("customer_id", (F.col("at") + 1).alias("position"), "pick.rank", (-F.col("pick.demerit")).alias("score"))
+    return picks.selectExpr("customer_id", "at + 1 AS position", "pick.rank", "-pick.demerit AS score")
 
 
 def _further_picks(bought: DataFrame, customers: DataFrame, best_sellers: int, k: int) -> DataFrame:
@@ -83,7 +90,8 @@ def _further_picks(bought: DataFrame, customers: DataFrame, best_sellers: int, k
     """
     short = customers.withColumn("listed", best_sellers - F.size("owned")).where(F.col("listed") < k)
     reach = short.select("customer_id", "listed", (F.col("products") + k).alias("reach"))
-    unowned = repeat_rows(reach, "reach", "rank").where(F.col("rank") > best_sellers).join(bought, ["customer_id", "rank"], "left_anti")
+    candidates = repeat_rows(reach, "reach", "rank").where(F.col("rank") > best_sellers)
+    unowned = candidates.join(bought, ["customer_id", "rank"], "left_anti")
     turns = unowned.withColumn("turn", F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")))
     picks = turns.where(F.col("turn") <= k).withColumn("position", F.col("listed") + F.col("turn"))
     return picks.where(F.col("position") <= k).select("customer_id", "position", "rank", F.lit(None).alias("score"))

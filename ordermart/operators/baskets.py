@@ -8,7 +8,7 @@ baskets are paired, in tiles of bounded size. All results are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
@@ -16,9 +16,10 @@ from ordermart.operators.relational import distinct_rows, top_k
 from ordermart.sources.scratch import materialize
 
 TILE_ITEMS = 128
+
 _MASK_BITS = 63
 # Iterations in one plan share the shuffles of the members; cutting the lineage keeps planning quick.
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 2
 
 
 def shared_baskets(members: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
     pairs = _tiled_pairs(ordinary, tile_items).select(*columns, F.lit(1).alias("ordinary"))
     if masks is not None:
         linked = _class_links(masks, tile_items).where(F.col("giants_shared") >= min_baskets)
-        pairs = pairs.union(_class_members(linked, masks).select(*columns, F.lit(0)))
+        pairs = pairs.union(_linked_items(materialize(linked), masks, tile_items).select(*columns, F.lit(0)))
     counted = pairs.groupBy(columns).agg((F.sum("ordinary") + F.col("giants_shared")).alias("together"))
     return counted.where(F.col("together") >= min_baskets).drop("giants_shared")
 
@@ -47,7 +48,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
 def neighbour_counts(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Per ``item`` of ``shared_baskets``, the number of distinct ``neighbours`` that share a basket with it."""
     ordinary, masks = _set_giants_aside(members, tile_items)
-    links = _tiled_pairs(ordinary, tile_items).where("giants_shared = 0").select("item_a", "item_b").distinct()
+    links = distinct_rows(_tiled_pairs(ordinary, tile_items).where("giants_shared = 0"), "item_a", "item_b")
     counts = links.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("neighbours"))
     if masks is not None:
         reach = _class_links(masks, tile_items).groupBy(F.col("mask_a").alias("mask"))
@@ -59,17 +60,17 @@ def neighbour_counts(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFr
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Per ``item`` of ``shared_baskets``, its PageRank ``score``; a link weighs the baskets it shares.
 
-    No link is ever listed. Each item puts its score per unit of weight into each of its baskets, then
-    takes what its baskets hold apart from its own part. An iteration is linear in the members.
+    No link is ever listed. Each item offers its score per unit of weight to the pool of each of its
+    baskets, then draws what those pools hold apart from its own part. An iteration is linear in the members.
     """
     per_item = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
     # The iterations shuffle numbers instead of ids. Being stored, the numbers are safe from task retries.
     items = materialize(per_item.withColumn("node", F.monotonically_increasing_id()))
     pools = materialize(distinct_rows(members, "basket").withColumn("pool", F.monotonically_increasing_id()))
-    shared = lookup(lookup(members, items, "item"), pools, "basket").select("node", "weight", "pool", F.lit(1).alias("draws"))
+    shared = lookup(lookup(members, items, "item"), pools, "basket").select("node", "weight", "pool", F.lit(1))
     # A private pool, drawn on negatively, takes an item's own part out again without a further join.
     private = items.select("node", "weight", -1 - F.col("node"), -F.col("baskets"))
-    stakes = materialize(shared.union(private))
+    stakes = materialize(shared.union(private).toDF("node", "weight", "pool", "draws"))
 
     even_share = 1 / max(items.count(), 1)
     scores = items.withColumn("score", F.lit(even_share))
@@ -78,31 +79,28 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
         offers = scores.select("node", (F.col("score") / F.col("weight")).alias("offer"))
         held = lookup(stakes, offers, "node").groupBy("pool").agg(F.sum("offer").alias("held"))
         scores = lookup(stakes, held, "pool").groupBy("node", "weight").agg(score.alias("score"))
-        if done % _ITERATIONS_PER_PLAN == 0:
+        if done % _ITERATIONS_PER_PLAN == 0 and done < iterations:
             scores = materialize(scores)
     return scores.join(items, "node").select("item", "score")
 
 
 def _set_giants_aside(members: DataFrame, tile_items: int, *carried: str) -> tuple[DataFrame, DataFrame | None]:
     """The members of ordinary baskets with their item's ``mask``, and the items in giant ones, if any."""
-    oversized = members.where(F.col("size") > tile_items).select("basket", "size").distinct()
+    oversized = distinct_rows(members.where(F.col("size") > tile_items), "basket", "size")
     giants = [row.basket for row in top_k(oversized, "size", _MASK_BITS, "basket").collect()]
     if not giants:
         return members.withColumn("mask", F.lit(0)), None
-    is_giant = F.col("basket").isin(giants)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.array_position(F.lit(giants), F.col("basket")) - 1).cast("int"))
-    masks = materialize(members.where(is_giant).groupBy("item", *carried).agg(F.bit_or(bit).alias("mask")))
-    ordinary = lookup(members.where(~is_giant), masks.select("item", "mask"), "item", "left")
+    placed = members.withColumn("giant", F.array_position(F.lit(giants), F.col("basket")).cast("int"))
+    per_item = placed.where("giant > 0").groupBy("item", *carried)
+    masks = materialize(per_item.agg(F.expr("bit_or(shiftleft(1L, giant - 1))").alias("mask")))
+    ordinary = lookup(placed.where("giant = 0"), masks.select("item", "mask"), "item", "left")
     return ordinary.fillna({"mask": 0}), masks
 
 
 def _tiled_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     """Per basket, its pairs ``item_a`` < ``item_b`` with their other columns and ``giants_shared``."""
-    tiles = F.ceil(F.col("size") / tile_items)
-    tiled = members.withColumn("own", F.pmod(F.xxhash64("item"), tiles))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    meet = "basket_a = basket_b AND own_a = other_b AND other_a = own_b AND item_a < item_b"
-    pairs = _suffixed(tiled, "a").join(_suffixed(tiled, "b"), F.expr(meet))
+    tiled = members.withColumns(_tiles("item", "size", "size", tile_items))
+    pairs = _meet(_suffixed(tiled, "a"), _suffixed(tiled, "b"))
     return pairs.withColumn("giants_shared", F.expr("bit_count(mask_a & mask_b)"))
 
 
@@ -112,15 +110,32 @@ def _class_links(masks: DataFrame, tile_items: int) -> DataFrame:
     bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
     members = classes.select(F.explode(bits).alias("basket"), F.col("mask").alias("item"), "mask", "class_size")
     columns = ["mask_a", "class_size_a", "mask_b", "class_size_b", "giants_shared"]
-    one_way = _tiled_pairs(shared_baskets(members), tile_items).select(columns).distinct()
+    one_way = distinct_rows(_tiled_pairs(shared_baskets(members), tile_items), *columns)
     back = one_way.select("mask_b", "class_size_b", "mask_a", "class_size_a", "giants_shared")
     return one_way.union(back).union(classes.select("mask", "class_size", "mask", "class_size", F.bit_count("mask")))
 
 
-def _class_members(linked: DataFrame, masks: DataFrame) -> DataFrame:
+def _linked_items(linked: DataFrame, masks: DataFrame, tile_items: int) -> DataFrame:
     """The item pairs of linked classes. Every one of them is a row of the result."""
-    firsts = lookup(_suffixed(masks, "a"), linked, "mask_a").repartition("item_a")
-    return lookup(firsts, _suffixed(masks, "b"), "mask_b").where("item_a < item_b")
+
+    def side(this: str, other: str) -> DataFrame:
+        links = linked.withColumns({"basket": F.struct("mask_a", "mask_b"), "mask": F.col(f"mask_{this}")})
+        tiles = _tiles("item", f"class_size_{this}", f"class_size_{other}", tile_items)
+        return _suffixed(lookup(masks, links, "mask").withColumns(tiles), this)
+
+    return _meet(side("a", "b"), side("b", "a")).withColumnRenamed("giants_shared_a", "giants_shared")
+
+
+def _tiles(item: str, own_size: str, other_size: str, tile_items: int) -> dict[str, Column]:
+    """The columns that put an item in its ``own`` tile, once for each ``other`` tile that it has to meet."""
+    own_tiles, other_tiles = (F.ceil(F.col(size) / tile_items) for size in (own_size, other_size))
+    return {"own": F.pmod(F.xxhash64(item), own_tiles), "other": F.explode(F.sequence(F.lit(0), other_tiles - 1))}
+
+
+def _meet(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Pair up tiled items. The join has to shuffle, as that is what spreads a basket's tiles over tasks."""
+    same_tiles = "basket_a = basket_b AND own_a = other_b AND other_a = own_b"
+    return first.join(second.hint("merge"), F.expr(f"{same_tiles} AND item_a < item_b"))
 
 
 def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:

@@ -51,13 +51,11 @@ def check_columns(
 
     All rules are checked in one scan, and only counts are shuffled.
     """
-    findings = [
-        F.when(fault, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), _as_text(name)))
-        for (name, rule), fault in column_faults(required, widths, times).items()
-    ]
-    found = filter_present(rows.select(F.inline(F.array(*findings))), "rule")
+    faults = column_faults(required, widths, times)
+    flagged = rows.withColumns({f"_{rule}_{name}": fault for (name, rule), fault in faults.items()})
+    findings = ", ".join(
+        f"if(_{rule}_{name}, named_struct('column_name', '{name}', 'rule', '{rule}', 'value', string({name})), NULL)"
+        for name, rule in faults
+    )
+    found = filter_present(flagged.selectExpr(f"inline(array({findings}))"), "rule")
     return found.groupBy("column_name", "rule").agg(F.count("*").alias("n"), F.min("value").alias("example"))
-
-
-def _as_text(name: str) -> Column:
-    return F.col(name).cast("string").alias("value")

@@ -39,8 +39,9 @@ def _pattern_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
         levels.append(level)
     patterns = union_all(levels).withColumn("pattern", F.struct("group", "rest", "wildcards"))
     offers = patterns.where("uses > 1").select("pattern", *_as_neighbour())
-    matched = lookup(patterns, least_row(offers, ["pattern"], ["rarity", "neighbour"]), "pattern")
-    return _commoner(matched, F.size("wildcards"))
+    # Spark would estimate the patterns at the size of the texts, and might broadcast them.
+    best = least_row(offers, ["pattern"], ["rarity", "neighbour"]).hint("merge")
+    return _commoner(lookup(patterns, best, "pattern"), F.size("wildcards"))
 
 
 def _add_wildcard(patterns: DataFrame) -> DataFrame:
@@ -66,8 +67,8 @@ def _segment_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
     offers = parts.where("uses > 1").withColumn("size", F.length("text")).select(segment(F.lit(0)), *_as_neighbour())
     sized = parts.withColumn("size", F.explode(F.transform(leeway, lambda change: F.length("text") + change)))
     probes = sized.withColumn("shift", F.explode(leeway)).select(*texts.columns, segment(F.col("shift")))
-    verified = _commoner(lookup(probes, offers, "segment"), F.levenshtein("text", "neighbour", max_distance))
-    return verified.where("distance >= 0")
+    matched = lookup(probes, offers.hint("merge"), "segment")
+    return _commoner(matched, F.levenshtein("text", "neighbour", max_distance)).where("distance >= 0")
 
 
 def _as_neighbour() -> list[Column]:

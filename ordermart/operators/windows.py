@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import ColumnOrName, any_of, as_column
 from ordermart.functions.money import or_zero
+from ordermart.operators.relational import filter_present
 from ordermart.sources.scratch import materialize
 
 
@@ -39,9 +40,9 @@ def over_blocks(
 ) -> DataFrame:
     """Add each output, computed per ``group`` in ascending ``order``.
 
-    Neither the group columns nor ``block`` may be null, and ``block`` must never decrease along the
-    order: the day of a time, say. Where no such expression is known, leave it out; blocks of even
-    size are then found by sampling, at the price of storing the rows once.
+    ``block`` must never decrease along the order: the day of a time, say. Where no such expression is
+    known, leave it out; blocks of even size are then found by sampling, at the price of storing the rows
+    once. As in a join, rows with a null group or block drop out.
     """
     if block is None:
         ranges = rows.repartitionByRange(*group, *order)
@@ -49,20 +50,18 @@ def over_blocks(
     else:
         rows = rows.withColumn("_block", block)
     cell = [*group, "_block"]
-    across_blocks = Window.partitionBy(*group).orderBy("_block")
-    within_block = Window.partitionBy(*cell).orderBy(*order)
-    inherited = {name: f"_inherited_{name}" for name in outputs}
+    rows = filter_present(rows, *cell)
+    functions = {f"_inherited_{name}": function for name, function in outputs.items()}
 
-    summaries = rows.groupBy(*cell).agg(
-        *(function.summarize(F.struct(*order)).alias(inherited[name]) for name, function in outputs.items())
-    )
-    carried = summaries.withColumns(
-        {inherited[name]: function.carry(F.col(inherited[name]), across_blocks) for name, function in outputs.items()}
-    )
+    summaries = [function.summarize(F.struct(*order)).alias(name) for name, function in functions.items()]
+    across_blocks = Window.partitionBy(*group).orderBy("_block")
+    carries = {name: function.carry(F.col(name), across_blocks) for name, function in functions.items()}
     # Most groups fit in one block and inherit nothing, which keeps this side of the join small.
-    carried = carried.where(any_of(map(F.isnotnull, inherited.values())))
-    results = {name: function.finish(F.col(inherited[name]), within_block) for name, function in outputs.items()}
-    return rows.join(carried, cell, "left").withColumns(results).drop("_block", *inherited.values())
+    inherited = rows.groupBy(*cell).agg(*summaries).withColumns(carries).where(any_of(map(F.isnotnull, functions)))
+
+    within_block = Window.partitionBy(*cell).orderBy(*order)
+    results = {name: function.finish(F.col(f"_inherited_{name}"), within_block) for name, function in outputs.items()}
+    return rows.join(inherited, cell, "left").withColumns(results).drop("_block", *functions)
 
 
 def row_number() -> BlockFunction:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart import schemas
 from ordermart.operators.constraints import check_primary_key
-from ordermart.operators.joins import not_stored
-from ordermart.schemas import FACT_FEEDS, Table, quarantine_table
+from ordermart.operators.joins import lookup, not_stored
+from ordermart.schemas import FACT_FEEDS, FACT_ITEMS, FACT_ORDERS, FACT_PAYMENTS, Table, quarantine_table
 from ordermart.sources.database import Database
-from ordermart.sources.inputs import Tables, with_missing_feeds
-from ordermart.sources.scratch import materialize
+from ordermart.sources.inputs import Tables, no_rows, with_missing_feeds
+from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.warehouse.audit import require_identified
 from ordermart.warehouse.facts import Screened, with_order_presence
 from ordermart.warehouse.star import DIMENSION_BUILDERS, build_dimension, in_waves, screen_fact
@@ -19,48 +20,59 @@ from ordermart.warehouse.star import DIMENSION_BUILDERS, build_dimension, in_wav
 # The reasons for rejection that a later delivery can take away.
 AWAITING_PARENT = ("unknown_customer", "unknown_product", "unknown_seller", "unknown_order")
 
+HoldBack = Callable[[Table, DataFrame], object]
+
 
-def append_delivery(delivery: Tables, warehouse: Database, wait_for_parents: bool = False) -> Tables:
-    """Append the dimension rows and facts of any of the eight feeds that the warehouse lacks.
+def append_delivery(delivery: Tables, warehouse: Database, hold_back: HoldBack | None = None) -> Tables:
+    """Append what the warehouse lacks of any of the eight feeds, and return its tables as stored.
 
     New dimension rows are keyed after the stored ones, and a fact whose key is stored is skipped.
     Appending a delivery again, also after a failure halfway, adds only what is still missing.
 
-    With ``wait_for_parents``, items and payments need their order too, and rows whose parent hasn't
-    arrived are returned, by feed, instead of being quarantined. Add them to the next delivery.
+    With ``hold_back``, items and payments need their order too. It is called once for each delivered
+    fact feed with the rows whose parent hasn't arrived, which then stay out of the quarantine.
     """
     require_identified(delivery)
 
     def extend(table: Table, inputs: Tables) -> Tables:
-        stored = warehouse.read_or_empty(table)
         if table in DIMENSION_BUILDERS:
             _, sources = DIMENSION_BUILDERS[table]
-            if delivery.keys().isdisjoint(sources):
-                return {table: stored}
-            return {table: warehouse.write_table(table, build_dimension(table, inputs, stored), "append")}
+            if any(source in delivery for source in sources):
+                warehouse.write_table(table, build_dimension(table, inputs, warehouse.read_or_empty(table)), "append")
+        elif FACT_FEEDS[table] in delivery:
+            _extend_fact(table, inputs, warehouse, hold_back)
+        return {table: warehouse.read_or_empty(table)}
+
+    with temporary_results(warehouse.spark):
+        return in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)
 
-        feed = FACT_FEEDS[table]
-        if feed not in delivery:
-            return {table: stored}
-        quarantine = quarantine_table(feed)
-        new = _screen_new_rows(table, inputs, stored, wait_for_parents).tables()
-        waits = F.col("reason").isin(*AWAITING_PARENT) & F.lit(wait_for_parents)
-        refused = new[quarantine].where(~waits).subtract(warehouse.read_or_empty(quarantine))
-        written = warehouse.write_all({table: new[table], quarantine: refused}, "append")
-        return {table: written[table], quarantine: new[quarantine].where(waits)}
 
-    built = in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)
-    return {feed: built[quarantine_table(feed)] for feed in FACT_FEEDS.values() if feed in delivery}
+def _extend_fact(fact: Table, inputs: Tables, warehouse: Database, hold_back: HoldBack | None) -> None:
+    feed = FACT_FEEDS[fact]
+    quarantine = quarantine_table(feed)
+    stored_keys = warehouse.read_or_empty(fact).select(*fact.key).toDF(*feed.key)
+    new_rows = materialize(not_stored(inputs[feed].distinct(), stored_keys, feed.key))
+    waits = F.col("reason").isin(*AWAITING_PARENT) if hold_back else F.lit(False)
+
+    rejected = no_rows(warehouse.spark, quarantine.schema)
+    if not new_rows.isEmpty():
+        outcome = _screen(fact, inputs | {feed: new_rows}, needs_order=hold_back is not None).tables()
+        rejected = outcome[quarantine]
+        newly_refused = rejected.where(~waits).subtract(warehouse.read_or_empty(quarantine))
+        warehouse.write_all({fact: outcome[fact], quarantine: newly_refused}, "append")
+    if hold_back:
+        hold_back(feed, rejected.where(waits))
 
 
-def _screen_new_rows(fact: Table, inputs: Tables, stored: DataFrame, needs_order: bool) -> Screened:
+def _screen(fact: Table, inputs: Tables, needs_order: bool) -> Screened:
+    """The usual screening of distinct rows. Rows that contest a key are rejected, as no audit follows."""
     feed = FACT_FEEDS[fact]
-    new = materialize(not_stored(inputs[feed].distinct(), stored.select(*fact.key).toDF(*feed.key), feed.key))
-    screened = screen_fact(fact, inputs | {feed: new})
-    conflicts = check_primary_key(new, feed.key).toDF(*fact.key, "n")
-    rows = screened.rows.join(conflicts, list(fact.key), "left")
+    keys = inputs[feed].select(*feed.key).toDF(*fact.key)
+    key = F.struct(*fact.key).alias("key")
+    contested = check_primary_key(keys, fact.key).select(key, "n")
+    rows = lookup(screen_fact(fact, inputs).rows.select("*", key), contested, "key", "left")
     reason = F.when(F.isnotnull("n"), "repeated_key").otherwise(F.col("reason"))
-    if needs_order and fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
-        rows = with_order_presence(rows, inputs[schemas.FACT_ORDERS])
+    if needs_order and fact in (FACT_ITEMS, FACT_PAYMENTS):
+        rows = with_order_presence(rows, inputs[FACT_ORDERS])
         reason = F.coalesce(reason, F.when(F.isnull("has_order"), "unknown_order"))
     return Screened(fact, rows.withColumn("reason", reason))

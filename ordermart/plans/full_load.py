@@ -10,6 +10,7 @@ from ordermart.schemas import STAR
 from ordermart.sources.csv_files import read_export
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
+from ordermart.sources.scratch import temporary_results
 from ordermart.warehouse.audit import require_valid
 from ordermart.warehouse.star import draft_table, in_waves
 
@@ -29,9 +30,10 @@ def rebuild(feeds: Tables, warehouse: Database, empty_staging: bool = False) ->
 
 def replace_tables(staged: Tables, warehouse: Database) -> Tables:
     """Replace all tables, unless a new one breaks a constraint: then ``ConstraintError`` leaves the old ones."""
-    drafts = build_warehouse(warehouse.spark, staged)
-    require_valid(warehouse.spark, drafts, STAR)
-    return warehouse.write_all(drafts)
+    with temporary_results(warehouse.spark):
+        drafts = build_warehouse(warehouse.spark, staged)
+        require_valid(warehouse.spark, drafts, STAR)
+        return warehouse.write_all(drafts)
 
 
 def analyse_export(spark: SparkSession, csv_dir: str, target_dir: str | None = None) -> Answers:

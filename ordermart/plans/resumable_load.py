@@ -8,6 +8,7 @@ from ordermart.schemas import Table
 from ordermart.sources import filesystem
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, with_missing_feeds
+from ordermart.sources.scratch import temporary_results
 from ordermart.warehouse.audit import require_valid
 from ordermart.warehouse.star import draft_table, in_waves
 
@@ -50,6 +51,7 @@ def load_resumably(
                 on_saved(table)
         return {table: warehouse.read(table)}
 
-    star = in_waves(spark, with_missing_feeds(spark, feeds), load)
+    with temporary_results(spark):
+        star = in_waves(spark, with_missing_feeds(spark, feeds), load)
     journal.record(FINISHED)
     return star

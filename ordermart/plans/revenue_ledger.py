@@ -14,7 +14,7 @@ from ordermart.session import run_together
 from ordermart.sources.batches import BatchTable, RunningTotals
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import no_rows
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.transforms.orders import purchases
 from ordermart.transforms.payments import distinct_payments
 
@@ -36,20 +36,20 @@ class RevenueLedger:
         """Take in a delivery and return the revenue so far. Numbers must rise; the last may be redone."""
         orders = no_rows(self.spark, ORDERS.schema) if orders is None else orders
         payments = no_rows(self.spark, PAYMENTS.schema) if payments is None else payments
-        months = purchases(orders).select("order_id", month_start("purchase_day").alias("month"))
-        unseen = {
-            self.orders: not_stored(months, self.orders.all_rows(before=delivery), ORDERS.key),
-            self.payments: not_stored(distinct_payments(payments), self.payments.all_rows(before=delivery), PAYMENTS.key),
+        arrivals = {
+            self.orders: purchases(orders).select("order_id", month_start("purchase_day").alias("month")),
+            self.payments: distinct_payments(payments),
         }
-        recorded = run_together(self.spark, lambda log: log.write(delivery, unseen[log]), unseen)
 
-        arrived = recorded[self.payments].select("order_id", F.lit(1), "payment_value")
-        per_order = self.waiting.last_batch(before=delivery).union(arrived).groupBy("order_id")
-        due = per_order.agg(F.sum("payment_count").alias("payment_count"), F.sum("total_revenue").alias("total_revenue"))
-        their_orders = self.orders.all_rows(before=delivery + 1).drop("batch").join(due, "order_id", "left_semi")
-        matched = materialize(due.join(their_orders, "order_id", "left"))
-        self.waiting.write(delivery, matched.where(F.isnull("month")))
-        return self.revenue.add(delivery, filter_present(matched, "month").drop("order_id"))
+        def record(log: BatchTable) -> DataFrame:
+            key = ORDERS.key if log is self.orders else PAYMENTS.key
+            return log.write(delivery, not_stored(arrivals[log], log.all_rows(before=delivery), key))
+
+        new_payments = run_together(self.spark, record, arrivals)[self.payments]
+        with temporary_results(self.spark):
+            due = materialize(self._due(delivery, new_payments))
+            self.waiting.write(delivery, due.where(F.isnull("month")))
+            return self.revenue.add(delivery, filter_present(due, "month").drop("order_id"))
 
     def history(self) -> DataFrame:
         """The stored revenue after each ``delivery``, with its ``revenue_change`` since the one before."""
@@ -62,3 +62,11 @@ class RevenueLedger:
             "total_revenue",
             (F.col("total_revenue") - or_zero(before)).cast(TOTAL).alias("revenue_change"),
         )
+
+    def _due(self, delivery: int, new_payments: DataFrame) -> DataFrame:
+        """Per order, the payments not counted yet, with the order's ``month`` if it has arrived."""
+        arrived = new_payments.select("order_id", F.lit(1), "payment_value")
+        per_order = self.waiting.last_batch(before=delivery).union(arrived).groupBy("order_id")
+        due = per_order.agg(*(F.sum(name).alias(name) for name in ("payment_count", "total_revenue")))
+        their_orders = self.orders.all_rows(before=delivery + 1).drop("batch").join(due, "order_id", "left_semi")
+        return due.join(their_orders, "order_id", "left")

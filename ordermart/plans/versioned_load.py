@@ -17,7 +17,7 @@ from ordermart.history.orders import entered_at
 from ordermart.history.sellers import seller_versions
 from ordermart.operators.joins import lookup, lookup_key
 from ordermart.operators.numbering import surrogate_key
-from ordermart.operators.relational import conform_columns, greatest_row, least_row
+from ordermart.operators.relational import conform_columns, distinct_rows, greatest_row, least_row
 from ordermart.operators.timeline import join_as_of
 from ordermart.plans.full_load import build_warehouse
 from ordermart.quality.cleansing import default_translation, impute_measures, standardise_places
@@ -25,7 +25,7 @@ from ordermart.schemas import PLACE, Table
 from ordermart.session import run_together
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.transforms.orders import purchases
 from ordermart.warehouse.audit import require_valid
 from ordermart.warehouse.dimensions import PRODUCT_COLUMNS, SELLER_COLUMNS
@@ -51,26 +51,27 @@ def rebuild_versioned(inputs: Tables, warehouse: Database) -> Tables:
         schemas.PRODUCTS: _clean_products,
         schemas.ORDERS: _current_orders,
     }
-    prepared = run_together(spark, lambda table: materialize(preparations[table](inputs)), preparations)
-    star = prepared | build_warehouse(spark, _clean_feeds(inputs, prepared))
-
     pointers = {schemas.VERSIONED_ORDERS: _orders_with_version, schemas.VERSIONED_ITEMS: _items_with_version}
-    star |= run_together(spark, lambda table: materialize(pointers[table](star)), pointers)
-    require_valid(spark, star, schemas.VERSIONED_STAR)
     quarantines = map(schemas.quarantine_table, schemas.FACT_FEEDS.values())
-    return warehouse.write_all({table: star[table] for table in (*schemas.VERSIONED_STAR, *quarantines)})
+    with temporary_results(spark):
+        prepared = run_together(spark, lambda table: materialize(preparations[table](inputs)), preparations)
+        star = prepared | build_warehouse(spark, _clean_feeds(inputs, prepared))
+        star |= run_together(spark, lambda table: materialize(pointers[table](star)), pointers)
+        require_valid(spark, star, schemas.VERSIONED_STAR)
+        return warehouse.write_all({table: star[table] for table in (*schemas.VERSIONED_STAR, *quarantines)})
 
 
 def _customer_versions(inputs: Tables) -> DataFrame:
     """Places are standardised first, so that a mere respelling starts no version."""
-    accounts, updates = (standardise_places(inputs[t], "customer_") for t in (schemas.CUSTOMERS, schemas.CUSTOMER_UPDATES))
-    return customer_versions(accounts, updates)
+    accounts = standardise_places(inputs[schemas.CUSTOMERS], "customer_")
+    return customer_versions(accounts, standardise_places(inputs[schemas.CUSTOMER_UPDATES], "customer_"))
 
 
 def _seller_versions(inputs: Tables) -> DataFrame:
     """A seller whom no export holds gets a single version without a start or an end."""
-    exported = seller_versions(standardise_places(inputs[schemas.SELLER_SNAPSHOTS], "seller_"))
-    others = _present_sellers(inputs).join(inputs[schemas.SELLER_SNAPSHOTS].select("seller_id").distinct(), "seller_id", "left_anti")
+    snapshots = inputs[schemas.SELLER_SNAPSHOTS]
+    exported = seller_versions(standardise_places(snapshots, "seller_"))
+    others = _present_sellers(inputs).join(distinct_rows(snapshots, "seller_id"), "seller_id", "left_anti")
     versions = exported.unionByName(others.withColumn("version", F.lit(1)), allowMissingColumns=True)
     return surrogate_key(materialize(versions), "seller_key")
 
@@ -147,7 +148,8 @@ def _with_version(fact: DataFrame, current: DataFrame, versions: DataFrame, part
     key, version_key = f"{party}_key", f"{party}_version_key"
     since = F.when(F.col("version") > 1, F.col("valid_from").cast("timestamp_ntz"))
     changes = lookup_key(versions.withColumnRenamed(key, version_key), current, f"{party}_id", key)
-    placed = join_as_of(fact, changes.select(key, since.alias("since"), version_key), key, "purchased_at", "since", "found")
+    changes = changes.select(key, since.alias("since"), version_key)
+    placed = join_as_of(fact, changes, on=key, at="purchased_at", changed_at="since", out="found")
     return placed.select(*fact.drop("purchased_at").columns, f"found.{version_key}")
 
 

@@ -14,7 +14,7 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import conform_columns, distinct_rows, filter_present
 from ordermart.operators.spelling import commonest_neighbour
-from ordermart.schemas import MEASURES, ORDERS
+from ordermart.schemas import MEASURES, ORDERS, TRANSLATION
 from ordermart.sources.scratch import materialize
 from ordermart.warehouse.dimensions import PRODUCT_COLUMNS, customer_members
 
@@ -32,9 +32,8 @@ def fill_places(rows: DataFrame) -> DataFrame:
     parts = ("city", "state")
     known = filter_present(rows.unpivot("zip_code_prefix", parts, "part", "value"), "zip_code_prefix", "value")
     votes = known.groupBy("zip_code_prefix", "part", "value").agg((-F.count("*")).alias("rarity"))
-    winners = [
-        F.min(F.when(F.col("part") == part, F.struct("rarity", "value")))["value"].alias(f"usual_{part}") for part in parts
-    ]
+    candidate = F.struct("rarity", "value")
+    winners = [F.min(F.when(F.col("part") == part, candidate))["value"].alias(f"usual_{part}") for part in parts]
     informed = lookup(rows, votes.groupBy("zip_code_prefix").agg(*winners), "zip_code_prefix", "left")
     was_filled = any_of(F.isnull(part) & F.isnotnull(f"usual_{part}") for part in parts)
     filled = {part: F.coalesce(part, f"usual_{part}") for part in parts}
@@ -53,8 +52,8 @@ def city_corrections(customers: DataFrame, max_distance: int = 2) -> DataFrame:
     )
     per_spelling = filter_present(spelled, "group").where(F.col("text") != "").groupBy("group", "text")
     spellings = materialize(per_spelling.agg(F.count_distinct("customer_id").alias("uses")))
-    names = {"group": "state", "text": "spelling", "uses": "customers", "neighbour": "best_spelling", "distance": "distance"}
-    return conform_columns(commonest_neighbour(spellings, max_distance), names)
+    matches = commonest_neighbour(spellings, max_distance).select("group", "text", "uses", "neighbour", "distance")
+    return matches.toDF("state", "spelling", "customers", "best_spelling", "distance")
 
 
 def repaired_order_times(orders: DataFrame) -> DataFrame:
@@ -100,8 +99,8 @@ def measured_products(products: DataFrame) -> DataFrame:
 
 def default_translation(products: DataFrame) -> DataFrame:
     """A translation feed that maps each category in use to itself."""
-    name = F.col("product_category_name")
-    return distinct_rows(filter_present(products, "product_category_name"), name, name.alias("product_category_name_english"))
+    name, english = TRANSLATION.columns
+    return distinct_rows(filter_present(products, name), name).withColumn(english, F.col(name))
 
 
 def _how_many(conditions: Iterable[Column]) -> Column:

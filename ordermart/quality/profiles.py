@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import any_of
-from ordermart.functions.money import MONEY, total
+from ordermart.functions.money import MONEY, TOTAL
 from ordermart.operators.constraints import column_faults
 from ordermart.operators.relational import union_all
-from ordermart.schemas import Field, Table
+from ordermart.schemas import Table
 from ordermart.sources.inputs import Tables
 
 # 2**14 registers: at most 16 KB per column, for a standard error of 0.8%.
@@ -23,7 +21,7 @@ FAULT_COUNTS = {"required": "null_rows", "width": "wide_rows", "time": "bad_time
 
 def control_totals(feeds: Tables) -> DataFrame:
     """Per column its rows, its nulls and a ``total`` of its numbers or text lengths, to compare copies by."""
-    return _per_column(feeds, lambda field: [total(_magnitude(field)).alias("total")])
+    return _per_column(feeds, total=f"CAST(coalesce(sum({{size}}), 0) AS {TOTAL})")
 
 
 def column_profile(feeds: Tables) -> DataFrame:
@@ -31,16 +29,13 @@ def column_profile(feeds: Tables) -> DataFrame:
 
     The number of distinct values is an estimate; everything else is exact.
     """
-
-    def figures(field: Field) -> list[Column]:
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(field.name), F.xxhash64(field.name)), _SKETCH_BITS)
-        return [
-            F.min(_magnitude(field)).cast(MONEY).alias("low"),
-            F.max(_magnitude(field)).cast(MONEY).alias("high"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        ]
-
-    return _per_column(feeds, figures)
+    sketch = f"hll_sketch_agg(if({{name}} IS NULL, NULL, xxhash64({{name}})), {_SKETCH_BITS})"
+    return _per_column(
+        feeds,
+        low=f"CAST(min({{size}}) AS {MONEY})",
+        high=f"CAST(max({{size}}) AS {MONEY})",
+        distinct_estimate=f"hll_sketch_estimate({sketch})",
+    )
 
 
 def faulty_row_counts(feed: Table, rows: DataFrame) -> DataFrame:
@@ -53,18 +48,14 @@ def faulty_row_counts(feed: Table, rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), *counts)
 
 
-def _per_column(feeds: Tables, figures: Callable[[Field], list[Column]]) -> DataFrame:
-    def summary(field: Field) -> Column:
-        counts = F.count("*").alias("row_count"), F.count_if(F.isnull(field.name)).alias("null_count")
-        return F.struct(F.lit(field.name).alias("column_name"), *counts, *figures(field))
-
-    return union_all(
-        rows.agg(F.array(*map(summary, feed.fields)).alias("columns")).select(
-            F.lit(feed.name).alias("feed"), F.inline("columns")
-        )
-        for feed, rows in feeds.items()
-    )
+def _per_column(feeds: Tables, **figures: str) -> DataFrame:
+    """One row per feed column. A figure is a SQL aggregate of the column's ``{name}`` or its values' ``{size}``."""
+    figures = {"column_name": "'{name}'", "row_count": "count(*)", "null_count": "count(*) - count({name})", **figures}
+    summary = "struct(" + ", ".join(f"{aggregate} AS {label}" for label, aggregate in figures.items()) + ")"
 
+    def summarize(feed: Table) -> DataFrame:
+        sizes = {field.name: f"length({field.name})" if field.is_text else field.name for field in feed.fields}
+        summaries = ", ".join(summary.format(name=name, size=size) for name, size in sizes.items())
+        return feeds[feed].selectExpr(f"'{feed.name}' AS feed", f"inline(array({summaries}))")
 
-def _magnitude(field: Field) -> Column:
-    return F.length(field.name) if field.is_text else F.col(field.name)
+    return union_all(map(summarize, feeds))

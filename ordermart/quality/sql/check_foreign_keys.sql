@@ -1,7 +1,8 @@
 WITH orphans AS (
     SELECT 'feed_orders' AS child_table, 'customer_id' AS child_column, customer_id AS missing_value
     FROM feed_orders ANTI JOIN feed_customers USING (customer_id)
-    UNION ALL SELECT 'feed_order_items', 'order_id', order_id FROM feed_order_items ANTI JOIN feed_orders USING (order_id)
+    UNION ALL
+    SELECT 'feed_order_items', 'order_id', order_id FROM feed_order_items ANTI JOIN feed_orders USING (order_id)
     UNION ALL SELECT 'feed_payments', 'order_id', order_id FROM feed_payments ANTI JOIN feed_orders USING (order_id)
     UNION ALL SELECT 'feed_reviews', 'order_id', order_id FROM feed_reviews ANTI JOIN feed_orders USING (order_id)
     UNION ALL

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ordermart.sources import filesystem
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import no_rows
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 
 
 class BatchTable:
@@ -106,9 +106,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, at most one per key, as the given batch or else the next."""
         batch = self.log.next_batch() if batch is None else batch
-        if batch > 0 and batch % self.FULL_COPY_EVERY == 0:
-            rows = self._overlay(self.read(before=batch), materialize(rows))
-        self.log.write(batch, rows)
+        with temporary_results(self.log.spark):
+            if batch > 0 and batch % self.FULL_COPY_EVERY == 0:
+                rows = self._overlay(self.read(before=batch), materialize(rows.select(self.log.schema.names)))
+            self.log.write(batch, rows)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.key, "left_anti").unionByName(changes).select(self.log.schema.names)

@@ -56,9 +56,9 @@ def feeds_in(spark: SparkSession, folder: str) -> list[Table]:
     return [feed for feed, name in FILE_NAMES.items() if filesystem.exists(spark, f"{folder}/{name}")]
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files. Nulls and empty text become empty fields; nothing is trimmed."""
-    rows.write.mode("overwrite").options(
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files. Nulls and empty text become empty fields; nothing is trimmed."""
+    rows.write.mode(mode).options(
         **_DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
@@ -69,10 +69,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_export(spark: SparkSession, feeds: Tables, folder: str) -> None:
-    """Write each feed to a CSV folder of its own, named as ``read_export`` expects."""
+    """Write each feed to a CSV folder of its own, named as ``read_export`` expects, in place of an earlier one."""
 
     def export(feed: Table) -> None:
-        write_csv(feeds[feed].select(feed.columns), f"{folder}/{FILE_NAMES[feed]}")
+        write_csv(feeds[feed].select(feed.columns), f"{folder}/{FILE_NAMES[feed]}", "overwrite")
 
     run_together(spark, export, feeds)
 

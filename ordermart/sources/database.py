@@ -59,10 +59,13 @@ class Database:
         self.write_all({table: no_rows(self.spark, table.schema) for table in tables})
 
     def register(self, namespace: str, tables: Iterable[Table]) -> None:
-        """Make stored tables known to SQL as ``namespace.table``, in place of earlier entries."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        """Make stored tables known to SQL as ``namespace.table``, in place of earlier entries.
+
+        A session that has queried a table needs ``REFRESH TABLE`` to see a later load.
+        """
+        root = filesystem.absolute(self.spark, self.location)
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, root])
         for table in tables:
             name = f"{namespace}.{table.name}"
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-            location = filesystem.absolute(self.spark, self.path(table.name))
-            self.spark.catalog.createTable(name, path=location, source="parquet", schema=table.schema)
+            self.spark.catalog.createTable(name, path=f"{root}/{table.name}", source="parquet", schema=table.schema)

@@ -5,38 +5,39 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its scheme and full path."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
 def mean_file_size(spark: SparkSession, location: str) -> float:
     """The mean size in bytes of the files at or under a location."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     summary = system.getContentSummary(path)
     return summary.getLength() / max(summary.getFileCount(), 1)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file, in place of any earlier one."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))

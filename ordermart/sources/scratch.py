@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.sources import filesystem
+
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new location under ``spark.checkpoint.dir``.
@@ -32,4 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_folder(spark)
     rows.write.parquet(location)
+    _temporary.get([]).append(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` made inside it, and nothing else."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for location in made:
+            system, path = filesystem.resolve(spark, location)
+            system.delete(path, True)

@@ -38,12 +38,14 @@ class LiveRevenue:
         self, orders: DataFrame, payments: DataFrame, customers: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         admitted = materialize(sole_customers(customers))
-        matches = _subtotals(distinct_payments(payments)).join(order_months(orders).dropDuplicates(["order_id"]), "order_id")
+        new_orders = order_months(orders).dropDuplicates(["order_id"])
+        matches = _subtotals(distinct_payments(payments)).join(new_orders, "order_id").drop("order_id")
 
         # Customers are looked up per batch, where Spark can split a hot account; in the stream it can't.
         def count(matched: DataFrame, batch: int) -> None:
             period = F.year("month").alias("year"), F.month("month").alias("month")
-            self.totals.add(batch, lookup(matched, admitted, "customer_id").select(*period, "payment_count", "total_revenue"))
+            loaded = lookup(matched, admitted, "customer_id")
+            self.totals.add(batch, loaded.select(*period, "payment_count", "total_revenue"))
 
         return launch(for_each_batch(matches, count), self.database, "live_revenue", interval)
 
@@ -63,7 +65,12 @@ class LiveCategories:
         self.ranking = BatchTable(database, "live_top_categories", f"position int, {self.SALES}")
 
     def start(
-        self, items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame, interval: str | None = None
+        self,
+        items: DataFrame,
+        products: DataFrame,
+        translation: DataFrame,
+        sellers: DataFrame,
+        interval: str | None = None,
     ) -> StreamingQuery:
         lookups = [sole_products(products, translation), sole_sellers(sellers)]
         admitted = run_together(self.database.spark, materialize, lookups).values()
@@ -74,7 +81,7 @@ class LiveCategories:
             position = F.row_number().over(Window.orderBy(F.desc("total_sales"), "category_name"))
             self.ranking.write(batch, best.withColumn("position", position))
 
-        writer = for_each_batch(items.dropDuplicates(list(ITEMS.key)), publish)
+        writer = for_each_batch(items.dropDuplicates(list(ITEMS.key)).drop(*ITEMS.key), publish)
         return launch(writer, self.database, "live_categories", interval)
 
     def read(self) -> DataFrame:
@@ -94,7 +101,7 @@ class LiveRetention:
         month = month_start("purchase_day")
         per_customer = purchase_days(orders).groupBy("customer_id")
         changed = per_customer.agg(F.min(month).alias("cohort_month"), (F.min(month) < F.max(month)).alias("repeats"))
-        writer = for_each_batch(changed, self.standings.upsert, mode="update")
+        writer = changed.writeStream.outputMode("update").foreachBatch(self.standings.upsert)
         return launch(writer, self.database, "live_retention", interval)
 
     def read(self) -> DataFrame:
@@ -112,7 +119,8 @@ def _subtotals(payments: DataFrame) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = pa.table(batch).group_by("order_id", use_threads=False).aggregate([("value", "count"), ("value", "sum")])
+            per_order = pa.table(batch).group_by("order_id", use_threads=False)
+            sums = per_order.aggregate([("value", "count"), ("value", "sum")])
             named = sums.select(["order_id", "value_count", "value_sum"])
             yield from named.rename_columns(["order_id", "payment_count", "total_revenue"]).to_batches()
 

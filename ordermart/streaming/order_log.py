@@ -11,7 +11,6 @@ from ordermart.history.orders import entered_at
 from ordermart.schemas import ORDER_UPDATES
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.database import Database
-from ordermart.sources.scratch import materialize
 from ordermart.streaming.runtime import for_each_batch, launch
 
 MILESTONE_STATUSES = ("invoiced", "shipped", "delivered", "canceled")
@@ -38,7 +37,7 @@ class LiveOrderStatus:
             *(F.min(entered_at(status)).alias(f"{status}_at") for status in MILESTONE_STATUSES),
             F.count("*").alias("update_count"),
         )
-        writer = for_each_batch(changed, self.orders.upsert, mode="update")
+        writer = changed.writeStream.outputMode("update").foreachBatch(self.orders.upsert)
         return launch(writer, self.database, "live_order_status", interval)
 
     def read(self) -> DataFrame:
@@ -66,8 +65,7 @@ class HourlyStatusCounts:
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _count(self, new_updates: DataFrame, batch: int) -> None:
-        updates = materialize(new_updates)
+    def _count(self, updates: DataFrame, batch: int) -> None:
         self.late_updates.write(batch, updates.where(self.is_late))
         tallies = updates.select(
             hour_start("changed_at").alias("hour_start"),
@@ -108,8 +106,7 @@ class OverdueShipments:
         """The alerts that stand."""
         return self.alerts.read().where("NOT withdrawn").drop("withdrawn")
 
-    def _assess(self, changed_orders: DataFrame, batch: int) -> None:
-        changed = materialize(changed_orders)
+    def _assess(self, changed: DataFrame, batch: int) -> None:
         times = self.clock.last_batch(before=batch).union(changed.select("now"))
         is_due = F.col("deadline") < self.clock.write(batch, times.agg(F.max("now").alias("now"))).scalar()
         closed_in_time = F.coalesce(F.col("closed_at") <= F.col("deadline"), F.lit(False))

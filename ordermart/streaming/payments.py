@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.money import total
-from ordermart.schemas import LANDING_LINES, PAYMENTS, quarantine_table
+from ordermart.schemas import LANDING_LINES, PAYMENTS, Table, quarantine_table
 from ordermart.sources import landing
 from ordermart.sources.database import Database
 from ordermart.streaming.runtime import launch
@@ -29,16 +29,16 @@ class PaymentIntake:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         classified = landing.classify_lines(lines.where(F.col("feed") == PAYMENTS.name), [PAYMENTS])
-        outputs = {
-            LANDED_PAYMENTS: landing.accepted_rows(classified, PAYMENTS).dropDuplicates(),
-            REJECTED_LINES: landing.rejected_lines(classified),
-        }
         return [
-            launch(rows.writeStream.format("parquet").option("path", self.database.path(table.name)), self.database, table.name, interval)
-            for table, rows in outputs.items()
+            self._append(landing.accepted_rows(classified, PAYMENTS).dropDuplicates(), LANDED_PAYMENTS, interval),
+            self._append(landing.rejected_lines(classified), REJECTED_LINES, interval),
         ]
 
     def totals(self) -> DataFrame:
         """The number and value of the stored payments of each type."""
         per_type = self.database.read_or_empty(LANDED_PAYMENTS).groupBy("payment_type")
         return per_type.agg(F.count("*").alias("payment_count"), total("payment_value").alias("revenue"))
+
+    def _append(self, rows: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", self.database.path(table.name))
+        return launch(writer, self.database, table.name, interval)

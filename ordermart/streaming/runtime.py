@@ -10,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermart.session import configured
 from ordermart.sources.database import Database
+from ordermart.sources.scratch import materialize, temporary_results
 
-# Unless the session chooses otherwise, state lives on disk, where it may outgrow the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# Unless the session chooses a state store, state lives on disk, where it may outgrow the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _starting = threading.Lock()
@@ -32,22 +33,24 @@ def launch(writer: DataStreamWriter, database: Database, name: str, interval: st
     spark = database.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream copies the session as it starts, so the settings need only last that long.
-    with _starting, configured(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
+    with _starting, configured(spark, {} if spark.conf.get(STATE_STORE, None) else ON_DISK_STATE):
         return writer.option("checkpointLocation", database.path(f"_streams/{name}")).trigger(**trigger).start()
 
 
-def for_each_batch(rows: DataFrame, action: Callable[[DataFrame, int], object], mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each batch and its number to ``action``.
+def for_each_batch(rows: DataFrame, action: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """A writer that hands each batch and its number to an ``action`` that does more than write it.
 
-    A stateful stream turns adaptive execution off. It is back on for the action, whose joins need it
-    to split hot keys.
+    The batch is stored first, because state is only committed if every row is computed, and exactly
+    once. Adaptive execution, which a stateful stream turns off, is back on for the action, whose joins
+    need it to split hot keys. No intermediate result outlives the batch.
     """
 
-    def adaptively(batch_rows: DataFrame, batch: int) -> None:
-        with configured(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            action(batch_rows, batch)
+    def process(batch_rows: DataFrame, batch: int) -> None:
+        spark = batch_rows.sparkSession
+        with configured(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_results(spark):
+            action(materialize(batch_rows), batch)
 
-    return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
+    return rows.writeStream.outputMode(mode).foreachBatch(process)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

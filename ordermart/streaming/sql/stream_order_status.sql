@@ -1,4 +1,5 @@
-SELECT order_id, last(u.order_status ORDER BY changed_at, update_id) AS order_status, max(changed_at) AS last_changed_at,
+SELECT order_id, last(u.order_status ORDER BY changed_at, update_id) AS order_status,
+       max(changed_at) AS last_changed_at,
        min(changed_at) FILTER (u.order_status = 'invoiced') AS invoiced_at,
        min(changed_at) FILTER (u.order_status = 'shipped') AS shipped_at,
        min(changed_at) FILTER (u.order_status = 'delivered') AS delivered_at,

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.operators.relational import union_all
 from ordermart.plans.append_load import append_delivery
 from ordermart.schemas import FACT_FEEDS, FEEDS, LANDING_LINES, STAR, quarantine_table
-from ordermart.session import run_together
 from ordermart.sources import landing
 from ordermart.sources.batches import BatchTable
 from ordermart.sources.database import Database
-from ordermart.sources.scratch import materialize
 from ordermart.streaming.runtime import for_each_batch, launch
 from ordermart.warehouse.totals import table_totals
 
@@ -46,12 +44,10 @@ class LiveWarehouse:
         )
         return table_totals(self.warehouse).join(held, "table_name", "left").fillna({"held_count": 0})
 
-    def _load(self, classified: DataFrame, batch: int) -> None:
-        lines = materialize(classified)
+    def _load(self, lines: DataFrame, batch: int) -> None:
         self.bad_lines.write(batch, landing.rejected_lines(lines))
         arrived = lines.where("outcome = 'accepted'").agg(F.collect_set("feed")).first()[0]
-        delivery = {feed: landing.accepted_rows(lines, feed) for feed in FEEDS if feed.name in arrived or feed in self.held}
+        delivery = {feed: landing.accepted_rows(lines, feed) for feed in FEEDS if feed.name in arrived}
         for feed, held in self.held.items():
-            delivery[feed] = delivery[feed].unionByName(held.last_batch(before=batch).drop("reason"))
-        waiting = append_delivery(delivery, self.warehouse, wait_for_parents=True)
-        run_together(self.warehouse.spark, lambda feed: self.held[feed].write(batch, waiting[feed]), waiting)
+            delivery[feed] = landing.accepted_rows(lines, feed).union(held.last_batch(before=batch).drop("reason"))
+        append_delivery(delivery, self.warehouse, hold_back=lambda feed, rows: self.held[feed].write(batch, rows))

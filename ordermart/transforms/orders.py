@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import TOTAL
 from ordermart.functions.times import add_days, parse_date, parse_time
 from ordermart.operators.numbering import number_lines
-from ordermart.operators.relational import filter_present, sum_by
+from ordermart.operators.relational import distinct_rows, filter_present, sum_by
 from ordermart.schemas import ITEMS, ORDERS
 
 
@@ -64,7 +64,7 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 def renumber_lines(items: DataFrame) -> DataFrame:
     """Each line with a gapless ``line_no`` within its order, and whether that ``renumbered`` it."""
-    lines = distinct_items(items).select("order_id", "order_item_id", "product_id")
+    lines = distinct_rows(items, *ITEMS.key, "product_id")
     numbered = number_lines(lines, "order_id", "order_item_id", "line_no")
     line_no = F.col("line_no")
     return numbered.withColumns({"line_no": line_no.cast("int"), "renumbered": line_no != F.col("order_item_id")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import MONEY, TOTAL, divide_half_away, divide_toward_zero, from_cents, or_zero, to_cents
 from ordermart.operators.joins import join_order_header
 from ordermart.operators.numbering import repeat_rows
-from ordermart.operators.relational import distinct_rows, sum_by
+from ordermart.operators.relational import distinct_rows, filter_present, sum_by
 from ordermart.schemas import PAYMENTS
 from ordermart.sources.scratch import materialize
 from ordermart.transforms.orders import purchases
@@ -63,7 +63,8 @@ def allocate_to_items(items: DataFrame, payments: DataFrame) -> DataFrame:
     hold a whole order.
     """
     labels = ["order_id", "order_item_id", "product_id", "seller_id"]
-    lines = distinct_rows(items, *labels, "price", "freight_value")
+    # Stating what one of the joins implies makes both uses of the lines identical, so they share a shuffle.
+    lines = distinct_rows(filter_present(items, "order_id"), *labels, "price", "freight_value")
     totals = lines.groupBy("order_id").agg(
         to_cents(F.sum("price") + F.sum("freight_value")).alias("weights"),
         F.count("*").alias("lines"),
@@ -81,5 +82,6 @@ def allocate_to_items(items: DataFrame, payments: DataFrame) -> DataFrame:
     shares = materialize(weighed.select(*labels, share.alias("allocated"), is_last.alias("is_last")))
 
     earlier_lines = shares.where("NOT is_last").drop("is_last")
-    last_lines = shares.where("is_last").join(sum_by(earlier_lines, ["order_id"], given="allocated"), "order_id", "left")
+    given = sum_by(earlier_lines, ["order_id"], given="allocated")
+    last_lines = shares.where("is_last").join(given, "order_id", "left")
     return earlier_lines.union(last_lines.select(*labels, (F.col("allocated") - or_zero("given")).cast(TOTAL)))

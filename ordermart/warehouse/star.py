@@ -13,7 +13,7 @@ from ordermart.schemas import STAR, Table
 from ordermart.session import run_together
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.warehouse import dimensions, facts
 
 # A table needs only the feeds and the tables of earlier waves, so each wave is built side by side.
@@ -88,7 +88,8 @@ def load_tables(feeds: Tables, warehouse: Database, *tables: Table) -> Tables:
             return warehouse.write_all(screen_fact(table, inputs).tables())
         return {table: warehouse.write_table(table, build_dimension(table, inputs))}
 
-    return in_waves(warehouse.spark, feeds, load, tables)
+    with temporary_results(warehouse.spark):
+        return in_waves(warehouse.spark, feeds, load, tables)
 
 
 def draft_table(table: Table, inputs: Tables) -> Tables:

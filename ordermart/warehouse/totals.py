@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart import schemas
 from ordermart.functions.money import TOTAL, or_zero, total
 from ordermart.functions.times import day_from_key, year_month
 from ordermart.operators.relational import union_all
-from ordermart.schemas import DIMENSIONS, FACT_FEEDS, FACT_ITEMS, FACT_ORDERS, FACT_PAYMENTS, STAR, Table, quarantine_table
+from ordermart.schemas import DIMENSIONS, FACT_FEEDS, STAR, Table, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
 from ordermart.sources.scratch import materialize
@@ -39,8 +40,8 @@ def table_totals(warehouse: Database, tables: Iterable[Table] = STAR) -> DataFra
 
 def monthly_totals(star: Tables) -> DataFrame:
     """Orders, items, sales, payments and revenue per purchase month; ``none`` stands for no loaded order."""
-    entries = star[FACT_ORDERS].select("order_id", "order_date_key")
-    for fact, amount in ((FACT_ITEMS, "price"), (FACT_PAYMENTS, "payment_value")):
+    entries = star[schemas.FACT_ORDERS].select("order_id", "order_date_key")
+    for fact, amount in ((schemas.FACT_ITEMS, "price"), (schemas.FACT_PAYMENTS, "payment_value")):
         entries = entries.unionByName(star[fact].select("order_id", amount), allowMissingColumns=True)
     per_order = entries.groupBy("order_id").agg(
         F.max("order_date_key").alias("order_date_key"),
@@ -68,7 +69,8 @@ def table_changes(before: Tables, after: Tables) -> DataFrame:
 
     def changes(table: Table) -> DataFrame:
         both = before[table].withColumn("_now", F.lit(False)).union(after[table].withColumn("_now", F.lit(True)))
-        copies = both.groupBy(table.columns).agg(F.count_if("_now").alias("_new"), F.count_if(~F.col("_now")).alias("_old"))
+        per_row = both.groupBy(table.columns)
+        copies = per_row.agg(F.count_if("_now").alias("_new"), F.count_if(~F.col("_now")).alias("_old"))
         highest = or_zero(F.max(F.when(F.col("_new") > 0, F.col(table.key[0])))) if table in DIMENSIONS else F.lit(None)
         return copies.agg(
             F.lit(table.name).alias("table_name"),

@@ -140,6 +140,7 @@ def odd_shop(seed: int = 7) -> Shop:
 
 class _OddShop:
     STATUSES = ["delivered"] * 4 + ["processing", "invoiced", "invoiced", "shipped", "canceled", "DELIVERED", "x" * 21]
+    AMOUNTS = ["0.00", "0.01", "0.05", "10.00", "-10.00", "10.00", "33.33", "-0.07", "98765432109.87"]
     CITIES = ["Alba"] * 6 + [" ALBA ", "Álba", "Álba", "alba  nova", "Brea", 'Brea, "old"', "", None, "x" * 101]
 
     def __init__(self, seed: int):
@@ -179,10 +180,11 @@ class _OddShop:
 
     def later(self, moment: datetime, optional: bool = False) -> str | None:
         shifted = [moment + timedelta(hours=hours) for hours in (-30, -1, 0, 1, 24, 100, 240, 900)]
-        return self.time(self.pick(shifted * 6 + [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]), optional)
+        extremes = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+        return self.time(self.pick(shifted * 6 + extremes), optional)
 
     def money(self) -> Decimal:
-        return Decimal(self.pick(["0.00", "0.01", "0.05", "10.00", "-10.00", "10.00", "33.33", "-0.07", "98765432109.87"]))
+        return Decimal(self.pick(self.AMOUNTS))
 
     def place(self) -> tuple:
         zips = ["01234", "1234", " 1234 ", "99999", "5", "123456", "12a", "", None, "1" * 11]

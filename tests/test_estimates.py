@@ -22,7 +22,8 @@ def visits() -> list[tuple[str, str, date]]:
     draw = random.Random(3)
     days = [date(2023, 1, 1) + timedelta(days=n) for n in (*range(40, 200), *range(235, 450))]
     customers = [f"c{n}" for n in range(20_000)] + ["guest"] * 10_000
-    return [("first", "", date(2023, 1, 1)), *((f"o{n}", draw.choice(customers), draw.choice(days)) for n in range(45_000))]
+    later = [(f"o{n}", draw.choice(customers), draw.choice(days)) for n in range(45_000)]
+    return [("first", "", date(2023, 1, 1)), *later]
 
 
 @pytest.fixture(scope="module")

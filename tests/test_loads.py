@@ -227,7 +227,8 @@ def test_versioned_facts_point_to_the_version_at_purchase(spark, database):
     ]
     sellers = star[schemas.DIM_SELLER_VERSION].withColumnRenamed("seller_key", "seller_version_key")
     items = star[schemas.VERSIONED_ITEMS].join(sellers, "seller_version_key")
-    assert rows_of(items.select("order_id", "state")) == [("o1", "CC"), ("o1", "CC"), ("o2", "AA"), ("o3", "CC"), ("o6", "AA")]
+    states = [("o1", "CC"), ("o1", "CC"), ("o2", "AA"), ("o3", "CC"), ("o6", "AA")]
+    assert rows_of(items.select("order_id", "state")) == states
     assert reasons(database, ORDERS) == [("o6", "unknown_customer")]
 
     answers = answers_from_warehouse(database.read_all(STAR))

@@ -85,7 +85,8 @@ def test_recommendations_beat_the_best_seller_list(spark, sample):
     buyers = Counter(product for products in earlier.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    lists = jobs.product_recommendations(spark, sample).groupBy("customer_id").agg(F.collect_set("product_id")).collect()
+    per_customer = jobs.product_recommendations(spark, sample).groupBy("customer_id")
+    lists = per_customer.agg(F.collect_set("product_id")).collect()
     assert len(lists) == len(earlier)
     hits = popular_hits = 0
     for customer, listed in lists:
@@ -97,7 +98,8 @@ def test_recommendations_beat_the_best_seller_list(spark, sample):
 
 def test_recommendations_are_the_exact_top_of_the_whole_catalogue(spark):
     draw = random.Random(9)
-    owned = {f"c{n}": {f"p{p}" for p in draw.sample(range(30), size)} for n, size in enumerate([1, 2, 4, 9] * 9 + [27, 30])}
+    sizes = [1, 2, 4, 9] * 9 + [27, 30]
+    owned = {f"c{n}": {f"p{p}" for p in draw.sample(range(30), size)} for n, size in enumerate(sizes)}
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 

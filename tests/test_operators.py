@@ -38,7 +38,8 @@ def test_lookup_key_drops_unmatched_and_multiplies_ambiguous_rows(spark):
 
 
 def test_required_dates_drop_rows_and_optional_ones_keep_them(spark):
-    rows = spark.createDataFrame([(1, "2023-01-01 23:59:59"), (2, "2023-01-02 00:00:00"), (3, None)], "id int, at string")
+    times = [(1, "2023-01-01 23:59:59"), (2, "2023-01-02 00:00:00"), (3, None)]
+    rows = spark.createDataFrame(times, "id int, at string")
     dim_date = spark.createDataFrame([(20230101, date(2023, 1, 1))], "date_key int, full_date date")
     assert rows_of(joins.lookup_date(rows, dim_date, "at", "key").drop("at")) == [(1, 20230101)]
     optional = joins.lookup_optional_date(rows, dim_date, "at", "key")
@@ -103,7 +104,8 @@ def test_repeat_rows_skips_counts_below_one(spark):
 
 
 def test_quantiles_equal_those_of_a_sorted_list(spark, draw):
-    groups = {size: [draw.choice([0, 7, draw.randint(-(10**15), 10**15)]) for _ in range(size)] for size in (1, 2, 30, 501)}
+    pool = [0, 7] * 200 + [draw.randint(-(10**15), 10**15) for _ in range(200)]
+    groups = {size: draw.choices(pool, k=size) for size in (1, 2, 30, 501)}
     values = [(size, value) for size, members in groups.items() for value in [*members, None]]
     percents = (1, 50, 90, 100)
     ranked = ranked_values(spark.createDataFrame(values, "size int, value long"), ["size"], "value")
@@ -122,16 +124,18 @@ def test_fill_gaps_adds_zero_rows_within_each_group(spark):
 
 def test_as_of_join_equals_a_search_of_all_changes(spark, draw):
     moments = [datetime(2023, 1, 1) + timedelta(hours=9 * n) for n in range(30)]
-    changes = {(draw.choice("ab"), draw.choice(moments)): draw.choice([None, 1, 2, 3]) for _ in range(15)} | {("a", None): 0}
+    changes = {(draw.choice("ab"), draw.choice(moments)): draw.choice([None, 1, 2, 3]) for _ in range(15)}
+    changes["a", None] = 0
     events = [(n, draw.choice("abc"), draw.choice(moments)) for n in range(150)]
 
     def in_force(key, at):
         earlier = {when or datetime.min: value for (owner, when), value in changes.items() if owner == key}
         return next(((earlier[when],) for when in sorted(earlier, reverse=True) if when <= at), None)
 
+    log = [(*at, value) for at, value in changes.items()]
     found = join_as_of(
         spark.createDataFrame(events, "n int, key string, at timestamp_ntz"),
-        spark.createDataFrame([(*at, value) for at, value in changes.items()], "key string, since timestamp_ntz, v int"),
+        spark.createDataFrame(log, "key string, since timestamp_ntz, value int"),
         on="key",
         at="at",
         changed_at="since",
@@ -170,11 +174,12 @@ def test_commonest_neighbour_equals_comparing_all_pairs(spark, draw, pattern_len
 
     expected = []
     for (group, word), count in uses.items():
-        rivals = [(-n, edit_distance(word, other), other) for (at, other), n in uses.items() if at == group and n > count]
+        commoner = {other: n for (at, other), n in uses.items() if at == group and n > count}
+        rivals = [(-n, edit_distance(word, other), other) for other, n in commoner.items()]
         if near := [rival for rival in rivals if rival[1] <= 2]:
             expected.append((group, word, count, *min(near)[1:]))
 
-    texts = spark.createDataFrame([(*key, count) for key, count in uses.items()], "group string, text string, uses long")
+    texts = spark.createDataFrame([(*key, n) for key, n in uses.items()], "group string, text string, uses long")
     assert rows_of(commonest_neighbour(texts, 2, pattern_length)) == in_order(expected)
 
 

@@ -3,16 +3,17 @@ from __future__ import annotations
 import csv
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ordermart import schemas
-from ordermart.session import configured
+from ordermart.session import configured, run_together
 from ordermart.sources import csv_files
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 from tests import shops
 from tests.helpers import feed_frames, frame, in_order, rows_of
 
@@ -30,9 +31,9 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 
 def test_other_tools_can_read_an_export(spark, tmp_path):
     reviews = shops.odd_shop()[schemas.REVIEWS]
-    csv_files.write_csv(frame(spark, schemas.REVIEWS, reviews).repartition(3), str(tmp_path))
+    csv_files.write_csv(frame(spark, schemas.REVIEWS, reviews).repartition(3), str(tmp_path / "reviews"))
     records = []
-    for file in tmp_path.glob("*.csv"):
+    for file in tmp_path.glob("reviews/*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rows = csv.reader(lines, strict=True)
         assert header == schemas.REVIEWS.columns
@@ -47,7 +48,9 @@ def test_columns_bind_by_position_whatever_the_header_and_line_ending(spark, tmp
 
 
 # Damaged records, made up for this test.
-@pytest.mark.parametrize("record", ["o,1,cash,1,ten", 'o,1,cash,1,"12,50"', "o,1.5,cash,1,2", "o,1,cash,1", "o,1,c,1,2,3"])
+@pytest.mark.parametrize(
+    "record", ["o,1,cash,1,ten", 'o,1,cash,1,"12,50"', "o,1.5,cash,1,2", "o,1,cash,1", "o,1,cash,1,2,3"]
+)
 def test_a_record_that_does_not_fit_fails(spark, tmp_path, record):
     (tmp_path / "payments.csv").write_text(f"{PAYMENT_HEADER}\n{record}\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="not a number|MALFORMED"):
@@ -75,7 +78,19 @@ def test_tables_are_replaced_or_appended_to(spark, database):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(root).path) for file in files)
+
+
+def test_only_the_results_made_in_a_temporary_block_are_removed(spark):
+    def stored_file(rows: int) -> Path:
+        return Path(urlparse(materialize(spark.range(rows)).inputFiles()[0]).path)
+
+    kept = stored_file(1)
+    with temporary_results(spark):
+        made = run_together(spark, stored_file, [2, 3]).values()
+        assert all(file.exists() for file in made)
+    assert kept.exists() and not any(file.exists() for file in made)
 
 
 def test_an_unfinished_batch_is_invisible(spark, database):
