@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value behind a one-row generator, so that Spark doesn't compute it again for a later filter."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -19,6 +19,8 @@ from ordermart.transforms.orders import purchases
 from ordermart.transforms.parties import customer_states, seller_states
 
 KNOWN_AT_PURCHASE = ["promised_days", "customer_state", "seller_state", "month", "weekday"]
+# Longer promises all count as this long, so that an estimate with a mistyped year can't bend the model.
+LONG_PROMISE_DAYS = 120
 
 
 def delivered_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -30,12 +32,13 @@ def delivered_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
     routed = filter_present(purchases(orders), "delivery_day", "estimate_day").join(first_lines, "order_id", "left")
     routed = lookup(routed, seller_states(sellers), "seller_id", "left")
     routed = lookup(routed, customer_states(customers), "customer_id", "left")
+    promised_days = F.datediff("estimate_day", "purchase_day")
     return routed.select(
         "order_id",
         "purchase_day",
         "delivery_day",
         arrived_late().alias("was_late"),
-        F.datediff("estimate_day", "purchase_day").alias("promised_days"),
+        F.least(F.greatest(promised_days, F.lit(0)), F.lit(LONG_PROMISE_DAYS)).alias("promised_days"),
         clean_state("customer_state").alias("customer_state"),
         clean_state("seller_state").alias("seller_state"),
         F.monthname("purchase_day").alias("month"),

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions import evaluated_once
 from ordermart.functions.times import parse_date
 from ordermart.operators.relational import filter_present, union_all
 from ordermart.operators.windows import last_known, over_blocks
@@ -15,7 +16,7 @@ from ordermart.operators.windows import last_known, over_blocks
 def union_dates(sources: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """The distinct days, as ``full_date``, of the valid times in the columns. Each table is read once."""
     texts = union_all(rows.select(F.explode(F.array(*columns)).alias("text")) for rows, columns in sources)
-    days = texts.select(F.explode(F.array(parse_date("text"))).alias("full_date"))
+    days = texts.select(evaluated_once(parse_date("text")).alias("full_date"))
     return filter_present(days, "full_date").distinct()
 
 

@@ -58,8 +58,8 @@ def repeated_fact_keys(feeds: Tables) -> DataFrame:
 def orphans(feeds: Tables) -> DataFrame:
     """The values by which one feed points to a row that another feed lacks, with their number of rows."""
     return union_all(
-        check_foreign_key(rows, column, feeds[parent], parent.key[0])
-        .select(F.lit(feed.name), F.lit(column), column, "n")
+        check_foreign_key(rows, [column], feeds[parent], parent.key[0])
+        .select(F.lit(feed.name), "*")
         .toDF("child_table", "child_column", "missing_value", "n")
         for feed, rows in feeds.items()
         for column, parent in feed.parents.items()

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import first_that_applies
+from ordermart.functions import evaluated_once, first_that_applies
 from ordermart.functions.text import csv_fields
 from ordermart.functions.times import is_bad_time
 from ordermart.schemas import FEEDS, ITEMS, LANDING_LINES, ORDERS, PAYMENTS, REVIEWS, Kind, Table
@@ -47,8 +47,7 @@ def classify_lines(
         broken = first_that_applies((fault, name) for rule in rules for fault, name in faults if name == rule)
         fits = (F.col("feed") == feed.name) & (F.size("fields") == len(feed.fields))
         outcomes.append((fits, F.coalesce(broken, F.lit("accepted"))))
-    # Behind a generator the split runs once per line; a later filter would repeat it for every rule.
-    split = lines.withColumn("fields", F.explode(F.array(csv_fields("line_text"))))
+    split = lines.withColumn("fields", evaluated_once(csv_fields("line_text")))
     return split.withColumn("outcome", F.coalesce(first_that_applies(outcomes), F.lit("malformed")))
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions import evaluated_once
 from ordermart.functions.money import TOTAL
 from ordermart.functions.times import add_days, parse_date, parse_time
 from ordermart.operators.numbering import number_lines
@@ -45,8 +46,7 @@ def purchases(orders: DataFrame) -> DataFrame:
 
 def purchase_days(orders: DataFrame) -> DataFrame:
     """``customer_id`` and ``purchase_day`` of every purchase, for uses that repeats can't affect."""
-    # Behind a generator the text is parsed once, not again for the filter.
-    day = F.explode(F.array(parse_date("order_purchase_timestamp")))
+    day = evaluated_once(parse_date("order_purchase_timestamp"))
     return filter_present(orders.select("customer_id", day.alias("purchase_day")), "purchase_day")
 
 

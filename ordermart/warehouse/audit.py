@@ -55,14 +55,15 @@ def _refuse(found: Iterable[Row]) -> None:
 
 def _checks(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:
     rows = star[table]
-    yield _summary(check_primary_key(rows, table.key), ", ".join(table.key), "primary_key")
-    for column, parent in table.parents.items():
-        yield _summary(check_foreign_key(rows, column, star[parent], parent.key[0]), column, "foreign_key")
+    repeated = check_primary_key(rows, table.key).withColumn("column_name", F.lit(", ".join(table.key)))
+    yield _per_column(repeated, "primary_key")
+    for parent in dict.fromkeys(table.parents.values()):
+        columns = [name for name in table.parents if table.parents[name] == parent]
+        yield _per_column(check_foreign_key(rows, columns, star[parent], parent.key[0]), "foreign_key")
     yield check_not_null(rows, table.required).drop("example")
     if widths and table.widths:
         yield check_width(rows, table.widths).drop("example")
 
 
-def _summary(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-    labelled = offenders.groupBy(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
-    return labelled.agg(F.sum("n").alias("n"))
+def _per_column(offenders: DataFrame, rule: str) -> DataFrame:
+    return offenders.groupBy("column_name").agg(F.lit(rule).alias("rule"), F.sum("n").alias("n"))

@@ -50,7 +50,7 @@ def test_each_constraint_check_finds_its_violation(spark):
     rows = spark.createDataFrame([(1, "ab"), (1, "abc "), (2, None), (3, "📦📦")], "id int, code string")
     parent = spark.createDataFrame([("ab",), ("ab",), ("📦📦",), (None,)], "name string")
     assert rows_of(constraints.check_primary_key(rows, ["id"])) == [(1, 2)]
-    assert rows_of(constraints.check_foreign_key(rows, "code", parent, "name")) == [("abc ", 1)]
+    assert rows_of(constraints.check_foreign_key(rows, ["code"], parent, "name")) == [("code", "abc ", 1)]
     assert rows_of(constraints.check_not_null(rows, ["id", "code"])) == [("code", "required", 1, None)]
     assert rows_of(constraints.check_width(rows, {"code": 2})) == [("code", "width", 1, "abc ")]
 
