@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,14 +11,14 @@ from ordermart.functions.money import ratio
 from ordermart.functions.times import month_start
 from ordermart.operators.joins import lookup
 from ordermart.operators.relational import sort_by_period
-from ordermart.schemas import ITEMS
+from ordermart.schemas import ITEMS, ORDERS, PAYMENTS
 from ordermart.session import run_together
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
+from ordermart.streaming.combiners import first_copies, subtotals
 from ordermart.streaming.runtime import for_each_batch, launch
 from ordermart.transforms.orders import purchase_days
-from ordermart.transforms.payments import distinct_payments
 from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers
 
 
@@ -38,8 +35,10 @@ class LiveRevenue:
         self, orders: DataFrame, payments: DataFrame, customers: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         admitted = materialize(sole_customers(customers))
-        new_orders = order_months(orders).dropDuplicates(["order_id"])
-        matches = _subtotals(distinct_payments(payments)).join(new_orders, "order_id").drop("order_id")
+        new_orders = first_copies(order_months(orders), ORDERS.key)
+        new_payments = first_copies(payments.select(*PAYMENTS.key, "payment_value"), PAYMENTS.key)
+        paid = subtotals(new_payments, "order_id", "payment_value").toDF("order_id", "payment_count", "total_revenue")
+        matches = paid.join(new_orders, "order_id").drop("order_id")
 
         # Customers are looked up per batch, where Spark can split a hot account; in the stream it can't.
         def count(matched: DataFrame, batch: int) -> None:
@@ -81,7 +80,7 @@ class LiveCategories:
             position = F.row_number().over(Window.orderBy(F.desc("total_sales"), "category_name"))
             self.ranking.write(batch, best.withColumn("position", position))
 
-        writer = for_each_batch(items.dropDuplicates(list(ITEMS.key)).drop(*ITEMS.key), publish)
+        writer = for_each_batch(first_copies(items, ITEMS.key).drop(*ITEMS.key), publish)
         return launch(writer, self.database, "live_categories", interval)
 
     def read(self) -> DataFrame:
@@ -109,20 +108,3 @@ class LiveRetention:
         per_cohort = self.standings.read().groupBy("cohort_month")
         counts = per_cohort.agg(F.count("*").alias("total_customers"), F.count_if("repeats").alias("repeat_customers"))
         return counts.withColumn("retention_rate", ratio("repeat_customers", "total_customers"))
-
-
-def _subtotals(payments: DataFrame) -> DataFrame:
-    """Payments summed per order within each task, so that a hot order reaches the join as a few rows.
-
-    A streaming ``groupBy`` can't do this: it keeps state, and may not feed a join without a watermark.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            per_order = pa.table(batch).group_by("order_id", use_threads=False)
-            sums = per_order.aggregate([("value", "count"), ("value", "sum")])
-            named = sums.select(["order_id", "value_count", "value_sum"])
-            yield from named.rename_columns(["order_id", "payment_count", "total_revenue"]).to_batches()
-
-    values = payments.select("order_id", F.col("payment_value").cast("decimal(38,2)").alias("value"))
-    return values.mapInArrow(combine, "order_id string, payment_count long, total_revenue decimal(38,2)")

@@ -11,6 +11,7 @@ from ordermart.history.orders import entered_at
 from ordermart.schemas import ORDER_UPDATES
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.database import Database
+from ordermart.streaming.combiners import first_copies
 from ordermart.streaming.runtime import for_each_batch, launch
 
 MILESTONE_STATUSES = ("invoiced", "shipped", "delivered", "canceled")
@@ -30,7 +31,7 @@ class LiveOrderStatus:
         self.orders = KeyedTable(database, "live_order_status", self.SCHEMA, key=["order_id"])
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        per_order = updates.dropDuplicates(["update_id"]).groupBy("order_id")
+        per_order = first_copies(updates, ORDER_UPDATES.key).groupBy("order_id")
         changed = per_order.agg(
             F.max_by("order_status", F.struct("changed_at", "update_id")).alias("order_status"),
             F.max("changed_at").alias("last_changed_at"),
@@ -59,7 +60,7 @@ class HourlyStatusCounts:
         self.late_updates = BatchTable(database, "late_order_updates", ORDER_UPDATES.schema)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = for_each_batch(updates.dropDuplicates(["update_id"]), self._count)
+        writer = for_each_batch(first_copies(updates, ORDER_UPDATES.key), self._count)
         return launch(writer, self.database, "live_status_counts", interval)
 
     def read(self) -> DataFrame:

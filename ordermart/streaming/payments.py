@@ -12,6 +12,7 @@ from ordermart.functions.money import total
 from ordermart.schemas import LANDING_LINES, PAYMENTS, Table, quarantine_table
 from ordermart.sources import landing
 from ordermart.sources.database import Database
+from ordermart.streaming.combiners import first_copies
 from ordermart.streaming.runtime import launch
 
 LANDED_PAYMENTS = replace(PAYMENTS, name="landed_payments")
@@ -29,8 +30,9 @@ class PaymentIntake:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         classified = landing.classify_lines(lines.where(F.col("feed") == PAYMENTS.name), [PAYMENTS])
+        new_payments = first_copies(landing.accepted_rows(classified, PAYMENTS), PAYMENTS.columns)
         return [
-            self._append(landing.accepted_rows(classified, PAYMENTS).dropDuplicates(), LANDED_PAYMENTS, interval),
+            self._append(new_payments, LANDED_PAYMENTS, interval),
             self._append(landing.rejected_lines(classified), REJECTED_LINES, interval),
         ]
 

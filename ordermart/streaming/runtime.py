@@ -5,14 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermart.session import configured
+from ordermart.session import configured, is_local
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize, temporary_results
 
-# Unless the session chooses a state store, state lives on disk, where it may outgrow the heap.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -30,10 +30,9 @@ def launch(writer: DataStreamWriter, database: Database, name: str, interval: st
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it takes in what has
     arrived so far and ends.
     """
-    spark = database.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream copies the session as it starts, so the settings need only last that long.
-    with _starting, configured(spark, {} if spark.conf.get(STATE_STORE, None) else ON_DISK_STATE):
+    with _starting, configured(database.spark, _state_settings(database.spark)):
         return writer.option("checkpointLocation", database.path(f"_streams/{name}")).trigger(**trigger).start()
 
 
@@ -61,3 +60,15 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What applies unless the session says otherwise.
+
+    State lives on disk, where it may outgrow the heap. Each partition opens a store of its own, so a
+    single machine gets one per core instead of Spark's 200.
+    """
+    settings = {} if spark.conf.get(STATE_STORE, None) else dict(ON_DISK_STATE)
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
