@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import or_zero, total
 from ordermart.functions.times import parse_date, parse_time
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import distinct_rows, filter_present
-from ordermart.schemas import ITEMS
+from ordermart.operators.relational import filter_present
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import distinct_payments
 from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
@@ -47,7 +46,7 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     admitted = admitted_items(items, sole_products(products, translation), sellers)
     year = F.substring("shipping_limit_date", 1, 4)
     quarter = F.concat(year, F.lit("-Q"), F.quarter(parse_date("shipping_limit_date")))
-    lines = distinct_rows(admitted.withColumn("quarter", quarter), *ITEMS.key, *CUBE_LEVELS, "price", "freight_value")
+    lines = distinct_items(admitted.withColumn("quarter", quarter), *CUBE_LEVELS, "price", "freight_value")
     cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(
         F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )
@@ -59,7 +58,7 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
 
 
 def _item_summary(items: DataFrame) -> DataFrame:
-    per_order = distinct_items(items).groupBy("order_id")
+    per_order = distinct_items(items, "seller_id", "price", "freight_value").groupBy("order_id")
     return per_order.agg(
         F.count("*").alias("item_count"),
         F.count_distinct("seller_id").alias("seller_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import TOTAL, decimal_ratio, or_zero, ratio, total
+from ordermart.functions.times import parse_time
 from ordermart.operators.joins import join_order_header, lookup, lookup_date, lookup_optional_date
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import conform_columns, distinct_rows, filter_present, sum_by
@@ -27,7 +28,8 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     headers = distinct_orders(orders).withColumn("canceled", F.col("order_status") == "canceled")
     outcomes = headers.join(scores_per_order(reviews), "order_id", "full")
     late = F.col("carrier_at") > F.col("ship_by")
-    per_order = lookup(distinct_items(items), outcomes, "order_id", "left").groupBy(
+    lines = distinct_items(items, "seller_id", "price", parse_time("shipping_limit_date").alias("ship_by"))
+    per_order = lookup(lines, outcomes, "order_id", "left").groupBy(
         "seller_id", "order_id", "canceled", "review_count", "score_sum"
     )
     shipments = per_order.agg(
@@ -55,7 +57,8 @@ def delivery_by_lane(orders: DataFrame, items: DataFrame, customers: DataFrame,
     delivered = filter_present(purchases(orders), "delivery_day", "estimate_day").withColumns(
         {"days": F.datediff("delivery_day", "purchase_day"), "late": arrived_late()}
     )
-    parcels = sum_by(distinct_items(items), ["order_id", "seller_id"], freight="freight_value")
+    lines = distinct_items(items, "seller_id", "freight_value")
+    parcels = sum_by(lines, ["order_id", "seller_id"], freight="freight_value")
     shipments = join_order_header(
         lookup(parcels, seller_states(sellers), "seller_id", "left"),
         lookup(delivered, customer_states(customers), "customer_id", "left"),

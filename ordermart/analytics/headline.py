@@ -19,6 +19,7 @@ from ordermart.functions.times import month_start, parse_date, year_month
 from ordermart.operators.joins import join_dimensions, join_order_header, lookup
 from ordermart.operators.relational import conditional_count, distinct_rows, sort_by_period, sum_by, top_k
 from ordermart.sources.inputs import Tables
+from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import paid_per_order
 from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
 
@@ -93,7 +94,7 @@ def feed_categories(
 ) -> DataFrame:
     # After the lookups the product and seller ids are no longer needed, so deduplication shuffles less.
     admitted = admitted_items(items, sole_products(products, translation), sole_sellers(sellers))
-    lines = distinct_rows(admitted, *schemas.ITEMS.key, "category_name", "price")
+    lines = distinct_items(admitted, "category_name", "price")
     return best_categories(category_sales(lines).drop("units"), k)
 
 

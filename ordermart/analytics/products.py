@@ -31,7 +31,7 @@ def best_products(items: DataFrame, orders: DataFrame, products: DataFrame, k: i
     Spark keeps only ``k`` rows per group on each side of the ranking's shuffle.
     """
     months = purchases(orders).select("order_id", month_start("purchase_day").alias("month"))
-    per_product = join_order_header(distinct_items(items), months).groupBy("month", "product_id")
+    per_product = join_order_header(distinct_items(items, "product_id", "price"), months).groupBy("month", "product_id")
     sales = per_product.agg(F.count("*").alias("units"), F.sum("price").alias("sales"))
     ranking = Window.partitionBy("month", "category_name").orderBy(F.desc("sales"), "product_id")
     ranked = sales.join(product_categories(products), "product_id").withColumn("position", F.row_number().over(ranking))
@@ -41,7 +41,7 @@ def best_products(items: DataFrame, orders: DataFrame, products: DataFrame, k: i
 
 def price_levels(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the units sold and their mean, exact median and exact 99th percentile price."""
-    priced = lookup(distinct_items(items), product_categories(products), "product_id")
+    priced = distinct_items(lookup(items, product_categories(products), "product_id"), "category_name", "price")
     ranked = ranked_values(priced, ["category_name"], "price", F.sum("price").alias("sales"))
     return ranked.groupBy("category_name").agg(
         F.sum("value_count").alias("units"),
@@ -53,7 +53,7 @@ def price_levels(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def abc_classes(items: DataFrame) -> DataFrame:
     """Every product with sales, ranked, with its cumulative share of all sales and its class."""
-    sales = sum_by(distinct_items(items), ["product_id"], sales="price").where("sales > 0")
+    sales = sum_by(distinct_items(items, "product_id", "price"), ["product_id"], sales="price").where("sales > 0")
     best_first = [-F.col("sales"), "product_id"]
     ranked = over_blocks(
         sales, [], best_first, position=row_number(), so_far=running_sum("sales"), overall=group_sum("sales")

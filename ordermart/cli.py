@@ -111,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command(load, "csv_dir", "warehouse_dir")
     loading.add_argument("--strict", action="store_true", help="fail on a missing value, overlong text or invalid time")
     loading.add_argument("--empty-staging", action="store_true", help="empty the staging tables afterwards")
-    loading.add_argument("--resume", metavar="LOAD_ID", help="save table by table, and go on where this id stopped")
+    loading.add_argument("--resume", metavar="LOAD_ID", help="save table by table; reuse the id only to resume")
     command(append, "csv_dir", "warehouse_dir")
     watching = command(watch, "landing_dir", "warehouse_dir")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
@@ -133,6 +133,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(args)
     except ConstraintError as error:
         raise SystemExit(f"Constraints are violated:\n{error}") from error
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _warehouse(args: argparse.Namespace) -> Database:

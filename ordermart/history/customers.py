@@ -18,7 +18,7 @@ from ordermart.operators.windows import following, over_blocks, previous, row_nu
 from ordermart.schemas import DIM_CUSTOMER_VERSION, PLACE
 from ordermart.sources.batches import KeyedTable
 from ordermart.sources.database import Database
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.transforms.parties import customer_states
 from ordermart.transforms.payments import valued_purchases
 from ordermart.warehouse.dimensions import CUSTOMER_COLUMNS, highest_key
@@ -65,10 +65,12 @@ class CurrentCustomers:
         matched = latest.join(
             affected.select("customer_id", "customer_key", F.struct(*recency).alias("stored")), "customer_id", "left"
         )
-        newer = materialize(matched.where(F.isnull("stored") | (F.struct(*recency) > F.col("stored"))).drop("stored"))
-        unknown = newer.where(F.isnull("customer_key")).drop("customer_key")
-        inserted = surrogate_key(unknown, "customer_key", after=highest_key(stored, "customer_key"))
-        self.table.upsert(newer.where(F.isnotnull("customer_key")).unionByName(inserted))
+        is_newer = F.isnull("stored") | (F.struct(*recency) > F.col("stored"))
+        with temporary_results(updates.sparkSession):
+            newer = materialize(matched.where(is_newer).drop("stored"))
+            unknown = newer.where(F.isnull("customer_key")).drop("customer_key")
+            inserted = surrogate_key(unknown, "customer_key", after=highest_key(stored, "customer_key"))
+            self.table.upsert(newer.where(F.isnotnull("customer_key")).unionByName(inserted))
 
     def _insert(self, accounts: DataFrame) -> None:
         stored = self.read()

@@ -21,9 +21,9 @@ PATTERN_WEEKS = 26
 
 def daily_category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The ``sales`` of each category on each purchase ``day`` on which it has any."""
-    sold = join_order_header(distinct_items(items), purchases(orders))
-    categorised = lookup(sold, product_categories(products), "product_id")
-    return sum_by(categorised, ["category_name", F.col("purchase_day").alias("day")], sales="price")
+    lines = distinct_items(lookup(items, product_categories(products), "product_id"), "category_name", "price")
+    sold = join_order_header(lines, purchases(orders))
+    return sum_by(sold, ["category_name", F.col("purchase_day").alias("day")], sales="price")
 
 
 def forecast_sales(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:

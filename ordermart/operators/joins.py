@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import parse_date
+from ordermart.operators.relational import filter_present
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -50,12 +51,13 @@ def join_order_header(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key a much larger table doesn't hold yet.
+    """The rows with a key that a much larger table doesn't hold yet.
 
     An anti join would shuffle every stored key. Narrowing them to the new rows' keys first lets Spark
     broadcast a delivery that measures small and merely scan the rest.
     """
     key = list(key)
+    rows = filter_present(rows, *key)
     known = stored.select(key).join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti").select(rows.columns)
 

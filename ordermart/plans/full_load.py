@@ -37,5 +37,5 @@ def replace_tables(staged: Tables, warehouse: Database) -> Tables:
 
 
 def analyse_export(spark: SparkSession, csv_dir: str, target_dir: str | None = None) -> Answers:
-    """Load a folder of CSV feeds into a warehouse, and answer the headline questions from its tables."""
+    """Create or replace a warehouse from a folder of CSV feeds, and answer the headline questions from it."""
     return answers_from_warehouse(rebuild(read_export(spark, csv_dir), Database(spark, target_dir)))

@@ -39,6 +39,8 @@ def read_feed(
     A file whose records may span lines can only be read by one task. Large files are therefore
     scanned for such records first, and split over many tasks if they have none.
     """
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No CSV file or folder for {feed.name} at {path}")
     splittable = filesystem.mean_file_size(spark, path) > large_file_bytes and _one_line_records(spark, path)
     reader = spark.read.schema(", ".join(f"{name} string" for name in feed.columns)).options(
         **_DIALECT, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR", multiLine=not splittable

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import evaluated_once
+from ordermart.functions import ColumnOrName, evaluated_once
 from ordermart.functions.money import TOTAL
 from ordermart.functions.times import add_days, parse_date, parse_time
 from ordermart.operators.numbering import number_lines
@@ -50,22 +50,21 @@ def purchase_days(orders: DataFrame) -> DataFrame:
     return filter_present(orders.select("customer_id", day.alias("purchase_day")), "purchase_day")
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """One row per order line, with the shipping limit typed as ``ship_by``; an invalid one is null."""
-    typed = items.withColumn("ship_by", parse_time("shipping_limit_date")).drop("shipping_limit_date")
-    return typed.dropDuplicates(list(ITEMS.key))
+def distinct_items(items: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per order line, with its key and the given columns."""
+    return distinct_rows(items, *ITEMS.key, *columns)
 
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order with an item: summed ``price``, summed ``freight_value`` and their ``total_value``."""
-    totals = sum_by(distinct_items(items), ["order_id"], price="price", freight_value="freight_value")
+    lines = distinct_items(items, "price", "freight_value")
+    totals = sum_by(lines, ["order_id"], price="price", freight_value="freight_value")
     return totals.withColumn("total_value", (F.col("price") + F.col("freight_value")).cast(TOTAL))
 
 
 def renumber_lines(items: DataFrame) -> DataFrame:
     """Each line with a gapless ``line_no`` within its order, and whether that ``renumbered`` it."""
-    lines = distinct_rows(items, *ITEMS.key, "product_id")
-    numbered = number_lines(lines, "order_id", "order_item_id", "line_no")
+    numbered = number_lines(distinct_items(items, "product_id"), "order_id", "order_item_id", "line_no")
     line_no = F.col("line_no")
     return numbered.withColumns({"line_no": line_no.cast("int"), "renumbered": line_no != F.col("order_item_id")})
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import MONEY, TOTAL, divide_half_away, divide_toward_zero, from_cents, or_zero, to_cents
 from ordermart.operators.joins import join_order_header
 from ordermart.operators.numbering import repeat_rows
-from ordermart.operators.relational import distinct_rows, filter_present, sum_by
+from ordermart.operators.relational import filter_present, sum_by
 from ordermart.schemas import PAYMENTS
 from ordermart.sources.scratch import materialize
-from ordermart.transforms.orders import purchases
+from ordermart.transforms.orders import distinct_items, purchases
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def allocate_to_items(items: DataFrame, payments: DataFrame) -> DataFrame:
     """
     labels = ["order_id", "order_item_id", "product_id", "seller_id"]
     # Stating what one of the joins implies makes both uses of the lines identical, so they share a shuffle.
-    lines = distinct_rows(filter_present(items, "order_id"), *labels, "price", "freight_value")
+    lines = distinct_items(filter_present(items, "order_id"), "product_id", "seller_id", "price", "freight_value")
     totals = lines.groupBy("order_id").agg(
         to_cents(F.sum("price") + F.sum("freight_value")).alias("weights"),
         F.count("*").alias("lines"),

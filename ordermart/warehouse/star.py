@@ -101,6 +101,7 @@ def draft_table(table: Table, inputs: Tables) -> Tables:
 
 def reset_warehouse(warehouse: Database, namespace: str | None = None) -> None:
     """Replace the eleven tables by empty ones, and make them known to SQL under ``namespace`` if given."""
-    warehouse.reset(STAR)
+    quarantines = map(schemas.quarantine_table, schemas.FACT_FEEDS.values())
+    warehouse.reset([*STAR, *filter(warehouse.exists, quarantines)])
     if namespace:
         warehouse.register(namespace, STAR)
