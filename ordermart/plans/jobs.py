@@ -13,7 +13,7 @@ from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input
 from ordermart.sources.scratch import scratch_folder
 from ordermart.warehouse.audit import violations
-from ordermart.warehouse.totals import table_totals
+from ordermart.warehouse.totals import reconciliation, table_totals
 
 
 def load_warehouse(
@@ -25,6 +25,14 @@ def load_warehouse(
     return table_totals(warehouse)
 
 
+def reconcile_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Account for every fact row and cent of the feeds in a warehouse, which is loaded first if missing."""
+    feeds, warehouse = read_feeds(spark, source_dir), Database(spark, target_dir)
+    if not any(map(warehouse.exists, STAR)):
+        full_load.replace_tables(feeds, warehouse)
+    return reconciliation(feeds, warehouse)
+
+
 def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Try a load without storing it, and list the constraints it would break, text widths included."""
     drafts = full_load.build_warehouse(spark, read_feeds(spark, source_dir))

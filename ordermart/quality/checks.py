@@ -11,10 +11,12 @@ from ordermart.functions.money import TOTAL, or_zero
 from ordermart.functions.times import parse_time, seconds_between
 from ordermart.operators.constraints import check_columns, check_foreign_key, check_primary_key
 from ordermart.operators.joins import lookup
+from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import filter_present, union_all
 from ordermart.schemas import FACT_FEEDS, Table
 from ordermart.sources.inputs import Tables
-from ordermart.transforms.orders import order_totals
+from ordermart.sources.scratch import materialize
+from ordermart.transforms.orders import distinct_items, order_totals
 from ordermart.transforms.payments import paid_per_order
 from ordermart.warehouse.admission import count_matches, translated_products
 from ordermart.warehouse.dimensions import customer_members, seller_members
@@ -109,3 +111,29 @@ def unbalanced_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
     compared = ledger.select("order_id", or_zero("total_value"), or_zero("paid"), difference, outcome)
     return filter_present(compared.toDF("order_id", "billed", "paid", "difference", "outcome"), "outcome")
+
+
+def suspect_prices(items: DataFrame, factor: int = 20) -> DataFrame:
+    """The items that are free, or cost ``factor`` times their product's ``usual_price`` or more.
+
+    The usual price is the exact median of the product's positive prices, which a few typos can't move.
+    """
+    lines = distinct_items(items, "product_id", "price")
+    per_product = ranked_values(lines.where("price > 0"), ["product_id"], "price").groupBy("product_id")
+    compared = lookup(items, per_product.agg(quantile("price", 50).alias("usual_price")), "product_id", "left")
+    price = F.col("price")
+    finding = F.when(price <= 0, "not_positive").when(price >= F.col("usual_price") * factor, "too_high")
+    suspects = filter_present(compared.withColumn("finding", finding), "finding")
+    return distinct_items(suspects, "product_id", "price", "usual_price", "finding")
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The delivered files with the same lines, in the same order, as an ``original`` that sorts before them.
+
+    A file's fingerprint is a sum of line hashes, so a file of any size is summed up in parallel.
+    """
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "line_no", "line_text").cast("decimal(28,0)")) for seed in (1, 2)]
+    fingerprint = F.concat_ws(" ", "feed", *hashes).alias("fingerprint")
+    files = materialize(lines.groupBy("file_name", "feed").agg(F.count("*").alias("line_count"), fingerprint))
+    originals = files.groupBy("fingerprint").agg(F.min("file_name").alias("original"))
+    return lookup(files, originals, "fingerprint").where("file_name > original").drop("fingerprint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.quality import checks, cleansing, profiles
-from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from ordermart.schemas import CUSTOMERS, ITEMS, LANDING_LINES, ORDERS, PAYMENTS, PRODUCTS
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input, read_inputs
 
@@ -35,6 +35,16 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.unbalanced_orders(*read_inputs(spark, source_dir, ITEMS, PAYMENTS))
 
 
+def check_item_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the items that are free or cost twenty times their product's usual price."""
+    return checks.suspect_prices(read_input(spark, source_dir, ITEMS))
+
+
+def check_resent_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the delivered files that merely repeat another file under a new name."""
+    return checks.resent_files(read_input(spark, source_dir, LANDING_LINES))
+
+
 def approx_feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe every feed column by its nulls, its range and about how many values it has."""
     return profiles.column_profile(read_feeds(spark, source_dir))

@@ -59,11 +59,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A flat table. ``key`` identifies a row in the warehouse, and is meant to in a feed."""
+    """A flat table. ``key`` identifies a row in the warehouse, and is meant to in a feed.
+
+    Each stored file is in order of ``sorted_by``, so that a filter on that column skips most of it.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    sorted_by: str | None = None
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -293,6 +297,7 @@ DIM_REVIEW_SCORE = Table(
 FACT_ORDERS = Table(
     "fact_orders",
     key=("order_id",),
+    sorted_by="order_date_key",
     fields=(
         _id("order_id"),
         Field("customer_key", Kind.LONG, parent=DIM_CUSTOMER),
@@ -307,6 +312,7 @@ FACT_ORDERS = Table(
 FACT_ITEMS = Table(
     "fact_order_items",
     key=("order_id", "order_item_id"),
+    sorted_by="shipping_date_key",
     fields=(
         _id("order_id"),
         Field("order_item_id", Kind.INT),
@@ -331,6 +337,7 @@ FACT_PAYMENTS = Table(
 FACT_REVIEWS = Table(
     "fact_reviews",
     key=("review_id",),
+    sorted_by="creation_date_key",
     fields=(
         _id("review_id"),
         _id("order_id", FACT_ORDERS),

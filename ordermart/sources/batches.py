@@ -38,7 +38,7 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return it as stored."""
-        writer = rows.select(self.schema.names).to(self.schema).write.mode("overwrite")
+        writer = rows.to(self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
         return self.rows_of([batch]).drop("batch")
 
@@ -48,6 +48,9 @@ class BatchTable:
 
     def last_batch(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch: the table as a series of snapshots."""
+        # A stream numbers its batches without gaps, which spares it a listing of all earlier ones.
+        if before and filesystem.exists(self.spark, f"{self._folder(before - 1)}/_SUCCESS"):
+            return self.rows_of([before - 1]).drop("batch")
         return self.rows_of(self.batches(before)[-1:]).drop("batch")
 
     def rows_of(self, batches: Sequence[int]) -> DataFrame:
@@ -108,7 +111,7 @@ class KeyedTable:
         batch = self.log.next_batch() if batch is None else batch
         with temporary_results(self.log.spark):
             if batch > 0 and batch % self.FULL_COPY_EVERY == 0:
-                rows = self._overlay(self.read(before=batch), materialize(rows.select(self.log.schema.names)))
+                rows = self._overlay(self.read(before=batch), materialize(rows.to(self.log.schema)))
             self.log.write(batch, rows)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:

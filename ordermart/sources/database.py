@@ -42,7 +42,9 @@ class Database:
 
     def write_table(self, table: Table, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Replace or ``append`` to a table, in its declared columns and types; return it as stored."""
-        rows.select(table.columns).to(table.schema).write.mode(mode).parquet(self.path(table.name))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        rows.to(table.schema).write.mode(mode).parquet(self.path(table.name))
         return self.read(table)
 
     def write_all(self, tables: Tables, mode: str = "overwrite") -> Tables:

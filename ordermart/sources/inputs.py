@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +32,8 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream of its present and future files."""
     # A file stream insists on a folder unless its path is a pattern, which may match a lone file too.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", source_dir)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{table.name}[.]parquet")
+    return reader.parquet(f"{source_dir}/{table.name}[.]parquet")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
@@ -24,8 +24,7 @@ def table_totals(warehouse: Database, tables: Iterable[Table] = STAR) -> DataFra
     """Per stored table its ``row_count``, the ``rejected_count`` in its quarantine and its money ``amount``."""
 
     def totals(table: Table) -> DataFrame:
-        amount = next((F.col(name) for name in _CONTROL_AMOUNTS if name in table.columns), F.lit(None).cast(TOTAL))
-        rows = warehouse.read_or_empty(table).select(F.lit(True).alias("loaded"), amount.alias("amount"))
+        rows = warehouse.read_or_empty(table).select(F.lit(True).alias("loaded"), _amount(table).alias("amount"))
         if table.name in _QUARANTINES:
             rows = rows.union(warehouse.read_or_empty(_QUARANTINES[table.name]).select(F.lit(False), F.lit(None)))
         return rows.agg(
@@ -81,3 +80,40 @@ def table_changes(before: Tables, after: Tables) -> DataFrame:
         )
 
     return materialize(union_all(map(changes, after)))
+
+
+def reconciliation(feeds: Tables, warehouse: Database) -> DataFrame:
+    """Per fact, where its feed's rows and money went. Both ``unexplained`` figures are 0 after a sound load."""
+
+    def account(fact: Table, feed: Table) -> DataFrame:
+        def entries(rows: DataFrame, fate: str, copies: Column) -> DataFrame:
+            return rows.select(F.lit(fate).alias("fate"), copies.alias("copies"), _amount(feed).alias("amount"))
+
+        def count(fate: str) -> Column:
+            return F.count_if(F.col("fate") == fate)
+
+        def amount(fate: str) -> Column:
+            return total(F.when(F.col("fate") == fate, F.col("amount")))
+
+        offered = entries(feeds[feed].groupBy(feed.columns).count(), "offered", F.col("count"))
+        loaded = entries(warehouse.read(fact), "loaded", F.lit(0))
+        rejected = entries(warehouse.read_or_empty(quarantine_table(feed)), "rejected", F.lit(0))
+        delivered = or_zero(F.sum("copies"))
+        return union_all([offered, loaded, rejected]).agg(
+            F.lit(fact.name).alias("table_name"),
+            delivered.alias("feed_rows"),
+            (delivered - count("offered")).alias("repeated_rows"),
+            count("loaded").alias("loaded_rows"),
+            count("rejected").alias("rejected_rows"),
+            (count("offered") - count("loaded") - count("rejected")).alias("unexplained_rows"),
+            amount("loaded").alias("loaded_amount"),
+            amount("rejected").alias("rejected_amount"),
+            (amount("offered") - amount("loaded") - amount("rejected")).cast(TOTAL).alias("unexplained_amount"),
+        )
+
+    return union_all(account(fact, feed) for fact, feed in FACT_FEEDS.items())
+
+
+def _amount(table: Table) -> Column:
+    """The money that a table's rows are controlled by, null if it has none."""
+    return next((F.col(name) for name in _CONTROL_AMOUNTS if name in table.columns), F.lit(None).cast(TOTAL))

@@ -236,8 +236,10 @@ class _OddShop:
     def landing_lines(self, shop: Shop) -> list[tuple]:
         lines = []
         for feed in (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS, schemas.SELLERS):
-            for name in ("first", "resent"):
-                texts = [csv_line(feed.columns), *map(self.line, shop[feed][:150]), csv_line(feed.columns)]
+            first, overlapping = (list(map(self.line, shop[feed][:150])) for _ in range(2))
+            files = {"first": first, "overlapping": overlapping, "resent": first, "reversed": first[::-1]}
+            for name, records in files.items():
+                texts = [csv_line(feed.columns), *records, csv_line(feed.columns)]
                 lines += [(f"{feed.name}_{name}.csv", n, feed.name, text) for n, text in enumerate(texts, start=1)]
         return lines
 

@@ -19,9 +19,11 @@ from ordermart.plans.staging import stage_if_clean, stage_lines
 from ordermart.plans.versioned_load import INPUTS, rebuild_versioned
 from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, STAR, quarantine_table, staging_table
 from ordermart.sources.database import Database
+from ordermart.sources.inputs import read_feeds
+from ordermart.transforms.orders import purchases
 from ordermart.warehouse.audit import ConstraintError, require_valid, violations
 from ordermart.warehouse.star import reset_warehouse
-from ordermart.warehouse.totals import monthly_totals, table_changes, table_totals
+from ordermart.warehouse.totals import monthly_totals, reconciliation, table_changes, table_totals
 from tests.helpers import feed_frames, frame, rows_of
 from tests.shops import small_shop
 
@@ -94,6 +96,12 @@ def test_the_audit_finds_each_kind_of_violation(loaded):
     ]
 
 
+def test_reconciliation_shows_what_a_load_missed(spark, loaded):
+    unloaded = feed_frames(spark, small_shop({PAYMENTS: "o2,2,cash,1,0.50"}))
+    gaps = reconciliation(unloaded, loaded).where("unexplained_rows <> 0 OR unexplained_amount <> 0")
+    assert rows_of(gaps.select("table_name", "unexplained_rows", "unexplained_amount")) == [("fact_payments", 1, 0.5)]
+
+
 def test_a_rerun_replaces_and_a_refused_load_changes_nothing(spark, feeds, loaded, database):
     rebuild(feed_frames(spark, small_shop({ORDERS: f"o7,c4,invoiced,{TIMES}"})), database)
     rebuild(feeds, database, empty_staging=True)
@@ -234,3 +242,18 @@ def test_versioned_facts_point_to_the_version_at_purchase(spark, database):
     answers = answers_from_warehouse(database.read_all(STAR))
     assert answers.categories.collect() == [("livros", 70), ("toys", 40), ("uncategorised", 40)]
     assert answers.retention.collect() == [(4, 1, 0.25)]
+
+
+def test_a_versioned_load_of_odd_rows_loses_nothing_and_dates_every_order(spark, source_dirs, database):
+    inputs = read_feeds(spark, source_dirs["odd"], INPUTS)
+    star = rebuild_versioned(inputs, database)
+    assert reconciliation(inputs, database).where("unexplained_rows <> 0 OR unexplained_amount <> 0").isEmpty()
+
+    versions = {row.customer_key: row for row in star[schemas.DIM_CUSTOMER_VERSION].collect()}
+    orders = star[schemas.VERSIONED_ORDERS].join(purchases(inputs[ORDERS]), "order_id").collect()
+    assert any(versions[order.customer_version_key].version > 1 for order in orders)
+    for order in orders:
+        version = versions[order.customer_version_key]
+        assert version.customer_id == order.customer_id
+        assert version.version == 1 or version.valid_from <= order.purchased_at
+        assert version.is_current or order.purchased_at < version.valid_to

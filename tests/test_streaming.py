@@ -9,9 +9,11 @@ import pytest
 
 from ordermart import schemas
 from ordermart.analytics.headline import answers_from_warehouse
+from ordermart.plans.full_load import build_warehouse
 from ordermart.session import configured
 from ordermart.sources.database import Database
-from ordermart.sources.landing import stream_landing_folder
+from ordermart.sources.inputs import read_feeds, read_input
+from ordermart.sources.landing import accepted_rows, classify_lines, stream_landing_folder
 from ordermart.statements import statement
 from ordermart.streaming import jobs
 from ordermart.streaming.order_log import HourlyStatusCounts, OverdueShipments
@@ -67,6 +69,19 @@ def test_batch_borders_and_restarts_do_not_matter(spark, source_dirs, tmp_path,
     assert_matches_statement(result.collect(), statement(job), source_dirs["odd"])
 
 
+@pytest.mark.parametrize("first", [schemas.ORDERS, schemas.PAYMENTS], ids=lambda table: table.name)
+def test_orders_and_payments_wait_for_each_other(spark, tmp_path, database, first):
+    shop = shops.small_shop()
+    (second,) = {schemas.ORDERS, schemas.PAYMENTS} - {first}
+    (tmp_path / f"{second.name}.parquet").mkdir()
+    for table in (schemas.CUSTOMERS, first):
+        deliver(tmp_path, table, shop[table])
+    assert jobs.stream_monthly_revenue(spark, str(tmp_path), database.location).isEmpty()
+    deliver(tmp_path, second, shop[second])
+    revenue = jobs.stream_monthly_revenue(spark, str(tmp_path), database.location)
+    assert revenue.collect() == [(2023, 1, 3, 77), (2023, 2, 1, 33)]
+
+
 def test_an_alert_is_raised_in_silence_and_withdrawn_by_a_late_update(spark, tmp_path, database):
     def alerts_after(update: str) -> list[tuple]:
         deliver(tmp_path, schemas.ORDER_UPDATES, shops.parse(schemas.ORDER_UPDATES, f"{update},2025-02-01 00:00:00"))
@@ -116,3 +131,19 @@ def test_rows_wait_in_the_live_warehouse_until_their_parents_land(spark, tmp_pat
     require_valid(spark, star, schemas.STAR)
     assert answers_from_warehouse(star).revenue.collect() == [(2023, 1, 77), (2023, 2, 33)]
     assert LiveWarehouse(database).bad_lines.all_rows().count() == 10
+
+
+def test_the_live_warehouse_equals_a_rebuild_apart_from_rows_that_wait_for_an_order(spark, source_dirs, database):
+    sample = source_dirs["sample"]
+    jobs.stream_warehouse_load(spark, sample, database.location)
+    lines = classify_lines(read_input(spark, sample, schemas.LANDING_LINES))
+    everything = {feed: rows.union(accepted_rows(lines, feed)) for feed, rows in read_feeds(spark, sample).items()}
+    rebuilt = build_warehouse(spark, everything)
+
+    for fact, feed in schemas.FACT_FEEDS.items():
+        keys = database.read(fact).select(*fact.key)
+        if fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
+            held = LiveWarehouse(database).held[feed].last_batch()
+            keys = keys.union(held.where("reason = 'unknown_order'").select(*feed.key))
+        assert rows_of(keys) == rows_of(rebuilt[fact].select(*fact.key))
+    assert rows_of(database.read(schemas.DIM_DATE)) == rows_of(rebuilt[schemas.DIM_DATE])
