@@ -17,6 +17,7 @@ from ordermart.operators.joins import join_order_header, lookup
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import sum_by
 from ordermart.operators.windows import group_sum, over_blocks, row_number, running_sum
+from ordermart.session import shuffle_partitions
 from ordermart.sources.scratch import materialize
 from ordermart.transforms.orders import distinct_items, purchases
 from ordermart.transforms.parties import product_categories
@@ -99,8 +100,8 @@ def frequent_category_sets(
     needed = max(min_baskets, math.ceil(basket_count * min_support))
     # FP-growth turns the share back into a count by rounding up; half a basket absorbs the float error.
     threshold = min((needed - 0.5) / max(basket_count, 1), 1.0)
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=threshold, numPartitions=partitions).fit(contents).freqItemsets
+    miner = FPGrowth(minSupport=threshold, numPartitions=shuffle_partitions(items.sparkSession))
+    found = miner.fit(contents).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), " + ").alias("categories"),
         F.size("items").alias("set_size"),

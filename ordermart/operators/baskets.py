@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
 from ordermart.operators.relational import distinct_rows, top_k
+from ordermart.session import shuffle_partitions
 from ordermart.sources.scratch import materialize
 
 TILE_ITEMS = 128
@@ -133,9 +134,10 @@ def _tiles(item: str, own_size: str, other_size: str, tile_items: int) -> dict[s
 
 
 def _meet(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Pair up tiled items. The join has to shuffle, as that is what spreads a basket's tiles over tasks."""
+    """Pair up tiled items. Few bytes make many pairs, so tiles are spread over all tasks whatever their size."""
+    spread = first.repartition(shuffle_partitions(first.sparkSession), "basket_a", "own_a", "other_a")
     same_tiles = "basket_a = basket_b AND own_a = other_b AND other_a = own_b"
-    return first.join(second.hint("merge"), F.expr(f"{same_tiles} AND item_a < item_b"))
+    return spread.join(second.hint("merge"), F.expr(f"{same_tiles} AND item_a < item_b"))
 
 
 def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import least_row, union_all
+from ordermart.operators.relational import least_row
+from ordermart.session import shuffle_partitions
 
 # A text has about twice its squared length in two-edit patterns, so longer ones go by segments.
 PATTERN_LENGTH = 32
@@ -31,26 +32,35 @@ def _pattern_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
 
     Two texts are at most d edits apart exactly if they share a pattern with d wildcards. So only the
     best text of each pattern matters, and the texts of a pattern are never paired with each other.
+    The alphabet, not the data, bounds how many texts a pattern can have.
     """
-    level = texts.withColumns({"rest": F.col("text"), "wildcards": F.array().cast("array<int>")})
-    levels = []
-    for _ in range(max_distance):
-        level = _add_wildcard(level)
-        levels.append(level)
-    patterns = union_all(levels).withColumn("pattern", F.struct("group", "rest", "wildcards"))
-    offers = patterns.where("uses > 1").select("pattern", *_as_neighbour())
-    # Spark would estimate the patterns at the size of the texts, and might broadcast them.
-    best = least_row(offers, ["pattern"], ["rarity", "neighbour"]).hint("merge")
-    return _commoner(lookup(patterns, best, "pattern"), F.size("wildcards"))
-
-
-def _add_wildcard(patterns: DataFrame) -> DataFrame:
-    """Each way to put one more wildcard at or after the last. ``rest`` is the text that stays literal."""
-    places = F.sequence(F.coalesce(F.array_max("wildcards"), F.lit(0)), F.length("rest"))
-    placed = patterns.withColumn("at", F.explode(places)).withColumn("covers", F.explode(F.lit([0, 1])))
-    rest = F.overlay("rest", F.lit(""), F.col("at") + 1, "covers")
-    grown = placed.where("at + covers <= length(rest)")
-    return grown.withColumns({"rest": rest, "wildcards": F.array_append("wildcards", F.col("at"))}).drop("at", "covers")
+    # Few bytes of texts make many patterns, so they are spread out whatever their size.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    patterns = spread.selectExpr("*", "text AS rest", "0 AS at", "0L AS places", "0 AS wildcards")
+    for step in range(max_distance):
+        patterns = _add_wildcard(patterns, step)
+    # A pattern is shuffled as a 128-bit hash.
+    halves = {f"half_{n}": F.xxhash64(F.lit(n), "group", "rest", "places") for n in (1, 2)}
+    best = F.min(F.struct(*_as_neighbour())).over(Window.partitionBy(*halves))
+    matched = patterns.withColumns(halves).select(*texts.columns, "wildcards", best.alias("best"))
+    return _commoner(matched.select("*", "best.*"), F.col("wildcards"))
+
+
+def _add_wildcard(patterns: DataFrame, step: int) -> DataFrame:
+    """Each way to put one more wildcard at or after the last, besides the patterns of earlier steps.
+
+    ``rest`` is the text that stays literal, and ``places`` a hash of where in it the wildcards are.
+    """
+    # An even move inserts a wildcard, an odd one replaces a code point by it, and -1 changes nothing.
+    moves = f"if(wildcards = {step}, sequence(2 * at, 2 * length(rest)), array())"
+    moved = patterns.withColumn("move", F.explode(F.expr(f"array_append({moves}, -1)" if step else moves)))
+    changes = {
+        "rest": "overlay(rest, '', shiftright(move, 1) + 1, move % 2)",
+        "at": "shiftright(move, 1)",
+        "places": "xxhash64(places, shiftright(move, 1))",
+        "wildcards": "wildcards + 1",
+    }
+    return moved.withColumns({name: F.expr(f"if(move < 0, {name}, {value})") for name, value in changes.items()})
 
 
 def _segment_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
