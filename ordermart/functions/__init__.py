@@ -21,6 +21,15 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def rows_differ(*columns: str) -> Column:
+    """An aggregate: whether a group's rows differ in any of the columns, where null equals null.
+
+    It compares 64-bit hashes, so the columns themselves needn't be shuffled.
+    """
+    content = F.xxhash64(*map(F.xxhash64, columns))
+    return F.min(content) < F.max(content)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordermart.schemas import FEEDS, Table
 
 Tables = dict[Table, DataFrame]
 
+FILES_PER_BATCH = 1000
+
 
 def read_input(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """One input table with its declared schema."""
@@ -27,13 +30,15 @@ def read_feeds(spark: SparkSession, source_dir: str, feeds: Iterable[Table] = FE
     return {feed: read_input(spark, source_dir, feed) for feed in feeds}
 
 
-def stream_input(
-    spark: SparkSession, source_dir: str, table: Table, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, also one whose modification time is long past."""
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_input(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """An input table as a stream of its present and future files."""
     # A file stream insists on a folder unless its path is a pattern, which may match a lone file too.
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{source_dir}/{table.name}[.]parquet")
+    return stream_files(spark).schema(table.schema).parquet(f"{source_dir}/{table.name}[.]parquet")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

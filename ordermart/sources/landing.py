@@ -11,6 +11,7 @@ from ordermart.functions import evaluated_once, first_that_applies
 from ordermart.functions.text import csv_fields
 from ordermart.functions.times import is_bad_time
 from ordermart.schemas import FEEDS, ITEMS, LANDING_LINES, ORDERS, PAYMENTS, REVIEWS, Kind, Table
+from ordermart.sources.inputs import stream_files
 
 DELIVERED_FEEDS = (ORDERS, ITEMS, PAYMENTS, REVIEWS)
 FIELD_RULES = ("missing_value", "bad_number", "long_id", "bad_time")
@@ -21,12 +22,12 @@ _NUMBER_SHAPES = {
 }
 
 
-def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that arrive as ``<folder>/<feed name>/<file>``, as a stream.
 
     Large files are split over tasks, so ``line_no`` is known only for a header, which is told by its text.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = stream_files(spark).option("recursiveFileLookup", True)
     feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
     is_header = F.col("value").isin([",".join(table.columns) for table in FEEDS])
     lines = reader.text(folder).select("_metadata.file_name", F.when(is_header, 1).cast("long"), feed, "value")

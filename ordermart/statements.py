@@ -1,7 +1,7 @@
 """What the jobs return, stated independently as DuckDB SQL over views named after the input tables.
 
 A job's statement is ``sql/<job name>.sql`` in the job's package. It leaves out the columns whose values
-aren't fixed: surrogate keys and estimates.
+aren't fixed: surrogate keys, estimates and predictions.
 """
 
 from __future__ import annotations

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import any_of, first_that_applies
+from ordermart.functions import any_of, first_that_applies, rows_differ
 from ordermart.functions.times import is_bad_time, parse_time
 from ordermart.operators.joins import lookup
+from ordermart.operators.relational import conform_columns
 from ordermart.schemas import ITEMS, ORDERS, Kind, Table
-from ordermart.warehouse.dimensions import category_members, customer_members, seller_members
+from ordermart.warehouse.dimensions import CUSTOMER_COLUMNS, SELLER_COLUMNS, category_members
 
 
 def has_bad_time(feed: Table) -> Column:
@@ -34,17 +35,18 @@ def match_fault(matches: str, entity: str) -> Column:
 
 def sole_customers(customers: DataFrame, *carried: str) -> DataFrame:
     """The customer ids with exactly one distinct row, with the ``carried`` dimension columns."""
-    return _sole(customer_members(customers), "customer_id", *carried)
+    return _unambiguous(conform_columns(customers, CUSTOMER_COLUMNS), "customer_id", *carried)
 
 
 def sole_sellers(sellers: DataFrame, *carried: str) -> DataFrame:
     """The seller ids with exactly one distinct row, with the ``carried`` dimension columns."""
-    return _sole(seller_members(sellers), "seller_id", *carried)
+    return _unambiguous(conform_columns(sellers, SELLER_COLUMNS), "seller_id", *carried)
 
 
 def sole_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """The product ids that would get exactly one dimension row, with their ``category_name``."""
-    return _sole(translated_products(products, translation), "product_id", "category_name")
+    counted = count_matches(translated_products(products, translation), "product_id", "category_name")
+    return counted.where("matches = 1").drop("matches")
 
 
 def translated_products(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -63,5 +65,7 @@ def admitted_items(items: DataFrame, products: DataFrame, sellers: DataFrame) ->
     return lookup(lookup(items.where(~has_bad_time(ITEMS)), sellers, "seller_id"), products, "product_id")
 
 
-def _sole(members: DataFrame, natural_key: str, *carried: str) -> DataFrame:
-    return count_matches(members, natural_key, *carried).where("matches = 1").drop("matches")
+def _unambiguous(rows: DataFrame, natural_key: str, *carried: str) -> DataFrame:
+    values = [F.min(name).alias(name) for name in carried]
+    per_id = rows.groupBy(natural_key).agg(rows_differ(*rows.columns).alias("ambiguous"), *values)
+    return per_id.where("NOT ambiguous").drop("ambiguous")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions import first_that_applies
+from ordermart.functions import first_that_applies, rows_differ
 from ordermart.functions.money import TOTAL, or_zero
 from ordermart.functions.times import date_key, parse_date
 from ordermart.operators.joins import lookup
@@ -108,9 +108,7 @@ def fact_payments(payments: DataFrame, dim_payment_type: DataFrame) -> Screened:
 
 def fact_reviews(reviews: DataFrame, dim_review_score: DataFrame, loaded_orders: DataFrame) -> Screened:
     """Reviews need an id of their own, two valid times and a loaded order. Their text isn't kept."""
-    # Rows of one id are told apart by a hash, so that their texts needn't be shuffled for it.
-    content = F.xxhash64(*map(F.xxhash64, schemas.REVIEWS.attributes))
-    ids = reviews.groupBy("review_id").agg((F.min(content) < F.max(content)).alias("is_shared"))
+    ids = reviews.groupBy("review_id").agg(rows_differ(*schemas.REVIEWS.attributes).alias("is_shared"))
     rows = lookup(reviews, ids.where("is_shared"), "review_id", "left")
     rows = lookup(with_order_presence(rows, loaded_orders), dim_review_score, "review_score", "left")
     reason = first_that_applies(

@@ -13,7 +13,7 @@ from tests import shops
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

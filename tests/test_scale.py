@@ -46,9 +46,9 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark):
 @pytest.mark.parametrize(
     ("job", "scans", "shuffles"),
     [
-        (analytics.monthly_revenue, 3, 9),
-        (analytics.top_categories, 4, 12),
-        (analytics.retention_rate, 2, 4),
+        (analytics.monthly_revenue, 3, 8),
+        (analytics.top_categories, 4, 11),
+        (analytics.retention_rate, 2, 3),
         (analytics.cohort_retention, 1, 3),
         (transforms.order_totals, 1, 2),
         (transforms.number_order_lines, 1, 5),

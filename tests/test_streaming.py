@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +79,7 @@ def test_orders_and_payments_wait_for_each_other(spark, tmp_path, database, firs
         deliver(tmp_path, table, shop[table])
     assert jobs.stream_monthly_revenue(spark, str(tmp_path), database.location).isEmpty()
     deliver(tmp_path, second, shop[second])
+    os.utime(tmp_path / f"{second.name}.parquet" / "part-0.parquet", (0, 0))
     revenue = jobs.stream_monthly_revenue(spark, str(tmp_path), database.location)
     assert revenue.collect() == [(2023, 1, 3, 77), (2023, 2, 1, 33)]
 
