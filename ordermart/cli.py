@@ -42,7 +42,7 @@ def load(args: argparse.Namespace) -> None:
         replace_tables(staged, warehouse)
     if args.empty_staging:
         reset_staging(warehouse)
-    table_totals(warehouse).show(truncate=False)
+    table_totals(warehouse).orderBy("table_name").show(truncate=False)
 
 
 def append(args: argparse.Namespace) -> None:
@@ -52,7 +52,7 @@ def append(args: argparse.Namespace) -> None:
     if not feeds:
         raise SystemExit(f"{args.csv_dir} holds none of {', '.join(csv_files.FILE_NAMES.values())}")
     append_delivery(stage_export(args.csv_dir, warehouse, feeds), warehouse)
-    table_totals(warehouse).show(truncate=False)
+    table_totals(warehouse).orderBy("table_name").show(truncate=False)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -60,7 +60,7 @@ def watch(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     live = LiveWarehouse(warehouse)
     wait_for(live.start(stream_landing_folder(warehouse.spark, args.landing_dir), args.every))
-    live.totals().show(truncate=False)
+    live.totals().orderBy("table_name").show(truncate=False)
 
 
 def audit(args: argparse.Namespace) -> None:

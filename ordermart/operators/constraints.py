@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import is_bad_time
-from ordermart.operators.relational import distinct_rows, filter_present
+from ordermart.operators.relational import filter_present
 
 
 def check_primary_key(rows: DataFrame, key: Sequence[str], copies: Column | None = None) -> DataFrame:
@@ -20,15 +20,15 @@ def check_primary_key(rows: DataFrame, key: Sequence[str], copies: Column | None
 def check_foreign_key(child: DataFrame, columns: Sequence[str], parent: DataFrame, key: str) -> DataFrame:
     """Per ``column_name``, each non-null ``missing_value`` that no parent row holds, and its number of rows ``n``.
 
-    All columns that point to one parent are checked in a single scan.
+    All columns that point to one parent are checked together. Their values and the parent's keys are
+    counted in a single aggregate, so there is no join for a hot value to skew.
     """
-    values = filter_present(child.unpivot([], list(columns), "column_name", "missing_value"), "missing_value")
-    # A count per column keeps the rows partitioned by the value alone, which is what the join needs.
-    uses = [F.count_if(F.col("column_name") == name).alias(name) for name in columns]
-    used = values.groupBy("missing_value").agg(*uses)
-    missing = used.join(distinct_rows(parent, key).toDF("missing_value"), "missing_value", "left_anti")
-    counts = missing.unpivot("missing_value", list(columns), "column_name", "n")
-    return counts.where("n > 0").select("column_name", "missing_value", "n")
+    uses = child.unpivot([], list(columns), "column_name", "missing_value")
+    values = filter_present(uses.union(parent.select(F.lit(None), key)), "missing_value")
+    counts = [F.count_if(F.col("column_name") == name).alias(name) for name in columns]
+    per_value = values.groupBy("missing_value").agg(F.bool_or(F.isnull("column_name")).alias("_held"), *counts)
+    missing = per_value.where("NOT _held").unpivot("missing_value", list(columns), "column_name", "n")
+    return missing.where("n > 0").select("column_name", "missing_value", "n")
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

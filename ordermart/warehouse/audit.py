@@ -21,8 +21,8 @@ class ConstraintError(Exception):
 
 def violations(star: Tables, table: Table, widths: bool = False) -> DataFrame:
     """One row per broken constraint of a table: ``table_name``, ``column_name``, ``rule`` and rows ``n``."""
-    found = union_all(_checks(star, table, widths))
-    return found.select(F.lit(table.name).alias("table_name"), "column_name", "rule", "n")
+    found = union_all(rows.select("column_name", "rule", "n") for rows in _offenders(star, table, widths))
+    return found.groupBy(F.lit(table.name).alias("table_name"), "column_name", "rule").agg(F.sum("n").alias("n"))
 
 
 def require_valid(spark: SparkSession, star: Tables, tables: Iterable[Table], widths: bool = False) -> None:
@@ -53,17 +53,14 @@ def _refuse(found: Iterable[Row]) -> None:
         raise ConstraintError("\n".join(problems))
 
 
-def _checks(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:
+def _offenders(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:
+    """What each check finds, with at least ``column_name``, ``rule`` and ``n``."""
     rows = star[table]
-    repeated = check_primary_key(rows, table.key).withColumn("column_name", F.lit(", ".join(table.key)))
-    yield _per_column(repeated, "primary_key")
+    key = ", ".join(table.key)
+    yield check_primary_key(rows, table.key).withColumns({"column_name": F.lit(key), "rule": F.lit("primary_key")})
     for parent in dict.fromkeys(table.parents.values()):
         columns = [name for name in table.parents if table.parents[name] == parent]
-        yield _per_column(check_foreign_key(rows, columns, star[parent], parent.key[0]), "foreign_key")
-    yield check_not_null(rows, table.required).drop("example")
+        yield check_foreign_key(rows, columns, star[parent], parent.key[0]).withColumn("rule", F.lit("foreign_key"))
+    yield check_not_null(rows, table.required)
     if widths and table.widths:
-        yield check_width(rows, table.widths).drop("example")
-
-
-def _per_column(offenders: DataFrame, rule: str) -> DataFrame:
-    return offenders.groupBy("column_name").agg(F.lit(rule).alias("rule"), F.sum("n").alias("n"))
+        yield check_width(rows, table.widths)

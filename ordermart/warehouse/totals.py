@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,20 @@ _QUARANTINES = {fact.name: quarantine_table(feed) for fact, feed in FACT_FEEDS.i
 def table_totals(warehouse: Database, tables: Iterable[Table] = STAR) -> DataFrame:
     """Per stored table its ``row_count``, the ``rejected_count`` in its quarantine and its money ``amount``."""
 
-    def totals(table: Table) -> DataFrame:
-        rows = warehouse.read_or_empty(table).select(F.lit(True).alias("loaded"), _amount(table).alias("amount"))
+    def entries(table: Table) -> Iterator[DataFrame]:
+        name = F.lit(table.name)
+        yield warehouse.read_or_empty(table).select(name, F.lit(True), _amount(table))
         if table.name in _QUARANTINES:
-            rows = rows.union(warehouse.read_or_empty(_QUARANTINES[table.name]).select(F.lit(False), F.lit(None)))
-        return rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if("loaded").alias("row_count"),
-            F.count_if(~F.col("loaded")).alias("rejected_count"),
-            F.sum("amount").cast(TOTAL).alias("amount"),
-        )
-
-    return union_all(map(totals, tables))
+            yield warehouse.read_or_empty(_QUARANTINES[table.name]).select(name, F.lit(False), F.lit(None))
+        # This entry counts as neither, and keeps an empty table on the list.
+        yield warehouse.spark.range(1, numPartitions=1).select(name, F.lit(None), F.lit(None))
+
+    rows = union_all(part.toDF("table_name", "loaded", "amount") for table in tables for part in entries(table))
+    return rows.groupBy("table_name").agg(
+        F.count_if("loaded").alias("row_count"),
+        F.count_if(~F.col("loaded")).alias("rejected_count"),
+        F.sum("amount").cast(TOTAL).alias("amount"),
+    )
 
 
 def monthly_totals(star: Tables) -> DataFrame:
