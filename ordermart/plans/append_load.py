@@ -41,7 +41,8 @@ def append_delivery(delivery: Tables, warehouse: Database, hold_back: HoldBack |
                 warehouse.write_table(table, build_dimension(table, inputs, warehouse.read_or_empty(table)), "append")
         elif FACT_FEEDS[table] in delivery:
             _extend_fact(table, inputs, warehouse, hold_back)
-        return {table: warehouse.read_or_empty(table)}
+        warehouse.create_missing([table])
+        return {table: warehouse.read(table)}
 
     with temporary_results(warehouse.spark):
         return in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)

@@ -60,6 +60,10 @@ class Database:
         """Leave each table empty with its declared schema, whatever it held before."""
         self.write_all({table: no_rows(self.spark, table.schema) for table in tables})
 
+    def create_missing(self, tables: Iterable[Table]) -> None:
+        """Create, empty, those of the tables that don't exist yet."""
+        self.reset(table for table in tables if not self.exists(table))
+
     def register(self, namespace: str, tables: Iterable[Table]) -> None:
         """Make stored tables known to SQL as ``namespace.table``, in place of earlier entries.
 

@@ -32,7 +32,7 @@ class LiveWarehouse:
         }
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        self.warehouse.reset([table for table in STAR if not self.warehouse.exists(table)])
+        self.warehouse.create_missing(STAR)
         writer = for_each_batch(landing.classify_lines(lines, FEEDS), self._load)
         return launch(writer, self.warehouse, "live_warehouse", interval)
 

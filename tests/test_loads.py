@@ -167,6 +167,11 @@ def test_appending_adds_only_what_is_missing(spark, feeds, loaded, database):
     require_valid(spark, database.read_all(STAR), STAR)
 
 
+def test_a_partial_first_delivery_leaves_a_complete_warehouse(feeds, database):
+    append_delivery({CUSTOMERS: feeds[CUSTOMERS], ORDERS: feeds[ORDERS].limit(0)}, database)
+    assert {table: len(rows) for table, rows in contents(database).items() if rows} == {schemas.DIM_CUSTOMER: 4}
+
+
 def test_a_delivery_without_ids_is_refused_before_anything_is_written(spark, database):
     with pytest.raises(ConstraintError, match="feed_customers.customer_id required"):
         append_delivery(feed_frames(spark, small_shop({CUSTOMERS: ",u9,,,"})), database)

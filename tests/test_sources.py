@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +14,7 @@ from ordermart import schemas
 from ordermart.session import configured, run_together
 from ordermart.sources import csv_files
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
-from ordermart.sources.scratch import materialize, temporary_results
+from ordermart.sources.scratch import materialize, scratch_folder, temporary_results
 from tests import shops
 from tests.helpers import feed_frames, frame, in_order, rows_of
 
@@ -82,6 +83,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(root).path) for file in files)
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_only_the_results_made_in_a_temporary_block_are_removed(spark):
     def stored_file(rows: int) -> Path:
         return Path(urlparse(materialize(spark.range(rows)).inputFiles()[0]).path)
