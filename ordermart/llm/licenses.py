@@ -60,9 +60,8 @@ def _numbered(words: Column) -> Column:
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules as one constant, each with its ``order`` and a ``regex`` for its pattern among numbered words."""
-    after_word = r":\d+"
     table = [
-        rule._asdict() | {"order": order, "regex": f" (?:{rule.pattern.replace(' ', after_word + ' ')}){after_word}"}
+        rule._asdict() | {"order": order, "regex": " (?:" + rule.pattern.replace(" ", r"(?::\d+ )") + r"):\d+"}
         for order, rule in enumerate(rules)
     ]
     fields = "label: string, pattern: string, priority: int, keywords: array<string>, order: int, regex: string"
