@@ -11,7 +11,14 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.relational import filter_present
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import distinct_payments
-from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
+from ordermart.warehouse.admission import (
+    sole_customers,
+    sole_products,
+    sole_sellers,
+    timely_items,
+    timely_orders,
+    with_catalogue,
+)
 
 # What each dimension adds to a cube row's level when it is summed over.
 CUBE_LEVELS = {"quarter": 4, "category_name": 2, "seller_state": 1}
@@ -28,11 +35,12 @@ def wide_orders(
     delivery_days = F.datediff(parse_date("order_delivered_customer_date"), purchase_day)
     dated = timely_orders(orders).withColumns({"purchase_day": purchase_day, "delivery_days": delivery_days})
     accounts = sole_customers(customers, "customer_unique_id", "state")
-    wide = lookup(dated, accounts, "customer_id").dropDuplicates(["order_id"])
+    wide = dated.dropDuplicates(["order_id"])
     for part in (_item_summary(items), _payment_summary(payments), _latest_review(reviews)):
         wide = wide.join(part, "order_id", "left")
     amounts = [or_zero(name).alias(name) for name in ("item_count", "seller_count", "sales", "freight", "paid")]
     header = ["order_id", "order_status", "purchase_day", "customer_unique_id", "state"]
+    wide = lookup(wide, accounts, "customer_id")
     return wide.select(*header, *amounts, "main_payment_type", "review_score", "delivery_days")
 
 
@@ -43,10 +51,10 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     of which it can't have more than the cube, come together once and are rolled up in place.
     """
     sellers = sole_sellers(sellers, "state").withColumnRenamed("state", "seller_state")
-    admitted = admitted_items(items, sole_products(products, translation), sellers)
     year = F.substring("shipping_limit_date", 1, 4)
     quarter = F.concat(year, F.lit("-Q"), F.quarter(parse_date("shipping_limit_date")))
-    lines = distinct_items(admitted.withColumn("quarter", quarter), *CUBE_LEVELS, "price", "freight_value")
+    columns = "product_id", "seller_id", quarter.alias("quarter"), "price", "freight_value"
+    lines = with_catalogue(distinct_items(timely_items(items), *columns), sole_products(products, translation), sellers)
     cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(
         F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )

@@ -16,12 +16,19 @@ from ordermart import schemas
 from ordermart.functions import ColumnOrName, as_column
 from ordermart.functions.money import ratio, total
 from ordermart.functions.times import month_start, parse_date, year_month
-from ordermart.operators.joins import join_dimensions, join_order_header, lookup
+from ordermart.operators.joins import join_dimensions, join_order_header
 from ordermart.operators.relational import conditional_count, distinct_rows, sort_by_period, sum_by, top_k
 from ordermart.sources.inputs import Tables
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import paid_per_order
-from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers, timely_orders
+from ordermart.warehouse.admission import (
+    sole_customers,
+    sole_products,
+    sole_sellers,
+    timely_items,
+    timely_orders,
+    with_catalogue,
+)
 
 TOP_CATEGORIES = 10
 
@@ -83,19 +90,20 @@ def repeat_flag(month_count: ColumnOrName) -> Column:
 
 
 def feed_revenue(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    # Deduplicating last leaves the orders partitioned the way the join with their payments needs.
-    loaded = lookup(order_months(orders), sole_customers(customers), "customer_id").dropDuplicates(["order_id"])
-    paid = loaded.join(paid_per_order(payments), "order_id")
-    return _revenue(paid.select(F.year("month").alias("year"), F.month("month").alias("month"), "paid"))
+    paid = order_months(orders).dropDuplicates(["order_id"]).join(paid_per_order(payments), "order_id")
+    # Summed by month, even the busiest customer has few rows, so the join with the customers needs no splitting.
+    monthly = sum_by(paid, ["customer_id", "month"], paid="paid").join(sole_customers(customers), "customer_id")
+    return _revenue(monthly.select(F.year("month").alias("year"), F.month("month").alias("month"), "paid"))
 
 
 def feed_categories(
     items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame, k: int = TOP_CATEGORIES
 ) -> DataFrame:
-    # After the lookups the product and seller ids are no longer needed, so deduplication shuffles less.
-    admitted = admitted_items(items, sole_products(products, translation), sole_sellers(sellers))
-    lines = distinct_items(admitted, "category_name", "price")
-    return best_categories(category_sales(lines).drop("units"), k)
+    # Item rows are shuffled once, to remove repeats. The lookups see only their sums by product and seller.
+    lines = distinct_items(timely_items(items), "product_id", "seller_id", "price")
+    offers = sum_by(lines, ["product_id", "seller_id"], sales="price")
+    admitted = with_catalogue(offers, sole_products(products, translation), sole_sellers(sellers))
+    return best_categories(sum_by(admitted, ["category_name"], total_sales="sales"), k)
 
 
 def feed_retention(orders: DataFrame, customers: DataFrame, identities: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.analytics import customers, dashboards, estimates, fulfilment, headline, products, reports, revenue
-from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION
+from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, STAR, TRANSLATION
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input, read_inputs
 from ordermart.sources.scratch import scratch_folder
@@ -41,11 +41,20 @@ def retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retention_report(retention_rate(spark, source_dir))
 
 
-def publish_reports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write the revenue, category and retention report files, and return their lines."""
+def publish_reports(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Write the revenue, category and retention report files, and return their lines.
+
+    They come from the warehouse in ``warehouse_dir`` or, without one, from the feed rows that it would admit.
+    """
     folder = target_dir or scratch_folder(spark)
-    feeds = read_feeds(spark, source_dir, [CUSTOMERS, SELLERS, PRODUCTS, TRANSLATION, ORDERS, ITEMS, PAYMENTS])
-    reports.publish(spark, headline.answers_from_feeds(feeds), folder)
+    if warehouse_dir:
+        answers = headline.answers_from_warehouse(Database(spark, warehouse_dir).read_all(STAR))
+    else:
+        feeds = read_feeds(spark, source_dir, [CUSTOMERS, SELLERS, PRODUCTS, TRANSLATION, ORDERS, ITEMS, PAYMENTS])
+        answers = headline.answers_from_feeds(feeds)
+    reports.publish(spark, answers, folder)
     return reports.published_lines(spark, folder)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import TOTAL, divide_half_away, from_cents, ratio, to_cents, total
 from ordermart.functions.times import MONDAY, day_of_week, month_start
-from ordermart.operators.joins import join_order_header
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.timeline import fill_gaps
 from ordermart.transforms.orders import purchases
@@ -68,7 +67,7 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("payment_installments").alias("installments"),
     )
     months = purchases(orders).select("order_id", month_start("purchase_day").alias("month"))
-    per_type = join_order_header(uses, months).groupBy("month", "payment_type")
+    per_type = uses.join(months, "order_id").groupBy("month", "payment_type")
     return per_type.agg(
         F.sum("payments").alias("payment_count"),
         F.count("*").alias("order_count"),

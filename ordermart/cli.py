@@ -5,12 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from ordermart import catalog
 from ordermart.analytics import reports
 from ordermart.analytics.headline import answers_from_warehouse
+from ordermart.analytics.questions import QUESTIONS, ask
 from ordermart.plans.append_load import append_delivery
 from ordermart.plans.full_load import replace_tables
+from ordermart.plans.month_load import reload_month
 from ordermart.plans.resumable_load import load_resumably
 from ordermart.plans.staging import reset_staging, stage_export
 from ordermart.schemas import STAR
@@ -42,7 +47,7 @@ def load(args: argparse.Namespace) -> None:
         replace_tables(staged, warehouse)
     if args.empty_staging:
         reset_staging(warehouse)
-    table_totals(warehouse).orderBy("table_name").show(truncate=False)
+    _sign_off(warehouse, args.namespace)
 
 
 def append(args: argparse.Namespace) -> None:
@@ -52,7 +57,19 @@ def append(args: argparse.Namespace) -> None:
     if not feeds:
         raise SystemExit(f"{args.csv_dir} holds none of {', '.join(csv_files.FILE_NAMES.values())}")
     append_delivery(stage_export(args.csv_dir, warehouse, feeds), warehouse)
-    table_totals(warehouse).orderBy("table_name").show(truncate=False)
+    _sign_off(warehouse, args.namespace)
+
+
+def reload(args: argparse.Namespace) -> None:
+    """Replace one month of orders, items and reviews from a folder with the eight CSV feeds."""
+    warehouse = _warehouse(args)
+    reload_month(stage_export(args.csv_dir, warehouse), warehouse, args.month.year, args.month.month)
+    _sign_off(warehouse, args.namespace)
+
+
+def sql(args: argparse.Namespace) -> None:
+    """Answer a question in Spark SQL, or a ready-made one, from the saved tables."""
+    _deliver(ask(_warehouse(args), args.namespace, QUESTIONS.get(args.question, args.question)), args)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -89,11 +106,7 @@ def run(args: argparse.Namespace) -> None:
     options = {"target_dir": args.target_dir} if args.target_dir else {}
     if options and "target_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} stores no tables; use --output to keep its result")
-    result = job(build_session(), args.source_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(job(build_session(), args.source_dir, **options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -107,12 +120,19 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(name)
         return subparser
 
-    command(create, "warehouse_dir").add_argument("--namespace", help="also register the tables in this SQL database")
+    creating = command(create, "warehouse_dir")
     loading = command(load, "csv_dir", "warehouse_dir")
     loading.add_argument("--strict", action="store_true", help="fail on a missing value, overlong text or invalid time")
     loading.add_argument("--empty-staging", action="store_true", help="empty the staging tables afterwards")
     loading.add_argument("--resume", metavar="LOAD_ID", help="save table by table; reuse the id only to resume")
-    command(append, "csv_dir", "warehouse_dir")
+    appending = command(append, "csv_dir", "warehouse_dir")
+    reloading = command(reload, "csv_dir", "warehouse_dir")
+    reloading.add_argument("month", type=lambda text: date.fromisoformat(f"{text}-01"), help="such as 2024-11")
+    for storing in (creating, loading, appending, reloading):
+        storing.add_argument("--namespace", help="also register the tables in this SQL database")
+    asking = command(sql, "warehouse_dir")
+    asking.add_argument("question", help=f"SQL text, or one of {', '.join(QUESTIONS)}")
+    asking.add_argument("--namespace", default="ordermart", help="the SQL database to register the tables in")
     watching = command(watch, "landing_dir", "warehouse_dir")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
     command(audit, "warehouse_dir")
@@ -122,8 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=catalog.all_jobs(), metavar="job")
     running.add_argument("source_dir")
     running.add_argument("--target-dir", help="where a job that stores tables keeps them")
-    running.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    running.add_argument("--rows", type=int, default=30, help="how many rows to show")
+    for answering in (asking, running):
+        answering.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+        answering.add_argument("--rows", type=int, default=30, help="how many rows to show")
     return parser
 
 
@@ -139,3 +160,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _warehouse(args: argparse.Namespace) -> Database:
     return Database(build_session(), args.warehouse_dir)
+
+
+def _sign_off(warehouse: Database, namespace: str | None) -> None:
+    if namespace:
+        warehouse.register(namespace, STAR)
+    table_totals(warehouse).orderBy("table_name").show(truncate=False)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)

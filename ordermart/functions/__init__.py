@@ -22,12 +22,8 @@ def evaluated_once(value: Column) -> Column:
 
 
 def rows_differ(*columns: str) -> Column:
-    """An aggregate: whether a group's rows differ in any of the columns, where null equals null.
-
-    It compares 64-bit hashes, so the columns themselves needn't be shuffled.
-    """
-    content = F.xxhash64(*map(F.xxhash64, columns))
-    return F.min(content) < F.max(content)
+    """An aggregate: whether a group's rows differ in any of the columns, where null equals null."""
+    return F.min(F.struct(*columns)) < F.max(F.struct(*columns))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

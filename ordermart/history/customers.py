@@ -31,7 +31,7 @@ class CurrentCustomers:
 
     SCHEMA = """
         customer_key long, customer_id string, customer_unique_id string, zip_code_prefix string,
-        city string, state string, last_update_id long, last_changed_at timestamp_ntz
+        city string, state string, last_update_id long, last_changed_at timestamp_ntz, was_placeholder boolean
     """
 
     def __init__(self, database: Database):
@@ -46,11 +46,11 @@ class CurrentCustomers:
 
     def add_placeholders(self, orders: DataFrame) -> None:
         """Insert an empty row for each ordering customer who isn't stored, so that their orders can load."""
-        self._insert(distinct_rows(orders, "customer_id"))
+        self._insert(distinct_rows(orders, "customer_id"), are_placeholders=True)
 
     def placeholders(self) -> DataFrame:
-        """The stored rows about which nothing is known yet but their id."""
-        return self.read().where(F.isnull("customer_unique_id"))
+        """The stored rows that began as placeholders, whether or not they have been completed since."""
+        return self.read().where("was_placeholder")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each account's latest update unless a later one is stored, inserting unknown accounts.
@@ -62,9 +62,8 @@ class CurrentCustomers:
         latest = greatest_row(conform_columns(updates, names), ["customer_id"], [*recency, *ACCOUNT])
         stored = self.read()
         affected = stored.join(latest, "customer_id", "left_semi")
-        matched = latest.join(
-            affected.select("customer_id", "customer_key", F.struct(*recency).alias("stored")), "customer_id", "left"
-        )
+        lasting = affected.select("customer_id", "customer_key", "was_placeholder", F.struct(*recency).alias("stored"))
+        matched = latest.join(lasting, "customer_id", "left").fillna({"was_placeholder": False})
         is_newer = F.isnull("stored") | (F.struct(*recency) > F.col("stored"))
         with temporary_results(updates.sparkSession):
             newer = materialize(matched.where(is_newer).drop("stored"))
@@ -72,11 +71,12 @@ class CurrentCustomers:
             inserted = surrogate_key(unknown, "customer_key", after=highest_key(stored, "customer_key"))
             self.table.upsert(newer.where(F.isnotnull("customer_key")).unionByName(inserted))
 
-    def _insert(self, accounts: DataFrame) -> None:
+    def _insert(self, accounts: DataFrame, are_placeholders: bool = False) -> None:
         stored = self.read()
         new = not_stored(accounts, stored, ["customer_id"])
         keyed = surrogate_key(new, "customer_key", after=highest_key(stored, "customer_key"))
-        self.table.upsert(keyed.unionByName(stored.limit(0), allowMissingColumns=True))
+        flagged = keyed.withColumn("was_placeholder", F.lit(are_placeholders))
+        self.table.upsert(flagged.unionByName(stored.limit(0), allowMissingColumns=True))
 
 
 def opening_accounts(customers: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def upsert_customers(
     dimension.add_accounts(accounts)
     for batch in customers.in_order_received(updates, batches):
         dimension.merge(batch)
-    return dimension.read().drop("last_changed_at")
+    return dimension.read().drop("last_changed_at", "was_placeholder")
 
 
 def late_arriving_customers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -53,10 +53,9 @@ def late_arriving_customers(spark: SparkSession, source_dir: str, target_dir: st
     keyed = lookup_key(headers.distinct(), dimension.read(), "customer_id", "customer_key")
     stored_orders = database.save("keyed_orders", keyed.drop("customer_id"))
 
-    awaited = dimension.placeholders()
-    dimension.merge(lookup(updates, awaited.select("customer_id"), "customer_id"))
+    dimension.merge(lookup(updates, dimension.placeholders().select("customer_id"), "customer_id"))
     order_counts = stored_orders.groupBy("customer_key").agg(F.count("*").alias("order_count"))
-    arrivals = dimension.read().join(awaited, "customer_key", "left_semi").join(order_counts, "customer_key")
+    arrivals = dimension.placeholders().join(order_counts, "customer_key")
     return arrivals.select(*DIM_CUSTOMER.columns, F.isnull("customer_unique_id").alias("still_unknown"), "order_count")
 
 

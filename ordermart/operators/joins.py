@@ -50,16 +50,19 @@ def join_order_header(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(lines, orders, "order_id")
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows with a key that a much larger table doesn't hold yet.
+def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table whose key occurs in ``rows``.
 
-    An anti join would shuffle every stored key. Narrowing them to the new rows' keys first lets Spark
-    broadcast a delivery that measures small and merely scan the rest.
+    Spark broadcasts the keys if they measure small, and then merely scans the table.
     """
     key = list(key)
+    return stored.join(rows.select(key).distinct(), key, "left_semi").select(stored.columns)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a key that a much larger table doesn't hold yet. A plain anti join would shuffle all its keys."""
     rows = filter_present(rows, *key)
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti").select(rows.columns)
+    return rows.join(narrowed_to(stored.select(*key), rows, key), list(key), "left_anti").select(rows.columns)
 
 
 def _join_calendar(rows: DataFrame, dim_date: DataFrame, time: str, key: str, how: str) -> DataFrame:

@@ -1,79 +1,144 @@
-"""Adding deliveries, which may overlap, to a warehouse without touching what it holds."""
+"""Adding deliveries, which may overlap, to a warehouse without touching what it holds.
 
-from __future__ import annotations
+Every stored table is first narrowed to the ids that the delivery mentions. Spark broadcasts those if they measure
+small, so a small delivery scans the warehouse but shuffles nothing of its size.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.constraints import check_primary_key
-from ordermart.operators.joins import lookup, not_stored
-from ordermart.schemas import FACT_FEEDS, FACT_ITEMS, FACT_ORDERS, FACT_PAYMENTS, Table, quarantine_table
+from ordermart import schemas
+from ordermart.operators.joins import lookup, narrowed_to
+from ordermart.operators.relational import union_all
+from ordermart.schemas import DIMENSIONS, FACT_FEEDS, SOURCE_DIGEST, STAR, Table, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, no_rows, with_missing_feeds
 from ordermart.sources.scratch import materialize, temporary_results
 from ordermart.warehouse.audit import require_identified
-from ordermart.warehouse.facts import Screened, with_order_presence
+from ordermart.warehouse.facts import Screened, source_digest, with_order_presence
 from ordermart.warehouse.star import DIMENSION_BUILDERS, build_dimension, in_waves, screen_fact
 
 # The reasons for rejection that a later delivery can take away.
 AWAITING_PARENT = ("unknown_customer", "unknown_product", "unknown_seller", "unknown_order")
 
-HoldBack = Callable[[Table, DataFrame], object]
+# The stored tables that grow with the data, and the id by which feed rows look them up.
+_LOOKED_UP_BY = {
+    schemas.DIM_CUSTOMER: "customer_id",
+    schemas.DIM_SELLER: "seller_id",
+    schemas.DIM_PRODUCT: "product_id",
+    schemas.FACT_ORDERS: "order_id",
+}
 
 
-def append_delivery(delivery: Tables, warehouse: Database, hold_back: HoldBack | None = None) -> Tables:
+def append_delivery(delivery: Tables, warehouse: Database, needs_order: bool = False) -> Tables:
     """Append what the warehouse lacks of any of the eight feeds, and return its tables as stored.
 
-    New dimension rows are keyed after the stored ones, and a fact whose key is stored is skipped.
-    Appending a delivery again, also after a failure halfway, adds only what is still missing.
+    New dimension rows are keyed after the stored ones. Every distinct fact row ends up in either its fact or its
+    quarantine: a copy of a loaded row is skipped, and a different row under a key that is taken is a
+    ``repeated_key``. A rejected row is tried again when a delivery brings its customer, product, seller or order,
+    and leaves the quarantine if it loads. With ``needs_order``, items and payments wait for their order too.
 
-    With ``hold_back``, items and payments need their order too. It is called once for each delivered
-    fact feed with the rows whose parent hasn't arrived, which then stay out of the quarantine.
+    Appending a delivery again, also after a failure halfway, adds only what is still missing.
     """
     require_identified(delivery)
+    settled: Tables = {}
 
     def extend(table: Table, inputs: Tables) -> Tables:
-        if table in DIMENSION_BUILDERS:
-            _, sources = DIMENSION_BUILDERS[table]
-            if any(source in delivery for source in sources):
-                warehouse.write_table(table, build_dimension(table, inputs, warehouse.read_or_empty(table)), "append")
-        elif FACT_FEEDS[table] in delivery:
-            _extend_fact(table, inputs, warehouse, hold_back)
+        if table in DIMENSIONS:
+            return _extend_dimension(table, inputs, delivery, warehouse)
+        feed = FACT_FEEDS[table]
+        tried = {}
+        if feed in delivery or warehouse.exists(quarantine_table(feed)):
+            tried[feed], settled[quarantine_table(feed)] = _extend_fact(table, inputs, warehouse, needs_order)
         warehouse.create_missing([table])
-        return {table: warehouse.read(table)}
+        return {table: warehouse.read(table), **tried}
 
     with temporary_results(warehouse.spark):
-        return in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)
+        stored = in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend)
+        _retire(settled, warehouse)
+    return {table: stored[table] for table in STAR}
+
+
+def extend_dimensions(delivery: Tables, warehouse: Database) -> Tables:
+    """Append only the dimension rows that the warehouse lacks, and return the dimensions as stored."""
+
+    def extend(table: Table, inputs: Tables) -> Tables:
+        return _extend_dimension(table, inputs, delivery, warehouse)
+
+    return in_waves(warehouse.spark, with_missing_feeds(warehouse.spark, delivery), extend, DIMENSIONS)
 
 
-def _extend_fact(fact: Table, inputs: Tables, warehouse: Database, hold_back: HoldBack | None) -> None:
+def _extend_dimension(table: Table, inputs: Tables, delivery: Tables, warehouse: Database) -> Tables:
+    _, sources = DIMENSION_BUILDERS[table]
+    if any(source in delivery for source in sources):
+        warehouse.write_table(table, build_dimension(table, inputs, warehouse.read_or_empty(table)), "append")
+    warehouse.create_missing([table])
+    return {table: warehouse.read(table)}
+
+
+def _extend_fact(fact: Table, inputs: Tables, warehouse: Database, needs_order: bool) -> tuple[DataFrame, DataFrame]:
+    """Append to a fact and its quarantine. Returns the feed rows tried and the entries that no longer hold."""
     feed = FACT_FEEDS[fact]
     quarantine = quarantine_table(feed)
-    stored_keys = warehouse.read_or_empty(fact).select(*fact.key).toDF(*feed.key)
-    new_rows = materialize(not_stored(inputs[feed].distinct(), stored_keys, feed.key))
-    waits = F.col("reason").isin(*AWAITING_PARENT) if hold_back else F.lit(False)
+    earlier = _concerned_rejects(feed, inputs, warehouse)
+    tried = inputs[feed].select(feed.columns).union(earlier.drop("reason"))
+    new_rows = materialize(_not_loaded(tried.distinct(), fact, warehouse))
 
-    rejected = no_rows(warehouse.spark, quarantine.schema)
+    rejected = new_rows.where("is_contested").select(*feed.columns, F.lit("repeated_key").alias("reason"))
     if not new_rows.isEmpty():
-        outcome = _screen(fact, inputs | {feed: new_rows}, needs_order=hold_back is not None).tables()
-        rejected = outcome[quarantine]
-        newly_refused = rejected.where(~waits).subtract(warehouse.read_or_empty(quarantine))
-        warehouse.write_all({fact: outcome[fact], quarantine: newly_refused}, "append")
-    if hold_back:
-        hold_back(feed, rejected.where(waits))
+        untranslated = earlier.where("reason = 'untranslated_product'")
+        uncontested = new_rows.where("NOT is_contested").select(feed.columns)
+        outcome = _screen(fact, inputs | {feed: uncontested}, untranslated, needs_order).tables()
+        rejected = rejected.union(outcome[quarantine])
+        warehouse.write_all({fact: outcome[fact], quarantine: rejected.subtract(earlier)}, "append")
+    return tried, earlier.subtract(rejected)
+
+
+def _concerned_rejects(feed: Table, inputs: Tables, warehouse: Database) -> DataFrame:
+    """The quarantined rows that have the key of a delivered row, or that name a delivered parent."""
+    quarantine = quarantine_table(feed)
+    if not warehouse.exists(quarantine):
+        return no_rows(warehouse.spark, quarantine.schema)
+    rejected = warehouse.read(quarantine)
+    causes = (feed, *feed.parents.values())
+    return materialize(union_all(narrowed_to(rejected, inputs[cause], cause.key) for cause in causes).distinct())
+
+
+def _not_loaded(rows: DataFrame, fact: Table, warehouse: Database) -> DataFrame:
+    """Distinct feed rows, but for those already loaded. A row ``is_contested`` if another has or wants its key."""
+    feed = FACT_FEEDS[fact]
+    key = F.struct(*feed.key).alias("key")
+    digests = warehouse.read_digests(fact).toDF(*feed.key, SOURCE_DIGEST)
+    claims = narrowed_to(digests, rows, feed.key).unionByName(rows.select(*feed.key), allowMissingColumns=True)
+    per_key = claims.groupBy(*feed.key).agg(F.count("*").alias("claims"), F.max(SOURCE_DIGEST).alias("loaded"))
+    compared = lookup(rows.select("*", key), per_key.where("claims > 1").select(key, "claims", "loaded"), "key", "left")
+    new = compared.where(~source_digest(feed).eqNullSafe(F.col("loaded")))
+    return new.select(*feed.columns, F.isnotnull("claims").alias("is_contested"))
 
 
-def _screen(fact: Table, inputs: Tables, needs_order: bool) -> Screened:
-    """The usual screening of distinct rows. Rows that contest a key are rejected, as no audit follows."""
+def _screen(fact: Table, inputs: Tables, untranslated: DataFrame, needs_order: bool) -> Screened:
+    """The usual screening, against only those stored rows that the feed rows name."""
     feed = FACT_FEEDS[fact]
-    keys = inputs[feed].select(*feed.key).toDF(*fact.key)
-    key = F.struct(*fact.key).alias("key")
-    contested = check_primary_key(keys, fact.key).select(key, "n")
-    rows = lookup(screen_fact(fact, inputs).rows.select("*", key), contested, "key", "left")
-    reason = F.when(F.isnotnull("n"), "repeated_key").otherwise(F.col("reason"))
-    if needs_order and fact in (FACT_ITEMS, FACT_PAYMENTS):
-        rows = with_order_presence(rows, inputs[FACT_ORDERS])
-        reason = F.coalesce(reason, F.when(F.isnull("has_order"), "unknown_order"))
-    return Screened(fact, rows.withColumn("reason", reason))
+    ids = {table: name for table, name in _LOOKED_UP_BY.items() if name in feed.parents}
+    inputs = inputs | {table: narrowed_to(inputs[table], inputs[feed], [name]) for table, name in ids.items()}
+    if fact is schemas.FACT_ITEMS:
+        # Such a product is in no dimension, and only the quarantine remembers that it was ever delivered.
+        inputs[schemas.PRODUCTS] = inputs[schemas.PRODUCTS].select("product_id").union(untranslated.select("product_id"))
+    rows = screen_fact(fact, inputs).rows
+    if needs_order and fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
+        reason = F.coalesce("reason", F.when(F.isnull("has_order"), "unknown_order"))
+        rows = with_order_presence(rows, inputs[schemas.FACT_ORDERS]).withColumn("reason", reason)
+    return Screened(fact, rows)
+
+
+def _retire(settled: Tables, warehouse: Database) -> None:
+    """Take entries out of the quarantines, the orders' last: while they stay, a rerun tries their lines again."""
+    remaining = {}
+    for table in reversed([quarantine_table(feed) for feed in FACT_FEEDS.values()]):
+        if table in settled and not settled[table].isEmpty():
+            gone = materialize(settled[table].select(F.struct("*").alias("entry")))
+            remaining[table] = warehouse.read(table).join(gone, F.struct(*table.columns) == gone["entry"], "left_anti")
+    if remaining:
+        warehouse.replace_all(remaining)

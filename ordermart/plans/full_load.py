@@ -10,9 +10,8 @@ from ordermart.schemas import STAR
 from ordermart.sources.csv_files import read_export
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import temporary_results
 from ordermart.warehouse.audit import require_valid
-from ordermart.warehouse.star import draft_table, in_waves
+from ordermart.warehouse.star import draft_table, in_waves, load_tables
 
 
 def build_warehouse(spark: SparkSession, feeds: Tables) -> Tables:
@@ -29,11 +28,15 @@ def rebuild(feeds: Tables, warehouse: Database, empty_staging: bool = False) ->
 
 
 def replace_tables(staged: Tables, warehouse: Database) -> Tables:
-    """Replace all tables, unless a new one breaks a constraint: then ``ConstraintError`` leaves the old ones."""
-    with temporary_results(warehouse.spark):
-        drafts = build_warehouse(warehouse.spark, staged)
-        require_valid(warehouse.spark, drafts, STAR)
-        return warehouse.write_all(drafts)
+    """Write all tables once, beside the old ones, audit them there and switch to them.
+
+    A failed write, or the ``ConstraintError`` of a new table that breaks a constraint, leaves the old ones.
+    """
+    with warehouse.drafts() as drafts:
+        tables = load_tables(staged, drafts, *STAR)
+        require_valid(warehouse.spark, tables, STAR)
+        warehouse.switch_to(drafts, [table.name for table in tables])
+    return warehouse.read_all(tables)
 
 
 def analyse_export(spark: SparkSession, csv_dir: str, target_dir: str | None = None) -> Answers:

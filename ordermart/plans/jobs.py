@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.relational import union_all
 from ordermart.plans import full_load, staging, versioned_load
-from ordermart.schemas import LANDING_LINES, REVIEWS, STAR, VERSIONED_STAR
+from ordermart.schemas import HELD_ORDERS, LANDING_LINES, LANDING_PARENT_LINES, REVIEWS, STAR, VERSIONED_STAR
 from ordermart.sources import csv_files, landing
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input
@@ -43,7 +43,7 @@ def load_versioned_warehouse(spark: SparkSession, source_dir: str, target_dir: s
     """Rebuild the warehouse from cleansed feeds, tying each sale to its customer's and seller's version."""
     warehouse = Database(spark, target_dir)
     versioned_load.rebuild_versioned(read_feeds(spark, source_dir, versioned_load.INPUTS), warehouse)
-    return table_totals(warehouse, VERSIONED_STAR)
+    return table_totals(warehouse, [*VERSIONED_STAR, HELD_ORDERS])
 
 
 def gate_feeds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -54,8 +54,13 @@ def gate_feeds(spark: SparkSession, source_dir: str, target_dir: str | None = No
 def ingest_landing_files(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage the good lines of raw deliveries, quarantine the bad ones, and count both per file."""
     lines = staging.stage_lines(read_input(spark, source_dir, LANDING_LINES), Database(spark, target_dir))
-    per_outcome = lines.groupBy("file_name", "outcome")
-    return per_outcome.agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
+    return landing.outcome_counts(lines)
+
+
+def ingest_parent_files(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stage or quarantine each delivered customer, seller and product line, and count both per file."""
+    lines = read_input(spark, source_dir, LANDING_PARENT_LINES)
+    return landing.outcome_counts(staging.stage_lines(lines, Database(spark, target_dir), landing.PARENT_FEEDS))
 
 
 def parse_review_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,8 @@ from ordermart.schemas import Table
 from ordermart.sources import filesystem
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, with_missing_feeds
-from ordermart.sources.scratch import temporary_results
 from ordermart.warehouse.audit import require_valid
-from ordermart.warehouse.star import draft_table, in_waves
+from ordermart.warehouse.star import in_waves, save_table
 
 FINISHED = "finished"
 
@@ -43,15 +42,15 @@ def load_resumably(
 
     def load(table: Table, inputs: Tables) -> Tables:
         if not journal.has(table.name):
-            drafts = draft_table(table, inputs)
-            require_valid(spark, inputs | drafts, [table])
-            warehouse.write_all(drafts)
+            with warehouse.drafts() as drafts:
+                saved = save_table(table, inputs, drafts)
+                require_valid(spark, inputs | saved, [table])
+                warehouse.switch_to(drafts, [written.name for written in saved])
             journal.record(table.name)
             if on_saved:
                 on_saved(table)
         return {table: warehouse.read(table)}
 
-    with temporary_results(spark):
-        star = in_waves(spark, with_missing_feeds(spark, feeds), load)
+    star = in_waves(spark, with_missing_feeds(spark, feeds), load)
     journal.record(FINISHED)
     return star

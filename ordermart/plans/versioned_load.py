@@ -58,7 +58,8 @@ def rebuild_versioned(inputs: Tables, warehouse: Database) -> Tables:
         star = prepared | build_warehouse(spark, _clean_feeds(inputs, prepared))
         star |= run_together(spark, lambda table: materialize(pointers[table](star)), pointers)
         require_valid(spark, star, schemas.VERSIONED_STAR)
-        return warehouse.write_all({table: star[table] for table in (*schemas.VERSIONED_STAR, *quarantines)})
+        tables = {table: star[table] for table in (*schemas.VERSIONED_STAR, *quarantines)}
+        return warehouse.replace_all(tables | {schemas.HELD_ORDERS: _unexported_orders(inputs)})
 
 
 def _customer_versions(inputs: Tables) -> DataFrame:
@@ -90,22 +91,32 @@ def _clean_products(inputs: Tables) -> DataFrame:
     return impute_measures(categorised).select(named.columns).toDF(*PRODUCT_COLUMNS)
 
 
-def _current_orders(inputs: Tables) -> DataFrame:
-    """The exported orders, with the times that they lack and any later status taken from the log.
-
-    Orders that only the log knows have no items, payments or estimate yet, and wait for the next export.
-    """
-    orders = _with_repaired_times(inputs, schemas.ORDERS).withColumn("order_status", _label("order_status"))
+def _logged_orders(inputs: Tables) -> DataFrame:
+    """Per order in the status log, its ``latest`` update and the time at which it first entered each status."""
     per_order = inputs[schemas.ORDER_UPDATES].withColumn("order_status", _label("order_status")).groupBy("order_id")
-    log = per_order.agg(
-        F.max(F.struct("changed_at", "update_id", "order_status")).alias("latest"),
+    return per_order.agg(
+        F.max(F.struct("changed_at", "update_id", "order_status", "customer_id")).alias("latest"),
         *(F.min(entered_at(status)).alias(status) for status in STATUS_TIMES),
     )
+
+
+def _unexported_orders(inputs: Tables) -> DataFrame:
+    """Orders that only the log knows. They have no estimate yet, so they are held until an export brings them."""
+    logged = _logged_orders(inputs).join(distinct_rows(inputs[schemas.ORDERS], "order_id"), "order_id", "left_anti")
+    times = [_time_text(F.col(status), F.lit(None)).alias(name) for status, name in STATUS_TIMES.items()]
+    estimate = F.lit(None).cast("string").alias("order_estimated_delivery_date")
+    return logged.select("order_id", "latest.customer_id", "latest.order_status", *times, estimate)
+
+
+def _current_orders(inputs: Tables) -> DataFrame:
+    """The exported orders, with the times that they lack and any later status taken from the log."""
+    orders = _with_repaired_times(inputs, schemas.ORDERS).withColumn("order_status", _label("order_status")).distinct()
+    log = _logged_orders(inputs)
     exported = {status: parse_time(name) for status, name in STATUS_TIMES.items()}
     is_news = (F.col("latest.changed_at") > F.greatest(*exported.values())) & (F.col("order_status") != "canceled")
     status = F.when(is_news, F.col("latest.order_status")).otherwise(F.col("order_status"))
     times = {name: _time_text(F.coalesce(exported[step], step), name) for step, name in STATUS_TIMES.items()}
-    merged = lookup(orders, log, "order_id", "left").withColumns({**times, "order_status": status})
+    merged = orders.join(log, "order_id", "left").withColumns({**times, "order_status": status})
     return merged.select(schemas.ORDERS.columns)
 
 
@@ -149,7 +160,10 @@ def _with_version(fact: DataFrame, current: DataFrame, versions: DataFrame, part
     since = F.when(F.col("version") > 1, F.col("valid_from").cast("timestamp_ntz"))
     changes = lookup_key(versions.withColumnRenamed(key, version_key), current, f"{party}_id", key)
     changes = changes.select(key, since.alias("since"), version_key)
-    placed = join_as_of(fact, changes, on=key, at="purchased_at", changed_at="since", out="found")
+    # One row per party and second bounds a day of even the busiest seller.
+    moment = F.struct(key, "purchased_at").alias("moment")
+    resolved = join_as_of(distinct_rows(fact, key, "purchased_at"), changes, key, "purchased_at", "since", out="found")
+    placed = lookup(fact.select("*", moment), resolved.select(moment, "found"), "moment")
     return placed.select(*fact.drop("purchased_at").columns, f"found.{version_key}")
 
 
@@ -161,7 +175,7 @@ def _with_repaired_times(inputs: Tables, feed: Table) -> DataFrame:
     return inputs[feed].withColumns({name: _time_text(repair_time(name), name) for name in feed.times})
 
 
-def _time_text(moment: Column, original: str) -> Column:
+def _time_text(moment: Column, original: Column | str) -> Column:
     """A moment as feed text. Without one the original stays, so that the quarantine shows what came."""
     return F.coalesce(F.substring(moment.cast("string"), 1, 19), original)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,19 @@ def repeated_fact_keys(feeds: Tables) -> DataFrame:
 
 
 def orphans(feeds: Tables) -> DataFrame:
-    """The values by which one feed points to a row that another feed lacks, with their number of rows."""
-    return union_all(
-        check_foreign_key(rows, [column], feeds[parent], parent.key[0])
-        .select(F.lit(feed.name), "*")
-        .toDF("child_table", "child_column", "missing_value", "n")
-        for feed, rows in feeds.items()
-        for column, parent in feed.parents.items()
-    )
+    """The values by which one feed points to a row that another feed lacks, with their number of rows.
+
+    All feeds that point to one parent are checked against it together.
+    """
+
+    def missing_from(parent: Table) -> DataFrame:
+        (key,) = parent.key
+        children = [rows.select(F.col(key).alias(feed.name)) for feed, rows in feeds.items() if key in feed.parents]
+        uses = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), children)
+        found = check_foreign_key(uses, uses.columns, feeds[parent], key)
+        return found.select(F.col("column_name").alias("child_table"), F.lit(key).alias("child_column"), "missing_value", "n")
+
+    return union_all(map(missing_from, dict.fromkeys(parent for feed in feeds for parent in feed.parents.values())))
 
 
 def broken_column_rules(feeds: Tables) -> DataFrame:

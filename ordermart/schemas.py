@@ -61,13 +61,13 @@ class Field:
 class Table:
     """A flat table. ``key`` identifies a row in the warehouse, and is meant to in a feed.
 
-    Each stored file is in order of ``sorted_by``, so that a filter on that column skips most of it.
+    A table that is ``dated_by`` a date key is stored month by month, and each of its files in order of that key.
     """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
-    sorted_by: str | None = None
+    dated_by: str | None = None
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -243,8 +243,12 @@ LANDING_LINES = Table(
         Field("line_text", Kind.TEXT),
     ),
 )
+LANDING_PARENT_LINES = replace(LANDING_LINES, name="landing_parent_lines")
 
-# The star schema.
+# The star schema. Beside its declared columns, a stored fact has a hash of each row's feed row, by which a later
+# delivery tells a copy from a different row with the same key.
+
+SOURCE_DIGEST = "source_digest"
 
 DIM_DATE = Table(
     "dim_date",
@@ -297,7 +301,7 @@ DIM_REVIEW_SCORE = Table(
 FACT_ORDERS = Table(
     "fact_orders",
     key=("order_id",),
-    sorted_by="order_date_key",
+    dated_by="order_date_key",
     fields=(
         _id("order_id"),
         Field("customer_key", Kind.LONG, parent=DIM_CUSTOMER),
@@ -312,7 +316,7 @@ FACT_ORDERS = Table(
 FACT_ITEMS = Table(
     "fact_order_items",
     key=("order_id", "order_item_id"),
-    sorted_by="shipping_date_key",
+    dated_by="shipping_date_key",
     fields=(
         _id("order_id"),
         Field("order_item_id", Kind.INT),
@@ -337,7 +341,7 @@ FACT_PAYMENTS = Table(
 FACT_REVIEWS = Table(
     "fact_reviews",
     key=("review_id",),
-    sorted_by="creation_date_key",
+    dated_by="creation_date_key",
     fields=(
         _id("review_id"),
         _id("order_id", FACT_ORDERS),
@@ -356,6 +360,7 @@ DIMENSIONS = (
     DIM_REVIEW_SCORE,
 )
 FACT_FEEDS = {FACT_ORDERS: ORDERS, FACT_ITEMS: ITEMS, FACT_PAYMENTS: PAYMENTS, FACT_REVIEWS: REVIEWS}
+DATED_FACTS = tuple(fact for fact in FACT_FEEDS if fact.dated_by)
 STAR = (*DIMENSIONS, *FACT_FEEDS)
 
 # The versioned warehouse adds two dimensions, and a second key to the facts that point to them.
@@ -403,6 +408,8 @@ VERSIONED_STAR = (
     FACT_PAYMENTS,
     FACT_REVIEWS,
 )
+# Orders that the status log knows and no export has brought yet.
+HELD_ORDERS = replace(ORDERS, name="held_orders")
 
 
 def staging_table(feed: Table) -> Table:

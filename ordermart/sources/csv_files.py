@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.schemas import Field, Table
+from ordermart.functions import evaluated_once
+from ordermart.functions.text import quoted_fields, unquote
+from ordermart.schemas import Field, Kind, Table
 from ordermart.session import run_together
 from ordermart.sources import filesystem
 from ordermart.sources.inputs import Tables
+from ordermart.sources.records import csv_records
 
 # What a shop export calls each feed. The name may be that of one file or of a folder of files.
 FILE_NAMES = {
@@ -25,32 +28,30 @@ FILE_NAMES = {
     schemas.REVIEWS: "order_reviews.csv",
 }
 
-LARGE_FILE_BYTES = 128 * 1024 * 1024
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# A cast alone would round 1.239 and accept 1e3.
+_NUMBER_SHAPES = {Kind.INT: r"\A-?[0-9]+\z", Kind.MONEY: r"\A-?[0-9]+(\.[0-9]{1,2})?\z"}
 
 
-def read_feed(
-    spark: SparkSession, feed: Table, path: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """A feed's CSV files, read by position. Empty fields are null; a record that doesn't fit fails.
+def read_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
+    """A feed's CSV files, read by position after each one's first line. Files of any size are split over tasks.
 
-    A file whose records may span lines can only be read by one task. Large files are therefore
-    scanned for such records first, and split over many tasks if they have none.
+    Records end in LF or CRLF, and empty lines are skipped. Empty fields are null, and all other text stays as it
+    is, line breaks inside quotes included. Broken quoting, a wrong number of fields, or a number that its column
+    can't hold exactly fails the job.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder for {feed.name} at {path}")
-    splittable = filesystem.mean_file_size(spark, path) > large_file_bytes and _one_line_records(spark, path)
-    reader = spark.read.schema(", ".join(f"{name} string" for name in feed.columns)).options(
-        **_DIALECT, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR", multiLine=not splittable
-    )
-    return reader.csv(path).select([_typed(feed, field) for field in feed.fields])
+    split = csv_records(spark, path).withColumn("fields", evaluated_once(quoted_fields("record")))
+    malformed = F.raise_error(F.concat(F.lit(f"{feed.name} has a malformed record: "), F.left("record", F.lit(200))))
+    fitting = split.where(F.when(F.size("fields") == len(feed.fields), True).otherwise(malformed))
+    return fitting.select([_typed(feed, field, unquote(F.get("fields", at))) for at, field in enumerate(feed.fields)])
 
 
 def read_export(spark: SparkSession, folder: str, feeds: Iterable[Table] = schemas.FEEDS) -> Tables:
     """The feeds of an export folder."""
-    return {feed: read_feed(spark, feed, f"{folder}/{FILE_NAMES[feed]}") for feed in feeds}
+    return run_together(spark, lambda feed: read_feed(spark, feed, f"{folder}/{FILE_NAMES[feed]}"), feeds)
 
 
 def feeds_in(spark: SparkSession, folder: str) -> list[Table]:
@@ -61,7 +62,9 @@ def feeds_in(spark: SparkSession, folder: str) -> list[Table]:
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files. Nulls and empty text become empty fields; nothing is trimmed."""
     rows.write.mode(mode).options(
-        **_DIALECT,
+        header=True,
+        encoding="UTF-8",
+        escape='"',
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -79,15 +82,9 @@ def write_export(spark: SparkSession, feeds: Tables, folder: str) -> None:
     run_together(spark, export, feeds)
 
 
-def _one_line_records(spark: SparkSession, path: str) -> bool:
-    """A record continues on the next line exactly if its first line has an odd number of quotes."""
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _typed(feed: Table, field: Field) -> Column:
-    """Numbers are converted here, because the CSV reader would take the amount ``12,50`` for 1250."""
-    text = F.col(field.name)
+def _typed(feed: Table, field: Field, text: Column) -> Column:
     if field.is_text:
-        return text
+        return text.alias(field.name)
+    number = F.when(text.rlike(_NUMBER_SHAPES[field.kind]), text.try_cast(field.data_type))
     failure = F.raise_error(F.concat(F.lit(f"{feed.name}.{field.name} is not a number: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.data_type), failure)).alias(field.name)
+    return F.when(text.isNotNull(), F.coalesce(number, failure)).alias(field.name)

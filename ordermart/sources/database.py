@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordermart.schemas import Table
+from ordermart.functions.times import day_from_key
+from ordermart.schemas import SOURCE_DIGEST, Table
 from ordermart.session import run_together
 from ordermart.sources import filesystem
 from ordermart.sources.inputs import Tables, no_rows
 from ordermart.sources.scratch import scratch_folder
 
+_MONTH_COLUMNS = "year int, month int"
+
 
 class Database:
-    """Tables stored as ``<location>/<table name>``.
+    """Tables stored as ``<location>/<table name>``, the dated ones in folders ``year=Y/month=M``.
 
     The files are the truth, so a database needs no metastore and can be reopened by any session.
     Without a location, it lives in a new folder under ``spark.checkpoint.dir``.
@@ -32,7 +40,7 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is stored now. Rows appended later don't show up in the result."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        return self._scan(table, table.schema).select(table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else no_rows(self.spark, table.schema)
@@ -40,11 +48,26 @@ class Database:
     def read_all(self, tables: Iterable[Table]) -> Tables:
         return {table: self.read(table) for table in tables}
 
+    def read_month(self, table: Table, year: int, month: int) -> DataFrame:
+        """One month of a dated table. No other month's files are opened."""
+        in_month = (F.col("year") == year) & (F.col("month") == month)
+        return self._scan(table, table.schema).where(in_month).select(table.columns)
+
+    def read_digests(self, fact: Table) -> DataFrame:
+        """A fact's keys, each with the digest of the feed row that it was loaded from."""
+        schema = fact.schema.add(SOURCE_DIGEST, "long")
+        stored = self._scan(fact, schema) if self.exists(fact) else no_rows(self.spark, schema)
+        return stored.select(*fact.key, SOURCE_DIGEST)
+
     def write_table(self, table: Table, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Replace or ``append`` to a table, in its declared columns and types; return it as stored."""
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-        rows.to(table.schema).write.mode(mode).parquet(self.path(table.name))
+        rows = rows.to(table.schema.add(SOURCE_DIGEST, "long") if SOURCE_DIGEST in rows.columns else table.schema)
+        writer = rows.write
+        if table.dated_by:
+            day = day_from_key(table.dated_by)
+            months = {"year": F.year(day), "month": F.month(day)}
+            writer = rows.withColumns(months).sortWithinPartitions(*months, table.dated_by).write.partitionBy(*months)
+        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path(table.name))
         return self.read(table)
 
     def write_all(self, tables: Tables, mode: str = "overwrite") -> Tables:
@@ -58,20 +81,70 @@ class Database:
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Leave each table empty with its declared schema, whatever it held before."""
-        self.write_all({table: no_rows(self.spark, table.schema) for table in tables})
+        run_together(self.spark, lambda table: self.save(table.name, no_rows(self.spark, table.schema)), tables)
 
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create, empty, those of the tables that don't exist yet."""
         self.reset(table for table in tables if not self.exists(table))
 
+    @contextmanager
+    def drafts(self) -> Iterator[Database]:
+        """A new folder beside the tables, in which to write their successors. It lasts as long as the block."""
+        name = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+        drafts = Database(self.spark, self.path(f"_drafts/{name}"))
+        try:
+            yield drafts
+        finally:
+            system, path = filesystem.resolve(self.spark, drafts.location)
+            system.delete(path, True)
+
+    def switch_to(self, drafts: Database, folders: Iterable[str]) -> None:
+        """Put finished tables or months in place by renaming. If a rename fails, the earlier ones are undone.
+
+        What they replace is kept under ``_replaced``, to roll back to or for its owner to expire.
+        """
+        replaced = self.path(f"_replaced/{drafts.location.rpartition('/')[2]}")
+        with ExitStack() as undo:
+            for name in folders:
+                for source, target in ((self.path(name), f"{replaced}/{name}"), (drafts.path(name), self.path(name))):
+                    if filesystem.exists(self.spark, source):
+                        filesystem.move(self.spark, source, target)
+                        undo.callback(filesystem.move, self.spark, target, source)
+            undo.pop_all()
+
+    def replace_all(self, tables: Tables) -> Tables:
+        """Like ``write_all``, but the old tables stay readable, also by the new ones' plans, until all are written."""
+        with self.drafts() as drafts:
+            drafts.write_all(tables)
+            self.switch_to(drafts, [table.name for table in tables])
+        return self.read_all(tables)
+
     def register(self, namespace: str, tables: Iterable[Table]) -> None:
-        """Make stored tables known to SQL as ``namespace.table``, in place of earlier entries.
+        """Make stored tables known to SQL as ``namespace.table``, in place of earlier entries. No data is touched.
 
-        A session that has queried a table needs ``REFRESH TABLE`` to see a later load.
+        Register them again after a load, so that the catalog learns of new files and months.
         """
-        root = filesystem.absolute(self.spark, self.location)
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, root])
+        catalog, root = self.spark.catalog, filesystem.absolute(self.spark, self.location)
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [namespace])
         for table in tables:
             name = f"{namespace}.{table.name}"
+            if not self.exists(table):
+                raise FileNotFoundError(f"No table {table.name} in {self.location}")
+            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} holds data of its own, which replacing it would delete.")
+            layout = f"PARTITIONED BY ({_MONTH_COLUMNS})" if table.dated_by else ""
+            create = f"CREATE TABLE IDENTIFIER(?) ({table.schema.toDDL()}) USING parquet {layout} LOCATION ?"
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-            self.spark.catalog.createTable(name, path=f"{root}/{table.name}", source="parquet", schema=table.schema)
+            self.spark.sql(create, [name, f"{root}/{table.name}"])
+            if table.dated_by:
+                catalog.recoverPartitions(name)
+
+    def _scan(self, table: Table, schema: StructType) -> DataFrame:
+        if table.dated_by:
+            schema = schema.add("year", "integer").add("month", "integer")
+        return self.spark.read.schema(schema).parquet(self.path(table.name))
+
+
+def month_folder(table: Table, year: int, month: int) -> str:
+    """Where in a database one month of a dated table lies."""
+    return f"{table.name}/year={year}/month={month}"

@@ -28,11 +28,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
-def mean_file_size(spark: SparkSession, location: str) -> float:
-    """The mean size in bytes of the files at or under a location."""
-    system, path = resolve(spark, location)
-    summary = system.getContentSummary(path)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a location that doesn't exist yet."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

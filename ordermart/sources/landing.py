@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ordermart.functions import evaluated_once, first_that_applies
 from ordermart.functions.text import csv_fields
 from ordermart.functions.times import is_bad_time
-from ordermart.schemas import FEEDS, ITEMS, LANDING_LINES, ORDERS, PAYMENTS, REVIEWS, Kind, Table
+from ordermart.schemas import CUSTOMERS, ITEMS, LANDING_LINES, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Kind, Table
 from ordermart.sources.inputs import stream_files
+from ordermart.sources.records import numbered_lines
 
 DELIVERED_FEEDS = (ORDERS, ITEMS, PAYMENTS, REVIEWS)
+PARENT_FEEDS = (CUSTOMERS, SELLERS, PRODUCTS)
 FIELD_RULES = ("missing_value", "bad_number", "long_id", "bad_time")
 
 _NUMBER_SHAPES = {
@@ -25,13 +27,11 @@ _NUMBER_SHAPES = {
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that arrive as ``<folder>/<feed name>/<file>``, as a stream.
 
-    Large files are split over tasks, so ``line_no`` is known only for a header, which is told by its text.
+    A file's first line is its header, whatever it says. Large files are split over tasks.
     """
-    reader = stream_files(spark).option("recursiveFileLookup", True)
-    feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    is_header = F.col("value").isin([",".join(table.columns) for table in FEEDS])
-    lines = reader.text(folder).select("_metadata.file_name", F.when(is_header, 1).cast("long"), feed, "value")
-    return lines.toDF(*LANDING_LINES.columns)
+    lines = numbered_lines(stream_files(spark).option("recursiveFileLookup", True).text(folder))
+    name, feed = (F.element_at(F.split("path", "/"), at) for at in (-1, -2))
+    return lines.select(name, "line_no", feed, "value").toDF(*LANDING_LINES.columns)
 
 
 def classify_lines(
@@ -65,6 +65,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return rejected.select(*LANDING_LINES.columns, F.col("outcome").alias("reason"))
 
 
+def outcome_counts(classified: DataFrame) -> DataFrame:
+    """Per file and outcome, the ``line_count`` and the ``first_line_no``."""
+    per_outcome = classified.groupBy("file_name", "outcome")
+    return per_outcome.agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
+
+
 def _field_faults(feed: Table) -> Iterator[tuple[Column, str]]:
     """Every way in which a field of the feed can be wrong, with the name of the broken rule."""
     for at, field in enumerate(feed.fields):

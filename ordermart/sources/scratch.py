@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import is_local
 from ordermart.sources import filesystem
 
-_temporary: ContextVar[list[str]] = ContextVar("temporary")
+_cleanup: ContextVar[ExitStack] = ContextVar("cleanup")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new location under ``spark.checkpoint.dir``.
 
-    Where that is unset, a local session gets a temporary folder. A cluster must name a shared one.
+    Where that is unset, a session that runs in one process gets a temporary folder. A cluster must name a shared one.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/ordermart-{uuid.uuid4().hex}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{(root or _folder_of_this_process()).rstrip('/')}/ordermart-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,19 +37,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_folder(spark)
     rows.write.parquet(location)
-    _temporary.get([]).append(location)
+    _cleanup.get(ExitStack()).callback(_remove, spark, location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def cache(rows: DataFrame) -> DataFrame:
+    """Keep rows on the executors until the enclosing ``temporary_results`` ends. What is lost is computed again."""
+    _cleanup.get().callback(rows.unpersist)
+    return rows.persist()
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that ``materialize`` made inside it, and nothing else."""
-    made: list[str] = []
-    token = _temporary.set(made)
-    try:
+    """On leaving the block, remove what ``materialize`` and ``cache`` made inside it, and nothing else."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        _temporary.reset(token)
-        for location in made:
-            system, path = filesystem.resolve(spark, location)
-            system.delete(path, True)
+
+
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates an operator with many stored steps: its result is stored, and all those steps are removed."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        outside = copy_context()
+        with temporary_results(rows.sparkSession):
+            return outside.run(materialize, operator(rows, *args, **options))
+
+    return run
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = filesystem.resolve(spark, own_folder)
+    system.delete(path, True)
+
+
+@functools.cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="ordermart-")

@@ -19,7 +19,7 @@ from ordermart.sources.scratch import materialize
 from ordermart.streaming.combiners import first_copies, subtotals
 from ordermart.streaming.runtime import for_each_batch, launch
 from ordermart.transforms.orders import purchase_days
-from ordermart.warehouse.admission import admitted_items, sole_customers, sole_products, sole_sellers
+from ordermart.warehouse.admission import sole_customers, sole_products, sole_sellers, timely_items, with_catalogue
 
 
 class LiveRevenue:
@@ -75,7 +75,7 @@ class LiveCategories:
         admitted = run_together(self.database.spark, materialize, lookups).values()
 
         def publish(new_items: DataFrame, batch: int) -> None:
-            sales = self.sales.add(batch, category_sales(admitted_items(new_items, *admitted)))
+            sales = self.sales.add(batch, category_sales(with_catalogue(timely_items(new_items), *admitted)))
             best = best_categories(sales, self.k)
             position = F.row_number().over(Window.orderBy(F.desc("total_sales"), "category_name"))
             self.ranking.write(batch, best.withColumn("position", position))

@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.relational import union_all
 from ordermart.plans.resumable_load import load_resumably
 from ordermart.schemas import (
     CUSTOMERS,
     ITEMS,
     LANDING_LINES,
+    LANDING_PARENT_LINES,
     ORDER_UPDATES,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
     SELLERS,
     TRANSLATION,
+    Table,
 )
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds, read_input, read_inputs, stream_input
@@ -81,8 +84,17 @@ def stream_overdue_shipments(spark: SparkSession, source_dir: str, target_dir: s
 
 def stream_warehouse_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the exported feeds once, then keep appending delivered CSV lines to the star schema."""
+    return _load_and_follow(spark, source_dir, target_dir, LANDING_LINES)
+
+
+def stream_late_parents(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Follow the deliveries of customers, sellers and products too, which release the rows held for them."""
+    return _load_and_follow(spark, source_dir, target_dir, LANDING_LINES, LANDING_PARENT_LINES)
+
+
+def _load_and_follow(spark: SparkSession, source_dir: str, target_dir: str | None, *deliveries: Table) -> DataFrame:
     warehouse = Database(spark, target_dir)
     load_resumably(read_feeds(spark, source_dir), warehouse, load_id="initial")
     live = LiveWarehouse(warehouse)
-    wait_for(live.start(stream_input(spark, source_dir, LANDING_LINES)))
+    wait_for(live.start(union_all(stream_input(spark, source_dir, lines) for lines in deliveries)))
     return live.totals()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.relational import union_all
-from ordermart.plans.append_load import append_delivery
-from ordermart.schemas import FACT_FEEDS, FEEDS, LANDING_LINES, STAR, quarantine_table
+from ordermart.plans.append_load import AWAITING_PARENT, append_delivery
+from ordermart.schemas import FACT_FEEDS, FEEDS, LANDING_LINES, STAR, Table, quarantine_table
 from ordermart.sources import landing
 from ordermart.sources.batches import BatchTable
 from ordermart.sources.database import Database
@@ -19,35 +19,34 @@ from ordermart.warehouse.totals import table_totals
 class LiveWarehouse:
     """Appends each batch of raw lines, of any of the eight feeds, to a warehouse.
 
-    A row whose customer, product, seller or order hasn't arrived is held back and tried again with
-    every later batch. A batch that is run twice adds nothing twice.
+    A row whose customer, product, seller or order hasn't arrived is held in the quarantine, and tried again
+    only by a batch that brings one of those. A batch that is run twice adds nothing twice.
     """
 
     def __init__(self, warehouse: Database):
         self.warehouse = warehouse
         self.bad_lines = BatchTable(warehouse, "rejected_stream_lines", quarantine_table(LANDING_LINES).schema)
-        self.held = {
-            feed: BatchTable(warehouse, fact.name.replace("fact_", "held_"), quarantine_table(feed).schema)
-            for fact, feed in FACT_FEEDS.items()
-        }
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         self.warehouse.create_missing(STAR)
         writer = for_each_batch(landing.classify_lines(lines, FEEDS), self._load)
         return launch(writer, self.warehouse, "live_warehouse", interval)
 
+    def held(self, feed: Table) -> DataFrame:
+        """A fact feed's rows that wait for a parent."""
+        return self.warehouse.read_or_empty(quarantine_table(feed)).where(F.col("reason").isin(*AWAITING_PARENT))
+
     def totals(self) -> DataFrame:
-        """Each table's totals, with the ``held_count`` of rows that wait for a parent."""
+        """Each table's totals. Rows that wait for a parent are in ``held_count`` rather than ``rejected_count``."""
         held = union_all(
-            self.held[feed].last_batch().agg(F.lit(fact.name).alias("table_name"), F.count("*").alias("held_count"))
+            self.held(feed).agg(F.lit(fact.name).alias("table_name"), F.count("*").alias("held_count"))
             for fact, feed in FACT_FEEDS.items()
         )
-        return table_totals(self.warehouse).join(held, "table_name", "left").fillna({"held_count": 0})
+        totals = table_totals(self.warehouse).join(held, "table_name", "left").fillna({"held_count": 0})
+        return totals.withColumn("rejected_count", F.col("rejected_count") - F.col("held_count"))
 
     def _load(self, lines: DataFrame, batch: int) -> None:
         self.bad_lines.write(batch, landing.rejected_lines(lines))
-        arrived = lines.where("outcome = 'accepted'").agg(F.collect_set("feed")).first()[0]
-        delivery = {feed: landing.accepted_rows(lines, feed) for feed in FEEDS if feed.name in arrived}
-        for feed, held in self.held.items():
-            delivery[feed] = landing.accepted_rows(lines, feed).union(held.last_batch(before=batch).drop("reason"))
-        append_delivery(delivery, self.warehouse, hold_back=lambda feed, rows: self.held[feed].write(batch, rows))
+        if arrived := lines.where("outcome = 'accepted'").agg(F.collect_set("feed")).first()[0]:
+            delivery = {feed: landing.accepted_rows(lines, feed) for feed in FEEDS if feed.name in arrived}
+            append_delivery(delivery, self.warehouse, needs_order=True)

@@ -60,9 +60,14 @@ def timely_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~has_bad_time(ORDERS))
 
 
-def admitted_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The item rows that load, repeats included, with the columns of ``sole_products`` and ``sole_sellers``."""
-    return lookup(lookup(items.where(~has_bad_time(ITEMS)), sellers, "seller_id"), products, "product_id")
+def timely_items(items: DataFrame) -> DataFrame:
+    """The item rows whose shipping limit lets them load, repeats included."""
+    return items.where(~has_bad_time(ITEMS))
+
+
+def with_catalogue(lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Distinct items, or sums of them, with the columns of ``sole_products`` and ``sole_sellers``. Others drop out."""
+    return lookup(lookup(lines, sellers, "seller_id"), products, "product_id")
 
 
 def _unambiguous(rows: DataFrame, natural_key: str, *carried: str) -> DataFrame:

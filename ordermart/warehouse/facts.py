@@ -1,27 +1,28 @@
 """The four facts.
 
-Each builder either resolves a feed row's keys or says why it can't, and repeated rows count once.
+Each builder either resolves a feed row's keys or says why it can't. Repeated rows are removed first, so that
+copies of one row shrink before any shuffle and can't crowd a lookup.
 Date keys are computed, not joined: the date dimension holds every valid day of the feeds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions import first_that_applies, rows_differ
+from ordermart.functions import any_of, first_that_applies
 from ordermart.functions.money import TOTAL, or_zero
-from ordermart.functions.times import date_key, parse_date
+from ordermart.functions.times import date_key, parse_time
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import distinct_rows
-from ordermart.schemas import FACT_FEEDS, Table, quarantine_table
+from ordermart.schemas import FACT_FEEDS, SOURCE_DIGEST, Table, quarantine_table
 from ordermart.sources.inputs import Tables
 from ordermart.sources.scratch import materialize
 from ordermart.transforms.payments import paid_per_order
-from ordermart.warehouse.admission import count_matches, has_bad_time, match_fault
+from ordermart.warehouse.admission import count_matches, match_fault
 
 # Each time column of the feeds, and the date key that it becomes.
 DATE_ROLES = {
@@ -38,7 +39,7 @@ DATE_ROLES = {
 
 @dataclass(frozen=True)
 class Screened:
-    """A feed's rows, repeats too, with the columns of their fact and a ``reason`` that is null if a row loads."""
+    """A feed's distinct rows with the columns of their fact and a ``reason`` that is null if a row loads."""
 
     fact: Table
     rows: DataFrame
@@ -48,33 +49,41 @@ class Screened:
         return quarantine_table(FACT_FEEDS[self.fact])
 
     def rejected(self) -> DataFrame:
-        """The distinct feed rows that don't load, whole, with the first reason that applies."""
-        return self._split(self.rows)[self.quarantine].distinct()
+        """The feed rows that don't load, whole, with the first reason that applies."""
+        return self._split(self.rows)[self.quarantine]
 
-    def tables(self) -> Tables:
-        """The rows of the fact and of its quarantine, computed in one pass.
-
-        Only rejected rows keep the feed's own columns, so the shuffle that removes repeats is narrow.
-        """
+    def tables(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> Tables:
+        """The rows of the fact and of its quarantine, computed in one pass whose result ``keep`` holds."""
         evidence = [name for name in self.quarantine.columns if name not in self.fact.columns]
-        kept = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in evidence]
-        return self._split(materialize(distinct_rows(self.rows, *self.fact.columns, *kept)))
+        only_if_rejected = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in evidence]
+        return self._split(keep(self.rows.select(*self.fact.columns, SOURCE_DIGEST, *only_if_rejected)))
 
     def _split(self, rows: DataFrame) -> Tables:
         return {
-            self.fact: rows.where(F.isnull("reason")).select(self.fact.columns),
+            self.fact: rows.where(F.isnull("reason")).select(*self.fact.columns, SOURCE_DIGEST),
             self.quarantine: rows.where(F.isnotnull("reason")).select(self.quarantine.columns),
         }
 
 
+def source_digest(feed: Table) -> Column:
+    """A hash of a whole feed row. Each column is hashed first, so that it matters where the nulls are."""
+    return F.xxhash64(*map(F.xxhash64, feed.columns))
+
+
+def dating_time(fact: Table) -> str:
+    """The feed column whose time dates the rows of a dated fact."""
+    return next(time for time, key in DATE_ROLES.items() if key == fact.dated_by)
+
+
 def fact_orders(orders: DataFrame, dim_customer: DataFrame) -> Screened:
     """Orders need exactly one customer row and valid times; carrier and delivery times may be null."""
     customers = count_matches(dim_customer, "customer_id", "customer_key")
     reason = F.coalesce(
         match_fault("matches", "customer"),
-        F.when(F.isnull("order_approved_at"), "not_approved").when(has_bad_time(schemas.ORDERS), "bad_time"),
+        F.when(_is_missing("order_approved_at"), "not_approved").when(_has_bad_time(schemas.ORDERS), "bad_time"),
     )
-    return _screened(schemas.FACT_ORDERS, lookup(orders, customers, "customer_id", "left"), reason)
+    rows = lookup(_prepared(schemas.ORDERS, orders), customers, "customer_id", "left")
+    return _screened(schemas.FACT_ORDERS, rows, reason)
 
 
 def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, products: DataFrame) -> Screened:
@@ -89,33 +98,35 @@ def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataF
         F.count("product_key").alias("product_matches"), F.min("product_key").alias("product_key")
     )
     seller_keys = count_matches(dim_seller, "seller_id", "seller_key", out="seller_matches")
-    rows = lookup(lookup(items, product_keys, "product_id", "left"), seller_keys, "seller_id", "left")
+    rows = lookup(_prepared(schemas.ITEMS, items), product_keys, "product_id", "left")
+    rows = lookup(rows, seller_keys, "seller_id", "left")
     reason = F.coalesce(
         F.when(F.col("product_matches") == 0, "untranslated_product"),
         match_fault("product_matches", "product"),
         match_fault("seller_matches", "seller"),
-        F.when(has_bad_time(schemas.ITEMS), "bad_time"),
+        F.when(_has_bad_time(schemas.ITEMS), "bad_time"),
     )
     return _screened(schemas.FACT_ITEMS, rows, reason)
 
 
 def fact_payments(payments: DataFrame, dim_payment_type: DataFrame) -> Screened:
     """Every payment with a type loads, with or without an order."""
-    rows = lookup(payments, dim_payment_type, "payment_type", "left")
+    rows = lookup(_prepared(schemas.PAYMENTS, payments), dim_payment_type, "payment_type", "left")
     reason = F.when(F.isnull("payment_type_key"), "unknown_payment_type")
     return _screened(schemas.FACT_PAYMENTS, rows.withColumn("payment_seq", F.col("payment_sequential")), reason)
 
 
 def fact_reviews(reviews: DataFrame, dim_review_score: DataFrame, loaded_orders: DataFrame) -> Screened:
     """Reviews need an id of their own, two valid times and a loaded order. Their text isn't kept."""
-    ids = reviews.groupBy("review_id").agg(rows_differ(*schemas.REVIEWS.attributes).alias("is_shared"))
+    reviews = _prepared(schemas.REVIEWS, reviews)
+    ids = reviews.groupBy("review_id").agg((F.count("*") > 1).alias("is_shared"))
     rows = lookup(reviews, ids.where("is_shared"), "review_id", "left")
     rows = lookup(with_order_presence(rows, loaded_orders), dim_review_score, "review_score", "left")
     reason = first_that_applies(
         [
             (F.col("is_shared"), "repeated_key"),
-            (F.isnull("review_answer_timestamp"), "not_answered"),
-            (has_bad_time(schemas.REVIEWS), "bad_time"),
+            (_is_missing("review_answer_timestamp"), "not_answered"),
+            (_has_bad_time(schemas.REVIEWS), "bad_time"),
             (F.isnull("review_score_key"), "unknown_score"),
             (F.isnull("has_order"), "unknown_order"),
         ]
@@ -142,8 +153,29 @@ def missing_amounts(rejected_orders: DataFrame, rejected_items: DataFrame, payme
     )
 
 
+def _prepared(feed: Table, rows: DataFrame) -> DataFrame:
+    """A feed's distinct rows, made narrow before any shuffle: a valid time is held as a moment instead of its text."""
+    moments = {_moment(time): parse_time(time) for time in feed.times}
+    invalid = {time: F.when(F.isnull(_moment(time)), F.col(time)) for time in feed.times}
+    typed = rows.select(feed.columns).withColumns({SOURCE_DIGEST: source_digest(feed), **moments})
+    return typed.withColumns(invalid).distinct()
+
+
+def _moment(time: str) -> str:
+    return f"{time}_moment"
+
+
+def _is_missing(time: str) -> Column:
+    return F.isnull(time) & F.isnull(_moment(time))
+
+
+def _has_bad_time(feed: Table) -> Column:
+    return any_of(F.isnull(_moment(time)) if time in feed.required else F.isnotnull(time) for time in feed.times)
+
+
 def _screened(fact: Table, rows: DataFrame, reason: Column) -> Screened:
     feed = FACT_FEEDS[fact]
-    keys = {DATE_ROLES[time]: date_key(parse_date(time)) for time in feed.times}
-    columns = dict.fromkeys([*fact.columns, *feed.columns, "reason"])
-    return Screened(fact, rows.withColumns({**keys, "reason": reason}).select(*columns))
+    keys = {DATE_ROLES[time]: date_key(_moment(time)) for time in feed.times}
+    texts = {time: F.coalesce(time, F.col(_moment(time)).cast("string")) for time in feed.times}
+    columns = dict.fromkeys([*fact.columns, *feed.columns, SOURCE_DIGEST, "reason"])
+    return Screened(fact, rows.withColumns({**keys, **texts, "reason": reason}).select(*columns))

@@ -86,8 +86,8 @@ def load_fact_payments(spark: SparkSession, source_dir: str, target_dir: str | N
 def load_fact_reviews(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the reviews of loadable orders with their score and date keys, and quarantine the others."""
     feeds = read_feeds(spark, source_dir, [REVIEWS, ORDERS, CUSTOMERS])
-    loadable = lookup(timely_orders(feeds[ORDERS]), sole_customers(feeds[CUSTOMERS]), "customer_id")
-    inputs = feeds | {schemas.FACT_ORDERS: distinct_rows(loadable, "order_id")}
+    timely = distinct_rows(timely_orders(feeds[ORDERS]), "order_id", "customer_id")
+    inputs = feeds | {schemas.FACT_ORDERS: lookup(timely, sole_customers(feeds[CUSTOMERS]), "customer_id")}
     star = load_tables(inputs, Database(spark, target_dir), schemas.DIM_REVIEW_SCORE, schemas.FACT_REVIEWS)
     return _spelled_out(star, schemas.FACT_REVIEWS, review_score_key=["review_score"])
 

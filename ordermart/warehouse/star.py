@@ -13,7 +13,7 @@ from ordermart.schemas import STAR, Table
 from ordermart.session import run_together
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import materialize, temporary_results
+from ordermart.sources.scratch import cache, materialize, temporary_results
 from ordermart.warehouse import dimensions, facts
 
 # A table needs only the feeds and the tables of earlier waves, so each wave is built side by side.
@@ -82,18 +82,19 @@ def in_waves(spark: SparkSession, feeds: Tables, step: Step, tables: Iterable[Ta
 
 def load_tables(feeds: Tables, warehouse: Database, *tables: Table) -> Tables:
     """Build and replace some of the tables, without an audit, and return them as stored."""
+    return in_waves(warehouse.spark, feeds, partial(save_table, database=warehouse), tables)
 
-    def load(table: Table, inputs: Tables) -> Tables:
-        if table in FACT_BUILDERS:
-            return warehouse.write_all(screen_fact(table, inputs).tables())
-        return {table: warehouse.write_table(table, build_dimension(table, inputs))}
 
-    with temporary_results(warehouse.spark):
-        return in_waves(warehouse.spark, feeds, load, tables)
+def save_table(table: Table, inputs: Tables, database: Database) -> Tables:
+    """Write a table, and a fact's quarantine, straight into its final layout."""
+    if table in DIMENSION_BUILDERS:
+        return {table: database.write_table(table, build_dimension(table, inputs))}
+    with temporary_results(database.spark):
+        return database.write_all(screen_fact(table, inputs).tables(cache))
 
 
 def draft_table(table: Table, inputs: Tables) -> Tables:
-    """Compute a table, and a fact's quarantine, in scratch storage, where it can be audited."""
+    """Compute a table, and a fact's quarantine, in scratch storage, for a trial or as a step towards other tables."""
     if table in FACT_BUILDERS:
         return screen_fact(table, inputs).tables()
     return {table: materialize(build_dimension(table, inputs))}

@@ -61,6 +61,18 @@ def monthly_totals(star: Tables) -> DataFrame:
     )
 
 
+def partition_totals(warehouse: Database) -> DataFrame:
+    """Per dated fact and stored month: its ``row_count``, its ``last_date_key`` and, for items, its ``sales``."""
+
+    def months(fact: Table) -> DataFrame:
+        day = day_from_key(fact.dated_by)
+        month = F.lit(fact.name).alias("table_name"), F.year(day).alias("year"), F.month(day).alias("month")
+        measures = F.max(fact.dated_by).alias("last_date_key"), F.sum(_amount(fact)).cast(TOTAL).alias("sales")
+        return warehouse.read(fact).groupBy(*month).agg(F.count("*").alias("row_count"), *measures)
+
+    return union_all(map(months, schemas.DATED_FACTS))
+
+
 def table_changes(before: Tables, after: Tables) -> DataFrame:
     """Per table: the rows that a load added, its rows now, its highest key and the rows altered or lost.
 

@@ -24,6 +24,7 @@ INPUTS = (
     schemas.ORDER_UPDATES,
     schemas.SELLER_SNAPSHOTS,
     schemas.LANDING_LINES,
+    schemas.LANDING_PARENT_LINES,
 )
 
 # Small enough to work every result out by hand. Order o6 has an unknown customer; product p3 has no category.
@@ -165,7 +166,11 @@ class _OddShop:
         for rows in shop.values():
             rows += self.random.choices(rows, k=len(rows) // 10 + 1)
             self.random.shuffle(rows)
-        return {**shop, schemas.LANDING_LINES: self.landing_lines(shop)}
+        delivered = {
+            schemas.LANDING_LINES: (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS, schemas.SELLERS),
+            schemas.LANDING_PARENT_LINES: (schemas.CUSTOMERS, schemas.SELLERS, schemas.PRODUCTS),
+        }
+        return shop | {lines: self.landing_lines(shop, feeds) for lines, feeds in delivered.items()}
 
     def key(self, prefix: str, count: int) -> str:
         """A third of the draws are the same id."""
@@ -233,9 +238,9 @@ class _OddShop:
         place = self.pick([("1", "Alba", "AA")] * 5 + [("1", None, "AA"), (None, None, None), ("1", "", "AA")])
         return f"s{self.random.randrange(2, 18)}", *place, date(2023, self.pick([1, 2, 4, 7, 10, 12]), 1)
 
-    def landing_lines(self, shop: Shop) -> list[tuple]:
+    def landing_lines(self, shop: Shop, feeds: tuple[Table, ...]) -> list[tuple]:
         lines = []
-        for feed in (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS, schemas.SELLERS):
+        for feed in feeds:
             first, overlapping = (list(map(self.line, shop[feed][:150])) for _ in range(2))
             files = {"first": first, "overlapping": overlapping, "resent": first, "reversed": first[::-1]}
             for name, records in files.items():
