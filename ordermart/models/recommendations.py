@@ -1,102 +1,93 @@
-"""Recommending products from what customers with the same purchases also bought.
+"""Recommending products from what other customers bought around the same purchases.
 
-A product's score is its share of all purchases, plus the customer's affinity to it: the weight of the
-paths from the customer's own products, through their other buyers, to that product. Only best sellers
-have enough buyers to measure an affinity. It is carried as a short vector that is summed along each
-step of the path, so no pairs of products or of customers are ever formed. All other products compete
-on their share alone, and the lists are the exact top of the whole catalogue under that score.
+Every purchase is linked to the few that its customer made just before and after it, so links grow in
+proportion to purchases however many one customer has. A rule leads from one product to another, popular
+or not, where enough of its buyers have that link. A product's score is its share of all purchases plus the
+strength of the rules that lead to it from the customer's own products. The lists are the exact top of the
+whole catalogue under that score.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.money import or_zero
 from ordermart.operators.joins import join_order_header, lookup
 from ordermart.operators.numbering import repeat_rows
-from ordermart.operators.relational import distinct_rows
-from ordermart.operators.windows import group_sum, over_blocks, row_number
-from ordermart.sources.scratch import materialize
+from ordermart.operators.windows import over_blocks, row_number
+from ordermart.session import shuffle_partitions
+from ordermart.sources.scratch import keeping_only_result, materialize
 from ordermart.transforms.orders import purchases
 
-BEST_SELLERS = 64
-# Added to a customer's products and to a product's buyers, so that thin evidence counts for less.
-CUSTOMER_DAMPING = 30
-PRODUCT_DAMPING = 10
+# Added to a product's buyers, so that thin evidence counts for less.
+DAMPING = 10
+# A rule that holds for all buyers is worth this share of all purchases.
+RULE_WEIGHT = 0.015
 
 
 def purchase_history(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
-    """The distinct pairs of customer and product purchased before the cutoff."""
+    """Each customer's products purchased before the cutoff, and when they were ``first_bought``."""
     earlier = purchases(orders).where(F.col("purchase_day") < cutoff)
-    return distinct_rows(join_order_header(items, earlier), "customer_id", "product_id")
+    per_product = join_order_header(items, earlier).groupBy("customer_id", "product_id")
+    return per_product.agg(F.min("purchased_at").alias("first_bought"))
 
 
-def recommend(history: DataFrame, k: int = 10, best_sellers: int = BEST_SELLERS) -> DataFrame:
-    """For each customer, the ``k`` best products that they haven't bought, by ``position`` and ``score``."""
+@keeping_only_result
+def recommend(history: DataFrame, k: int = 10, reach: int = 8, min_confidence: float = 0.03) -> DataFrame:
+    """For each customer, the ``k`` best products that they haven't bought, by ``position`` and ``score``.
+
+    Purchases up to ``reach`` places apart are linked. A rule is as strong as its confidence exceeds
+    ``min_confidence``, so fewer than ``2 * reach / min_confidence`` rules start from any product.
+    """
     history = materialize(history)
     catalogue = materialize(_by_popularity(history))
-    is_best_seller = F.col("rank") <= best_sellers
-    shares = [share for _, share in sorted(catalogue.where(is_best_seller).select("rank", "share").collect())]
-    bought = materialize(lookup(history, catalogue, "product_id").select("customer_id", "rank", "buyers"))
-    owned = F.collect_set(F.when(is_best_seller, F.col("rank")))
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("products"), owned.alias("owned")))
-
-    picks = _best_seller_picks(_affinities(bought, customers, best_sellers).join(customers, "customer_id"), shares, k)
-    listed = lookup(picks.unionByName(_further_picks(bought, customers, len(shares), k)), catalogue, "rank")
-    return listed.select("customer_id", "position", "product_id", F.coalesce("score", "share").alias("score"))
+    # Later shuffles move numbers instead of ids. Being stored, the numbers are safe from task retries.
+    sizes = history.groupBy("customer_id").agg(F.count("*").alias("products"))
+    customers = materialize(sizes.withColumn("customer", F.monotonically_increasing_id()))
+    numbered = lookup(lookup(history, catalogue, "product_id"), customers, "customer_id")
+    ordered = over_blocks(numbered, ["customer"], ["first_bought", "product_id"], turn=row_number())
+    bought = materialize(ordered.select("customer", "turn", "rank"))
+
+    # Few bytes of purchases make many suggestions, so they are spread out whatever their size.
+    spread = bought.repartition(shuffle_partitions(history.sparkSession), "customer", F.floor(F.col("turn") / 1024))
+    suggested = lookup(spread, materialize(_rules(bought, catalogue, reach, min_confidence)), "rank")
+    # Whoever owns n products lacks at least k of the n + k most popular, and only a rule can lift another above those.
+    popular = lookup(repeat_rows(customers.withColumn("depth", F.col("products") + k), "depth", "rank"), catalogue, "rank")
+    candidates = (
+        suggested.select("customer", F.col("target").alias("rank"), "share", "strength")
+        .unionByName(popular.select("customer", "rank", "share"), allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+    )
+    score = (F.max("share") + or_zero(F.sum("strength"))).alias("score")
+    unowned = candidates.groupBy("customer", "rank").agg(score, F.max("turn").alias("turn")).where("turn IS NULL")
+    position = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), "rank"))
+    picks = unowned.withColumn("position", position).where(F.col("position") <= k)
+    named = lookup(picks.join(customers, "customer"), catalogue, "rank")
+    return named.select("customer_id", "position", "product_id", "score")
 
 
 def _by_popularity(history: DataFrame) -> DataFrame:
     counts = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = over_blocks(counts, [], [-F.col("buyers"), "product_id"], rank=row_number(), overall=group_sum("buyers"))
-    return ranked.select("product_id", "buyers", "rank", (F.col("buyers") / F.col("overall")).alias("share"))
-
-
-def _affinities(bought: DataFrame, customers: DataFrame, best_sellers: int) -> DataFrame:
-    """Per customer, their ``affinity`` to each best seller, as an array by rank."""
-    weight = _exactly_summable(1 / (F.col("products") + CUSTOMER_DAMPING))
-    ranks = F.sequence(F.lit(1), F.lit(best_sellers))
-    owns = F.transform(ranks, lambda rank: F.when(F.array_contains("owned", rank), weight).otherwise(0.0))
-    from_buyers = _sum_along(bought, customers, "customer_id", owns, to=["rank", "buyers"])
-    leads = F.transform("total", lambda paths: _exactly_summable(paths / (F.col("buyers") + PRODUCT_DAMPING)))
-    return _sum_along(bought, from_buyers, "rank", leads, to=["customer_id"]).withColumnRenamed("total", "affinity")
-
-
-def _sum_along(bought: DataFrame, senders: DataFrame, key: str, array: Column, to: list[str]) -> DataFrame:
-    """One step of the path: each sender passes an array along its purchases, to be summed as ``total``."""
-    vectors = senders.select(key, array_to_vector(array).alias("vector"))
-    summed = vector_to_array(Summarizer.sum(F.col("vector")))
-    return lookup(bought, vectors, key).groupBy(to).agg(summed.alias("total"))
-
-
-def _best_seller_picks(customers: DataFrame, shares: list[float], k: int) -> DataFrame:
-    def entry(share: Column, at: Column) -> Column:
-        return F.struct((-share - F.get("affinity", at)).alias("demerit"), (at + 1).cast("long").alias("rank"))
-
-    entries = F.transform(F.lit(shares).cast("array<double>"), entry)
-    best = F.slice(F.sort_array(F.filter(entries, lambda pick: ~F.array_contains("owned", pick["rank"]))), 1, k)
-    picks = customers.select("customer_id", F.posexplode(best).alias("at", "pick"))
-    return picks.selectExpr("customer_id", "at + 1 AS position", "pick.rank", "-pick.demerit AS score")
-
-
-def _further_picks(bought: DataFrame, customers: DataFrame, best_sellers: int, k: int) -> DataFrame:
-    """The next most popular products, for customers who own too many best sellers to fill their list.
-
-    Whoever owns n products lacks at least k of the first n + k.
-    """
-    short = customers.withColumn("listed", best_sellers - F.size("owned")).where(F.col("listed") < k)
-    reach = short.select("customer_id", "listed", (F.col("products") + k).alias("reach"))
-    candidates = repeat_rows(reach, "reach", "rank").where(F.col("rank") > best_sellers)
-    unowned = candidates.join(bought, ["customer_id", "rank"], "left_anti")
-    turns = unowned.withColumn("turn", F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")))
-    picks = turns.where(F.col("turn") <= k).withColumn("position", F.col("listed") + F.col("turn"))
-    return picks.where(F.col("position") <= k).select("customer_id", "position", "rank", F.lit(None).alias("score"))
-
-
-def _exactly_summable(value: Column) -> Column:
-    """Multiples of 2**-28 add up without rounding, so scores don't depend on the order of the rows."""
-    return F.ceil(value * 2**28) / 2**28
+    ranked = over_blocks(counts, [], [-F.col("buyers"), "product_id"], rank=row_number())
+    return ranked.withColumn("share", F.col("buyers") / max(history.count(), 1))
+
+
+def _rules(bought: DataFrame, catalogue: DataFrame, reach: int, min_confidence: float) -> DataFrame:
+    """From the product of one ``rank`` to a ``target`` with its ``share``: the rule's ``strength``."""
+    following = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + reach))
+    earlier = bought.select("customer", following.alias("turn"), F.col("rank").alias("earlier"))
+    linked = earlier.hint("merge").join(bought, ["customer", "turn"])
+    ends = linked.select(F.explode(F.array(F.array("earlier", "rank"), F.array("rank", "earlier"))).alias("ends"))
+    counted = ends.groupBy(F.col("ends")[0].alias("rank"), F.col("ends")[1].alias("target")).count()
+    excess = F.col("count") / (F.col("buyers") + DAMPING) - min_confidence
+    rules = lookup(counted, catalogue, "rank").where(excess > 0)
+    rules = rules.select("rank", "target", _exactly_summable(excess).alias("strength"))
+    return lookup(rules, catalogue.select(F.col("rank").alias("target"), "share"), "target")
+
+
+def _exactly_summable(excess: Column) -> Column:
+    """A strength as a multiple of 2**-32. Those add up without rounding, in whatever order the rows come."""
+    return F.ceil(excess * RULE_WEIGHT * 2**32) / 2**32
