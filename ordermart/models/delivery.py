@@ -6,43 +6,46 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.analytics.fulfilment import arrived_late
+from ordermart.functions.money import or_zero
 from ordermart.functions.text import clean_state
 from ordermart.models import training
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import filter_present, least_row
+from ordermart.operators.relational import distinct_rows, filter_present
 from ordermart.transforms.orders import purchases
 from ordermart.transforms.parties import customer_states, seller_states
 
-KNOWN_AT_PURCHASE = ["promised_days", "customer_state", "seller_state", "month", "weekday"]
-# Longer promises all count as this long, so that an estimate with a mistyped year can't bend the model.
-LONG_PROMISE_DAYS = 120
+# Counts and days enter as logarithms, so that a giant order or a mistyped year can't bend the model.
+MEASURES = ["log_promised_days", "log_sellers", "local_share"]
 
 
 def delivered_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each order with a valid purchase, delivery and estimate: what was known at purchase, and ``was_late``.
 
-    The seller is that of the first line. A state that isn't known stays null and adds no feature.
+    Besides the ``MEASURES``, that is its ``traits``: month, weekday, the customer's state and the states of all its
+    sellers. A state that isn't known is a trait of its own.
     """
-    first_lines = least_row(items, ["order_id"], ["order_item_id", "seller_id"])
-    routed = filter_present(purchases(orders), "delivery_day", "estimate_day").join(first_lines, "order_id", "left")
-    routed = lookup(routed, seller_states(sellers), "seller_id", "left")
+    routed = filter_present(purchases(orders), "delivery_day", "estimate_day")
+    routed = routed.join(_origins(items, sellers), "order_id", "left")
     routed = lookup(routed, customer_states(customers), "customer_id", "left")
-    promised_days = F.datediff("estimate_day", "purchase_day")
+
+    destination, promised_days = clean_state("customer_state"), F.datediff("estimate_day", "purchase_day")
+    origins = F.coalesce("origins", F.array())
+    local = F.get(F.filter(origins, lambda origin: origin["state"] == destination), 0)["sellers"]
+    own_traits = F.array(F.monthname("purchase_day"), F.dayname("purchase_day"), _trait("to", destination))
     return routed.select(
         "order_id",
         "purchase_day",
         "delivery_day",
         arrived_late().alias("was_late"),
-        F.least(F.greatest(promised_days, F.lit(0)), F.lit(LONG_PROMISE_DAYS)).alias("promised_days"),
-        clean_state("customer_state").alias("customer_state"),
-        clean_state("seller_state").alias("seller_state"),
-        F.monthname("purchase_day").alias("month"),
-        F.dayname("purchase_day").alias("weekday"),
+        (F.signum(promised_days) * F.log1p(F.abs(promised_days))).alias("log_promised_days"),
+        F.log1p(or_zero("sellers")).alias("log_sellers"),
+        or_zero(local / F.col("sellers")).alias("local_share"),
+        F.concat(own_traits, F.transform(origins, lambda origin: _trait("from", origin["state"]))).alias("traits"),
     )
 
 
@@ -50,13 +53,26 @@ def train_lateness(delivered: DataFrame, cutoff: date) -> PipelineModel:
     """Learn from the orders that were both purchased and delivered before the cutoff."""
     settled = delivered.where(F.greatest("purchase_day", "delivery_day") < cutoff)
     stages = [
-        FeatureHasher(inputCols=KNOWN_AT_PURCHASE, outputCol="features", numFeatures=4096),
+        HashingTF(inputCol="traits", outputCol="hashed_traits", numFeatures=4096),
+        VectorAssembler(inputCols=[*MEASURES, "hashed_traits"], outputCol="features"),
         LogisticRegression(regParam=0.002, maxIter=25),
     ]
-    return training.fit(stages, settled.select(*KNOWN_AT_PURCHASE, F.col("was_late").cast("double").alias("label")))
+    return training.fit(stages, settled.select(*MEASURES, "traits", F.col("was_late").cast("double").alias("label")))
 
 
 def score_lateness(model: PipelineModel, delivered: DataFrame, cutoff: date) -> DataFrame:
     """The ``late_probability`` of each order purchased from the cutoff on, beside the outcome."""
     scored = training.predict(model, delivered.where(F.col("purchase_day") >= cutoff), "late_probability")
     return scored.select("order_id", "was_late", "late_probability")
+
+
+def _origins(items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per order, its number of ``sellers`` and the ``origins``: how many are in each two-letter state."""
+    placed = lookup(distinct_rows(items, "order_id", "seller_id"), seller_states(sellers), "seller_id", "left")
+    states = placed.groupBy("order_id", clean_state("seller_state").alias("state")).agg(F.count("*").alias("sellers"))
+    origins = F.collect_list(F.struct("state", "sellers")).alias("origins")
+    return states.groupBy("order_id").agg(F.sum("sellers").alias("sellers"), origins)
+
+
+def _trait(kind: str, state: Column) -> Column:
+    return F.concat_ws(" ", F.lit(kind), state)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, ratio
@@ -14,9 +14,10 @@ from ordermart.operators.timeline import fill_gaps
 from ordermart.transforms.orders import distinct_items, purchases
 from ordermart.transforms.parties import product_categories
 
-# The level drifts and is measured on much data; rhythm and shares are steady but need many weeks.
-LEVEL_WEEKS = 8
-PATTERN_WEEKS = 26
+# Every week counts, half as much for each of these spans of weeks since. The level drifts and is measured
+# on much data; rhythm and shares are steady but need many weeks.
+LEVEL_HALF_LIFE = 4
+PATTERN_HALF_LIFE = 26
 
 
 def daily_category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,18 +30,17 @@ def daily_category_sales(items: DataFrame, orders: DataFrame, products: DataFram
 def forecast_sales(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """For each category that sold before the cutoff, the ``forecast_sales`` and ``actual_sales`` of each next day.
 
-    All three factors are medians over weeks, so mistyped prices and rush days don't move them. The rhythm
-    is shared, because a small category has too few sales to show its own. Every group here has at most
+    Level and rhythm are weighted medians over all weeks, so mistyped prices and rush days don't move them. The
+    rhythm is shared, because a small category has too few sales to show its own. Every group here has at most
     one row per calendar day or per category.
     """
     ahead = daily.select("category_name", F.datediff("day", F.lit(cutoff)).alias("ahead"), "sales")
     weekday = F.pmod("ahead", F.lit(7))
     past = fill_gaps(ahead.where("ahead < 0"), "ahead", group=["category_name"], through=F.lit(-1))
-    recent = past.withColumns({"week": F.floor(F.col("ahead") / 7), "weekday": weekday})
-    recent = recent.where(F.col("week") >= -PATTERN_WEEKS)
+    past = past.withColumns({"week": F.floor(F.col("ahead") / 7), "weekday": weekday})
 
-    future = _weekly_sales(recent).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    expected = future.withColumn("weekday", weekday).join(_rhythm(recent), "weekday", "left")
+    future = _weekly_sales(past).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    expected = future.withColumn("weekday", weekday).join(_rhythm(past), "weekday", "left")
     forecast = F.greatest(F.col("weekly_sales") * F.coalesce("weekday_share", F.lit(1 / 7)), F.lit(0.0))
     return expected.join(ahead, ["category_name", "ahead"], "left").select(
         "category_name",
@@ -50,16 +50,26 @@ def forecast_sales(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     )
 
 
-def _weekly_sales(recent: DataFrame) -> DataFrame:
-    """What each category can expect in a week: its usual share of what the shop has lately sold."""
-    weekly = sum_by(recent, ["category_name", "week"], sales="sales")
+def _weekly_sales(past: DataFrame) -> DataFrame:
+    """What each category can expect in a week: its usual share of what the shop has lately sold.
+
+    Shares are averaged as square roots. That damps a freak week, and unlike a median leaves a slow seller above 0.
+    """
+    weekly = sum_by(past, ["category_name", "week"], sales="sales")
     weekly = weekly.withColumn("shop", F.sum("sales").over(Window.partitionBy("week")))
-    level = F.median(F.when(F.col("week") >= -LEVEL_WEEKS, F.col("shop")))
-    return weekly.groupBy("category_name").agg((F.median(ratio("sales", "shop")) * level).alias("weekly_sales"))
+    root, weight = F.sqrt(F.greatest(ratio("sales", "shop"), F.lit(0.0))), _weight(PATTERN_HALF_LIFE)
+    share = (F.sum(root * weight) / F.sum(weight)) ** 2
+    level = F.percentile("shop", 0.5, _weight(LEVEL_HALF_LIFE))
+    return weekly.groupBy("category_name").agg((share * level).alias("weekly_sales"))
 
 
-def _rhythm(recent: DataFrame) -> DataFrame:
+def _rhythm(past: DataFrame) -> DataFrame:
     """The share of a week's sales that falls on each weekday."""
-    typical = F.median("sales")
-    per_weekday = sum_by(recent, ["week", "weekday"], sales="sales").groupBy("weekday")
+    typical = F.percentile("sales", 0.5, _weight(PATTERN_HALF_LIFE))
+    per_weekday = sum_by(past, ["week", "weekday"], sales="sales").groupBy("weekday")
     return per_weekday.agg(ratio(typical, F.sum(typical).over(Window.partitionBy())).alias("weekday_share"))
+
+
+def _weight(half_life: int) -> Column:
+    """A ``week``'s weight as a positive whole number, which is how ``percentile`` takes it."""
+    return F.floor(F.pow(2, 40 + F.col("week") / half_life)) + 1

@@ -96,31 +96,80 @@ def test_recommendations_beat_the_best_seller_list(spark, sample):
     assert hits > popular_hits
 
 
+def recommended(spark, owned: dict[str, list[str]], **options) -> dict[str, list[tuple]]:
+    """Each customer's products and scores by position, given their products in the order bought."""
+    rows = [(customer, product, turn) for customer, products in owned.items() for turn, product in enumerate(products)]
+    history = spark.createDataFrame(rows, "customer_id string, product_id string, first_bought int")
+    lists = defaultdict(list)
+    for customer, position, product, score in rows_of(recommendations.recommend(history, **options)):
+        lists[customer].append((product, score))
+        assert position == len(lists[customer])
+    return lists
+
+
 def test_recommendations_are_the_exact_top_of_the_whole_catalogue(spark):
     draw = random.Random(9)
-    sizes = [1, 2, 4, 9] * 9 + [27, 30]
-    owned = {f"c{n}": {f"p{p}" for p in draw.sample(range(30), size)} for n, size in enumerate(sizes)}
+    sizes = [1, 2, 4, 9] * 20 + [97, 100]
+    owned = {f"c{n}": [f"p{p}" for p in draw.sample(range(100), size)] for n, size in enumerate(sizes)}
     buyers = Counter(product for products in owned.values() for product in products)
-    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    links = Counter(frozenset(pair) for own in owned.values() for gap in (1, 2, 3) for pair in zip(own, own[gap:]))
 
-    def score(products: set[str], candidate: str) -> float:
-        paths = sum(
-            1 / (len(theirs) + recommendations.CUSTOMER_DAMPING) / (buyers[shared] + recommendations.PRODUCT_DAMPING)
-            for theirs in owned.values()
-            if candidate in theirs and candidate in popular[:7]
-            for shared in theirs & products
-        )
-        return buyers[candidate] / buyers.total() + paths
+    def score(products: list[str], candidate: str) -> float:
+        confidences = (links[frozenset({own, candidate})] / (buyers[own] + recommendations.DAMPING) for own in products)
+        rules = sum(max(confidence - 0.07, 0) for confidence in confidences)
+        return buyers[candidate] / buyers.total() + recommendations.RULE_WEIGHT * rules
 
-    history = spark.createDataFrame([(c, p) for c in owned for p in owned[c]], "customer_id string, product_id string")
-    lists = defaultdict(list)
-    for customer, position, product, found in rows_of(recommendations.recommend(history, k=5, best_sellers=7)):
-        lists[customer].append(found)
-        assert position == len(lists[customer]) and product not in owned[customer]
-        assert found == pytest.approx(score(owned[customer], product), abs=1e-6)
+    lists = recommended(spark, owned, k=5, reach=3, min_confidence=0.07)
     for customer, products in owned.items():
-        best = sorted((score(products, candidate) for candidate in buyers.keys() - products), reverse=True)[:5]
-        assert lists[customer] == pytest.approx(best, abs=1e-6)
+        scores = {candidate: score(products, candidate) for candidate in buyers.keys() - set(products)}
+        assert [found for _, found in lists[customer]] == pytest.approx(sorted(scores.values(), reverse=True)[:5])
+        assert all(found == pytest.approx(scores[product]) for product, found in lists[customer])
+
+
+def test_the_least_popular_product_is_recommended_to_the_customer_it_suits(spark):
+    owned = {f"c{n}": [f"p{n % 500}"] for n in range(5000)}
+    owned |= {f"angler{n}": ["rod", "reel"] for n in range(6)} | {"beginner": ["rod"]}
+    lists = recommended(spark, owned)
+    assert lists["beginner"][0][0] == "reel"
+    assert [customer for customer, picks in lists.items() if "reel" in dict(picks)] == ["beginner"]
+
+
+def test_a_slow_seller_counts_on_whichever_line_it_is(spark, tmp_path):
+    shop = {schemas.SELLERS: [("near", None, None, "AA"), ("fast", None, None, "BB"), ("slow", None, None, "CC")]}
+    for n in range(40):
+        seller, delivered = ("slow", 20) if n % 2 else ("fast", 5)
+        purchase, delivery, estimate = (f"2024-0{3 if n > 1 else 8}-{day:02} 10:00:00" for day in (1, delivered, 10))
+        shop.setdefault(schemas.ORDERS, []).append((f"o{n}", "c", "delivered", purchase, None, None, delivery, estimate))
+        shop.setdefault(schemas.ITEMS, []).extend([(f"o{n}", 1, "p", "near"), (f"o{n}", 2, "p", seller)])
+    (_, _, with_fast), (_, _, with_slow) = rows_of(jobs.late_delivery_model(spark, shops.write(shop, tmp_path)))
+    assert with_fast < 0.1 < 0.9 < with_slow
+
+
+def test_the_forecast_weighs_old_weeks_and_gives_slow_categories_a_share(spark):
+    cutoff = jobs.FORECAST_CUTOFF
+    sales = [("steady", ago, 100) for ago in range(1, 701)] + [("once", 690, 50), ("twice", 690, 50), ("twice", 400, 50)]
+    daily = [(category, cutoff - timedelta(ago), amount) for category, ago, amount in sales]
+    predicted = forecast.forecast_sales(spark.createDataFrame(daily, "category_name string, day date, sales int"), cutoff)
+    least = dict(predicted.groupBy("category_name").min("forecast_sales").collect())
+    assert 0 < least["once"] < least["twice"] < 1
+    assert least["steady"] == pytest.approx(100, rel=0.01)
+
+
+def test_later_outcomes_change_no_probability(spark, source_dirs, tmp_path):
+    shop, cutoff = shops.odd_shop(), str(jobs.CUTOFF)
+    late = "2030-01-01 00:00:00"
+    shop[schemas.ORDERS] = [
+        (*order[:2], "canceled", order[3], late, late, late, order[7]) if order[3] >= cutoff else order
+        for order in shop[schemas.ORDERS]
+    ]
+    shop[schemas.REVIEWS] = [
+        (*review[:2], 6 - review[2], *review[3:]) if review[5] >= cutoff else review for review in shop[schemas.REVIEWS]
+    ]
+    changed = shops.write(shop, tmp_path)
+    for job, outcome in ((jobs.late_delivery_model, "was_late"), (jobs.unhappy_review_model, "is_low")):
+        results = (sorted(job(spark, source).drop(outcome).collect()) for source in (source_dirs["odd"], changed))
+        before, after = ({row[:-1]: row[-1] for row in rows} for rows in results)
+        assert before and before == pytest.approx({key: after[key] for key in before}, abs=1e-4)
 
 
 @pytest.mark.parametrize(
