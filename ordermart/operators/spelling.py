@@ -1,90 +1,61 @@
-"""Matching texts to a commoner text within a small edit distance, without comparing all pairs."""
+"""Matching texts to a commoner text within a small edit distance, without pairing any texts.
+
+A pattern is a text with wildcards, each for one code point or for none. Two texts are at most d edits apart exactly
+if they share a pattern with d wildcards, so only the best text of each pattern matters. An edit is never needed
+before two texts part ways (Ukkonen, 1985). Wildcards therefore go only where the texts of a pattern fork, which even
+a long text does in few places.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import least_row
+from ordermart.operators.relational import least_row, union_all
 from ordermart.session import shuffle_partitions
-
-# A text has about twice its squared length in two-edit patterns, so longer ones go by segments.
-PATTERN_LENGTH = 32
+from ordermart.sources.scratch import keeping_only_result, materialize
 
 
-def commonest_neighbour(texts: DataFrame, max_distance: int = 2, pattern_length: int = PATTERN_LENGTH) -> DataFrame:
+@keeping_only_result
+def commonest_neighbour(texts: DataFrame, max_distance: int = 2) -> DataFrame:
     """For distinct rows of ``group``, ``text`` and a count ``uses``, the best ``neighbour`` and its ``distance``.
 
     Candidates are the texts of the same group with more uses, at most ``max_distance`` insertions,
     deletions or replacements of code points away. The best has the most uses, then the smallest
     distance, then the least text. Texts without a candidate give no row.
     """
-    length = F.length("text")
-    by_pattern = _pattern_candidates(texts.where(length <= pattern_length + max_distance), max_distance)
-    by_segment = _segment_candidates(texts.where(length > pattern_length), max_distance)
-    candidates = by_pattern.unionByName(by_segment)
-    return least_row(candidates, ["group", "text", "uses"], ["rarity", "distance", "neighbour"]).drop("rarity")
+    if max_distance < 1:
+        raise ValueError("max_distance must be at least 1.")
+    # A pattern is the literal ``pieces`` before each wildcard, and the ``rest`` after the last.
+    levels = [texts.select("group", "text", "uses", F.array().cast("array<string>").alias("pieces"), F.col("text").alias("rest"))]
+    for _ in range(max_distance):
+        levels.append(materialize(_add_wildcard(levels[-1])))
 
+    pattern, rarity = F.struct("group", "pieces", "rest"), -F.col("uses")
+    patterns = union_all(levels[1:]).withColumns({"pattern": pattern, "distance": F.size("pieces")})
+    offers = patterns.where("uses > 1").select("pattern", rarity.alias("rarity"), F.col("text").alias("neighbour"))
+    matched = lookup(patterns, least_row(offers, ["pattern"], ["rarity", "neighbour"]), "pattern")
+    commoner = matched.where(F.col("rarity") < rarity)
+    return least_row(commoner, ["group", "text", "uses"], ["rarity", "distance", "neighbour"]).drop("rarity")
 
-def _pattern_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Candidates through patterns: texts with d wildcards, each for one code point or for none.
-
-    Two texts are at most d edits apart exactly if they share a pattern with d wildcards. So only the
-    best text of each pattern matters, and the texts of a pattern are never paired with each other.
-    The alphabet, not the data, bounds how many texts a pattern can have.
-    """
-    # Few bytes of texts make many patterns, so they are spread out whatever their size.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
-    patterns = spread.selectExpr("*", "text AS rest", "0 AS at", "0L AS places", "0 AS wildcards")
-    for step in range(max_distance):
-        patterns = _add_wildcard(patterns, step)
-    # A pattern is shuffled as a 128-bit hash.
-    halves = {f"half_{n}": F.xxhash64(F.lit(n), "group", "rest", "places") for n in (1, 2)}
-    best = F.min(F.struct(*_as_neighbour())).over(Window.partitionBy(*halves))
-    matched = patterns.withColumns(halves).select(*texts.columns, "wildcards", best.alias("best"))
-    return _commoner(matched.select("*", "best.*"), F.col("wildcards"))
 
+def _add_wildcard(patterns: DataFrame) -> DataFrame:
+    """Each way to put one more wildcard where a pattern's rest parts from that of another with the same pieces.
 
-def _add_wildcard(patterns: DataFrame, step: int) -> DataFrame:
-    """Each way to put one more wildcard at or after the last, besides the patterns of earlier steps.
-
-    ``rest`` is the text that stays literal, and ``places`` a hash of where in it the wildcards are.
+    Places are compared by hash. A collision would only add a wildcard that isn't needed.
     """
-    # An even move inserts a wildcard, an odd one replaces a code point by it, and -1 changes nothing.
-    moves = f"if(wildcards = {step}, sequence(2 * at, 2 * length(rest)), array())"
-    moved = patterns.withColumn("move", F.explode(F.expr(f"array_append({moves}, -1)" if step else moves)))
-    changes = {
-        "rest": "overlay(rest, '', shiftright(move, 1) + 1, move % 2)",
-        "at": "shiftright(move, 1)",
-        "places": "xxhash64(places, shiftright(move, 1))",
-        "wildcards": "wildcards + 1",
-    }
-    return moved.withColumns({name: F.expr(f"if(move < 0, {name}, {value})") for name, value in changes.items()})
-
-
-def _segment_candidates(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Candidates through segments: d edits leave one of d + 1 segments whole and move it by at most d."""
-    segments = max_distance + 1
-    leeway = F.sequence(F.lit(-max_distance), F.lit(max_distance))
-
-    def segment(shift: Column) -> Column:
-        start, end = (F.floor((F.col("part") + edge) * F.col("size") / segments).cast("int") for edge in (0, 1))
-        content = F.substring("text", F.greatest(start + shift, F.lit(0)) + 1, end - start)
-        return F.xxhash64("group", "size", "part", content).alias("segment")
-
-    parts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-    offers = parts.where("uses > 1").withColumn("size", F.length("text")).select(segment(F.lit(0)), *_as_neighbour())
-    sized = parts.withColumn("size", F.explode(F.transform(leeway, lambda change: F.length("text") + change)))
-    probes = sized.withColumn("shift", F.explode(leeway)).select(*texts.columns, segment(F.col("shift")))
-    matched = lookup(probes, offers.hint("merge"), "segment")
-    return _commoner(matched, F.levenshtein("text", "neighbour", max_distance)).where("distance >= 0")
-
-
-def _as_neighbour() -> list[Column]:
-    return [(-F.col("uses")).alias("rarity"), F.col("text").alias("neighbour")]
-
-
-def _commoner(matched: DataFrame, distance: Column) -> DataFrame:
-    commoner = matched.where("-rarity > uses")
-    return commoner.select("group", "text", "uses", "rarity", distance.alias("distance"), "neighbour")
+    # Few bytes of text make many places, so they are spread out whatever their size.
+    named = patterns.withColumn("name", F.xxhash64("group", "pieces", "rest"))
+    spread = named.repartition(shuffle_partitions(patterns.sparkSession), "name").dropDuplicates(["group", "pieces", "rest", "name"])
+    code_points = F.transform(F.regexp_extract_all("rest", F.lit("(?s)."), 0), lambda sign: F.ascii(sign))
+    places = spread.select("*", F.posexplode(F.array_append(code_points, -1)).alias("at", "next"))
+    places = places.select("name", "at", "next", F.xxhash64("group", "pieces", F.left("rest", "at")).alias("place"))
+    forks = places.groupBy("place").agg((F.min("next") < F.max("next")).alias("forks")).where("forks")
+    turns = lookup(places, forks, "place", "left_semi").groupBy("name").agg(F.collect_set("at").alias("turns"))
+
+    at = F.col("at")
+    turning = lookup(named, turns, "name").withColumn("at", F.explode("turns"))
+    resumed = turning.withColumn("resume", F.explode(F.sequence(at, F.least(at + 1, F.length("rest")))))
+    shortened = {"pieces": F.array_append("pieces", F.left("rest", at)), "rest": F.substr("rest", F.col("resume") + 1)}
+    return resumed.withColumns(shortened).select(patterns.columns)
