@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -17,8 +18,8 @@ from ordermart.operators.joins import join_order_header, lookup
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import sum_by
 from ordermart.operators.windows import group_sum, over_blocks, row_number, running_sum
-from ordermart.session import shuffle_partitions
-from ordermart.sources.scratch import materialize
+from ordermart.session import run_together, shuffle_partitions
+from ordermart.sources.scratch import keeping_only_result, materialize
 from ordermart.transforms.orders import distinct_items, purchases
 from ordermart.transforms.parties import product_categories
 
@@ -65,6 +66,7 @@ def abc_classes(items: DataFrame) -> DataFrame:
     return ranked.withColumns(placing).drop("so_far", "overall")
 
 
+@keeping_only_result
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """The product pairs that share at least ``min_orders`` orders, with both confidences and the lift."""
     members = materialize(_order_products(items))
@@ -80,11 +82,13 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     )
 
 
+@keeping_only_result
 def centrality(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Per product ever bought with another: its number of ``neighbours`` and its PageRank ``score``."""
     members = baskets.shared_baskets(_order_products(items))
-    ranked = baskets.neighbour_counts(members).join(baskets.page_rank(members, iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    measures = baskets.neighbour_counts, partial(baskets.page_rank, iterations=iterations, damping=damping)
+    neighbours, scores = run_together(items.sparkSession, lambda measure: measure(members), measures).values()
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def frequent_category_sets(

@@ -1,24 +1,27 @@
 """The network of items that share baskets, from distinct rows of ``basket`` and ``item``.
 
-A basket of n items stands for n squared links, so the largest baskets are never turned into pairs.
-Each of them becomes one bit of a mask on its items: the bits that two masks share count the giant
-baskets that hold both items, and items with equal masks are handled as one class. Only the remaining
-baskets are paired, in tiles of bounded size. All results are exact.
+A basket of n items stands for n squared links, so links are formed between classes of items instead. Baskets
+fall into tiers by the order of magnitude of their size. In each tier, an item's class is its full set of baskets of
+that tier and all higher ones. A large basket thus has few classes, however many small baskets tell its items
+apart. What two items share is the sum over the tiers of what their classes share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.money import or_zero
 from ordermart.operators.joins import lookup
-from ordermart.operators.relational import distinct_rows, top_k
+from ordermart.operators.relational import distinct_rows
 from ordermart.session import shuffle_partitions
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import keeping_only_result, materialize
 
-TILE_ITEMS = 128
+# Rows meet in tiles of about this many from each side, so that no task gets a whole basket or class.
+TILE_ROWS = 128
 
-_MASK_BITS = 63
+# From one tier to the next, basket sizes grow by this many bits.
+_TIER_BITS = 4
 # Iterations in one plan share the shuffles of the members; cutting the lineage keeps planning quick.
 _ITERATIONS_PER_PLAN = 2
 
@@ -29,35 +32,47 @@ def shared_baskets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, sizes, "basket"))
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+@keeping_only_result
+def frequent_pairs(members: DataFrame, min_baskets: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that are ``together`` in at least ``min_baskets`` baskets.
 
-    ``baskets_a`` and ``baskets_b`` count the baskets of each item. Rarer items are set aside before
-    any pair is formed.
+    ``baskets_a`` and ``baskets_b`` count the baskets of each item. Rarer items are set aside first, and the only
+    pairs of items that are ever formed are those of the result.
     """
     frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    ordinary, masks = _set_giants_aside(shared_baskets(lookup(members, frequent, "item")), tile_items, "baskets")
-    columns = ["item_a", "item_b", "baskets_a", "baskets_b", "giants_shared"]
-    pairs = _tiled_pairs(ordinary, tile_items).select(*columns, F.lit(1).alias("ordinary"))
-    if masks is not None:
-        linked = _class_links(masks, tile_items).where(F.col("giants_shared") >= min_baskets)
-        pairs = pairs.union(_linked_items(materialize(linked), masks, tile_items).select(*columns, F.lit(0)))
-    counted = pairs.groupBy(columns).agg((F.sum("ordinary") + F.col("giants_shared")).alias("together"))
-    return counted.where(F.col("together") >= min_baskets).drop("giants_shared")
-
-
-def neighbour_counts(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Per ``item`` of ``shared_baskets``, the number of distinct ``neighbours`` that share a basket with it."""
-    ordinary, masks = _set_giants_aside(members, tile_items)
-    links = distinct_rows(_tiled_pairs(ordinary, tile_items).where("giants_shared = 0"), "item_a", "item_b")
-    counts = links.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("neighbours"))
-    if masks is not None:
-        reach = _class_links(masks, tile_items).groupBy(F.col("mask_a").alias("mask"))
-        others = reach.agg((F.sum("class_size_b") - 1).alias("neighbours"))
-        counts = counts.union(lookup(masks, others, "mask").select("item", "neighbours"))
-    return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    members = shared_baskets(lookup(members, frequent, "item"))
+    classes = item_classes(members, "baskets")
+    links = class_links(members, classes, tile_rows).withColumn("together", F.col("shared") + F.col("shared_above"))
+    links = materialize(links.where(F.col("together") >= min_baskets))
+
+    def side(this: str, other: str) -> DataFrame:
+        ends = links.withColumns({"meeting": F.struct("class_a", "class_b"), "class": F.col(f"class_{this}")})
+        tiles = _tiles("item", f"class_size_{this}", f"class_size_{other}", tile_rows)
+        return lookup(classes, ends, "class").select("meeting", "together", F.struct("item", "baskets").alias("end"), *tiles)
+
+    pairs = _meet(side("a", "b"), side("b", "a")).where("end_a <> end_b")
+    ordered = pairs.groupBy(F.least("end_a", "end_b").alias("a"), F.greatest("end_a", "end_b").alias("b"))
+    # A pair can qualify in several tiers, of which the lowest has counted all its baskets.
+    counted = ordered.agg(F.max("together_a").alias("together"))
+    columns = [F.col(end)[name].alias(f"{name}_{end}") for name in ("item", "baskets") for end in "ab"]
+    return counted.select(*columns, "together")
+
+
+@keeping_only_result
+def neighbour_counts(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Per ``item`` of ``shared_baskets``, the number of distinct ``neighbours`` that share a basket with it.
+
+    Whole classes are counted, each in the highest tier in which it is met.
+    """
+    classes = item_classes(members)
+    met = class_links(members, classes, tile_rows).where("shared_above = 0")
+    back = F.when(F.col("class_a") != F.col("class_b"), F.col("class_size_a"))
+    both_ways = met.select(F.stack(F.lit(2), "class_a", "class_size_b", "class_b", back).alias("class", "met"))
+    reached = lookup(classes, both_ways.groupBy("class").agg(F.sum("met").alias("met")), "class")
+    return reached.groupBy("item").agg((F.sum("met") - 1).alias("neighbours"))
 
 
+@keeping_only_result
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Per ``item`` of ``shared_baskets``, its PageRank ``score``; a link weighs the baskets it shares.
 
@@ -85,59 +100,70 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.join(items, "node").select("item", "score")
 
 
-def _set_giants_aside(members: DataFrame, tile_items: int, *carried: str) -> tuple[DataFrame, DataFrame | None]:
-    """The members of ordinary baskets with their item's ``mask``, and the items in giant ones, if any."""
-    oversized = distinct_rows(members.where(F.col("size") > tile_items), "basket", "size")
-    giants = [row.basket for row in top_k(oversized, "size", _MASK_BITS, "basket").collect()]
-    if not giants:
-        return members.withColumn("mask", F.lit(0)), None
-    placed = members.withColumn("giant", F.array_position(F.lit(giants), F.col("basket")).cast("int"))
-    per_item = placed.where("giant > 0").groupBy("item", *carried)
-    masks = materialize(per_item.agg(F.expr("bit_or(shiftleft(1L, giant - 1))").alias("mask")))
-    ordinary = lookup(placed.where("giant = 0"), masks.select("item", "mask"), "item", "left")
-    return ordinary.fillna({"mask": 0}), masks
+def item_classes(members: DataFrame, *carried: str) -> DataFrame:
+    """Per ``item`` and ``tier`` with a basket: its ``class``, the ``class_size`` and its classes ``above``, by tier.
+
+    A class is named by the exclusive or of its baskets' 128-bit hashes, so no item's baskets are ever collected.
+    """
+    halves = ("high", "low")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in halves]
+    tiers = members.groupBy("item", *carried, _tier()).agg(*hashes)
+    downwards = Window.partitionBy("item").orderBy(F.desc("tier"))
+    named = tiers.withColumn("class", F.struct(*(F.bit_xor(half).over(downwards).alias(half) for half in halves)))
+    higher = F.collect_list(F.struct("tier", "class")).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    classes = named.withColumn("above", higher).drop(*halves)
+    return materialize(lookup(classes, classes.groupBy("class").agg(F.count("*").alias("class_size")), "class"))
 
 
-def _tiled_pairs(members: DataFrame, tile_items: int) -> DataFrame:
-    """Per basket, its pairs ``item_a`` < ``item_b`` with their other columns and ``giants_shared``."""
-    tiled = members.withColumns(_tiles("item", "size", "size", tile_items))
-    pairs = _meet(_suffixed(tiled, "a"), _suffixed(tiled, "b"))
-    return pairs.withColumn("giants_shared", F.expr("bit_count(mask_a & mask_b)"))
+def class_links(members: DataFrame, classes: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The classes ``class_a`` <= ``class_b`` that meet in a basket of their tier, with their sizes.
 
+    ``shared`` counts those baskets, and ``shared_above`` the baskets of higher tiers that hold both.
+    """
+    delegates = classes.groupBy("class", "tier", "class_size", "above").agg(F.min("item").alias("item"))
+    seat = F.struct("item", "tier").alias("seat")
+    seats = members.select("*", _tier()).select(F.col("basket").alias("meeting"), seat)
+    present = materialize(lookup(seats, delegates.select(seat, "class", "class_size", "above"), "seat").drop("seat"))
+    counted = lookup(present, present.groupBy("meeting").count(), "meeting")
+    tiled = counted.select(*present.columns, *_tiles("class", "count", "count", tile_rows))
 
-def _class_links(masks: DataFrame, tile_items: int) -> DataFrame:
-    """The classes that share a giant basket, both ways and each with itself, with their sizes."""
-    classes = masks.groupBy("mask").agg(F.count("*").alias("class_size"))
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
-    members = classes.select(F.explode(bits).alias("basket"), F.col("mask").alias("item"), "mask", "class_size")
-    columns = ["mask_a", "class_size_a", "mask_b", "class_size_b", "giants_shared"]
-    one_way = distinct_rows(_tiled_pairs(shared_baskets(members), tile_items), *columns)
-    back = one_way.select("mask_b", "class_size_b", "mask_a", "class_size_a", "giants_shared")
-    return one_way.union(back).union(classes.select("mask", "class_size", "mask", "class_size", F.bit_count("mask")))
+    ends = ["class_a", "class_size_a", "class_b", "class_size_b"]
+    pairs = _meet(tiled, tiled).where("class_a <= class_b").withColumn("ancestors", _ancestor_links())
+    links = materialize(pairs.groupBy(*ends, "ancestors").agg(F.count("*").alias("shared")))
 
+    known = links.select(_link(F.col("class_a"), F.col("class_b")).alias("link"), F.col("shared").alias("inherited"))
+    heirs = lookup(links.withColumn("link", F.explode("ancestors")), known, "link", "left")
+    inherited = heirs.groupBy(*ends, "shared").agg(or_zero(F.sum("inherited")).alias("shared_above"))
+    return inherited.union(links.where(F.size("ancestors") == 0).select(*ends, "shared", F.lit(0)))
 
-def _linked_items(linked: DataFrame, masks: DataFrame, tile_items: int) -> DataFrame:
-    """The item pairs of linked classes. Every one of them is a row of the result."""
 
-    def side(this: str, other: str) -> DataFrame:
-        links = linked.withColumns({"basket": F.struct("mask_a", "mask_b"), "mask": F.col(f"mask_{this}")})
-        tiles = _tiles("item", f"class_size_{this}", f"class_size_{other}", tile_items)
-        return _suffixed(lookup(masks, links, "mask").withColumns(tiles), this)
+def _tier() -> Column:
+    return F.floor(F.log2("size") / _TIER_BITS).alias("tier")
+
+
+def _link(one: Column, other: Column) -> Column:
+    return F.struct(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+
 
-    return _meet(side("a", "b"), side("b", "a")).withColumnRenamed("giants_shared_a", "giants_shared")
+def _ancestor_links() -> Column:
+    """For a pair of classes, the pairs that they belong to in each higher tier in which both have a basket."""
+    theirs = F.map_from_entries("above_b")
+    common = F.filter("above_a", lambda own: F.array_contains("above_b.tier", own["tier"]))
+    return F.transform(common, lambda own: _link(own["class"], theirs[own["tier"]]))
 
 
-def _tiles(item: str, own_size: str, other_size: str, tile_items: int) -> dict[str, Column]:
-    """The columns that put an item in its ``own`` tile, once for each ``other`` tile that it has to meet."""
-    own_tiles, other_tiles = (F.ceil(F.col(size) / tile_items) for size in (own_size, other_size))
-    return {"own": F.pmod(F.xxhash64(item), own_tiles), "other": F.explode(F.sequence(F.lit(0), other_tiles - 1))}
+def _tiles(key: str, own_size: str, other_size: str, tile_rows: int) -> list[Column]:
+    """The columns that put a row in its ``own`` tile, once for each ``other`` tile that it has to meet."""
+    own_tiles, other_tiles = (F.ceil(F.col(size) / tile_rows) for size in (own_size, other_size))
+    others = F.explode(F.sequence(F.lit(0), other_tiles - 1))
+    return [F.pmod(F.xxhash64(key), own_tiles).alias("own"), others.alias("other")]
 
 
 def _meet(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Pair up tiled items. Few bytes make many pairs, so tiles are spread over all tasks whatever their size."""
-    spread = first.repartition(shuffle_partitions(first.sparkSession), "basket_a", "own_a", "other_a")
-    same_tiles = "basket_a = basket_b AND own_a = other_b AND other_a = own_b"
-    return spread.join(second.hint("merge"), F.expr(f"{same_tiles} AND item_a < item_b"))
+    """Pair up the tiled rows of each ``meeting``. Few bytes make many pairs, so tiles are spread over all tasks."""
+    first, second = _suffixed(first, "a"), _suffixed(second, "b")
+    spread = first.repartition(shuffle_partitions(first.sparkSession), "meeting_a", "own_a", "other_a")
+    return spread.join(second.hint("merge"), F.expr("meeting_a = meeting_b AND own_a = other_b AND other_a = own_b"))
 
 
 def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:

@@ -163,9 +163,10 @@ def edit_distance(first: str, second: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("pattern_length", [3, 32])
-def test_commonest_neighbour_equals_comparing_all_pairs(spark, draw, pattern_length):
+@pytest.mark.parametrize("max_distance", [2, 3])
+def test_commonest_neighbour_equals_comparing_all_pairs(spark, draw, max_distance):
     words = ["".join(draw.choices("ab📦", k=draw.randint(1, 9))) for _ in range(260)]
+    words += ["", "\0", "q\nq📦q", "q\nq📧q", "q\0q📧q\0"] * 3
     long_name = "".join(draw.choices("abcdef", k=40))
     for length in range(31, 38):
         name = long_name[:length]
@@ -176,20 +177,21 @@ def test_commonest_neighbour_equals_comparing_all_pairs(spark, draw, pattern_len
     for (group, word), count in uses.items():
         commoner = {other: n for (at, other), n in uses.items() if at == group and n > count}
         rivals = [(-n, edit_distance(word, other), other) for other, n in commoner.items()]
-        if near := [rival for rival in rivals if rival[1] <= 2]:
+        if near := [rival for rival in rivals if rival[1] <= max_distance]:
             expected.append((group, word, count, *min(near)[1:]))
 
     texts = spark.createDataFrame([(*key, n) for key, n in uses.items()], "group string, text string, uses long")
-    assert rows_of(commonest_neighbour(texts, 2, pattern_length)) == in_order(expected)
+    assert rows_of(commonest_neighbour(texts, max_distance)) == in_order(expected)
 
 
 class TestBaskets:
-    """With a tile of 2 there are more giant baskets than mask bits, with 20 a few, and with 128 none."""
+    """Baskets of three tiers that overlap within and across them."""
 
     @pytest.fixture
     def contents(self, draw) -> list[list[str]]:
         sizes = [1] * 10 + [2] * 30 + [3, 4, 6] * 30 + [25, 30, 35, 38, 40]
-        return [sorted(f"p{n}" for n in draw.sample(range(45), size)) for size in sizes] + [["alone"], ["p1", "rare"]]
+        numbers = [draw.sample(range(45), size) for size in sizes] + [range(20, 300), range(30, 330), range(270, 540)]
+        return [sorted(f"p{n}" for n in basket) for basket in numbers] + [["alone"], ["p1", "rare"]]
 
     @pytest.fixture
     def members(self, spark, contents):
@@ -200,15 +202,15 @@ class TestBaskets:
     def links(self, contents) -> Counter:
         return Counter(pair for items in contents for pair in combinations(items, 2))
 
-    @pytest.mark.parametrize("tile_items", [2, 20, 128])
-    def test_frequent_pairs(self, members, contents, links, tile_items):
+    @pytest.mark.parametrize("tile_rows", [2, 20, 128])
+    def test_frequent_pairs(self, members, contents, links, tile_rows):
         held = Counter(item for items in contents for item in items)
         expected = [(a, b, held[a], held[b], together) for (a, b), together in links.items() if together >= 3]
-        assert rows_of(baskets.frequent_pairs(members, 3, tile_items)) == in_order(expected)
+        assert rows_of(baskets.frequent_pairs(members, 3, tile_rows)) == in_order(expected)
 
-    @pytest.mark.parametrize("tile_items", [2, 20, 128])
-    def test_neighbour_counts(self, members, links, tile_items):
-        found = baskets.neighbour_counts(baskets.shared_baskets(members), tile_items)
+    @pytest.mark.parametrize("tile_rows", [2, 20, 128])
+    def test_neighbour_counts(self, members, links, tile_rows):
+        found = baskets.neighbour_counts(baskets.shared_baskets(members), tile_rows)
         assert dict(found.collect()) == Counter(item for pair in links for item in pair)
 
     def test_page_rank(self, members, links):
