@@ -14,7 +14,7 @@ from ordermart import schemas
 from ordermart.session import configured, run_together
 from ordermart.sources import csv_files
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
-from ordermart.sources.scratch import materialize, scratch_folder, temporary_results
+from ordermart.sources.scratch import keeping_only_result, materialize, scratch_folder, temporary_results
 from tests import shops
 from tests.helpers import feed_frames, frame, in_order, rows_of
 
@@ -50,22 +50,35 @@ def test_columns_bind_by_position_whatever_the_header_and_line_ending(spark, tmp
 
 # Damaged records, made up for this test.
 @pytest.mark.parametrize(
-    "record", ["o,1,cash,1,ten", 'o,1,cash,1,"12,50"', "o,1.5,cash,1,2", "o,1,cash,1", "o,1,cash,1,2,3"]
+    "record",
+    [
+        *("o,1,cash,1,ten", 'o,1,cash,1,"12,50"', "o,1.5,cash,1,2", "o,1,cash,1,1.239", "o,1,cash,1,1e3"),
+        *("o,1,cash,1", "o,1,cash,1,2,3", "   ", 'o,1,"cash,1,2', 'o,1,ca"s"h,1,2'),
+    ],
 )
 def test_a_record_that_does_not_fit_fails(spark, tmp_path, record):
     (tmp_path / "payments.csv").write_text(f"{PAYMENT_HEADER}\n{record}\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="not a number|MALFORMED"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="not a number|malformed record"):
         csv_files.read_feed(spark, schemas.PAYMENTS, str(tmp_path / "payments.csv")).collect()
 
 
-@pytest.mark.parametrize(("payment_type", "is_split"), [('gift, "card"', True), ("gift\ncard", False)])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, payment_type, is_split):
-    rows = [(f"o{n}", 1, payment_type, 1, Decimal(n)) for n in range(500)]
-    (tmp_path / "payments.csv").write_text("\n".join([PAYMENT_HEADER, *map(shops.csv_line, rows)]))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = csv_files.read_feed(spark, schemas.PAYMENTS, str(tmp_path / "payments.csv"), large_file_bytes=2000)
-        assert (read.rdd.getNumPartitions() > 1) == is_split
-        assert rows_of(read) == in_order(rows)
+@pytest.mark.parametrize(("split_bytes", "least_tasks"), [(1 << 20, 1), (997, 8), (211, 40)])
+def test_a_file_reads_the_same_however_it_is_split(spark, tmp_path, split_bytes, least_tasks):
+    written = {
+        b'"gift, ""card"""': 'gift, "card"',
+        b'"a\r\nb"': "a\r\nb",
+        b'"\n\no9,1,like a record,1,1\n"': "\n\no9,1,like a record,1,1\n",
+        b"bare\rreturn": "bare\rreturn",
+        b" back\\ ": " back\\ ",
+        b'"' + b"\xc3\xa9\n" * 200 + b'"': "é\n" * 200,
+    }
+    fields = list(written) * 12
+    records = [b"o%d,1,%s,1,%d.5" % (n, field, n) + (b"\r\n" if n % 5 else b"\n\n") for n, field in enumerate(fields)]
+    (tmp_path / "payments.csv").write_bytes(b'"any","header"\n' + b"".join(records))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        read = csv_files.read_feed(spark, schemas.PAYMENTS, str(tmp_path / "payments.csv"))
+        assert read.rdd.getNumPartitions() >= least_tasks
+        assert rows_of(read) == in_order((f"o{n}", 1, written[field], 1, n + 0.5) for n, field in enumerate(fields))
 
 
 def test_tables_are_replaced_or_appended_to(spark, database):
@@ -79,7 +92,7 @@ def test_tables_are_replaced_or_appended_to(spark, database):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert files and all(urlparse(file).path.startswith(urlparse(root).path) for file in files)
 
 
@@ -100,6 +113,14 @@ def test_only_the_results_made_in_a_temporary_block_are_removed(spark):
     assert kept.exists() and not any(file.exists() for file in made)
 
 
+def test_an_operator_of_many_steps_leaves_only_its_result(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    result = keeping_only_result(lambda rows: materialize(materialize(rows)))(spark.range(2))
+    assert rows_of(result) == [(0,), (1,)]
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_an_unfinished_batch_is_invisible(spark, database):
     table = BatchTable(database, "log", "id long")
     table.write(0, spark.range(1))
