@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import first_that_applies
-from ordermart.llm.documents import annotate, text_or_empty
+from ordermart.llm.documents import annotate, text_or_empty, with_text
 from ordermart.llm.expressions import WORD, let, matches, record, total
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
-_SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»)\]]*\z"""
+_SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»)\]]*"""
 _MENU_SEPARATOR = r"\s[|»›·•>]\s"
 _MENU_ENTRY = (
     r"(?i)\A\W*(?:home|menu|search|log ?(?:in|out)|sign (?:in|up|out)|register|next(?: page)?|previous(?: page)?"
@@ -43,6 +43,7 @@ _BOILERPLATE = (
 )
 # A longer line that contains such a phrase is prose about it.
 _BOILERPLATE_LENGTH = 200
+_PARAGRAPH_SENTENCES = 3
 
 
 def is_navigation(line: Column) -> Column:
@@ -67,8 +68,9 @@ def is_cluttered(line: Column) -> Column:
 
 
 def is_unterminated(line: Column) -> Column:
-    """It doesn't end like a sentence."""
-    return ~F.right(F.rtrim(line, F.lit(" \t\r\f\v")), F.lit(8)).rlike(_SENTENCE_END)
+    """It doesn't end like a sentence, and isn't a paragraph of finished sentences that merely trails off."""
+    trails_off = ~F.right(F.rtrim(line, F.lit(" \t\r\f\v")), F.lit(8)).rlike(rf"{_SENTENCE_END}\z")
+    return trails_off & (F.regexp_count(line, F.lit(rf"\p{{L}}{_SENTENCE_END}\s")) < _PARAGRAPH_SENTENCES)
 
 
 LINE_RULES = {
@@ -112,6 +114,13 @@ def clean_lines(
     return annotate(docs, let(let(parts, lambda split: _measure(split["words"], split["lines"])), decide))
 
 
+def keep_clean(docs: DataFrame, **limits) -> DataFrame:
+    """The documents that ``clean_lines`` keeps, in their own columns, without the lines that it removes."""
+    judged = clean_lines(docs.select("text", F.struct("*").alias("row")), **limits).where("kept")
+    cleaned = judged.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    return with_text(cleaned, F.col("text"))
+
+
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """How many of the words lie in a window that occurs more than once among them."""
     starts = F.sequence(F.lit(1), F.size(words) - window + 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from ordermart.llm import jobs
-from ordermart.llm.line_rules import clean_lines
+from ordermart.llm.line_rules import clean_lines, keep_clean
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, unordered, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -21,6 +21,7 @@ PAGE = {
     "BUY!!! NOW!!! $$$.": "clutter",
     "“Nobody was hurt,” said the mayor, “and the shops reopen on Monday.” \r": None,
     "Related stories": "unterminated",
+    "It rained. The dam held. The bridge did not. Photo: staff": None,
 }
 
 
@@ -42,6 +43,14 @@ def test_each_line_is_removed_by_its_first_broken_rule(spark):
     assert page.kept
 
 
+def test_kept_documents_come_back_in_their_own_columns_without_the_removed_lines(spark):
+    docs = documents(spark, [(1, "\n".join(PAGE)), (2, "Too short."), (3, None)])
+    kept = keep_clean(docs, max_lost_percent=50)
+    assert kept.dtypes == docs.dtypes
+    prose_only = "\n".join(line for line, rule in PAGE.items() if not rule)
+    assert [(row.doc_id, row.text, row.kept) for row in kept.collect()] == [(1, prose_only, "extra")]
+
+
 def test_a_document_may_lose_exactly_the_limit(spark):
     sentence = "a b c d e f g h i j k l m."
     cleaned = clean_lines(documents(spark, [(1, f"{sentence}\nsix ish"), (2, f"{sentence}\nseven so")]))
