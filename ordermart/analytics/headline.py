@@ -16,19 +16,12 @@ from ordermart import schemas
 from ordermart.functions import ColumnOrName, as_column
 from ordermart.functions.money import ratio, total
 from ordermart.functions.times import month_start, parse_date, year_month
-from ordermart.operators.joins import join_dimensions, join_order_header
+from ordermart.operators.joins import join_dimensions, join_order_header, lookup
 from ordermart.operators.relational import conditional_count, distinct_rows, sort_by_period, sum_by, top_k
 from ordermart.sources.inputs import Tables
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import paid_per_order
-from ordermart.warehouse.admission import (
-    sole_customers,
-    sole_products,
-    sole_sellers,
-    timely_items,
-    timely_orders,
-    with_catalogue,
-)
+from ordermart.warehouse.admission import sole_customers, sole_products, sole_sellers, timely_items, timely_orders
 
 TOP_CATEGORIES = 10
 
@@ -99,10 +92,10 @@ def feed_revenue(payments: DataFrame, orders: DataFrame, customers: DataFrame) -
 def feed_categories(
     items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame, k: int = TOP_CATEGORIES
 ) -> DataFrame:
-    # Item rows are shuffled once, to remove repeats. The lookups see only their sums by product and seller.
+    # Item rows are shuffled once, to remove repeats. The joins see only their sums.
     lines = distinct_items(timely_items(items), "product_id", "seller_id", "price")
-    offers = sum_by(lines, ["product_id", "seller_id"], sales="price")
-    admitted = with_catalogue(offers, sole_products(products, translation), sole_sellers(sellers))
+    offers = lookup(sum_by(lines, ["product_id", "seller_id"], sales="price"), sole_sellers(sellers), "seller_id")
+    admitted = sum_by(offers, ["product_id"], sales="sales").join(sole_products(products, translation), "product_id")
     return best_categories(sum_by(admitted, ["category_name"], total_sales="sales"), k)
 
 

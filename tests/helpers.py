@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -47,6 +50,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of the block's stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def _without_floats(row: tuple) -> str:
     return repr([None if isinstance(value, float) else value for value in row])
 

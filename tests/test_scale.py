@@ -7,12 +7,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart import schemas
 from ordermart.analytics import jobs as analytics
+from ordermart.analytics.headline import feed_categories
 from ordermart.analytics.products import bought_together, centrality
+from ordermart.operators import baskets
 from ordermart.operators.joins import lookup
+from ordermart.operators.spelling import commonest_neighbour
+from ordermart.plans.append_load import append_delivery
+from ordermart.plans.full_load import replace_tables
 from ordermart.session import configured
+from ordermart.sources.inputs import read_feeds
 from ordermart.transforms import jobs as transforms
-from tests.helpers import executed_plan
+from ordermart.warehouse.star import load_tables
+from tests.helpers import executed_plan, feed_frames, rows_of, shuffled_rows
+from tests.shops import small_shop
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition skewed.
 AS_IF_LARGE = {
@@ -85,3 +94,55 @@ def test_giant_baskets_are_not_turned_into_pairs(spark):
         assert [row[:3] for row in bought_together(items).collect()] == [("1", "2", 3)]
         degrees = centrality(items, iterations=1).groupBy("neighbours").count()
         assert dict(degrees.collect()) == {59_999: 59_998, 60_000: 2, 2: 1}
+
+
+def test_hundreds_of_large_baskets_make_fewer_links_than_they_have_members(spark):
+    """Each of 200 baskets shares half of its 1,000 items with the next, and every item has a small basket too."""
+    own = "array(id div 500, (id div 500 + 1) % 200, 1000 + id div 2)"
+    members = spark.range(100_000).selectExpr(f"explode({own}) AS basket", "id AS item")
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}), shuffled_rows(spark) as stages:
+        degrees = baskets.neighbour_counts(baskets.shared_baskets(members)).groupBy("neighbours").count()
+        assert degrees.collect() == [(1499, 100_000)]
+        assert baskets.frequent_pairs(members, 3).groupBy("together").count().collect() == [(3, 50_000)]
+    assert max(stages) <= 300_000
+
+
+def test_long_names_with_a_common_start_are_not_paired(spark):
+    """Pairing the names would take 72 million rows."""
+    start = "the very long name of a town, part "
+    names = spark.range(6000).select(F.concat(F.lit(start), F.left(F.sha1(F.col("id").cast("string")), F.lit(12))).alias("name"))
+    texts = names.selectExpr("'AA' AS group", "stack(2, name, 5, name || '?', 1) AS (text, uses)")
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}), shuffled_rows(spark) as stages:
+        matches = commonest_neighbour(texts)
+        assert matches.groupBy(F.expr("text = neighbour || '?'"), "distance").count().collect() == [(True, 1, 6000)]
+    assert max(stages) <= 150 * 12_000
+
+
+def test_item_rows_are_shuffled_once_for_the_top_categories(spark):
+    feeds = feed_frames(spark, small_shop())
+    items = feeds[schemas.ITEMS].withColumn("order_item_id", F.explode(F.sequence(F.lit(1), F.lit(1000)))).where("price > 10")
+    with shuffled_rows(spark) as stages:
+        ranking = feed_categories(items, feeds[schemas.PRODUCTS], feeds[schemas.TRANSLATION], feeds[schemas.SELLERS])
+        assert ranking.collect() == [("livros", 70_000), ("toys", 30_000)]
+    assert [rows for rows in stages if rows > 100] == [4000]
+
+
+def test_copies_of_one_row_shrink_before_any_shuffle(spark, database):
+    feeds = feed_frames(spark, small_shop())
+    for feed in (schemas.ORDERS, schemas.ITEMS):
+        feeds[feed] = feeds[feed].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("copy")
+    with shuffled_rows(spark) as stages:
+        load_tables(feeds, database, *schemas.STAR)
+    assert max(stages) < 100
+
+
+def test_a_small_delivery_shuffles_no_stored_table(spark, source_dirs, database):
+    """The limit for broadcasts is set so that the ids of the delivery fit it and the stored tables don't."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.shuffle.partitions": "4"}
+    with configured(spark, settings):
+        stored = replace_tables(read_feeds(spark, source_dirs["sample"]), database)
+        smallest = min(stored[table].count() for table in (schemas.DIM_SELLER, schemas.DIM_PRODUCT, *schemas.FACT_FEEDS))
+        with shuffled_rows(spark) as stages:
+            appended = append_delivery(feed_frames(spark, small_shop()), database, needs_order=True)
+    assert rows_of(appended[schemas.FACT_REVIEWS].where("review_id = 'r1'").select("order_id")) == [("o1",)]
+    assert max(stages) < smallest / 2
