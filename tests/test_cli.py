@@ -43,6 +43,17 @@ def test_from_csv_files_to_reports(tmp_path):
     }
 
 
+def test_a_loaded_month_is_reloaded_and_questioned_in_sql(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    main(["load", export(shops.small_shop(), tmp_path / "export"), warehouse, "--namespace", "from_cli"])
+    assert spark.table("from_cli.fact_order_items").count() == 4
+
+    corrected = shops.small_shop({schemas.ITEMS: "o2,2,p1,s1,2023-02-06 10:00:00,31.00,0.00"})
+    main(["reload", export(corrected, tmp_path / "corrected"), warehouse, "2023-02"])
+    main(["sql", warehouse, "top_categories", "--output", str(tmp_path / "answer")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("livros", 70), ("toys", 71)]
+
+
 def test_a_strict_load_stops_at_an_invalid_time(tmp_path):
     shop = shops.small_shop({schemas.REVIEWS: "r2,o1,5,,,2023-02-30 10:00:00,2023-03-01 10:00:00"})
     with pytest.raises(SystemExit, match="feed_reviews.review_creation_date time: 1 rows"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ordermart import schemas
 from ordermart.history.customers import CurrentCustomers, in_order_received
+from ordermart.history.jobs import late_arriving_customers
 from ordermart.history.orders import CurrentOrders
 from ordermart.sources.database import Database
 from tests.helpers import frame, in_order, rows_of
@@ -43,10 +44,16 @@ def test_a_placeholder_keeps_its_key_when_the_customer_arrives(spark, database):
 
     arrival = parse(schemas.CUSTOMER_UPDATES, "1,c9,u9,,Cora,CC,2023-03-02 00:00:00,2023-03-02 00:00:00")
     dimension.merge(frame(spark, schemas.CUSTOMER_UPDATES, arrival))
-    assert dimension.placeholders().isEmpty()
+    assert [row[:6] for row in rows_of(dimension.placeholders())] == [(5, "c9", "u9", None, "Cora", "CC")]
     assert rows_of(dimension.read())[-1][:6] == (5, "c9", "u9", None, "Cora", "CC")
 
 
+def test_a_rerun_still_lists_the_placeholders_that_were_completed(spark, source_dirs, database):
+    first, second = (rows_of(late_arriving_customers(spark, source_dirs["odd"], database.location)) for _ in range(2))
+    assert first == second
+    assert {still_unknown for *_, still_unknown, _ in first} == {True, False}
+
+
 def test_status_batches_can_come_in_any_order_and_again(spark):
     updates = SHOP[schemas.ORDER_UPDATES]
     at_once, piecemeal = CurrentOrders(Database(spark)), CurrentOrders(Database(spark))

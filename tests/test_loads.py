@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.analytics.headline import answers_from_feeds, answers_from_warehouse
+from ordermart.analytics.jobs import publish_reports
+from ordermart.analytics.questions import QUESTIONS, ask
 from ordermart.plans.append_load import append_delivery
-from ordermart.plans.full_load import rebuild
+from ordermart.plans.full_load import rebuild, replace_tables
+from ordermart.plans.month_load import reload_month
 from ordermart.plans.resumable_load import FINISHED, LoadJournal, load_resumably
 from ordermart.plans.revenue_ledger import RevenueLedger
 from ordermart.plans.staging import stage_if_clean, stage_lines
 from ordermart.plans.versioned_load import INPUTS, rebuild_versioned
 from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, STAR, quarantine_table, staging_table
+from ordermart.sources import filesystem
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import read_feeds
 from ordermart.transforms.orders import purchases
@@ -25,7 +32,7 @@ from ordermart.warehouse.audit import ConstraintError, require_valid, violations
 from ordermart.warehouse.star import reset_warehouse
 from ordermart.warehouse.totals import monthly_totals, reconciliation, table_changes, table_totals
 from tests.helpers import feed_frames, frame, rows_of
-from tests.shops import small_shop
+from tests.shops import parse, small_shop
 
 TIMES = "2023-04-01 10:00:00,2023-04-01 11:00:00,,,2023-04-09 00:00:00"
 
@@ -38,6 +45,10 @@ def reasons(warehouse: Database, feed: schemas.Table) -> list[tuple]:
     return rows_of(warehouse.read(quarantine_table(feed)).select(feed.key[0], "reason"))
 
 
+def files(warehouse: Database, folders: str = "[!_]*") -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in Path(warehouse.location).glob(f"{folders}/**/*.parquet")}
+
+
 @pytest.fixture(scope="module")
 def feeds(spark):
     return feed_frames(spark, small_shop())
@@ -50,6 +61,12 @@ def loaded(spark, feeds) -> Database:
     return warehouse
 
 
+@pytest.fixture
+def copy(loaded, database) -> Database:
+    shutil.copytree(loaded.location, database.location)
+    return database
+
+
 def test_each_table_receives_its_rows(loaded):
     assert rows_of(table_totals(loaded)) == [
         ("dim_category", 2, 0, None),
@@ -111,6 +128,67 @@ def test_a_rerun_replaces_and_a_refused_load_changes_nothing(spark, feeds, loade
     assert contents(database) == contents(loaded)
 
 
+def test_a_write_that_fails_leaves_the_old_tables(feeds, copy):
+    before = files(copy)
+    unwritable = feeds[ITEMS].withColumn("price", F.when(F.col("price") < 30, F.col("price")).otherwise(F.raise_error("broken")))
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
+        replace_tables(feeds | {ITEMS: unwritable}, copy)
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
+        reload_month(feeds | {ITEMS: unwritable}, copy, 2023, 2)
+    assert before.items() <= files(copy).items()
+    assert files(copy, "fact_*").keys() <= before.keys()
+
+
+def test_a_switch_that_fails_halfway_is_undone(copy, monkeypatch):
+    before, move = files(copy), filesystem.move
+
+    def refuse_payments(spark, source: str, target: str) -> None:
+        if "_drafts" in source and source.endswith("fact_payments"):
+            raise OSError("refused")
+        move(spark, source, target)
+
+    monkeypatch.setattr(filesystem, "move", refuse_payments)
+    with pytest.raises(OSError, match="refused"):
+        copy.replace_all({fact: copy.read(fact).limit(1) for fact in schemas.FACT_FEEDS})
+    assert files(copy) == before
+
+
+def test_reading_a_month_opens_no_other_months_files(copy):
+    for file in files(copy, "fact_orders/year=2023/month=1"):
+        file.write_bytes(b"made unreadable for this test")
+    assert rows_of(copy.read_month(schemas.FACT_ORDERS, 2023, 2).select("order_id")) == [("o2",)]
+
+
+def test_reloading_a_month_touches_no_other_and_keeps_the_keys(spark, loaded, copy):
+    corrected = small_shop({schemas.PRODUCTS: "p0,toys,,,,,,,", ITEMS: "o2,2,p0,s1,2023-02-20 10:00:00,7.00,0.00"})
+    corrected[ITEMS] = [item for item in corrected[ITEMS] if item[:2] not in {("o2", 1), ("o1", 1)}]
+    other_months = files(copy, "fact_*/year=2023/month=[13]")
+    for _ in range(2):
+        reload_month(feed_frames(spark, corrected), copy, 2023, 2)
+    assert files(copy, "fact_*/year=2023/month=[13]") == other_months
+    assert rows_of(copy.read(schemas.FACT_ITEMS).select("order_id", "price")) == [("o1", 10), ("o1", 20), ("o2", 7), ("o6", 50)]
+    assert rows_of(copy.read(schemas.DIM_PRODUCT))[:2] == rows_of(loaded.read(schemas.DIM_PRODUCT))
+    assert reasons(copy, ITEMS) == [("o3", "untranslated_product")]
+    require_valid(spark, copy.read_all(STAR), STAR)
+
+
+def test_a_saved_warehouse_answers_sql_in_a_new_session(spark, loaded):
+    before, reopened = files(loaded), Database(spark.newSession(), loaded.location)
+    assert {name: ask(reopened, "reopened", sql).collect() for name, sql in QUESTIONS.items() if name != "regional_sales"} == {
+        "monthly_revenue": [(2023, 1, 77), (2023, 2, 33)],
+        "top_categories": [("livros", 70), ("toys", 40)],
+        "retention": [(3, 1, pytest.approx(1 / 3))],
+    }
+    regional = [(2023, 1, "AA", "books", 1, 1, 20, 20), (2023, 1, "AA", "toys", 2, 1, 40, 40)]
+    assert rows_of(ask(reopened, "reopened", QUESTIONS["regional_sales"])) == regional
+    assert files(loaded) == before
+
+
+def test_reports_are_published_from_a_saved_warehouse_without_its_feeds(spark, loaded, tmp_path):
+    lines = publish_reports(spark, str(tmp_path / "no feeds"), warehouse_dir=loaded.location)
+    assert ("top_categories.csv", 2, "livros,70.00") in rows_of(lines)
+
+
 def test_setup_replaces_leftover_files_and_registers_the_tables(spark, feeds, database):
     database.save("fact_payments", feeds[PAYMENTS])
     reset_warehouse(database, "shop")
@@ -164,9 +242,28 @@ def test_appending_adds_only_what_is_missing(spark, feeds, loaded, database):
         ("fact_payments", 1, 6, None, 0),
     ]
     assert reasons(database, PAYMENTS) == [("o7", "repeated_key")] * 2
+    assert reasons(database, ORDERS) == []
     require_valid(spark, database.read_all(STAR), STAR)
 
 
+@pytest.mark.parametrize(
+    "deliveries",
+    [[[CUSTOMERS, REVIEWS]], [[CUSTOMERS], [REVIEWS]], [[REVIEWS], [REVIEWS], [CUSTOMERS]]],
+    ids=["together", "customer first", "reviews first"],
+)
+def test_a_late_customer_and_a_conflicting_review_leave_no_row_unexplained(spark, copy, deliveries):
+    answered = "2023-04-01 10:00:00,2023-04-02 10:00:00"
+    later = {CUSTOMERS: "c9,u9,,,", REVIEWS: f"r1,o1,5,,only the text differs,2023-01-31 10:00:00,2023-02-01 10:00:00\nr6,o6,4,,,{answered}"}
+    for delivery in deliveries:
+        append_delivery({feed: frame(spark, feed, parse(feed, later[feed])) for feed in delivery}, copy)
+
+    assert reasons(copy, ORDERS) == []
+    assert reasons(copy, REVIEWS) == [("r1", "repeated_key")]
+    assert rows_of(copy.read(schemas.FACT_REVIEWS).select("review_id", "order_id")) == [("r1", "o1"), ("r6", "o6")]
+    gaps = reconciliation(feed_frames(spark, small_shop(later)), copy)
+    assert gaps.where("unexplained_rows <> 0 OR unexplained_amount <> 0").isEmpty()
+
+
 def test_a_partial_first_delivery_leaves_a_complete_warehouse(feeds, database):
     append_delivery({CUSTOMERS: feeds[CUSTOMERS], ORDERS: feeds[ORDERS].limit(0)}, database)
     assert {table: len(rows) for table, rows in contents(database).items() if rows} == {schemas.DIM_CUSTOMER: 4}
@@ -223,6 +320,8 @@ def test_versioned_facts_point_to_the_version_at_purchase(spark, database):
                 1,o3,c2,delivered,2023-02-07 08:00:00,2023-02-07 08:00:00
                 2,o7,c4,invoiced,2023-04-02 08:00:00,2023-04-02 08:00:00
                 3,o1,c1,invoiced,2023-01-02 10:00:00,2023-03-01 00:00:00
+                4,o8,c1,processing,2025-01-02 10:00:00,2025-01-02 10:00:00
+                5,o8,c1,invoiced,2025-01-03 10:00:00,2025-01-03 10:00:00
             """,
         }
     )
@@ -243,6 +342,8 @@ def test_versioned_facts_point_to_the_version_at_purchase(spark, database):
     states = [("o1", "CC"), ("o1", "CC"), ("o2", "AA"), ("o3", "CC"), ("o6", "AA")]
     assert rows_of(items.select("order_id", "state")) == states
     assert reasons(database, ORDERS) == [("o6", "unknown_customer")]
+    only_logged = ("o8", "c1", "invoiced", "2025-01-02 10:00:00", "2025-01-03 10:00:00", None, None, None)
+    assert rows_of(star[schemas.HELD_ORDERS]) == [only_logged]
 
     answers = answers_from_warehouse(database.read_all(STAR))
     assert answers.categories.collect() == [("livros", 70), ("toys", 40), ("uncategorised", 40)]

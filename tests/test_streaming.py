@@ -135,6 +135,18 @@ def test_rows_wait_in_the_live_warehouse_until_their_parents_land(spark, tmp_pat
     assert LiveWarehouse(database).bad_lines.all_rows().count() == 10
 
 
+def test_a_first_line_never_loads_and_bad_lines_keep_their_place(spark, tmp_path, database):
+    folder = tmp_path / "landing" / schemas.CUSTOMERS.name
+    folder.mkdir(parents=True)
+    # Made up for this test: a quoted header, a renamed one after a byte order mark, and a damaged line.
+    (folder / "a.csv").write_bytes(b'"customer_id","customer_unique_id","zip","city","state"\r\nc1,u1,,,\r\nc2,u2\r\n')
+    (folder / "b.csv").write_bytes(b"\xef\xbb\xbfaccount,person,zip,town,region\nc3,u3,,,AA\n")
+    live = LiveWarehouse(database)
+    wait_for(live.start(stream_landing_folder(spark, str(folder.parent))))
+    assert rows_of(database.read(schemas.DIM_CUSTOMER).select("customer_id", "state")) == [("c1", None), ("c3", "AA")]
+    assert rows_of(live.bad_lines.all_rows().select("file_name", "line_no", "reason")) == [("a.csv", 3, "malformed")]
+
+
 def test_the_live_warehouse_equals_a_rebuild_apart_from_rows_that_wait_for_an_order(spark, source_dirs, database):
     sample = source_dirs["sample"]
     jobs.stream_warehouse_load(spark, sample, database.location)
@@ -145,7 +157,7 @@ def test_the_live_warehouse_equals_a_rebuild_apart_from_rows_that_wait_for_an_or
     for fact, feed in schemas.FACT_FEEDS.items():
         keys = database.read(fact).select(*fact.key)
         if fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
-            held = LiveWarehouse(database).held[feed].last_batch()
+            held = LiveWarehouse(database).held(feed)
             keys = keys.union(held.where("reason = 'unknown_order'").select(*feed.key))
         assert rows_of(keys) == rows_of(rebuilt[fact].select(*fact.key))
     assert rows_of(database.read(schemas.DIM_DATE)) == rows_of(rebuilt[schemas.DIM_DATE])
