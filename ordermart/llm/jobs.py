@@ -64,7 +64,8 @@ def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     vocabulary = language.Vocabulary.from_tiktoken(tokenizer_file(LANGUAGE_VOCABULARY))
     model = language.train_language_model(docs.where(~held_out), vocabulary)
-    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiar")
 
 
 def pseudonymized_texts(spark: SparkSession, source_dir: str) -> DataFrame:

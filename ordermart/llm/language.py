@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.expressions import record
 from ordermart.llm.tasks import Words, offsets, per_worker, slice_bounds, text_slices
 from ordermart.sources.scratch import materialize, temporary_results
 
@@ -28,6 +29,8 @@ UNDETERMINED = "und"
 # Each distinct word of a slice is scored once, so slices are large; the sweep takes those words in smaller lots.
 _SLICE_BYTES = 6 << 20
 _SWEEP_CELLS = 1 << 19
+_WORD_LENGTH = 100
+_PRESUMED_FAMILIAR_BYTES = 64
 _SEPARATORS = (string.punctuation + string.digits).encode() + bytes(range(32))
 _BLANK_OUT = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -111,25 +114,33 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole text, ``lang_pred``, and its posterior probability, ``score``.
 
-    Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all
+    Even gibberish has a likeliest language. ``familiar`` tells it apart: it is the share of the text in words that
+    this language finds likelier than an untrained model does. A short text gets the benefit of the doubt.
+
+    Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and zeros, as do all
     texts if the model knows no language. Each row is judged on its text alone; other columns pass through, except
-    that those with the two new names are replaced.
+    that those with the three new names are replaced.
     """
     guess = _best_language(docs.sparkSession, model)
-    return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
+    return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"], "familiar": guess["familiar"]})
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    min_familiar: float = 0.3,
+    wanted: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The documents in one of the ``wanted`` languages, by default any learned one, with at least that score.
+    """The documents in one of the ``wanted`` languages, by default any learned one, that reach both minimums.
 
     A model without languages can reject only the texts that have no letter.
     """
     if not model.languages:
         return docs.where(_has_letter())
     guess = _best_language(docs.sparkSession, model)
-    return docs.where(guess["language"].isin(*(wanted or model.languages)) & (guess["score"] >= min_score))
+    is_clear = (guess["score"] >= min_score) & (guess["familiar"] >= min_familiar)
+    return docs.where(guess["language"].isin(*(wanted or model.languages)) & is_clear)
 
 
 def log_likelihoods(words: pa.Array, vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
@@ -197,11 +208,13 @@ def _spelled(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of the texts and, for each occurrence, the number of its word and of its text.
 
     ASCII digits and punctuation separate words. A word is in lower case and starts with a space, as pieces do.
+    Writing without spaces is read as consecutive words of ``_WORD_LENGTH``, which the sweep can take side by side.
     """
     texts = texts.fill_null("").take(np.arange(len(texts)))
     _, bounds, content = texts.buffers()
     blanked = pa.py_buffer(content.to_pybytes().translate(_BLANK_OUT))
-    words = Words(pa.Array.from_buffers(texts.type, len(texts), [None, bounds, blanked]))
+    texts = pa.Array.from_buffers(texts.type, len(texts), [None, bounds, blanked])
+    words = Words(pc.replace_substring_regex(texts, f"[^ ]{{{_WORD_LENGTH}}}", r"\0 "))
     coded = pc.ascii_lower(words.values).dictionary_encode()
     spellings = pc.binary_join_element_wise("", pc.utf8_lower(coded.dictionary), " ")
     return spellings, coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), words.counts)
@@ -241,24 +254,28 @@ def _has_letter() -> Column:
 
 
 def _best_language(spark: SparkSession, model: LanguageModel) -> Column:
-    unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+    unknown = record(language=F.lit(UNDETERMINED), score=F.lit(0.0), familiar=F.lit(0.0))
     if not model.languages:
         return unknown
     shared = per_worker(spark, lambda: model)
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, familiar double")
     def best(texts: pa.Array) -> pa.Array:
-        posteriors = np.hstack([_posteriors(texts[rows], shared()) for rows in slice_bounds(texts, _SLICE_BYTES)])
-        languages = pa.array(shared().languages).take(posteriors.argmax(axis=0))
-        return pa.StructArray.from_arrays([languages, pa.array(posteriors.max(axis=0).round(6))], ["language", "score"])
+        return pa.concat_arrays([_guesses(texts[rows], shared()) for rows in slice_bounds(texts, _SLICE_BYTES)])
 
     return F.when(_has_letter(), best("text")).otherwise(unknown)
 
 
-def _posteriors(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+def _guesses(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     spellings, codes, rows = _spelled(texts)
-    by_word = log_likelihoods(spellings, model.vocabulary, model.probabilities)
-    evidence = np.stack([np.bincount(rows, scores[codes], len(texts)) for scores in by_word])
+    untrained = model.vocabulary.is_piece / model.vocabulary.is_piece.sum()
+    by_word = log_likelihoods(spellings, model.vocabulary, np.vstack([model.probabilities, untrained]))
+    evidence = np.stack([np.bincount(rows, scores[codes], len(texts)) for scores in by_word[:-1]])
     evidence = evidence + np.log(model.priors)[:, None]
-    weights = np.exp(evidence - evidence.max(axis=0))
-    return weights / weights.sum(axis=0)
+    best, score = evidence.argmax(axis=0), 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+
+    sizes, is_strange = pc.binary_length(spellings).to_numpy()[codes], (by_word <= by_word[-1])[best[rows], codes]
+    strange, whole = (np.bincount(rows, weights, len(texts)) for weights in (sizes * is_strange, sizes))
+    familiar = 1 - strange / (whole + _PRESUMED_FAMILIAR_BYTES)
+    fields = {"language": pa.array(model.languages).take(best), "score": score.round(6), "familiar": familiar.round(6)}
+    return pa.record_batch(fields).to_struct_array()

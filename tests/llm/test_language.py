@@ -84,6 +84,19 @@ def test_the_whole_text_decides(spark, model):
     assert [row.doc_id for row in language.keep_identified(documents(spark, rows), model, wanted=["ru"]).collect()] == [2]
 
 
+def test_a_long_text_without_spaces_is_read_to_its_end(spark, model):
+    unbroken = "theoldtown" * 1000 + "diealtestadt" * 200_000
+    assert language.identify_languages(documents(spark, [(1, unbroken)]), model).first().lang_pred == "de"
+
+
+def test_texts_in_no_learned_language_are_rejected(spark, vocabulary):
+    labelled = [(lang, f"{sentence} " * 20_000) for lang, sentence in SENTENCES.items()]
+    model = language.train_language_model(spark.createDataFrame(labelled, "lang string, text string"), vocabulary)
+    texts = ["the old town, or 旧市街", "天気が良いので 旧市街を 歩きます", "ο καιρός είναι καλός", "qzx vkj jjq xwv"]
+    docs = documents(spark, [*enumerate(f"{text} " * 20 for text in texts), (9, "Zyx")])
+    assert sorted(row.doc_id for row in language.keep_identified(docs, model).collect()) == [0, 9]
+
+
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
     rows = [*ODD_ROWS, (9, "12 € 😀 ...")]
     found = language.identify_languages(documents(spark, rows), model).collect()
