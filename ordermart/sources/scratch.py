@@ -28,7 +28,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{(root or _folder_of_this_process()).rstrip('/')}/ordermart-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and return them read back from shared storage.
 
     This cuts the lineage in a way that survives lost executors. Being Parquet, the copy also lets
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     _cleanup.get(ExitStack()).callback(_remove, spark, location)
     return spark.read.schema(rows.schema).parquet(location)
 

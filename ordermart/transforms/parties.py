@@ -34,8 +34,9 @@ def seller_states(sellers: DataFrame) -> DataFrame:
 def scores_per_order(reviews: DataFrame) -> DataFrame:
     """Per order, over its distinct reviews scored 1 to 5: ``review_count``, ``score_sum``, ``low_count``."""
     texts = ("review_comment_title", "review_comment_message")
-    # Texts only tell apart rows that agree in all else, so their hashes are shuffled in their place.
-    scored = reviews.where(F.col("review_score").between(1, 5)).withColumns({name: F.xxhash64(name) for name in texts})
+    # Texts only tell apart rows that agree in all else, so their SHA-256 digests are shuffled in their place.
+    digests = {name: F.unhex(F.sha2(name, 256)) for name in texts}
+    scored = reviews.where(F.col("review_score").between(1, 5)).withColumns(digests)
     per_order = scored.distinct().groupBy("order_id")
     return per_order.agg(
         F.count("*").alias("review_count"),
