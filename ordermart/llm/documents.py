@@ -43,7 +43,7 @@ def document_key() -> Column:
 
 
 def match_documents(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` that are (``left_semi``) or aren't (``left_anti``) in the ``document`` column of ``keyed``."""
+    """The rows that are (``left_semi``) or aren't (``left_anti``) in the ``document`` column of ``keyed``."""
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     return packed.join(keyed.select("document"), "document", how).select("row.*")
 

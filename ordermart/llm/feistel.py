@@ -38,8 +38,8 @@ class Feistel:
                 return (at + number) % 2 == 1
 
             def shifted(digit: Column, at: Column, secret: Column) -> Column:
-                shift = F.pmod(F.xxhash64(secret, at), sizes[at])
-                return F.when(rests(at), digit).otherwise(F.pmod(digit + self._direction * shift, sizes[at]).cast("int"))
+                shift = self._direction * F.pmod(F.xxhash64(secret, at), sizes[at])
+                return F.when(rests(at), digit).otherwise(F.pmod(digit + shift, sizes[at]).cast("int"))
 
             resting = F.filter(state, lambda _, at: rests(at)).cast("array<string>")
             message = F.concat_ws("|", F.lit(self._key), F.lit(tweak), number, F.size(state), resting)

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, language, licenses, line_rules, packing, postings, pseudonyms
-from ordermart.llm import secret_scan, sharding, simhash, substrings
+from ordermart.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_rules,
+    packing,
+    postings,
+    pseudonyms,
+    secret_scan,
+    sharding,
+    simhash,
+    substrings,
+)
 from ordermart.llm.documents import ids_and_texts, read_benchmark, read_documents, text_or_empty, tokenizer_file
 from ordermart.llm.expressions import sorted_list
 from ordermart.llm.license_rules import PLAIN_NAMES
@@ -125,4 +136,5 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

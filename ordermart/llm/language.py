@@ -154,7 +154,9 @@ def log_likelihoods(words: pa.Array, vocabulary: Vocabulary, probabilities: np.n
     return totals
 
 
-def expected_counts(words: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
+def expected_counts(
+    words: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, probabilities: np.ndarray
+) -> np.ndarray:
     """How often one language is expected to use each piece in spelling the words, each ``counts`` times."""
     uses = np.zeros(len(probabilities))
     for lot in _lots(words, 1):

@@ -384,7 +384,10 @@ RESTRICTED = (
     *_gated("reservados", ("all-rights-reserved", NOTICE, "todos (?:los derechos|os direitos) reservados")),
     *_gated("riservati", ("all-rights-reserved", NOTICE, "tutti i diritti (?:sono )?riservati")),
     *_gated("confidential", ("proprietary", NOTICE, "proprietary and confidential|confidential and proprietary")),
-    *_gated("prohibited", ("proprietary", NOTICE, r"unauthori[sz]ed (?:copying|reproduction)(?: \w+){0,12} prohibited")),
+    *_gated(
+        "prohibited",
+        ("proprietary", NOTICE, r"unauthori[sz]ed (?:copying|reproduction)(?: \w+){0,12} prohibited"),
+    ),
     *_gated("reproduced", ("proprietary", NOTICE, r"no part of this \w+ may be reproduced")),
     *_gated(
         "commercial noncommercial",

@@ -37,7 +37,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         def detect(present: Column) -> Column:
             gated = F.filter(_rule_table(rules), lambda rule: F.arrays_overlap(rule["keywords"], present))
             found = let(_numbered(words), lambda text: F.flatten(F.transform(gated, lambda rule: _apply(rule, text))))
-            return F.when(F.size(present) > 0, let(F.sort_array(found), _resolve)).otherwise(F.array().cast(_DETECTIONS))
+            resolved = let(F.sort_array(found), _resolve)
+            return F.when(F.size(present) > 0, resolved).otherwise(F.array().cast(_DETECTIONS))
 
         def summarize(detections: Column) -> Column:
             standing = F.filter(detections, lambda detection: ~detection["suppressed"])
@@ -55,7 +56,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def _numbered(words: Column) -> Column:
     """The words as `` first:0 second:1 ...``, so that a match spells out where it lies."""
-    return F.array_join(F.transform(words, lambda word, at: F.concat(F.lit(" "), word, F.lit(":"), at.cast("string"))), "")
+    numbered = F.transform(words, lambda word, at: F.concat(F.lit(" "), word, F.lit(":"), at.cast("string")))
+    return F.array_join(numbered, "")
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:

@@ -105,8 +105,8 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     """Packed sequences as one row per piece, with the ``tokens`` found at its place and their CRC-32."""
     first_byte, size = (F.col(name).cast("int") * TOKEN_TYPE.itemsize for name in ("offset", "length"))
     pieces = sequences.select("*", F.inline("pieces")).withColumn("tokens", F.substring("tokens", first_byte + 1, size))
-    place = ["sequence_id", "offset", "tier", "step_id"]
-    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", *place, "tokens")
+    source = ["doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*source, "sequence_id", "offset", "tier", "step_id", "tokens")
 
 
 def plan_steps(sizes: Sequence[int], tiers: Sequence[int], step_tokens: int) -> Iterator[Step]:

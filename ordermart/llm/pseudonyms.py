@@ -132,7 +132,8 @@ def _email(value: Column, cipher: Feistel) -> Column:
         radices = F.transform(signs, lambda old: F.length(old["alphabet"]))
         return F.array_join(F.zip_with(signs, cipher.permute(ranks, radices, F.lower(domain)), respell), "")
 
-    return F.concat(let(F.transform(matches(F.substring_index(value, "@", 1), "."), describe), rename), F.lit("@"), domain)
+    mailbox = F.transform(matches(F.substring_index(value, "@", 1), "."), describe)
+    return F.concat(let(mailbox, rename), F.lit("@"), domain)
 
 
 def _number(shape: str) -> str:
@@ -185,8 +186,11 @@ def _rewrite_texts(docs: DataFrame, cipher: Feistel) -> DataFrame:
         place = record(kind=part["outcome"]["kind"], start=end - F.length(part["old"]), end=end)
         return F.when(part["outcome"]["new"].isNotNull(), place)
 
+    def write(part: Column) -> Column:
+        return F.concat(part["gap"], F.coalesce(part["outcome"]["new"], part["old"]))
+
     def assemble(parts: Column) -> Column:
-        written = F.transform(parts, lambda part: F.concat(part["gap"], F.coalesce(part["outcome"]["new"], part["old"])))
+        written = F.transform(parts, write)
         lengths = F.transform(written, lambda part: F.length(part).cast("long"))
         spans = F.zip_with(parts, running(lengths, lambda before, own: before + own), span)
         return record(text=F.array_join(written, ""), personal_data=F.array_compact(spans))
@@ -225,5 +229,5 @@ def _luhn_sum(digits: Column) -> Column:
 
 def _modulo_97(text: Column) -> Column:
     """The remainder of the number that results when A to Z are written as 10 to 35."""
-    values = F.transform(matches(text, r"[A-Z\d]"), lambda sign: F.conv(sign, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97)
+    numbers = F.transform(matches(text, r"[A-Z\d]"), lambda sign: F.conv(sign, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)

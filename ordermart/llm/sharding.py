@@ -38,8 +38,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if not 1 <= shards <= MATRIX_CELLS:
         raise ValueError(f"The number of shards must be from 1 to {MATRIX_CELLS}.")
-    packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
-    permuted = packed.coalesce(MATRIX_CELLS // shards).sortWithinPartitions(_draw(seed, F.monotonically_increasing_id()))
+    packed = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_CELLS // shards)
+    permuted = packed.sortWithinPartitions(_draw(seed, F.monotonically_increasing_id()))
     # All later steps follow from the stored tags, so a retried task can't see a different permutation.
     tagged = materialize(permuted.withColumn("tag", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("partition", F.shiftright("tag", _POSITION_BITS))
@@ -105,10 +105,11 @@ def _as_table(rows: DataFrame, partitions: Sequence[int], matrix: np.ndarray) ->
 
 def _first_above(ascending: Column, value: Column, size: int) -> Column:
     """The index of the first element above ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(ascending, at + stride - 1) <= value, at + stride).otherwise(at)
-    )
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, at + stride - 1) <= value, at + stride).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
 
 
 def _permute_shards(routed: DataFrame, segments: int, seed: int) -> DataFrame:

@@ -30,6 +30,8 @@ from ordermart.llm.tasks import Words, offsets, text_slices
 
 WINDOW = 13
 
+_LANDMARK_ROWS = "symbol long, doc_id long, revision int, stretch long"
+_SUSPECT_ROWS = "high long, low long, doc_id long"
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
 # A stretch of window starts is one number: its first start, above this many bits for how many there are.
 _COUNT_BITS = 24
@@ -48,11 +50,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     docs = ids_and_texts(docs).withColumn("revision", F.hash("text"))
     has_id = F.isnotnull("doc_id")
 
-    marks = _map_slices(docs.where(has_id), _landmark_rows, window, "symbol long, doc_id long, revision int, stretch long")
+    marks = _map_slices(docs.where(has_id), _landmark_rows, window, _LANDMARK_ROWS)
     own_stretches = F.when(F.col("revision") == F.col("cleared_revision"), F.col("cleared")).alias("cleared")
     screened = docs.join(settle(_cleared(marks)), "doc_id", "left").select("doc_id", "text", own_stretches)
 
-    suspects = _map_slices(screened.where(has_id), _suspect_rows, window, "high long, low long, doc_id long")
+    suspects = _map_slices(screened.where(has_id), _suspect_rows, window, _SUSPECT_ROWS)
     owners = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
     owned = settle(owners.groupBy("doc_id").agg(F.collect_list("high").alias("owned")))
 
@@ -68,7 +70,9 @@ def _cleared(marks: DataFrame) -> DataFrame:
     return unique.groupBy("doc_id").agg(revision.alias("cleared_revision"), F.collect_list("stretch").alias("cleared"))
 
 
-def _map_slices(docs: DataFrame, work: Callable[[pa.RecordBatch, Words, int], dict], window: int, schema: str) -> DataFrame:
+def _map_slices(
+    docs: DataFrame, work: Callable[[pa.RecordBatch, Words, int], dict], window: int, schema: str
+) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield pa.record_batch(work(batch, Words(batch["text"]), window))
@@ -105,11 +109,11 @@ def _cut(batch: pa.RecordBatch, words: Words, window: int) -> dict:
     removed = _within(starts[repeated], window, len(words.values))
     losses = np.diff(offsets(removed)[words.bounds])
 
-    changed = np.flatnonzero(losses)
-    remains = [
-        "".join(itertools.compress(_WORD_AND_GAP.findall(text), (~removed[first:end]).tolist()))
-        for text, first, end in zip(batch["text"].take(changed).tolist(), words.bounds[changed], words.bounds[changed + 1])
-    ]
+    def remainder(row: int) -> str:
+        stays = ~removed[words.bounds[row] : words.bounds[row + 1]]
+        return "".join(itertools.compress(_WORD_AND_GAP.findall(batch["text"][row].as_py()), stays.tolist()))
+
+    remains = list(map(remainder, np.flatnonzero(losses)))
     texts = pc.replace_with_mask(batch["text"], pa.array(losses > 0), pa.array(remains, batch["text"].type))
     return {"doc_id": batch["doc_id"], "n_words": words.counts, "n_removed": losses, "text": texts}
 

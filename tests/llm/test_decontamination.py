@@ -39,8 +39,8 @@ def test_dense_overlaps_and_odd_rows_equal_brute_force(spark):
     rng = random.Random(1)
     rows = [*ODD_ROWS, *((doc_id, prose(rng, rng.randrange(200), 2)) for doc_id in range(20, 60))]
     items = [(item_id, prose(rng, rng.randrange(6, 14), 2)) for item_id in range(5, 15)]
-    items += [(1, None), (2, "?!"), (3, "WORD"), (3, "Id, at"), (None, "the same-row"), (4, "İstanbul"), (4, "İstanbul")]
-    items += [(30, "istanbul"), (31, "one id"), (32, "w0 " * 12), (33, "w3x3 w4x4 w5x5")]
+    items += [(1, None), (2, "?!"), (3, "WORD"), (3, "Id, at"), (None, "the same-row"), (4, "İstanbul")]
+    items += [(4, "İstanbul"), (30, "istanbul"), (31, "one id"), (32, "w0 " * 12), (33, "w3x3 w4x4 w5x5")]
     found = contamination(build_index(documents(spark, rows)), benchmark(spark, items)).collect()
     assert unordered(found) == unordered(brute_force(rows, items))
 
@@ -51,7 +51,9 @@ def test_empty_tables(spark):
     assert unordered(found) == [(1, 2, [], [])]
 
 
-@pytest.mark.parametrize(("slop", "broadcast_bytes", "expected"), [(0, 0, {1}), (1, 1 << 20, {1, 2, 3}), (3, 0, {1, 2, 3, 4})])
+@pytest.mark.parametrize(
+    ("slop", "broadcast_bytes", "expected"), [(0, 0, {1}), (1, 1 << 20, {1, 2, 3}), (3, 0, {1, 2, 3, 4})]
+)
 def test_a_stored_index_answers_proximity_searches(spark, tmp_path, slop, broadcast_bytes, expected):
     texts = ["so red fox ran", "red old fox ran", "red ran fox", "red x x x fox ran", "red fox", "fox ran fox ran"]
     build_index(documents(spark, list(enumerate(texts, 1))), str(tmp_path / "index"))

@@ -52,7 +52,8 @@ def test_the_forward_algorithm_sums_all_segmentations(toy):
     vocabulary, probabilities = toy
     for scores, row in zip(language.log_likelihoods(pa.array(WORDS), vocabulary, probabilities), probabilities):
         chances = dict(zip(vocabulary.prefixes, row))
-        sums = [sum(math.prod(map(chances.get, way)) for way in segmentations(word.encode(), chances)) for word in WORDS]
+        spellings = [segmentations(word.encode(), chances) for word in WORDS]
+        sums = [sum(math.prod(map(chances.get, way)) for way in ways) for ways in spellings]
         assert scores == pytest.approx(np.log(sums))
 
 
@@ -81,7 +82,8 @@ def test_the_whole_text_decides(spark, model):
     assert model.languages == ["de", "en", "ru"]
     found = language.identify_languages(documents(spark, rows), model).select("doc_id", "lang_pred").collect()
     assert dict(found) == {1: "en", 2: "ru", 3: "de"}
-    assert [row.doc_id for row in language.keep_identified(documents(spark, rows), model, wanted=["ru"]).collect()] == [2]
+    russian = language.keep_identified(documents(spark, rows), model, wanted=["ru"])
+    assert [row.doc_id for row in russian.collect()] == [2]
 
 
 def test_a_long_text_without_spaces_is_read_to_its_end(spark, model):

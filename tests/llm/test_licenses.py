@@ -20,7 +20,11 @@ NOTICES = {
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0-or-later"],
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
     "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"],
-    "Dual: MIT license or the 3-clause BSD license. All rights reserved.": ["all-rights-reserved", "bsd-3-clause", "mit"],
+    "Dual: MIT license or the 3-clause BSD license. All rights reserved.": [
+        "all-rights-reserved",
+        "bsd-3-clause",
+        "mit",
+    ],
     "Er kam mit dem Zug. Submit license plates; the apache helicopter; a summit licensed to kill.": [],
 }
 
@@ -29,7 +33,13 @@ def examples_of(rule: Rule) -> set[str]:
     found = set()
     pattern = rule.pattern.replace(r"\w+", "word")
 
-    @settings(max_examples=6, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=6,
+        database=None,
+        derandomize=True,
+        phases=[Phase.generate],
+        suppress_health_check=list(HealthCheck),
+    )
     @given(st.from_regex(pattern, fullmatch=True))
     def collect(example: str) -> None:
         found.add(example)
@@ -94,7 +104,8 @@ def test_the_report_counts_every_plain_name(spark, data_dir):
     report = {row.doc_id: row for row in jobs.license_report(spark, f"{data_dir}/sf0.01").collect()}
     for doc_id, text in sample_rows(data_dir):
         words = terms(text)
-        places = [(at, names[name]) for at in range(len(words)) for n in (2, 3) if (name := " ".join(words[at : at + n])) in names]
+        phrases = [(at, " ".join(words[at : at + n])) for at in range(len(words)) for n in (2, 3)]
+        places = [(at, names[phrase]) for at, phrase in phrases if phrase in names]
         starts, labels = {at for at, _ in places}, sorted({label for _, label in places})
         expected = (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(labels))
         assert report[doc_id][1:6] == expected

@@ -14,7 +14,9 @@ from ordermart.llm import jobs
 from ordermart.llm.documents import read_documents, settle, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, unordered
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "row": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "row": pa.string(), "n_chars": pa.int64()}
+)
 QUESTION = "Which river runs through the old town and under how many of its bridges?"
 
 
@@ -26,13 +28,14 @@ def write_tables(folder, rows) -> str:
 
 
 def story(seed: int) -> str:
-    return " ".join(random.Random(seed).choices("the a cat dog bird sees hears finds near under tree house".split(), k=300))
+    vocabulary = "the a cat dog bird sees hears finds near under tree house".split()
+    return " ".join(random.Random(seed).choices(vocabulary, k=300))
 
 
 def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
     # The password is made up for the test.
-    planted = [(20, story(1)), (21, story(1).upper()), (22, f"{story(2)} {QUESTION}"), (23, f"{story(3)} password=hunter22")]
-    source_dir = write_tables(tmp_path, [*ODD_ROWS, *planted])
+    planted = [story(1), story(1).upper(), f"{story(2)} {QUESTION}", f"{story(3)} password=hunter22"]
+    source_dir = write_tables(tmp_path, [*ODD_ROWS, *enumerate(planted, 20)])
     survivors = [4, 5, 6, 7, 8, 8, None, -(2**62), 20, 23]
     docs = read_documents(spark, source_dir)
     for (_, stage), others in zip(corpus_pipeline.STAGES, [[7, 21, 22], [22], [], []]):

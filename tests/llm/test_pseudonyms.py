@@ -31,7 +31,10 @@ VALID = {
     "02/29/2024": "date",
     "Renée.Doe42@mail.example.com": "email",
 }
-INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 1.2.3.4.5 01.2.3.4 2023-02-29 1850-01-01 v1.2 a@b 42"
+INVALID = (
+    "4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 1.2.3.4.5 01.2.3.4 "
+    "2023-02-29 1850-01-01 v1.2 a@b 42"
+)
 
 
 def digits(value: str) -> str:
@@ -39,7 +42,8 @@ def digits(value: str) -> str:
 
 
 def shape(value: str) -> str:
-    return "".join("9" if sign.isdigit() else "A" if sign.isupper() else "a" if sign.isalpha() else sign for sign in value)
+    letters_hidden = "".join("A" if sign.isupper() else "a" if sign.isalpha() else sign for sign in value)
+    return re.sub(r"\d", "9", letters_hidden)
 
 
 def passes_luhn(number: str) -> bool:
@@ -59,7 +63,7 @@ def replaced(spark) -> dict[str, str]:
 
 
 def test_the_network_is_a_permutation_that_depends_on_key_and_tweak(spark):
-    number, radices = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70)), F.lit([7, 10, 3])
+    number, radices = F.expr("array(id % 7, id div 7 % 10, id div 70)"), F.lit([7, 10, 3])
     choices = [(KEY, "one"), (KEY, "two"), ("other key", "one")]
     permuted = [Feistel(key).permute(number, radices, tweak) for key, tweak in choices]
     columns = [list(map(tuple, column)) for column in zip(*spark.range(210).select(number, *permuted).collect())]

@@ -14,14 +14,15 @@ from tests.llm.corpora import ODD_ROWS, documents, sample_rows, unordered
 
 
 def assert_exact_shards(rows, shards: int) -> None:
-    assert sorted((row.shard, row.slot) for row in rows) == sorted((at % shards, at // shards) for at in range(len(rows)))
+    assert sorted((row.slot, row.shard) for row in rows) == [divmod(at, shards) for at in range(len(rows))]
 
 
 def test_draws_follow_the_hypergeometric_law():
     random = np.random.default_rng(1)
     seen = Counter(hypergeometric(7, 5, 8, random) for _ in range(8000))
     for good in range(9):
-        assert seen[good] / 8000 == pytest.approx(math.comb(7, good) * math.comb(5, 8 - good) / math.comb(12, 8), abs=0.02)
+        chance = math.comb(7, good) * math.comb(5, 8 - good) / math.comb(12, 8)
+        assert seen[good] / 8000 == pytest.approx(chance, abs=0.02)
 
 
 def test_draws_from_billions_have_the_right_mean_and_spread():

@@ -37,7 +37,8 @@ def brute_force(rows, window: int) -> list[tuple]:
 def test_a_passage_has_the_same_landmarks_whatever_surrounds_it(before, passage, after, min_words):
     def inside(text: list[int], start: int) -> set[tuple]:
         marks = zip(*(column.tolist() for column in landmarks(np.array(text, np.uint64), min_words, 13)))
-        return {(name, first - start, end - start) for name, first, end in marks if start <= first < end <= start + len(passage)}
+        shifted = [(name, first - start, end - start) for name, first, end in marks]
+        return {(name, first, end) for name, first, end in shifted if 0 <= first < end <= len(passage)}
 
     assert inside(before + passage + after, len(before)) == inside(passage, 0)
 
