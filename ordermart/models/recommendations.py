@@ -55,7 +55,8 @@ def recommend(history: DataFrame, k: int = 10, reach: int = 8, min_confidence: f
     spread = bought.repartition(shuffle_partitions(history.sparkSession), "customer", F.floor(F.col("turn") / 1024))
     suggested = lookup(spread, materialize(_rules(bought, catalogue, reach, min_confidence)), "rank")
     # Whoever owns n products lacks at least k of the n + k most popular, and only a rule can lift another above those.
-    popular = lookup(repeat_rows(customers.withColumn("depth", F.col("products") + k), "depth", "rank"), catalogue, "rank")
+    depths = customers.select("customer", (F.col("products") + k).alias("depth"))
+    popular = lookup(repeat_rows(depths, "depth", "rank"), catalogue, "rank")
     candidates = (
         suggested.select("customer", F.col("target").alias("rank"), "share", "strength")
         .unionByName(popular.select("customer", "rank", "share"), allowMissingColumns=True)

@@ -48,7 +48,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_rows: int = TILE_R
     def side(this: str, other: str) -> DataFrame:
         ends = links.withColumns({"meeting": F.struct("class_a", "class_b"), "class": F.col(f"class_{this}")})
         tiles = _tiles("item", f"class_size_{this}", f"class_size_{other}", tile_rows)
-        return lookup(classes, ends, "class").select("meeting", "together", F.struct("item", "baskets").alias("end"), *tiles)
+        end = F.struct("item", "baskets").alias("end")
+        return lookup(classes, ends, "class").select("meeting", "together", end, *tiles)
 
     pairs = _meet(side("a", "b"), side("b", "a")).where("end_a <> end_b")
     ordered = pairs.groupBy(F.least("end_a", "end_b").alias("a"), F.greatest("end_a", "end_b").alias("b"))

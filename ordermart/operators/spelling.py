@@ -28,7 +28,7 @@ def commonest_neighbour(texts: DataFrame, max_distance: int = 2) -> DataFrame:
     if max_distance < 1:
         raise ValueError("max_distance must be at least 1.")
     # A pattern is the literal ``pieces`` before each wildcard, and the ``rest`` after the last.
-    levels = [texts.select("group", "text", "uses", F.array().cast("array<string>").alias("pieces"), F.col("text").alias("rest"))]
+    levels = [texts.selectExpr("group", "text", "uses", "CAST(array() AS array<string>) AS pieces", "text AS rest")]
     for _ in range(max_distance):
         levels.append(materialize(_add_wildcard(levels[-1])))
 
@@ -45,9 +45,9 @@ def _add_wildcard(patterns: DataFrame) -> DataFrame:
 
     Places are compared by hash. A collision would only add a wildcard that isn't needed.
     """
-    # Few bytes of text make many places, so they are spread out whatever their size.
     named = patterns.withColumn("name", F.xxhash64("group", "pieces", "rest"))
-    spread = named.repartition(shuffle_partitions(patterns.sparkSession), "name").dropDuplicates(["group", "pieces", "rest", "name"])
+    # Few bytes of text make many places, so they are spread out whatever their size.
+    spread = named.drop("text", "uses").repartition(shuffle_partitions(patterns.sparkSession), "name").distinct()
     code_points = F.transform(F.regexp_extract_all("rest", F.lit("(?s)."), 0), lambda sign: F.ascii(sign))
     places = spread.select("*", F.posexplode(F.array_append(code_points, -1)).alias("at", "next"))
     places = places.select("name", "at", "next", F.xxhash64("group", "pieces", F.left("rest", "at")).alias("place"))

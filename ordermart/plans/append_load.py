@@ -125,7 +125,8 @@ def _screen(fact: Table, inputs: Tables, untranslated: DataFrame, needs_order: b
     inputs = inputs | {table: narrowed_to(inputs[table], inputs[feed], [name]) for table, name in ids.items()}
     if fact is schemas.FACT_ITEMS:
         # Such a product is in no dimension, and only the quarantine remembers that it was ever delivered.
-        inputs[schemas.PRODUCTS] = inputs[schemas.PRODUCTS].select("product_id").union(untranslated.select("product_id"))
+        delivered = (inputs[schemas.PRODUCTS], untranslated)
+        inputs[schemas.PRODUCTS] = union_all(rows.select("product_id") for rows in delivered)
     rows = screen_fact(fact, inputs).rows
     if needs_order and fact in (schemas.FACT_ITEMS, schemas.FACT_PAYMENTS):
         reason = F.coalesce("reason", F.when(F.isnull("has_order"), "unknown_order"))

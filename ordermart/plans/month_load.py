@@ -50,7 +50,8 @@ def reload_month(feeds: Tables, warehouse: Database, year: int, month: int) -> N
         drafted = in_waves(spark, delivery | rivals | dimensions, draft, DATED_FACTS)
         near = _with_neighbours(drafted, others, {FACT_ORDERS: warehouse.read_month(FACT_ORDERS, year, month)})
         require_valid(spark, dimensions | near, DATED_FACTS)
-        warehouse.switch_to(drafts, [month_folder(table, year, month) if table.dated_by else table.name for table in drafted])
+        folders = [month_folder(table, year, month) if table.dated_by else table.name for table in drafted]
+        warehouse.switch_to(drafts, folders)
 
 
 def _with_neighbours(drafted: Tables, others: Tables, replaced: Tables) -> Tables:

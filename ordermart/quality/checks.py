@@ -69,8 +69,8 @@ def orphans(feeds: Tables) -> DataFrame:
         (key,) = parent.key
         children = [rows.select(F.col(key).alias(feed.name)) for feed, rows in feeds.items() if key in feed.parents]
         uses = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), children)
-        found = check_foreign_key(uses, uses.columns, feeds[parent], key)
-        return found.select(F.col("column_name").alias("child_table"), F.lit(key).alias("child_column"), "missing_value", "n")
+        found = check_foreign_key(uses, uses.columns, feeds[parent], key).toDF("child_table", "missing_value", "n")
+        return found.select("child_table", F.lit(key).alias("child_column"), "missing_value", "n")
 
     return union_all(map(missing_from, dict.fromkeys(parent for feed in feeds for parent in feed.parents.values())))
 

@@ -53,7 +53,8 @@ def numbered_lines(text_files: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, last), parts in _by_split(batches):
             for lines in parts:
-                yield lines.select(["path", "value"]).append_column("line_no", pa.array(last + 1 + np.arange(len(lines))))
+                numbers = pa.array(last + 1 + np.arange(len(lines)))
+                yield lines.select(["path", "value"]).append_column("line_no", numbers)
                 last += len(lines)
 
     lines = _with_split(text_files, F.col("_metadata.file_path").alias("path"))

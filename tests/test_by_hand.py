@@ -88,7 +88,8 @@ def test_equal_values_get_equal_rfm_scores(run):
 
 def test_survival_counts_a_customer_as_at_risk_on_the_day_of_censoring(run):
     days = {"a": [1, 1, 3, 4], "b": [4, 4], "c": [1, 6], "d": [1], "e": [6]}
-    orders = [f"{name}{n},{name},delivered,2024-01-0{day} 1{n}:00:00,,,," for name in days for n, day in enumerate(days[name])]
+    bought = [(name, n, day) for name in days for n, day in enumerate(days[name])]
+    orders = [f"{name}{n},{name},delivered,2024-01-0{day} 1{n}:00:00,,,," for name, n, day in bought]
     assert rows_of(run(analytics.repurchase_survival, {ORDERS: "\n".join(orders)})) == [
         (0, 5, 0, 1, 1.0),
         (2, 4, 1, 1, pytest.approx(3 / 4)),

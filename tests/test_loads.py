@@ -130,7 +130,7 @@ def test_a_rerun_replaces_and_a_refused_load_changes_nothing(spark, feeds, loade
 
 def test_a_write_that_fails_leaves_the_old_tables(feeds, copy):
     before = files(copy)
-    unwritable = feeds[ITEMS].withColumn("price", F.when(F.col("price") < 30, F.col("price")).otherwise(F.raise_error("broken")))
+    unwritable = feeds[ITEMS].withColumn("price", F.expr("if(price < 30, price, raise_error('broken'))"))
     with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
         replace_tables(feeds | {ITEMS: unwritable}, copy)
     with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
@@ -166,7 +166,8 @@ def test_reloading_a_month_touches_no_other_and_keeps_the_keys(spark, loaded, co
     for _ in range(2):
         reload_month(feed_frames(spark, corrected), copy, 2023, 2)
     assert files(copy, "fact_*/year=2023/month=[13]") == other_months
-    assert rows_of(copy.read(schemas.FACT_ITEMS).select("order_id", "price")) == [("o1", 10), ("o1", 20), ("o2", 7), ("o6", 50)]
+    prices = copy.read(schemas.FACT_ITEMS).select("order_id", "price")
+    assert rows_of(prices) == [("o1", 10), ("o1", 20), ("o2", 7), ("o6", 50)]
     assert rows_of(copy.read(schemas.DIM_PRODUCT))[:2] == rows_of(loaded.read(schemas.DIM_PRODUCT))
     assert reasons(copy, ITEMS) == [("o3", "untranslated_product")]
     require_valid(spark, copy.read_all(STAR), STAR)
@@ -174,13 +175,12 @@ def test_reloading_a_month_touches_no_other_and_keeps_the_keys(spark, loaded, co
 
 def test_a_saved_warehouse_answers_sql_in_a_new_session(spark, loaded):
     before, reopened = files(loaded), Database(spark.newSession(), loaded.location)
-    assert {name: ask(reopened, "reopened", sql).collect() for name, sql in QUESTIONS.items() if name != "regional_sales"} == {
+    assert {name: rows_of(ask(reopened, "reopened", sql)) for name, sql in QUESTIONS.items()} == {
         "monthly_revenue": [(2023, 1, 77), (2023, 2, 33)],
         "top_categories": [("livros", 70), ("toys", 40)],
         "retention": [(3, 1, pytest.approx(1 / 3))],
+        "regional_sales": [(2023, 1, "AA", "books", 1, 1, 20, 20), (2023, 1, "AA", "toys", 2, 1, 40, 40)],
     }
-    regional = [(2023, 1, "AA", "books", 1, 1, 20, 20), (2023, 1, "AA", "toys", 2, 1, 40, 40)]
-    assert rows_of(ask(reopened, "reopened", QUESTIONS["regional_sales"])) == regional
     assert files(loaded) == before
 
 
@@ -252,8 +252,8 @@ def test_appending_adds_only_what_is_missing(spark, feeds, loaded, database):
     ids=["together", "customer first", "reviews first"],
 )
 def test_a_late_customer_and_a_conflicting_review_leave_no_row_unexplained(spark, copy, deliveries):
-    answered = "2023-04-01 10:00:00,2023-04-02 10:00:00"
-    later = {CUSTOMERS: "c9,u9,,,", REVIEWS: f"r1,o1,5,,only the text differs,2023-01-31 10:00:00,2023-02-01 10:00:00\nr6,o6,4,,,{answered}"}
+    times = "2023-01-31 10:00:00,2023-02-01 10:00:00"
+    later = {CUSTOMERS: "c9,u9,,,", REVIEWS: f"r1,o1,5,,only the text differs,{times}\nr6,o6,4,,,{times}"}
     for delivery in deliveries:
         append_delivery({feed: frame(spark, feed, parse(feed, later[feed])) for feed in delivery}, copy)
 

@@ -135,22 +135,24 @@ def test_the_least_popular_product_is_recommended_to_the_customer_it_suits(spark
 
 
 def test_a_slow_seller_counts_on_whichever_line_it_is(spark, tmp_path):
-    shop = {schemas.SELLERS: [("near", None, None, "AA"), ("fast", None, None, "BB"), ("slow", None, None, "CC")]}
+    sellers, orders, items = shops.parse(schemas.SELLERS, "near,,,AA\nfast,,,BB\nslow,,,CC"), [], []
     for n in range(40):
         seller, delivered = ("slow", 20) if n % 2 else ("fast", 5)
         purchase, delivery, estimate = (f"2024-0{3 if n > 1 else 8}-{day:02} 10:00:00" for day in (1, delivered, 10))
-        shop.setdefault(schemas.ORDERS, []).append((f"o{n}", "c", "delivered", purchase, None, None, delivery, estimate))
-        shop.setdefault(schemas.ITEMS, []).extend([(f"o{n}", 1, "p", "near"), (f"o{n}", 2, "p", seller)])
+        orders.append((f"o{n}", "c", "delivered", purchase, None, None, delivery, estimate))
+        items += [(f"o{n}", 1, "p", "near"), (f"o{n}", 2, "p", seller)]
+    shop = {schemas.SELLERS: sellers, schemas.ORDERS: orders, schemas.ITEMS: items}
     (_, _, with_fast), (_, _, with_slow) = rows_of(jobs.late_delivery_model(spark, shops.write(shop, tmp_path)))
     assert with_fast < 0.1 < 0.9 < with_slow
 
 
 def test_the_forecast_weighs_old_weeks_and_gives_slow_categories_a_share(spark):
     cutoff = jobs.FORECAST_CUTOFF
-    sales = [("steady", ago, 100) for ago in range(1, 701)] + [("once", 690, 50), ("twice", 690, 50), ("twice", 400, 50)]
-    daily = [(category, cutoff - timedelta(ago), amount) for category, ago, amount in sales]
-    predicted = forecast.forecast_sales(spark.createDataFrame(daily, "category_name string, day date, sales int"), cutoff)
-    least = dict(predicted.groupBy("category_name").min("forecast_sales").collect())
+    sales = [("steady", ago, 100) for ago in range(1, 701)]
+    sales += [("once", 690, 50), ("twice", 690, 50), ("twice", 400, 50)]
+    rows = [(category, cutoff - timedelta(ago), amount) for category, ago, amount in sales]
+    daily = spark.createDataFrame(rows, "category_name string, day date, sales int")
+    least = dict(forecast.forecast_sales(daily, cutoff).groupBy("category_name").min("forecast_sales").collect())
     assert 0 < least["once"] < least["twice"] < 1
     assert least["steady"] == pytest.approx(100, rel=0.01)
 

@@ -109,8 +109,7 @@ def test_hundreds_of_large_baskets_make_fewer_links_than_they_have_members(spark
 
 def test_long_names_with_a_common_start_are_not_paired(spark):
     """Pairing the names would take 72 million rows."""
-    start = "the very long name of a town, part "
-    names = spark.range(6000).select(F.concat(F.lit(start), F.left(F.sha1(F.col("id").cast("string")), F.lit(12))).alias("name"))
+    names = spark.range(6000).selectExpr("'the very long name of a town, part ' || left(sha1(string(id)), 12) AS name")
     texts = names.selectExpr("'AA' AS group", "stack(2, name, 5, name || '?', 1) AS (text, uses)")
     with configured(spark, {"spark.sql.shuffle.partitions": "8"}), shuffled_rows(spark) as stages:
         matches = commonest_neighbour(texts)
@@ -120,7 +119,7 @@ def test_long_names_with_a_common_start_are_not_paired(spark):
 
 def test_item_rows_are_shuffled_once_for_the_top_categories(spark):
     feeds = feed_frames(spark, small_shop())
-    items = feeds[schemas.ITEMS].withColumn("order_item_id", F.explode(F.sequence(F.lit(1), F.lit(1000)))).where("price > 10")
+    items = feeds[schemas.ITEMS].where("price > 10").withColumn("order_item_id", F.expr("explode(sequence(1, 1000))"))
     with shuffled_rows(spark) as stages:
         ranking = feed_categories(items, feeds[schemas.PRODUCTS], feeds[schemas.TRANSLATION], feeds[schemas.SELLERS])
         assert ranking.collect() == [("livros", 70_000), ("toys", 30_000)]
@@ -141,7 +140,8 @@ def test_a_small_delivery_shuffles_no_stored_table(spark, source_dirs, database)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.shuffle.partitions": "4"}
     with configured(spark, settings):
         stored = replace_tables(read_feeds(spark, source_dirs["sample"]), database)
-        smallest = min(stored[table].count() for table in (schemas.DIM_SELLER, schemas.DIM_PRODUCT, *schemas.FACT_FEEDS))
+        growing = (schemas.DIM_CUSTOMER, schemas.DIM_SELLER, schemas.DIM_PRODUCT, *schemas.FACT_FEEDS)
+        smallest = min(stored[table].count() for table in growing)
         with shuffled_rows(spark) as stages:
             appended = append_delivery(feed_frames(spark, small_shop()), database, needs_order=True)
     assert rows_of(appended[schemas.FACT_REVIEWS].where("review_id = 'r1'").select("order_id")) == [("o1",)]
