@@ -35,22 +35,23 @@ def terms(text: Column) -> Column:
 def build_index(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
     """Store and return the postings of all documents: ``term``, ``doc_id``, ``revision`` and ``position`` from 0.
 
+    A term is stored as its 64-bit hash, which needs no dictionary and sorts and joins far faster than text.
     ``index_dir`` must be new and defaults to a folder under ``spark.checkpoint.dir``. Read as Parquet, it can be
     searched again without the texts.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.inline(F.array(document_key())), "text")
     words = F.posexplode(F.array_append(matches(text_or_empty(), TERM), _END)).alias("position", "word")
-    postings = keyed.select(*_DOCUMENT, words).select(ascii_lower(F.col("word")).alias("term"), *_DOCUMENT, "position")
+    term = F.xxhash64(ascii_lower(F.col("word"))).alias("term")
+    postings = keyed.select(*_DOCUMENT, words).select(term, *_DOCUMENT, "position")
     index_dir = index_dir or scratch_folder(spark)
-    # Ordering by a hash gathers each term's list as well as the alphabet would, and lets Spark sort by radix.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(index_dir, compression="zstd")
+    postings.sortWithinPartitions("term").write.parquet(index_dir, compression="zstd")
     return spark.read.schema(postings.schema).parquet(index_dir)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
     """Every indexed row's ``document`` and ``n_words``."""
-    ends = index.where(F.col("term") == _END)
+    ends = index.where(F.col("term") == F.xxhash64(F.lit(_END)))
     return ends.select(F.struct(*_DOCUMENT).alias("document"), F.col("position").cast("long").alias("n_words"))
 
 
@@ -79,7 +80,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_
 
 
 def _terms_of_phrase() -> Column:
-    return F.split("phrase", " ")
+    return F.transform(F.split("phrase", " "), lambda term: F.xxhash64(term))
 
 
 def _broadcast_if(rows: DataFrame, size: Column, limit: int) -> _Ship:
