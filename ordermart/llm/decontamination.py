@@ -9,6 +9,7 @@ from ordermart.llm.documents import match_documents, text_or_empty
 from ordermart.llm.expressions import let
 from ordermart.llm.postings import build_index, document_lengths, find_phrases, terms
 from ordermart.operators.joins import lookup
+from ordermart.sources.scratch import keeping_only_result
 
 WINDOW = 10
 
@@ -46,5 +47,9 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """The whole rows in which no benchmark window occurs. A ``slop`` also catches lightly reworded passages."""
-    found = find_phrases(build_index(docs), benchmark_windows(benchmark, window), slop)
-    return match_documents(docs, found, "left_anti")
+    return match_documents(docs, _quoting(docs, benchmark_windows(benchmark, window), slop), "left_anti")
+
+
+@keeping_only_result
+def _quoting(docs: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+    return find_phrases(build_index(docs), phrases, slop).select("document").distinct()

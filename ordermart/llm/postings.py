@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.documents import document_key, settle, text_or_empty
 from ordermart.llm.expressions import TERM, ascii_lower, matches
 from ordermart.operators.joins import lookup
-from ordermart.sources.scratch import scratch_folder
+from ordermart.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 
@@ -23,6 +23,7 @@ _DOCUMENT = ["doc_id", "revision"]
 # Stands after each document's last word, which records its length and gives a text without words a posting too.
 _END = ""
 _ROW_BYTES = 64
+_COMPRESSION = "zstd"
 
 _Ship = Callable[[DataFrame], DataFrame]
 
@@ -39,14 +40,14 @@ def build_index(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
     ``index_dir`` must be new and defaults to a folder under ``spark.checkpoint.dir``. Read as Parquet, it can be
     searched again without the texts.
     """
-    spark = docs.sparkSession
     keyed = docs.select(F.inline(F.array(document_key())), "text")
     words = F.posexplode(F.array_append(matches(text_or_empty(), TERM), _END)).alias("position", "word")
     term = F.xxhash64(ascii_lower(F.col("word"))).alias("term")
-    postings = keyed.select(*_DOCUMENT, words).select(term, *_DOCUMENT, "position")
-    index_dir = index_dir or scratch_folder(spark)
-    postings.sortWithinPartitions("term").write.parquet(index_dir, compression="zstd")
-    return spark.read.schema(postings.schema).parquet(index_dir)
+    postings = keyed.select(*_DOCUMENT, words).select(term, *_DOCUMENT, "position").sortWithinPartitions("term")
+    if index_dir is None:
+        return materialize(postings, _COMPRESSION)
+    postings.write.parquet(index_dir, compression=_COMPRESSION)
+    return docs.sparkSession.read.schema(postings.schema).parquet(index_dir)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
@@ -55,7 +56,9 @@ def document_lengths(index: DataFrame) -> DataFrame:
     return ends.select(F.struct(*_DOCUMENT).alias("document"), F.col("position").cast("long").alias("n_words"))
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Every ``document`` and ``start`` at which a ``phrase`` occurs, with the phrase's ``length`` in words.
 
     A phrase is one or more ``terms`` joined by single spaces. With a ``slop``, the search is for proximity: each
@@ -91,20 +94,22 @@ def _rarest_pairs(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each phrase's rarest ``term`` with its ``offset``, and the ``second`` rarest with its ``gap`` from that."""
     slots = phrases.select("phrase", F.posexplode(_terms_of_phrase()).alias("offset", "term"))
     counted = lookup(slots, frequencies, "term", "left").fillna(0, "count")
-    ranked = counted.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("slots"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    ranked = counted.groupBy("phrase").agg(rarest_first.alias("slots"))
     rarest = F.get("slots", 0)
     second = F.coalesce(F.get("slots", 1), rarest)
-    columns = [rarest["term"], rarest["offset"], second["term"], second["offset"] - rarest["offset"]]
-    return ranked.where(rarest["count"] > 0).select("phrase", *columns).toDF("phrase", "term", "offset", "second", "gap")
+    columns = ["phrase", rarest["term"], rarest["offset"], second["term"], second["offset"] - rarest["offset"]]
+    return ranked.where(rarest["count"] > 0).select(columns).toDF("phrase", "term", "offset", "second", "gap")
 
 
 def _intersect_rarest(index: DataFrame, plans: DataFrame, slop: int, ship: _Ship) -> DataFrame:
     """The starts at which a phrase's two rarest terms line up. Phrases that share the pair share the work."""
     pairs = plans.select("term", "second", "gap").distinct()
-    leads = lookup(index, ship(pairs), "term").withColumnsRenamed({"term": "rarest", "second": "term", "position": "at"})
+    onwards = {"term": "rarest", "second": "term", "position": "at"}
+    leads = lookup(index, ship(pairs), "term").withColumnsRenamed(onwards)
     seconds = lookup(index, ship(plans.select(F.col("second").alias("term")).distinct()), "term", "left_semi")
     aligned = _present(leads, F.col("at") + F.col("gap"), slop, seconds)
-    phrases = plans.withColumnsRenamed({"term": "rarest", "second": "term"})
+    phrases = plans.withColumnsRenamed(onwards)
     start = (F.col("at") - F.col("offset")).alias("start")
     return aligned.join(ship(phrases), ["rarest", "term", "gap"]).select("phrase", *_DOCUMENT, start)
 
