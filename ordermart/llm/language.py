@@ -85,8 +85,8 @@ def train_language_model(
     """Fit piece probabilities to the ``text`` and ``lang`` columns by expectation maximisation.
 
     A language with more than ``documents_per_language`` documents is sampled down to about that many, by a hash
-    of the text. Rows without a language or without a letter are ignored; if all are, no language is learned.
-    Only expected counts reach the driver, at most one per language and piece.
+    of the text, and copies count once. Rows without a language or without a letter are ignored; if all are, no
+    language is learned. Only expected counts are collected, at most one per language and piece.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
@@ -104,7 +104,7 @@ def train_language_model(
     ticket = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language))
     sample = labelled.where(ticket < documents_per_language).select(language.alias("language"), "text")
     with temporary_results(labelled.sparkSession):
-        counted = sample.mapInArrow(_count_words, "language int, word string, count long")
+        counted = sample.distinct().mapInArrow(_count_words, "language int, word string, count long")
         words = materialize(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
         for _ in range(iterations):
             model = model_from(_expectation(words, model))
