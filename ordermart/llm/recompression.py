@@ -41,7 +41,8 @@ def landmarks(words: np.ndarray, min_words: int, max_context: int) -> Landmarks:
     """The lowest symbols that spell ``min_words`` or more, if their context is at most ``max_context`` words.
 
     ``words`` are 64-bit names. Any text that contains a landmark's context has that landmark too, so a passage
-    around a landmark that occurs only once in a corpus can't be a repeat.
+    around a landmark that occurs only once in a corpus can't be a repeat. A landmark's name takes in its context,
+    because in a large corpus the few words of the symbol itself recur by chance.
     """
     cuts = np.arange(len(words) + 1, dtype=np.int32)
     level = _Level(words, cuts, cuts[:-1], cuts[1:], np.zeros(len(words), bool))
@@ -52,9 +53,13 @@ def landmarks(words: np.ndarray, min_words: int, max_context: int) -> Landmarks:
         level.reported[new] = True
         found.append((level.names[new], level.firsts[new], level.ends[new]))
         if len(level.names) == 1 or not in_reach.any():
-            return Landmarks(*map(np.concatenate, zip(*found)))
+            break
         level = _name_pairs(level, step) if step % 2 else _name_runs(level, words)
 
+    symbols, firsts, ends = map(np.concatenate, zip(*found))
+    sums = np.insert(np.cumsum(words), 0, 0)
+    return Landmarks(_name(symbols, sums.take(ends, mode="clip") - sums.take(firsts, mode="clip")), firsts, ends)
+
 
 def _name_runs(level: _Level, words: np.ndarray) -> _Level:
     # To see that a run ends, one more word is enough, unless it is the very word that would continue the run.
