@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ordermart.llm.tasks import Words, offsets, ranges
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_SPACING_PROBE = " One,  two's\n\n3\tfour . "
+_SPACING_PROBE = " One,  two's\n\n3\tfour . five. "
 _WORDS_PER_CALL = 256
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens added.
 
-    A tokenizer that discards white space gives a word the same ids in any context. For those, the ids of the
-    most used words, at most ``remembered_words`` of them, are kept between calls. Others see whole texts.
+    A tokenizer that discards white space and splits off punctuation gives a word the same ids in any context. For
+    those, the ids of the most used words, at most ``remembered_words`` of them, are kept between calls. Others see
+    whole texts.
     """
 
     def __init__(self, definition: str, remembered_words: int = 900_000):
+        # A task has one core, so the tokenizer's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._by_word = self._ids(_SPACING_PROBE) == [id_ for word in _SPACING_PROBE.split() for id_ in self._ids(word)]
+        apart = [id_ for word in _split(pa.array([_SPACING_PROBE])).values.tolist() for id_ in self._ids(word)]
+        self._by_word = apart == self._ids(_SPACING_PROBE)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._limit = remembered_words
         self._words = pa.array([], pa.string())
         self._uses = np.zeros(0, np.int64)
@@ -32,7 +42,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each text."""
-        return self._encode_words(Words(texts)) if self._by_word else self._encode_texts(texts.fill_null(""))
+        return self._encode_words(_split(texts)) if self._by_word else self._encode_texts(texts.fill_null(""))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -42,12 +52,9 @@ class Encoder:
         return np.concatenate(each), np.array([len(ids) for ids in each])
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        known = len(self._words)
-        # Dictionary codes follow first appearance, so known words keep theirs and new words come last.
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        self._words, codes = coded.dictionary, coded.indices[known:].to_numpy()
-        self._learn(self._words[known:])
-        self._uses = np.pad(self._uses, (0, len(self._words) - known)) + np.bincount(codes, minlength=len(self._words))
+        coded = words.values.dictionary_encode()
+        codes = self._codes(coded.dictionary)[coded.indices.to_numpy()]
+        self._uses += np.bincount(codes, minlength=len(self._words))
 
         sizes = self._sizes[codes]
         tokens = self._tokens[ranges(offsets(self._sizes)[codes], sizes)]
@@ -55,17 +62,48 @@ class Encoder:
             self._forget_rare_words()
         return tokens, np.diff(offsets(sizes)[words.bounds])
 
-    def _learn(self, words: pa.Array) -> None:
-        tokens, sizes = [self._tokens], [self._sizes]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            tokens.append(np.array(encoding.ids, TOKEN_TYPE))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._tokens, self._sizes = np.concatenate(tokens), np.concatenate(sizes)
+    def _codes(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones, which the new words join."""
+        found = pc.index_in(self._words, distinct)
+        codes = np.full(len(distinct), -1)
+        codes[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        is_new, is_plain = codes < 0, pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+
+        parts = [(self._tokens, self._sizes)]
+        for chosen, encode in ((is_new & is_plain, self._encode_joined), (is_new & ~is_plain, self._encode_apart)):
+            new = distinct.filter(chosen)
+            codes[chosen] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            parts += [encode(new.slice(at, _WORDS_PER_CALL).tolist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._tokens, self._sizes = map(np.concatenate, zip(*parts))
+        self._uses = np.pad(self._uses, (0, is_new.sum()))
+        return codes
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Twice as fast as word by word. Each word has an end, so where there are no others, those tell them apart."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        tokens = np.array(encoding.ids, TOKEN_TYPE)
+        ends = np.flatnonzero(self._ends_word[tokens])
+        return (tokens, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, TOKEN_TYPE), sizes
 
     def _forget_rare_words(self) -> None:
         room = self._limit * 3 // 4
         kept = np.sort(np.argpartition(-self._uses, room)[:room])
         self._tokens = self._tokens[ranges(offsets(self._sizes)[kept], self._sizes[kept])]
         self._words, self._uses, self._sizes = self._words.take(kept), self._uses[kept], self._sizes[kept]
+
+
+def _split(texts: pa.Array) -> Words:
+    """The words of the texts, with a full stop or comma after a small letter starting a word of its own."""
+    texts = texts.fill_null("").take(np.arange(len(texts)))
+    bounds = offsets(pc.binary_length(texts).to_numpy())
+    content = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    stops = stops[(content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))]
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(content, stops, ord(" "))
+    return Words(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))

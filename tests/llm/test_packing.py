@@ -41,6 +41,16 @@ def test_the_encoder_agrees_with_the_tokenizer_also_after_forgetting_words(name)
         assert sizes.tolist() == [len(ids) for ids in expected]
 
 
+def test_the_encoder_agrees_with_the_tokenizer_on_any_mix_of_letters_and_punctuation(encode):
+    rng = random.Random(3)
+    encoder = Encoder(Path(tokenizer_file(jobs.TOKENIZER)).read_text(encoding="utf-8"), remembered_words=500)
+    signs = [*"aaaszZéİΣ日7..,,'!   \n\u0301\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(4)]
+        tokens, sizes = encoder.encode(pa.array(["sliced off.", *texts])[1:])
+        assert [ids.tolist() for ids in np.split(tokens, sizes.cumsum()[:-1])] == [encode(text)[:-1] for text in texts]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 100), max_size=120))
 def test_a_plan_places_every_token_once_and_leaves_one_window_and_step_short_at_most(sizes):
