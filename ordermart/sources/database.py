@@ -66,7 +66,9 @@ class Database:
         if table.dated_by:
             day = day_from_key(table.dated_by)
             months = {"year": F.year(day), "month": F.month(day)}
-            writer = rows.withColumns(months).sortWithinPartitions(*months, table.dated_by).write.partitionBy(*months)
+            # Without the rebalance, which also splits large months, every task would leave a small file in every month.
+            by_month = rows.withColumns(months).hint("rebalance", *months)
+            writer = by_month.sortWithinPartitions(*months, table.dated_by).write.partitionBy(*months)
         writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path(table.name))
         return self.read(table)
 
