@@ -15,25 +15,24 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The values of one CSV record as an array, or null if its quoting is broken."""
-    return F.transform(quoted_fields(line), lambda field: unquote(field))
+    """Like ``split_record``, with null for each empty value."""
+    return F.transform(split_record(line), lambda value: F.nullif(value, F.lit("")))
 
 
-def quoted_fields(line: ColumnOrName) -> Column:
-    """The fields of one CSV record as they are written, or null if its quoting is broken.
+def split_record(line: ColumnOrName) -> Column:
+    """The untrimmed values of one CSV record as an array, or null if its quoting is broken.
 
     Quotes may only enclose a whole field, with inner quotes doubled. ``from_csv`` is no substitute: it
     silently mends broken quoting.
     """
-    line = as_column(line)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """A field's value. Nothing is trimmed, and an empty field is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    line = as_column(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, unquote))
 
 
 def csv_record(*values: ColumnOrName) -> Column:

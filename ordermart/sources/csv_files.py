@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import evaluated_once
-from ordermart.functions.text import quoted_fields, unquote
+from ordermart.functions.text import split_record
 from ordermart.schemas import Field, Kind, Table
 from ordermart.session import run_together
 from ordermart.sources import filesystem
@@ -43,10 +43,10 @@ def read_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder for {feed.name} at {path}")
-    split = csv_records(spark, path).withColumn("fields", evaluated_once(quoted_fields("record")))
+    split = csv_records(spark, path).withColumn("fields", evaluated_once(split_record("record")))
     malformed = F.raise_error(F.concat(F.lit(f"{feed.name} has a malformed record: "), F.left("record", F.lit(200))))
     fitting = split.where(F.when(F.size("fields") == len(feed.fields), True).otherwise(malformed))
-    return fitting.select([_typed(feed, field, unquote(F.get("fields", at))) for at, field in enumerate(feed.fields)])
+    return fitting.select([_typed(feed, field, F.get("fields", at)) for at, field in enumerate(feed.fields)])
 
 
 def read_export(spark: SparkSession, folder: str, feeds: Iterable[Table] = schemas.FEEDS) -> Tables:
@@ -84,7 +84,7 @@ def write_export(spark: SparkSession, feeds: Tables, folder: str) -> None:
 
 def _typed(feed: Table, field: Field, text: Column) -> Column:
     if field.is_text:
-        return text.alias(field.name)
+        return F.when(text != "", text).alias(field.name)
     number = F.when(text.rlike(_NUMBER_SHAPES[field.kind]), text.try_cast(field.data_type))
     failure = F.raise_error(F.concat(F.lit(f"{feed.name}.{field.name} is not a number: "), text))
-    return F.when(text.isNotNull(), F.coalesce(number, failure)).alias(field.name)
+    return F.when(text != "", F.coalesce(number, failure)).alias(field.name)

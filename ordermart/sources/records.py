@@ -29,8 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Each non-empty ``record`` after the first line of every file, without its LF or CRLF ending."""
-    lines = _with_split(spark.read.text(path, lineSep="\n"))
-    continued = _continued_splits(lines)
+    files = spark.read.text(path, lineSep="\n")
+    lines = _with_split(files)
+    continued = _continued_splits(_with_split(files.where("_metadata.file_block_length < _metadata.file_size")))
     if continued.isEmpty():
         records = _joined(lines.withColumn("opener", F.lit(None).cast("long"))).select("text")
     else:
