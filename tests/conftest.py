@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
