@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermart.llm import jobs
+from ordermart.llm.__main__ import main
 from ordermart.llm.documents import read_documents, settle, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, unordered
 
@@ -54,6 +55,20 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
 
 
+def test_a_third_of_the_rows_as_copies_and_nulls_in_every_column(spark, tmp_path):
+    texts = [story(0 if doc_id % 3 == 0 else doc_id) for doc_id in range(90)]
+    table = {"doc_id": range(90), "text": texts, "lang": ["en", None] * 45, "row": [None] * 90, "n_chars": [None] * 90}
+    pq.write_table(pa.table(table, DOCUMENTS), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1, None], "text": [None, texts[1]]}), tmp_path / "benchmark.parquet")
+    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert packed == {0, *(doc_id for doc_id in range(2, 90) if doc_id % 3)}
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["license_report", write_tables(tmp_path, [(1, "MIT License"), (2, None)]), str(tmp_path / "report")])
+    assert dict(spark.read.parquet(str(tmp_path / "report")).select("doc_id", "labels").collect()) == {1: "mit", 2: ""}
+
+
 @pytest.mark.parametrize(
     ("job", "exchanges"),
     [(jobs.license_report, 0), (jobs.pseudonymized_texts, 0), (jobs.quality_report, 0), (jobs.shard_manifest, 3)],
