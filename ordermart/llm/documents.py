@@ -39,7 +39,8 @@ def document_key() -> Column:
 
     Unlike the bare id, it matches itself when the id is null and tells apart different texts under one id.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("revision"))
+    # A stored key has nullable fields. Were the types to differ, a join would convert the key and shuffle again.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: long, revision: long>")
 
 
 def match_documents(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:

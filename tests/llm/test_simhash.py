@@ -10,6 +10,8 @@ from ordermart.llm import jobs
 from ordermart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from ordermart.llm.stars import to_stars
 from ordermart.llm.vantage import hamming_links
+from ordermart.session import configured
+from tests.helpers import executed_plan
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, unordered, words
 
 
@@ -78,6 +80,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert unordered([row.doc_id] for row in kept.collect()) == unordered([doc_id] for doc_id in expected)
 
 
+def test_dropping_shuffles_the_rows_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(drop_near_duplicates(documents(spark, ODD_ROWS)))
+    assert "cast(document" not in plan and plan.count("Exchange hashpartitioning(document") == 2
+
+
 def test_the_report_equals_brute_force(spark, data_dir):
     expected = [(doc_id, f"{bits:016x}", name) for doc_id, bits, name in expected_groups(sample_rows(data_dir))]
     assert unordered(jobs.near_duplicate_report(spark, f"{data_dir}/sf0.01").collect()) == unordered(expected)
