@@ -11,9 +11,15 @@ from ordermart.llm import decontamination, language, packing, secret_scan, simha
 from ordermart.llm.documents import read_benchmark, read_documents, settle, tokenizer_file
 from ordermart.llm.jobs import END_TOKEN, LANGUAGE_VOCABULARY, TOKENIZER
 
+# Executors keep the off-heap memory of their largest Arrow batch, which the later stages would lack.
+# The first stage therefore makes batches small, unless the session has chosen their size.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "6m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that have no letter or fit none of them clearly."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     vocabulary = language.Vocabulary.from_tiktoken(tokenizer_file(LANGUAGE_VOCABULARY))
     return language.keep_identified(docs, language.train_language_model(docs, vocabulary))
 

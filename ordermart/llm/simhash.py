@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.documents import document_key, settle
 from ordermart.llm.stars import to_stars
-from ordermart.llm.tasks import Words, ranges, slice_bounds
+from ordermart.llm.tasks import Words, ranges, returning_memory, slice_bounds
 from ordermart.llm.vantage import hamming_links
 from ordermart.operators.joins import lookup
 
@@ -32,7 +32,9 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_fingerprints(texts[rows], shingle_words) for rows in slice_bounds(texts)]))
+        with returning_memory():
+            parts = [_fingerprints(texts[rows], shingle_words) for rows in slice_bounds(texts)]
+        return pa.array(np.concatenate(parts))
 
     return fingerprints(text)
 

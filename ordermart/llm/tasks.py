@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -34,6 +35,17 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
     return get
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Afterwards, give the memory that the block has freed back to the system.
+
+    A Python worker outlives its task, and would keep that memory from the stages that follow on the same executor.
+    """
+    yield
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows with about ``size`` bytes of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.documents import settle
+from ordermart.llm.tasks import returning_memory
 from ordermart.operators.joins import lookup
 
 MAX_SHARD_SIZE = 1 << 20
@@ -62,7 +63,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, shard_size: int |
 
     def link(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["fingerprint"].to_numpy())
-        parents = points[_component_roots(points, _HALVES[shard["shard"][0].as_py()[0]], max_distance)]
+        with returning_memory():
+            parents = points[_component_roots(points, _HALVES[shard["shard"][0].as_py()[0]], max_distance)]
         return pa.table({"child": points[points != parents], "parent": parents[points != parents]})
 
     shards = _deal_to_shards(fingerprints, max_distance, shard_size)
