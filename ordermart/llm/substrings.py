@@ -54,10 +54,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     own_stretches = F.when(F.col("revision") == F.col("cleared_revision"), F.col("cleared")).alias("cleared")
     screened = docs.join(settle(_cleared(marks)), "doc_id", "left").select("doc_id", "text", own_stretches)
 
-    suspects = _map_slices(screened.where(has_id), _suspect_rows, window, _SUSPECT_ROWS)
-    owners = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
-    owned = settle(owners.groupBy("doc_id").agg(F.collect_list("high").alias("owned")))
+    suspects = _map_slices(screened, _suspect_rows, window, _SUSPECT_ROWS)
+    owners = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id")).where(has_id)
+    owned = owners.groupBy("doc_id").agg(F.collect_list("high").alias("owned"))
 
+    # Both uses of the screened texts are in one plan, so they are shuffled only once.
     judged = screened.join(owned, "doc_id", "left")
     return _map_slices(judged, _cut, window, "doc_id long, n_words long, n_removed long, text string")
 

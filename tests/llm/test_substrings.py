@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from hypothesis import strategies as st
 from ordermart.llm import jobs
 from ordermart.llm.recompression import landmarks
 from ordermart.llm.substrings import remove_repeated_passages
+from ordermart.session import configured
+from tests.helpers import executed_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, sha256, unordered, words
 
 FEW_WORDS = st.lists(st.integers(1, 3), max_size=30)
@@ -70,6 +73,13 @@ def test_what_is_left_keeps_its_spacing(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_the_texts_are_shuffled_once(spark, data_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = jobs.repeated_passage_report(spark, f"{data_dir}/sf0.001")
+        report.collect()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*text#", executed_plan(report))) == 1
+
+
 def test_the_report_equals_brute_force(spark, data_dir):
     expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in brute_force(sample_rows(data_dir), 13)]
     assert unordered(jobs.repeated_passage_report(spark, f"{data_dir}/sf0.01").collect()) == unordered(expected)
