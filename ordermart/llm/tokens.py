@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ordermart.llm.tasks import Words, offsets, ranges
+from ordermart.llm.tasks import Words, offsets, ranges, returning_memory
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _SPACING_PROBE = " One,  two's\n\n3\tfour . five. "
 _WORDS_PER_CALL = 256
+_WORDS_PER_GATHER = 1 << 16
 
 
 class Encoder:
@@ -52,15 +53,18 @@ class Encoder:
         return np.concatenate(each), np.array([len(ids) for ids in each])
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        coded = words.values.dictionary_encode()
-        codes = self._codes(coded.dictionary)[coded.indices.to_numpy()]
-        self._uses += np.bincount(codes, minlength=len(self._words))
-
-        sizes = self._sizes[codes]
-        tokens = self._tokens[ranges(offsets(self._sizes)[codes], sizes)]
+        with returning_memory():
+            coded = words.values.dictionary_encode()
+        with returning_memory():
+            codes, spelled = self._codes(coded.dictionary), coded.indices.to_numpy()
+            self._uses[codes] += np.bincount(spelled)
+            starts, sizes = offsets(self._sizes)[codes], self._sizes[codes]
+
+        runs = np.array_split(spelled, len(spelled) // _WORDS_PER_GATHER + 1)
+        tokens = np.concatenate([self._tokens[ranges(starts[run], sizes[run])] for run in runs])
         if len(self._words) > self._limit:
             self._forget_rare_words()
-        return tokens, np.diff(offsets(sizes)[words.bounds])
+        return tokens, np.diff(offsets(sizes[spelled])[words.bounds])
 
     def _codes(self, distinct: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, which the new words join."""
