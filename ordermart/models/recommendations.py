@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import or_zero
 from ordermart.operators.joins import join_order_header, lookup
 from ordermart.operators.numbering import repeat_rows
+from ordermart.operators.relational import filter_present
 from ordermart.operators.windows import over_blocks, row_number
-from ordermart.session import shuffle_partitions
+from ordermart.session import partitions_for
 from ordermart.sources.scratch import keeping_only_result, materialize
 from ordermart.transforms.orders import purchases
 
@@ -27,6 +28,11 @@ DAMPING = 10
 # A rule that holds for all buyers is worth this share of all purchases.
 RULE_WEIGHT = 0.015
 
+# A customer's work is cut into one part for every so many of their products.
+_PART_PRODUCTS = 1024
+# The table of shares has a row for each of so many spans of ranks.
+_RANK_SPANS = 65536
+
 
 def purchase_history(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's products purchased before the cutoff, and when they were ``first_bought``."""
@@ -47,25 +53,25 @@ def recommend(history: DataFrame, k: int = 10, reach: int = 8, min_confidence: f
     # Later shuffles move numbers instead of ids. Being stored, the numbers are safe from task retries.
     sizes = history.groupBy("customer_id").agg(F.count("*").alias("products"))
     customers = materialize(sizes.withColumn("customer", F.monotonically_increasing_id()))
-    numbered = lookup(lookup(history, catalogue, "product_id"), customers, "customer_id")
+    numbered = lookup(filter_present(history, "product_id"), customers, "customer_id").drop("customer_id")
     ordered = over_blocks(numbered, ["customer"], ["first_bought", "product_id"], turn=row_number())
-    bought = materialize(ordered.select("customer", "turn", "rank"))
-
-    # Few bytes of purchases make many suggestions, so they are spread out whatever their size.
-    spread = bought.repartition(shuffle_partitions(history.sparkSession), "customer", F.floor(F.col("turn") / 1024))
-    suggested = lookup(spread, materialize(_rules(bought, catalogue, reach, min_confidence)), "rank")
+    last_rank = catalogue.count()
+    rank = F.col("rank").cast("int" if last_rank < 2**31 else "long")
+    parts = F.ceil(F.col("products") / _PART_PRODUCTS).alias("parts")
+    bought = materialize(lookup(ordered, catalogue, "product_id").select("customer", parts, "turn", rank, "buyers"))
+
+    rules = materialize(_rules(bought, reach, min_confidence))
+    suggested = lookup(bought, rules, "rank").select("customer", "parts", "targets", "strength")
+    owned = bought.select("customer", "parts", F.array("rank").alias("targets"), F.lit(True).alias("owned"))
     # Whoever owns n products lacks at least k of the n + k most popular, and only a rule can lift another above those.
-    depths = customers.select("customer", (F.col("products") + k).alias("depth"))
-    popular = lookup(repeat_rows(depths, "depth", "rank"), catalogue, "rank")
-    candidates = (
-        suggested.select("customer", F.col("target").alias("rank"), "share", "strength")
-        .unionByName(popular.select("customer", "rank", "share"), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-    )
-    score = (F.max("share") + or_zero(F.sum("strength"))).alias("score")
-    unowned = candidates.groupBy("customer", "rank").agg(score, F.max("turn").alias("turn")).where("turn IS NULL")
-    position = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), "rank"))
-    picks = unowned.withColumn("position", position).where(F.col("position") <= k)
+    depths = customers.select("customer", parts, F.least(F.col("products") + k, F.lit(last_rank)).alias("depth"))
+    popular = _leading_ranks(depths).withColumn("targets", F.col("targets").cast(rules.schema["targets"].dataType))
+    candidates = suggested.unionByName(popular, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
+    suggestions = rules.agg(or_zero(F.sum(F.size("targets") * F.col("buyers")))).first()[0]
+    unowned = _summed_if_unowned(candidates, suggestions + 2 * bought.count() + k * customers.count())
+
+    scored = _with_share(unowned, catalogue, last_rank).withColumn("score", F.col("share") + F.col("strength"))
+    picks = _best(_best(scored, k, "customer", "part"), k, "customer")
     named = lookup(picks.join(customers, "customer"), catalogue, "rank")
     return named.select("customer_id", "position", "product_id", "score")
 
@@ -76,17 +82,62 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return ranked.withColumn("share", F.col("buyers") / max(history.count(), 1))
 
 
-def _rules(bought: DataFrame, catalogue: DataFrame, reach: int, min_confidence: float) -> DataFrame:
-    """From the product of one ``rank`` to a ``target`` with its ``share``: the rule's ``strength``."""
-    following = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + reach))
-    earlier = bought.select("customer", following.alias("turn"), F.col("rank").alias("earlier"))
-    linked = earlier.hint("merge").join(bought, ["customer", "turn"])
-    ends = linked.select(F.explode(F.array(F.array("earlier", "rank"), F.array("rank", "earlier"))).alias("ends"))
-    counted = ends.groupBy(F.col("ends")[0].alias("rank"), F.col("ends")[1].alias("target")).count()
+def _rules(bought: DataFrame, reach: int, min_confidence: float) -> DataFrame:
+    """From the product of one ``rank``, with its ``buyers``: the ``targets`` of all its rules of one ``strength``."""
+    # A purchase near the end of a stretch is also put into the next, only to be seen by its neighbours there.
+    turns = (F.greatest(F.col("turn") + gap, F.lit(0)) for gap in (-reach, 0, reach))
+    first, own, last = (F.floor(turn / _PART_PRODUCTS) for turn in turns)
+    stretches = bought.withColumn("stretch", F.explode(F.sequence(first, last)))
+    tasks = partitions_for(bought.sparkSession, 2 * reach * bought.count())
+    around = Window.partitionBy("customer", "stretch").orderBy("turn").rowsBetween(-reach, reach)
+    near = stretches.repartition(tasks, "customer", "stretch").withColumn("near", F.collect_list("rank").over(around))
+    linked = near.where(F.col("stretch") == own).select("rank", "buyers", F.explode("near").alias("target"))
+    counted = linked.where("target <> rank").groupBy("rank", "buyers", "target").count()
     excess = F.col("count") / (F.col("buyers") + DAMPING) - min_confidence
-    rules = lookup(counted, catalogue, "rank").where(excess > 0)
-    rules = rules.select("rank", "target", _exactly_summable(excess).alias("strength"))
-    return lookup(rules, catalogue.select(F.col("rank").alias("target"), "share"), "target")
+    alike = counted.where(excess > 0).groupBy("rank", "buyers", _exactly_summable(excess).alias("strength"))
+    return alike.agg(F.collect_list("target").alias("targets"))
+
+
+def _leading_ranks(depths: DataFrame) -> DataFrame:
+    """For each customer the ranks from 1 to their ``depth``, as ``targets`` in runs of bounded length."""
+    runs = repeat_rows(depths.withColumn("runs", F.ceil(F.col("depth") / _PART_PRODUCTS)), "runs", "run")
+    end = F.col("run") * _PART_PRODUCTS
+    ranks = F.sequence(end - (_PART_PRODUCTS - 1), F.least(end, "depth"))
+    return runs.select("customer", "parts", ranks.alias("targets"))
+
+
+def _summed_if_unowned(candidates: DataFrame, count: int) -> DataFrame:
+    """Per customer and ``rank`` that they don't own, the ``strength`` summed over lists of ``count`` targets in all.
+
+    The lists are shuffled whole and only then taken apart. Those of a customer with several parts are dealt out
+    target by target, so that no task gets all of them.
+    """
+    singly = F.transform("targets", lambda target: F.array(target))
+    lists = F.when(F.col("parts") > 1, singly).otherwise(F.array("targets"))
+    dealt = candidates.withColumn("targets", F.explode(lists)).withColumn("part", F.col("targets")[0] % F.col("parts"))
+    spread = dealt.repartition(partitions_for(candidates.sparkSession, count), "customer", "part")
+    per_rank = spread.withColumn("rank", F.explode_outer("targets")).groupBy("customer", "part", "rank")
+    summed = per_rank.agg(or_zero(F.sum("strength")).alias("strength"), F.max("owned").alias("owned"))
+    return summed.where("owned IS NULL")
+
+
+def _with_share(rows: DataFrame, catalogue: DataFrame, last_rank: int) -> DataFrame:
+    """Add the ``share`` of each row's ``rank`` without a shuffle.
+
+    Shares fall along the ranks in steps, and n purchases make at most sqrt(2n) of them. Listed by span of ranks, the
+    steps can be broadcast however large the catalogue is.
+    """
+    span = F.floor(F.col("rank") / (last_rank // _RANK_SPANS + 1))
+    ends = catalogue.groupBy(span.alias("span"), "share").agg(F.max("rank").alias("last"))
+    spans = ends.groupBy("span").agg(F.sort_array(F.collect_list(F.struct("last", "share"))).alias("steps"))
+    step = F.get(F.filter("steps", lambda step: step["last"] >= F.col("rank")), 0)
+    placed = rows.join(F.broadcast(spans), span == F.col("span"), "left")
+    return placed.select(*rows.columns, step["share"].alias("share"))
+
+
+def _best(scored: DataFrame, k: int, *group: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "rank"))
+    return scored.withColumn("position", position).where(F.col("position") <= k)
 
 
 def _exactly_summable(excess: Column) -> Column:

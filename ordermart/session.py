@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many narrow rows fit one task's hash table or sort with room to spare.
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -43,6 +47,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions for a step that unfolds its input into so many ``rows``, which Spark can't foresee."""
+    return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
