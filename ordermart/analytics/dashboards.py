@@ -9,6 +9,7 @@ from ordermart.functions.money import or_zero, total
 from ordermart.functions.times import parse_date, parse_time
 from ordermart.operators.joins import lookup
 from ordermart.operators.relational import filter_present
+from ordermart.session import partitions_for
 from ordermart.transforms.orders import distinct_items
 from ordermart.transforms.payments import distinct_payments
 from ordermart.warehouse.admission import (
@@ -48,7 +49,8 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     """Loadable items summed by every subset of shipping quarter, category and seller state.
 
     ``cube`` with an exact distinct count would shuffle every item eight times. Here an order's cells,
-    of which it can't have more than the cube, come together once and are rolled up in place.
+    of which it can't have more than the cube, come together once and are rolled up in place. That takes
+    eight times the room of what was shuffled, so the number of tasks follows the number of items.
     """
     sellers = sole_sellers(sellers, "state").withColumnRenamed("state", "seller_state")
     year = F.substring("shipping_limit_date", 1, 4)
@@ -58,7 +60,8 @@ def sales_cube(items: DataFrame, products: DataFrame, translation: DataFrame, se
     cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(
         F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )
-    levels = cells.repartition("order_id").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    tasks = partitions_for(items.sparkSession, 2 ** len(CUBE_LEVELS) * items.count())
+    levels = cells.repartition(tasks, "order_id").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
     kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_LEVELS.items()]
     units, *amounts = F.sum("units").alias("units"), total("sales").alias("sales"), total("freight").alias("freight")
     per_order = levels.groupBy("order_id", "level", *kept).agg(units, *amounts)

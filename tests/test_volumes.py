@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from ordermart import schemas
+from ordermart.analytics.dashboards import sales_cube
 from ordermart.models import recommendations
 from ordermart.session import configured
-from tests.helpers import rows_of, shuffled_rows
+from tests.helpers import executed_plan, feed_frames, rows_of, shuffled_rows
+from tests.shops import small_shop
 
 
 @pytest.fixture(autouse=True)
@@ -27,3 +32,14 @@ def test_suggestions_are_shuffled_as_lists_and_add_up_however_customers_are_cut(
     monkeypatch.setattr(recommendations, "_PART_PRODUCTS", 7)
     monkeypatch.setattr(recommendations, "_RANK_SPANS", 3)
     assert rows_of(recommendations.recommend(history)) == whole
+
+
+def test_the_cube_is_rolled_up_in_more_tasks_as_items_grow(spark):
+    feeds = feed_frames(spark, small_shop())
+    catalogue = feeds[schemas.PRODUCTS], feeds[schemas.TRANSLATION], feeds[schemas.SELLERS]
+
+    def tasks(count: int) -> int:
+        cube = sales_cube(spark.range(count).crossJoin(feeds[schemas.ITEMS].limit(1)), *catalogue)
+        return int(re.search(r"hashpartitioning\(order_id#\d+, (\d+)\), REPARTITION", executed_plan(cube))[1])
+
+    assert [tasks(count) for count in (10, 1_000_000, 10_000_000)] == [4, 8, 80]
