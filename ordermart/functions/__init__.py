@@ -26,6 +26,12 @@ def rows_differ(*columns: str) -> Column:
     return F.min(F.struct(*columns)) < F.max(F.struct(*columns))
 
 
+def wide_hash(*columns: str) -> Column:
+    """A 128-bit hash of the columns. Each is hashed first, so that it matters where the nulls are."""
+    halves = {half: [F.xxhash64(F.lit(half), name) for name in columns] for half in ("high", "low")}
+    return F.struct(*(F.xxhash64(*hashes).alias(half) for half, hashes in halves.items()))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions, F.lit(False))

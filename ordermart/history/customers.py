@@ -13,6 +13,7 @@ from ordermart.functions.times import month_start, seconds_between
 from ordermart.operators.joins import lookup, not_stored
 from ordermart.operators.numbering import surrogate_key
 from ordermart.operators.relational import conform_columns, distinct_rows, greatest_row, least_row
+from ordermart.operators.sieves import split_repeats
 from ordermart.operators.timeline import day_block, join_as_of
 from ordermart.operators.windows import following, over_blocks, previous, row_number
 from ordermart.schemas import DIM_CUSTOMER_VERSION, PLACE
@@ -104,12 +105,15 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     changes = conform_columns(updates, {**CUSTOMER_COLUMNS, "changed_at": "valid_from", "update_id": "update_id"})
     counted = greatest_row(changes, ["customer_id", "valid_from"], ["update_id", *ACCOUNT]).drop("update_id")
     states = materialize(counted.unionByName(opening_accounts(customers), allowMissingColumns=True))
+    # An account that never changed has its one version without being sorted.
+    unchanged, changing = split_repeats(states.where(F.isnotnull("customer_id")), ["customer_id"])
 
     timeline = ["customer_id"], ["valid_from"], day_block("valid_from")
     account = F.struct(*ACCOUNT)
-    compared = over_blocks(states, *timeline, before=previous(account))
+    compared = over_blocks(changing, *timeline, before=previous(account))
     starts = materialize(compared.where(~account.eqNullSafe(F.col("before"))).drop("before"))
-    versions = materialize(over_blocks(starts, *timeline, version=row_number(), valid_to=following("valid_from")))
+    numbered = over_blocks(starts, *timeline, version=row_number(), valid_to=following("valid_from"))
+    versions = materialize(numbered.unionByName(unchanged.withColumn("version", F.lit(1)), allowMissingColumns=True))
     keyed = surrogate_key(versions, "customer_key").withColumn("is_current", F.isnull("valid_to"))
     return keyed.to(DIM_CUSTOMER_VERSION.schema)
 

@@ -17,22 +17,27 @@ from ordermart.history.orders import entered_at
 from ordermart.history.sellers import seller_versions
 from ordermart.operators.joins import lookup, lookup_key
 from ordermart.operators.numbering import surrogate_key
-from ordermart.operators.relational import conform_columns, distinct_rows, greatest_row, least_row
+from ordermart.operators.relational import conform_columns, distinct_rows, filter_present, greatest_row, least_row
+from ordermart.operators.sieves import possibly_among, split_repeats
 from ordermart.operators.timeline import join_as_of
-from ordermart.plans.full_load import build_warehouse
 from ordermart.quality.cleansing import default_translation, impute_measures, standardise_places
 from ordermart.schemas import PLACE, Table
 from ordermart.session import run_together
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import materialize, temporary_results
+from ordermart.sources.scratch import cache, materialize, temporary_results
 from ordermart.transforms.orders import purchases
 from ordermart.warehouse.audit import require_valid
 from ordermart.warehouse.dimensions import PRODUCT_COLUMNS, SELLER_COLUMNS
+from ordermart.warehouse.facts import Screened
+from ordermart.warehouse.star import in_waves, save_table, screen_fact
 
 INPUTS = (*schemas.FEEDS, schemas.CUSTOMER_UPDATES, schemas.SELLER_SNAPSHOTS, schemas.ORDER_UPDATES)
 NO_CATEGORY = "uncategorised"
 
+# Up to so many versions travel along with a party's key. Longer histories are searched on a timeline.
+SHORT_HISTORY = 16
+
 # The status that an order enters at each of its times.
 STATUS_TIMES = {
     "processing": "order_purchase_timestamp",
@@ -50,16 +55,28 @@ def rebuild_versioned(inputs: Tables, warehouse: Database) -> Tables:
         schemas.DIM_SELLER_VERSION: _seller_versions,
         schemas.PRODUCTS: _clean_products,
         schemas.ORDERS: _current_orders,
+        schemas.HELD_ORDERS: _unexported_orders,
     }
-    pointers = {schemas.VERSIONED_ORDERS: _orders_with_version, schemas.VERSIONED_ITEMS: _items_with_version}
+    pointers = {schemas.FACT_ORDERS: _orders_with_version, schemas.FACT_ITEMS: _items_with_version}
     quarantines = map(schemas.quarantine_table, schemas.FACT_FEEDS.values())
-    with temporary_results(spark):
-        prepared = run_together(spark, lambda table: materialize(preparations[table](inputs)), preparations)
-        star = prepared | build_warehouse(spark, _clean_feeds(inputs, prepared))
-        star |= run_together(spark, lambda table: materialize(pointers[table](star)), pointers)
+    tables = (*schemas.VERSIONED_STAR, *quarantines, schemas.HELD_ORDERS)
+    with temporary_results(spark), warehouse.drafts() as drafts:
+
+        def draft(table: Table, inputs: Tables) -> Tables:
+            if table not in pointers:
+                return save_table(table, inputs, drafts)
+            with temporary_results(spark):
+                return drafts.write_all(pointers[table](inputs)) | {table: drafts.read(table)}
+
+        def prepare(table: Table) -> DataFrame:
+            rows = preparations[table](inputs)
+            return drafts.write_table(table, rows) if table in tables else materialize(rows)
+
+        prepared = run_together(spark, prepare, preparations)
+        star = prepared | in_waves(spark, prepared | _clean_feeds(inputs, prepared), draft)
         require_valid(spark, star, schemas.VERSIONED_STAR)
-        tables = {table: star[table] for table in (*schemas.VERSIONED_STAR, *quarantines)}
-        return warehouse.replace_all(tables | {schemas.HELD_ORDERS: _unexported_orders(inputs)})
+        warehouse.switch_to(drafts, [table.name for table in tables])
+    return warehouse.read_all(tables)
 
 
 def _customer_versions(inputs: Tables) -> DataFrame:
@@ -102,7 +119,8 @@ def _logged_orders(inputs: Tables) -> DataFrame:
 
 def _unexported_orders(inputs: Tables) -> DataFrame:
     """Orders that only the log knows. They have no estimate yet, so they are held until an export brings them."""
-    logged = _logged_orders(inputs).join(distinct_rows(inputs[schemas.ORDERS], "order_id"), "order_id", "left_anti")
+    exported = possibly_among(inputs[schemas.ORDERS], inputs[schemas.ORDER_UPDATES], ["order_id"])
+    logged = _logged_orders(inputs).join(distinct_rows(exported, "order_id"), "order_id", "left_anti")
     times = [_time_text(F.col(status), F.lit(None)).alias(name) for status, name in STATUS_TIMES.items()]
     estimate = F.lit(None).cast("string").alias("order_estimated_delivery_date")
     return logged.select("order_id", "latest.customer_id", "latest.order_status", *times, estimate)
@@ -110,14 +128,15 @@ def _unexported_orders(inputs: Tables) -> DataFrame:
 
 def _current_orders(inputs: Tables) -> DataFrame:
     """The exported orders, with the times that they lack and any later status taken from the log."""
-    orders = _with_repaired_times(inputs, schemas.ORDERS).withColumn("order_status", _label("order_status")).distinct()
+    orders = _with_repaired_times(inputs, schemas.ORDERS).withColumn("order_status", _label("order_status"))
+    settled, doubtful = split_repeats(orders, ["order_id"], inputs[schemas.ORDER_UPDATES])
     log = _logged_orders(inputs)
     exported = {status: parse_time(name) for status, name in STATUS_TIMES.items()}
     is_news = (F.col("latest.changed_at") > F.greatest(*exported.values())) & (F.col("order_status") != "canceled")
     status = F.when(is_news, F.col("latest.order_status")).otherwise(F.col("order_status"))
     times = {name: _time_text(F.coalesce(exported[step], step), name) for step, name in STATUS_TIMES.items()}
-    merged = orders.join(log, "order_id", "left").withColumns({**times, "order_status": status})
-    return merged.select(schemas.ORDERS.columns)
+    merged = doubtful.distinct().join(log, "order_id", "left").withColumns({**times, "order_status": status})
+    return merged.select(schemas.ORDERS.columns).union(settled.select(schemas.ORDERS.columns))
 
 
 def _clean_feeds(inputs: Tables, prepared: Tables) -> Tables:
@@ -142,33 +161,58 @@ def _clean_feeds(inputs: Tables, prepared: Tables) -> Tables:
     }
 
 
-def _orders_with_version(star: Tables) -> DataFrame:
-    orders = star[schemas.FACT_ORDERS].join(_purchase_times(star), "order_id")
-    return _with_version(orders, star[schemas.DIM_CUSTOMER], star[schemas.DIM_CUSTOMER_VERSION], "customer")
+def _orders_with_version(star: Tables) -> Tables:
+    """The rows of the order fact and of its quarantine."""
+    customers, changes = _with_history(star[schemas.DIM_CUSTOMER], star[schemas.DIM_CUSTOMER_VERSION], "customer")
+    rows = screen_fact(schemas.FACT_ORDERS, star | {schemas.DIM_CUSTOMER: customers}, carried=["history"]).rows
+    timed = rows.withColumn("purchased_at", parse_time("order_purchase_timestamp"))
+    tables = Screened(schemas.FACT_ORDERS, timed, ["history", "purchased_at"]).tables(cache)
+    orders = filter_present(tables.pop(schemas.FACT_ORDERS), "order_id")
+    return tables | {schemas.VERSIONED_ORDERS: _with_version(orders, changes, "customer")}
 
 
-def _items_with_version(star: Tables) -> DataFrame:
-    """An item without a known purchase time goes by the day of its shipping limit."""
-    items = lookup(star[schemas.FACT_ITEMS], _purchase_times(star), "order_id", "left")
-    timed = items.withColumn("purchased_at", F.coalesce("purchased_at", midnight(day_from_key("shipping_date_key"))))
-    return _with_version(timed, star[schemas.DIM_SELLER], star[schemas.DIM_SELLER_VERSION], "seller")
+def _items_with_version(star: Tables) -> Tables:
+    """Likewise for items. One without a known purchase time goes by the day of its shipping limit."""
+    sellers, changes = _with_history(star[schemas.DIM_SELLER], star[schemas.DIM_SELLER_VERSION], "seller")
+    tables = screen_fact(schemas.FACT_ITEMS, star | {schemas.DIM_SELLER: sellers}, carried=["history"]).tables(cache)
+    items = tables.pop(schemas.FACT_ITEMS)
+    # The time makes no difference where the seller has had one version since ever.
+    needs_time = F.isnull("history") | F.isnotnull(F.try_element_at("history", F.lit(-1))["since"])
+    timed = lookup(items.where(needs_time), _purchase_times(star), "order_id", "left")
+    timed = timed.withColumn("purchased_at", F.coalesce("purchased_at", midnight(day_from_key("shipping_date_key"))))
+    items = timed.unionByName(items.where(~needs_time), allowMissingColumns=True)
+    return tables | {schemas.VERSIONED_ITEMS: _with_version(items, changes, "seller")}
 
 
-def _with_version(fact: DataFrame, current: DataFrame, versions: DataFrame, party: str) -> DataFrame:
-    """A purchase before a party's first version, or in a gap, points to the first or the last before."""
+def _with_history(current: DataFrame, versions: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
+    """A dimension with each party's ``history``, null unless it is short, and all parties' changes of version."""
     key, version_key = f"{party}_key", f"{party}_version_key"
     since = F.when(F.col("version") > 1, F.col("valid_from").cast("timestamp_ntz"))
     changes = lookup_key(versions.withColumnRenamed(key, version_key), current, f"{party}_id", key)
-    changes = changes.select(key, since.alias("since"), version_key)
+    changes = materialize(changes.select(key, since.alias("since"), version_key))
+    long = changes.groupBy(key).count().where(F.col("count") > SHORT_HISTORY)
+    history = F.sort_array(F.collect_list(F.struct("since", version_key))).alias("history")
+    return current.join(lookup(changes, long, key, "left_anti").groupBy(key).agg(history), key, "left"), changes
+
+
+def _with_version(fact: DataFrame, changes: DataFrame, party: str) -> DataFrame:
+    """A purchase before a party's first version, or in a gap, points to the first or the last before."""
+    key, version_key = f"{party}_key", f"{party}_version_key"
+    begun = F.filter("history", lambda change: F.isnull(change["since"]) | (change["since"] <= F.col("purchased_at")))
+    short = fact.where(F.isnotnull("history")).withColumn("found", F.try_element_at(begun, F.lit(-1)))
+    long = fact.where(F.isnull("history"))
     # One row per party and second bounds a day of even the busiest seller.
     moment = F.struct(key, "purchased_at").alias("moment")
-    resolved = join_as_of(distinct_rows(fact, key, "purchased_at"), changes, key, "purchased_at", "since", out="found")
-    placed = lookup(fact.select("*", moment), resolved.select(moment, "found"), "moment")
-    return placed.select(*fact.drop("purchased_at").columns, f"found.{version_key}")
+    resolved = join_as_of(distinct_rows(long, key, "purchased_at"), changes, key, "purchased_at", "since", out="found")
+    placed = lookup(long.select("*", moment), resolved.select(moment, "found"), "moment")
+    columns = *fact.drop("purchased_at", "history").columns, f"found.{version_key}"
+    return short.select(*columns).union(placed.select(*columns))
 
 
 def _purchase_times(star: Tables) -> DataFrame:
-    return purchases(star[schemas.ORDERS]).select("order_id", "purchased_at")
+    single, doubtful = split_repeats(star[schemas.ORDERS], ["order_id"])
+    times = single.select("order_id", parse_time("order_purchase_timestamp").alias("purchased_at"))
+    return times.union(purchases(doubtful).select(times.columns))
 
 
 def _with_repaired_times(inputs: Tables, feed: Table) -> DataFrame:

@@ -1,23 +1,25 @@
 """The four facts.
 
 Each builder either resolves a feed row's keys or says why it can't. Repeated rows are removed first, so that
-copies of one row shrink before any shuffle and can't crowd a lookup.
+copies of one row shrink before any shuffle and can't crowd a lookup. Rows without a copy need no shuffle for that.
 Date keys are computed, not joined: the date dimension holds every valid day of the feeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions import any_of, first_that_applies
+from ordermart.functions import any_of, first_that_applies, wide_hash
 from ordermart.functions.money import TOTAL, or_zero
 from ordermart.functions.times import date_key, parse_time
 from ordermart.operators.joins import lookup
+from ordermart.operators.relational import distinct_rows
+from ordermart.operators.sieves import split_repeats, without_copies
 from ordermart.schemas import FACT_FEEDS, SOURCE_DIGEST, Table, quarantine_table
 from ordermart.sources.inputs import Tables
 from ordermart.sources.scratch import materialize
@@ -43,6 +45,8 @@ class Screened:
 
     fact: Table
     rows: DataFrame
+    carried: Sequence[str] = ()
+    """Further columns, which the rows that load keep for a later step."""
 
     @property
     def quarantine(self) -> Table:
@@ -56,11 +60,11 @@ class Screened:
         """The rows of the fact and of its quarantine, computed in one pass whose result ``keep`` holds."""
         evidence = [name for name in self.quarantine.columns if name not in self.fact.columns]
         only_if_rejected = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in evidence]
-        return self._split(keep(self.rows.select(*self.fact.columns, SOURCE_DIGEST, *only_if_rejected)))
+        return self._split(keep(self.rows.select(*self.fact.columns, SOURCE_DIGEST, *self.carried, *only_if_rejected)))
 
     def _split(self, rows: DataFrame) -> Tables:
         return {
-            self.fact: rows.where(F.isnull("reason")).select(*self.fact.columns, SOURCE_DIGEST),
+            self.fact: rows.where(F.isnull("reason")).select(*self.fact.columns, SOURCE_DIGEST, *self.carried),
             self.quarantine: rows.where(F.isnotnull("reason")).select(self.quarantine.columns),
         }
 
@@ -75,21 +79,27 @@ def dating_time(fact: Table) -> str:
     return next(time for time, key in DATE_ROLES.items() if key == fact.dated_by)
 
 
-def fact_orders(orders: DataFrame, dim_customer: DataFrame) -> Screened:
-    """Orders need exactly one customer row and valid times; carrier and delivery times may be null."""
-    customers = count_matches(dim_customer, "customer_id", "customer_key")
+def fact_orders(orders: DataFrame, dim_customer: DataFrame, carried: Sequence[str] = ()) -> Screened:
+    """Orders need exactly one customer row and valid times; carrier and delivery times may be null.
+
+    An order takes the ``carried`` columns of its customer along.
+    """
+    customers = count_matches(dim_customer, "customer_id", "customer_key", *carried)
     reason = F.coalesce(
         match_fault("matches", "customer"),
         F.when(_is_missing("order_approved_at"), "not_approved").when(_has_bad_time(schemas.ORDERS), "bad_time"),
     )
-    rows = lookup(_prepared(schemas.ORDERS, orders), customers, "customer_id", "left")
-    return _screened(schemas.FACT_ORDERS, rows, reason)
+    rows = lookup(_distinct(schemas.ORDERS, orders), customers, "customer_id", "left")
+    return _screened(schemas.FACT_ORDERS, rows, reason, carried)
 
 
-def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, products: DataFrame) -> Screened:
+def fact_order_items(
+    items: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, products: DataFrame, carried: Sequence[str] = ()
+) -> Screened:
     """Items need exactly one product row, exactly one seller row and a valid time, but no order.
 
-    The ``products`` feed tells an untranslated product from an unknown one.
+    The ``products`` feed tells an untranslated product from an unknown one. An item takes the ``carried`` columns
+    of its seller along.
     """
     catalogue = dim_product.select("product_id", "product_key").unionByName(
         products.select("product_id"), allowMissingColumns=True
@@ -97,30 +107,36 @@ def fact_order_items(items: DataFrame, dim_product: DataFrame, dim_seller: DataF
     product_keys = catalogue.groupBy("product_id").agg(
         F.count("product_key").alias("product_matches"), F.min("product_key").alias("product_key")
     )
-    seller_keys = count_matches(dim_seller, "seller_id", "seller_key", out="seller_matches")
-    rows = lookup(_prepared(schemas.ITEMS, items), product_keys, "product_id", "left")
-    rows = lookup(rows, seller_keys, "seller_id", "left")
+    seller_keys = count_matches(dim_seller, "seller_id", "seller_key", *carried, out="seller_matches")
+    # Each pair of product and seller is resolved once. Items are then shuffled once, with a hash for the two ids.
+    ids = "product_id", "seller_id"
+    offers = lookup(distinct_rows(items, *ids), product_keys, "product_id", "left")
+    offers = lookup(offers, seller_keys, "seller_id", "left").withColumn("offer", wide_hash(*ids))
+    lines = _distinct(schemas.ITEMS, items).withColumn("offer", wide_hash(*ids)).drop(*ids)
+    rows = lookup(lines, offers, "offer", "left")
     reason = F.coalesce(
         F.when(F.col("product_matches") == 0, "untranslated_product"),
         match_fault("product_matches", "product"),
         match_fault("seller_matches", "seller"),
         F.when(_has_bad_time(schemas.ITEMS), "bad_time"),
     )
-    return _screened(schemas.FACT_ITEMS, rows, reason)
+    return _screened(schemas.FACT_ITEMS, rows, reason, carried)
 
 
 def fact_payments(payments: DataFrame, dim_payment_type: DataFrame) -> Screened:
     """Every payment with a type loads, with or without an order."""
-    rows = lookup(_prepared(schemas.PAYMENTS, payments), dim_payment_type, "payment_type", "left")
+    rows = lookup(_distinct(schemas.PAYMENTS, payments), dim_payment_type, "payment_type", "left")
     reason = F.when(F.isnull("payment_type_key"), "unknown_payment_type")
     return _screened(schemas.FACT_PAYMENTS, rows.withColumn("payment_seq", F.col("payment_sequential")), reason)
 
 
 def fact_reviews(reviews: DataFrame, dim_review_score: DataFrame, loaded_orders: DataFrame) -> Screened:
     """Reviews need an id of their own, two valid times and a loaded order. Their text isn't kept."""
-    reviews = _prepared(schemas.REVIEWS, reviews)
-    ids = reviews.groupBy("review_id").agg((F.count("*") > 1).alias("is_shared"))
-    rows = lookup(reviews, ids.where("is_shared"), "review_id", "left")
+    single, doubtful = split_repeats(reviews.select(schemas.REVIEWS.columns), ["review_id"])
+    doubtful = doubtful.distinct()
+    ids = doubtful.groupBy("review_id").agg((F.count("*") > 1).alias("is_shared"))
+    judged = lookup(doubtful, ids.where("is_shared"), "review_id", "left")
+    rows = _prepared(schemas.REVIEWS, judged.unionByName(single, allowMissingColumns=True))
     rows = lookup(with_order_presence(rows, loaded_orders), dim_review_score, "review_score", "left")
     reason = first_that_applies(
         [
@@ -153,12 +169,15 @@ def missing_amounts(rejected_orders: DataFrame, rejected_items: DataFrame, payme
     )
 
 
+def _distinct(feed: Table, rows: DataFrame) -> DataFrame:
+    return _prepared(feed, without_copies(rows.select(feed.columns)))
+
+
 def _prepared(feed: Table, rows: DataFrame) -> DataFrame:
-    """A feed's distinct rows, made narrow before any shuffle: a valid time is held as a moment instead of its text."""
+    """A feed's rows, made narrow for the lookups: a valid time is held as a moment instead of its text."""
     moments = {_moment(time): parse_time(time) for time in feed.times}
     invalid = {time: F.when(F.isnull(_moment(time)), F.col(time)) for time in feed.times}
-    typed = rows.select(feed.columns).withColumns({SOURCE_DIGEST: source_digest(feed), **moments})
-    return typed.withColumns(invalid).distinct()
+    return rows.withColumns({SOURCE_DIGEST: source_digest(feed), **moments}).withColumns(invalid)
 
 
 def _moment(time: str) -> str:
@@ -173,9 +192,9 @@ def _has_bad_time(feed: Table) -> Column:
     return any_of(F.isnull(_moment(time)) if time in feed.required else F.isnotnull(time) for time in feed.times)
 
 
-def _screened(fact: Table, rows: DataFrame, reason: Column) -> Screened:
+def _screened(fact: Table, rows: DataFrame, reason: Column, carried: Sequence[str] = ()) -> Screened:
     feed = FACT_FEEDS[fact]
     keys = {DATE_ROLES[time]: date_key(_moment(time)) for time in feed.times}
     texts = {time: F.coalesce(time, F.col(_moment(time)).cast("string")) for time in feed.times}
-    columns = dict.fromkeys([*fact.columns, *feed.columns, SOURCE_DIGEST, "reason"])
-    return Screened(fact, rows.withColumns({**keys, **texts, "reason": reason}).select(*columns))
+    columns = dict.fromkeys([*fact.columns, *feed.columns, SOURCE_DIGEST, *carried, "reason"])
+    return Screened(fact, rows.withColumns({**keys, **texts, "reason": reason}).select(*columns), carried)

@@ -63,10 +63,10 @@ def build_dimension(table: Table, inputs: Tables, stored: DataFrame | None = Non
     return builder(*(inputs[source] for source in sources), stored)
 
 
-def screen_fact(table: Table, inputs: Tables) -> facts.Screened:
-    """A fact's feed rows, resolved against the earlier waves."""
+def screen_fact(table: Table, inputs: Tables, **options) -> facts.Screened:
+    """A fact's feed rows, resolved against the earlier waves. ``options`` go to the fact's builder."""
     builder, sources = FACT_BUILDERS[table]
-    return builder(*(inputs[source] for source in sources))
+    return builder(*(inputs[source] for source in sources), **options)
 
 
 def in_waves(spark: SparkSession, feeds: Tables, step: Step, tables: Iterable[Table] = STAR) -> Tables:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,9 +50,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many rows each of the block's stages wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteRecords")
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``shuffled_rows``, in compressed bytes."""
+    return _per_stage(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, written = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:
@@ -62,7 +71,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    written += [getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _without_floats(row: tuple) -> str:

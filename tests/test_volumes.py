@@ -5,14 +5,38 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.analytics.dashboards import sales_cube
 from ordermart.models import recommendations
+from ordermart.operators import sieves
+from ordermart.plans import versioned_load
 from ordermart.session import configured
-from tests.helpers import executed_plan, feed_frames, rows_of, shuffled_rows
+from ordermart.warehouse import dimensions, facts
+from tests.helpers import executed_plan, feed_frames, frame, rows_of, shuffled_bytes, shuffled_rows
 from tests.shops import small_shop
 
+ROWS = 5000
+# Ids are made so long that little else counts. This is what one such column weighs.
+ID_BYTES = ROWS * 256
+
+
+def with_long_ids(like: DataFrame, rows: int = ROWS, **numbers: str) -> DataFrame:
+    """Copies of a first row in which each named column holds a made-up id, one per value of an expression."""
+    ids = {
+        name: F.expr(f"sha2('{name}' || ({number}), 512) || sha2(({number}) || '{name}', 512)")
+        for name, number in numbers.items()
+    }
+    values = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(like.schema, like.first())}
+    return like.sparkSession.range(rows, numPartitions=2).withColumns(values | ids).drop("id")
+
+
+@pytest.fixture(scope="module")
+def feeds(spark):
+    return feed_frames(spark, small_shop())
+
 
 @pytest.fixture(autouse=True)
 def without_broadcasts(spark):
@@ -34,8 +58,7 @@ def test_suggestions_are_shuffled_as_lists_and_add_up_however_customers_are_cut(
     assert rows_of(recommendations.recommend(history)) == whole
 
 
-def test_the_cube_is_rolled_up_in_more_tasks_as_items_grow(spark):
-    feeds = feed_frames(spark, small_shop())
+def test_the_cube_is_rolled_up_in_more_tasks_as_items_grow(spark, feeds):
     catalogue = feeds[schemas.PRODUCTS], feeds[schemas.TRANSLATION], feeds[schemas.SELLERS]
 
     def tasks(count: int) -> int:
@@ -43,3 +66,43 @@ def test_the_cube_is_rolled_up_in_more_tasks_as_items_grow(spark):
         return int(re.search(r"hashpartitioning\(order_id#\d+, (\d+)\), REPARTITION", executed_plan(cube))[1])
 
     assert [tasks(count) for count in (10, 1_000_000, 10_000_000)] == [4, 8, 80]
+
+
+@pytest.mark.parametrize("words", [1, sieves.SIEVE_WORDS], ids=["full", "roomy"])
+def test_a_sieve_loses_no_row(spark, monkeypatch, words):
+    monkeypatch.setattr(sieves, "SIEVE_WORDS", words)
+    rows = spark.range(900).selectExpr("nullif(id % 600, 7) AS key", "if(id % 2 = 0, 'even', NULL) AS note")
+    assert rows_of(sieves.without_copies(rows)) == rows_of(rows.distinct())
+    wanted = spark.range(200, 500).selectExpr("int(id) AS key")
+    assert sieves.possibly_among(rows, wanted, ["key"]).where("key BETWEEN 200 AND 499").count() == 400
+
+
+def test_items_are_shuffled_once_and_without_their_product_and_seller_ids(spark, feeds):
+    items = with_long_ids(feeds[schemas.ITEMS], order_id="greatest(id, 9)", product_id="id div 50", seller_id="0")
+    products = with_long_ids(feeds[schemas.PRODUCTS], 99, product_id="id")
+    catalogue = dimensions.dim_product(products, dimensions.dim_category(feeds[schemas.TRANSLATION]))
+    sellers = dimensions.dim_seller(with_long_ids(feeds[schemas.SELLERS], 1, seller_id="id"))
+    with shuffled_bytes(spark) as stages:
+        loaded, rejected = facts.fact_order_items(items, catalogue, sellers, products).tables().values()
+    assert loaded.count() == ROWS - 9 - 50
+    unknown = items.join(products, "product_id", "left_anti").select(*items.columns, F.lit("unknown_product"))
+    assert rows_of(rejected) == rows_of(unknown)
+    assert sum(stages) < 1.7 * ID_BYTES
+
+
+def test_long_and_short_histories_both_give_the_version_at_purchase(spark, database):
+    days = [f"2022-12-{day:02}" for day in range(1, 21)] + ["2023-02-01", "2024-01-01"]
+    moves = (f"{n},c1,u1,{10000 + n},Alba,AA,{day} 00:00:00,{day} 00:00:00" for n, day in enumerate(days))
+    exports = (f"s1,{10000 + n},Alba,AA,{day}" for n, day in enumerate(days))
+    shop = small_shop({schemas.CUSTOMER_UPDATES: "\n".join(moves), schemas.SELLER_SNAPSHOTS: "\n".join(exports)})
+    inputs = {table: frame(spark, table, shop.get(table, [])) for table in versioned_load.INPUTS}
+    star = versioned_load.rebuild_versioned(inputs, database)
+
+    def versions(fact: schemas.Table, dimension: schemas.Table, party: str) -> list[tuple]:
+        numbers = dict(star[dimension].select(f"{party}_key", "version").collect())
+        return sorted((row.order_id, numbers[row[f"{party}_version_key"]]) for row in star[fact].collect())
+
+    orders = versions(schemas.VERSIONED_ORDERS, schemas.DIM_CUSTOMER_VERSION, "customer")
+    assert orders == [("o1", 21), ("o2", 22), ("o3", 1), ("o4", 1), ("o5", 1)]
+    items = versions(schemas.VERSIONED_ITEMS, schemas.DIM_SELLER_VERSION, "seller")
+    assert items == [("o1", 20), ("o1", 20), ("o2", 21), ("o3", 20), ("o6", 21)]
