@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import parse_date
 from ordermart.operators.relational import filter_present
+from ordermart.operators.sieves import possibly_among
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -53,10 +54,12 @@ def join_order_header(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a large table whose key occurs in ``rows``.
 
-    Spark broadcasts the keys if they measure small, and then merely scans the table.
+    Spark broadcasts the keys if they measure small, and then merely scans the table. If they don't, a sieve
+    keeps most of the other rows out of the shuffle.
     """
     key = list(key)
-    return stored.join(rows.select(key).distinct(), key, "left_semi").select(stored.columns)
+    likely = possibly_among(stored, rows, key)
+    return likely.join(rows.select(key).distinct(), key, "left_semi").select(stored.columns)
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from ordermart import schemas
 from ordermart.analytics.dashboards import sales_cube
 from ordermart.models import recommendations
 from ordermart.operators import sieves
+from ordermart.operators.joins import narrowed_to
 from ordermart.plans import versioned_load
 from ordermart.session import configured
 from ordermart.warehouse import dimensions, facts
@@ -106,3 +107,11 @@ def test_long_and_short_histories_both_give_the_version_at_purchase(spark, datab
     assert orders == [("o1", 21), ("o2", 22), ("o3", 1), ("o4", 1), ("o5", 1)]
     items = versions(schemas.VERSIONED_ITEMS, schemas.DIM_SELLER_VERSION, "seller")
     assert items == [("o1", 20), ("o1", 20), ("o2", 21), ("o3", 20), ("o6", 21)]
+
+
+def test_a_table_is_narrowed_without_being_shuffled(spark):
+    stored = spark.range(50_000).selectExpr("string(id) AS key", "id AS value")
+    with shuffled_rows(spark) as stages:
+        narrowed = rows_of(narrowed_to(stored, stored.where("value % 100 = 0"), ["key"]).select("value"))
+    assert narrowed == [(value,) for value in range(0, 50_000, 100)]
+    assert max(stages) < 1000
