@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.operators.joins import lookup, narrowed_to
 from ordermart.operators.relational import union_all
+from ordermart.operators.sieves import possibly_among, split_repeats
 from ordermart.schemas import DIMENSIONS, FACT_FEEDS, SOURCE_DIGEST, STAR, Table, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables, no_rows, with_missing_feeds
@@ -84,7 +85,7 @@ def _extend_fact(fact: Table, inputs: Tables, warehouse: Database, needs_order:
     quarantine = quarantine_table(feed)
     earlier = _concerned_rejects(feed, inputs, warehouse)
     tried = inputs[feed].select(feed.columns).union(earlier.drop("reason"))
-    new_rows = materialize(_not_loaded(tried.distinct(), fact, warehouse))
+    new_rows = _not_loaded(tried, fact, warehouse)
 
     rejected = new_rows.where("is_contested").select(*feed.columns, F.lit("repeated_key").alias("reason"))
     if not new_rows.isEmpty():
@@ -111,11 +112,17 @@ def _not_loaded(rows: DataFrame, fact: Table, warehouse: Database) -> DataFrame:
     feed = FACT_FEEDS[fact]
     key = F.struct(*feed.key).alias("key")
     digests = warehouse.read_digests(fact).toDF(*feed.key, SOURCE_DIGEST)
-    claims = narrowed_to(digests, rows, feed.key).unionByName(rows.select(*feed.key), allowMissingColumns=True)
-    per_key = claims.groupBy(*feed.key).agg(F.count("*").alias("claims"), F.max(SOURCE_DIGEST).alias("loaded"))
-    compared = lookup(rows.select("*", key), per_key.where("claims > 1").select(key, "claims", "loaded"), "key", "left")
-    new = compared.where(~source_digest(feed).eqNullSafe(F.col("loaded")))
-    return new.select(*feed.columns, F.isnotnull("claims").alias("is_contested"))
+    likely = possibly_among(digests, rows, feed.key)
+    fresh, doubtful = split_repeats(rows, feed.key, likely)
+    digested = doubtful.withColumn(SOURCE_DIGEST, source_digest(feed))
+    unloaded = digested.join(likely, digests.columns, "left_anti").select(feed.columns).distinct()
+    new = materialize(fresh.withColumn("is_fresh", F.lit(True)).union(unloaded.withColumn("is_fresh", F.lit(False))))
+
+    differing = new.where("NOT is_fresh")
+    claims = narrowed_to(digests, differing, feed.key).select(key).union(differing.select(key))
+    compared = lookup(differing.select("*", key), claims.groupBy("key").count().where("count > 1"), "key", "left")
+    judged = materialize(compared).unionByName(new.where("is_fresh"), allowMissingColumns=True)
+    return judged.select(*feed.columns, F.isnotnull("count").alias("is_contested"))
 
 
 def _screen(fact: Table, inputs: Tables, untranslated: DataFrame, needs_order: bool) -> Screened:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions import wide_hash
 from ordermart.functions.money import TOTAL, or_zero, total
 from ordermart.functions.times import day_from_key, year_month
 from ordermart.operators.relational import union_all
@@ -76,13 +77,13 @@ def partition_totals(warehouse: Database) -> DataFrame:
 def table_changes(before: Tables, after: Tables) -> DataFrame:
     """Per table: the rows that a load added, its rows now, its highest key and the rows altered or lost.
 
-    The result is computed at once. In a larger plan, Spark would take comparisons of the same folders
-    at different times for one and the same.
+    Rows are compared by a 128-bit hash of all their columns. The result is computed at once. In a larger
+    plan, Spark would take comparisons of the same folders at different times for one and the same.
     """
 
     def changes(table: Table) -> DataFrame:
         both = before[table].withColumn("_now", F.lit(False)).union(after[table].withColumn("_now", F.lit(True)))
-        per_row = both.groupBy(table.columns)
+        per_row = both.groupBy(wide_hash(*table.columns), *(table.key if table in DIMENSIONS else ()))
         copies = per_row.agg(F.count_if("_now").alias("_new"), F.count_if(~F.col("_now")).alias("_old"))
         highest = or_zero(F.max(F.when(F.col("_new") > 0, F.col(table.key[0])))) if table in DIMENSIONS else F.lit(None)
         return copies.agg(

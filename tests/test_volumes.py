@@ -13,7 +13,7 @@ from ordermart.analytics.dashboards import sales_cube
 from ordermart.models import recommendations
 from ordermart.operators import sieves
 from ordermart.operators.joins import narrowed_to
-from ordermart.plans import versioned_load
+from ordermart.plans import append_load, versioned_load
 from ordermart.session import configured
 from ordermart.warehouse import dimensions, facts
 from tests.helpers import executed_plan, feed_frames, frame, rows_of, shuffled_bytes, shuffled_rows
@@ -115,3 +115,12 @@ def test_a_table_is_narrowed_without_being_shuffled(spark):
         narrowed = rows_of(narrowed_to(stored, stored.where("value % 100 = 0"), ["key"]).select("value"))
     assert narrowed == [(value,) for value in range(0, 50_000, 100)]
     assert max(stages) < 1000
+
+
+def test_a_repeated_delivery_meets_the_stored_rows_in_one_join(spark, feeds, database):
+    delivery = {schemas.PAYMENTS: with_long_ids(feeds[schemas.PAYMENTS], order_id="id")}
+    for passes in (1, 3):
+        with shuffled_bytes(spark) as stages:
+            stored = append_load.append_delivery(delivery, database)
+        assert stored[schemas.FACT_PAYMENTS].count() == ROWS
+        assert round(sum(stages) / ID_BYTES) <= passes
