@@ -59,7 +59,7 @@ def feeds_in(spark: SparkSession, folder: str) -> list[Table]:
     return [feed for feed, name in FILE_NAMES.items() if filesystem.exists(spark, f"{folder}/{name}")]
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write a folder of CSV files. Nulls and empty text become empty fields; nothing is trimmed."""
     rows.write.mode(mode).options(
         header=True,
@@ -70,14 +70,17 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path)
+    ).csv(path, compression=compression)
 
 
-def write_export(spark: SparkSession, feeds: Tables, folder: str) -> None:
-    """Write each feed to a CSV folder of its own, named as ``read_export`` expects, in place of an earlier one."""
+def write_export(spark: SparkSession, feeds: Tables, folder: str, compression: str | None = None) -> None:
+    """Write each feed to a CSV folder of its own, named as ``read_export`` expects, in place of an earlier one.
+
+    A file with a ``compression`` such as ``gzip`` is read by one task, but holds at most ``RECORDS_PER_FILE`` records.
+    """
 
     def export(feed: Table) -> None:
-        write_csv(feeds[feed].select(feed.columns), f"{folder}/{FILE_NAMES[feed]}", "overwrite")
+        write_csv(feeds[feed].select(feed.columns), f"{folder}/{FILE_NAMES[feed]}", "overwrite", compression)
 
     run_together(spark, export, feeds)
 

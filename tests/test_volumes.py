@@ -15,6 +15,7 @@ from ordermart.operators import sieves
 from ordermart.operators.joins import narrowed_to
 from ordermart.plans import append_load, versioned_load
 from ordermart.session import configured
+from ordermart.sources import csv_files
 from ordermart.warehouse import dimensions, facts
 from tests.helpers import executed_plan, feed_frames, frame, rows_of, shuffled_bytes, shuffled_rows
 from tests.shops import small_shop
@@ -124,3 +125,13 @@ def test_a_repeated_delivery_meets_the_stored_rows_in_one_join(spark, feeds, dat
             stored = append_load.append_delivery(delivery, database)
         assert stored[schemas.FACT_PAYMENTS].count() == ROWS
         assert round(sum(stages) / ID_BYTES) <= passes
+
+
+def test_a_compressed_export_is_smaller_and_reads_back_the_same(spark, feeds, tmp_path):
+    reviews = with_long_ids(feeds[schemas.REVIEWS], review_id="id")
+    reviews = reviews.withColumn("review_comment_message", F.lit('two "quoted",\nlines'))
+    csv_files.write_export(spark, {schemas.REVIEWS: reviews}, str(tmp_path), "gzip")
+    assert sum(file.stat().st_size for file in tmp_path.glob("*/part-*")) < 0.7 * ID_BYTES
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        read = csv_files.read_export(spark, str(tmp_path), [schemas.REVIEWS])
+        assert rows_of(read[schemas.REVIEWS]) == rows_of(reviews)
