@@ -103,8 +103,13 @@ def _concerned_rejects(feed: Table, inputs: Tables, warehouse: Database) -> Data
     if not warehouse.exists(quarantine):
         return no_rows(warehouse.spark, quarantine.schema)
     rejected = warehouse.read(quarantine)
-    causes = (feed, *feed.parents.values())
-    return materialize(union_all(narrowed_to(rejected, inputs[cause], cause.key) for cause in causes).distinct())
+
+    def concerned(cause: Table) -> DataFrame:
+        # Either side may be the large one, so each is thinned out by the other.
+        likely = possibly_among(rejected, inputs[cause], cause.key)
+        return narrowed_to(rejected, possibly_among(inputs[cause], likely, cause.key), cause.key)
+
+    return materialize(union_all(map(concerned, (feed, *feed.parents.values()))).distinct())
 
 
 def _not_loaded(rows: DataFrame, fact: Table, warehouse: Database) -> DataFrame:

@@ -135,3 +135,13 @@ def test_a_compressed_export_is_smaller_and_reads_back_the_same(spark, feeds, tm
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
         read = csv_files.read_export(spark, str(tmp_path), [schemas.REVIEWS])
         assert rows_of(read[schemas.REVIEWS]) == rows_of(reviews)
+
+
+def test_held_rows_meet_late_parents_without_shuffling_either_side(spark, feeds, database):
+    held = with_long_ids(feeds[schemas.ORDERS], order_id="id", customer_id="id")
+    database.write_table(schemas.quarantine_table(schemas.ORDERS), held.withColumn("reason", F.lit("unknown_customer")))
+    customers = with_long_ids(feeds[schemas.CUSTOMERS], customer_id=f"id + {ROWS - 20}")
+    with shuffled_bytes(spark) as stages:
+        released = append_load._concerned_rejects(schemas.ORDERS, feeds | {schemas.CUSTOMERS: customers}, database)
+    assert released.count() == 20
+    assert sum(stages) < 0.5 * ID_BYTES
