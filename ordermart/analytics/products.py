@@ -15,6 +15,7 @@ from ordermart.functions.money import ratio, round_money, total
 from ordermart.functions.times import month_start
 from ordermart.operators import baskets
 from ordermart.operators.joins import join_order_header, lookup
+from ordermart.operators.numbering import stand_ins
 from ordermart.operators.quantiles import quantile, ranked_values
 from ordermart.operators.relational import sum_by
 from ordermart.operators.windows import group_sum, over_blocks, row_number, running_sum
@@ -85,10 +86,12 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
 @keeping_only_result
 def centrality(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Per product ever bought with another: its number of ``neighbours`` and its PageRank ``score``."""
-    members = baskets.shared_baskets(_order_products(items))
+    orders, products = stand_ins(items, "order_id", "basket"), stand_ins(items, "product_id", "item")
+    numbered = lookup(lookup(items, orders, "order_id"), products, "product_id", "left")
+    members = baskets.shared_baskets(numbered.select("basket", "item").distinct())
     measures = baskets.neighbour_counts, partial(baskets.page_rank, iterations=iterations, damping=damping)
     neighbours, scores = run_together(items.sparkSession, lambda measure: measure(members), measures).values()
-    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
+    return neighbours.join(scores, "item").join(products, "item").select("product_id", "neighbours", "score")
 
 
 def frequent_category_sets(

@@ -104,16 +104,19 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
 def item_classes(members: DataFrame, *carried: str) -> DataFrame:
     """Per ``item`` and ``tier`` with a basket: its ``class``, the ``class_size`` and its classes ``above``, by tier.
 
-    A class is named by the exclusive or of its baskets' 128-bit hashes, so no item's baskets are ever collected.
+    A class is told by the exclusive or of its baskets' 128-bit hashes, so no item's baskets are ever collected.
+    It then goes by a number, which is much cheaper to shuffle.
     """
     halves = ("high", "low")
     hashes = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in halves]
     tiers = members.groupBy("item", *carried, _tier()).agg(*hashes)
     downwards = Window.partitionBy("item").orderBy(F.desc("tier"))
-    named = tiers.withColumn("class", F.struct(*(F.bit_xor(half).over(downwards).alias(half) for half in halves)))
+    named = tiers.withColumn("name", F.struct(*(F.bit_xor(half).over(downwards).alias(half) for half in halves)))
+    named = materialize(named.drop(*halves))
+    sizes = named.groupBy("name").agg(F.count("*").alias("class_size"))
+    numbered = lookup(named, materialize(sizes.withColumn("class", F.monotonically_increasing_id())), "name")
     higher = F.collect_list(F.struct("tier", "class")).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
-    classes = named.withColumn("above", higher).drop(*halves)
-    return materialize(lookup(classes, classes.groupBy("class").agg(F.count("*").alias("class_size")), "class"))
+    return materialize(numbered.drop("name").withColumn("above", higher))
 
 
 def class_links(members: DataFrame, classes: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:

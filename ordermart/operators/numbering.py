@@ -1,11 +1,13 @@
-"""Gapless numbers for dimension rows, order lines and copies of a row."""
+"""Gapless numbers for dimension rows, order lines and copies of a row, and short stand-ins for ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.relational import distinct_rows
 from ordermart.operators.windows import over_blocks, row_number, running_sum
+from ordermart.sources.scratch import materialize
 
 # Changing the number of buckets changes which row gets which key.
 KEY_BUCKETS = 4096
@@ -29,6 +31,11 @@ def surrogate_key(rows: DataFrame, key: str, after: int = 0, copies: str | None
     return numbered.select((F.col("_number") + after).alias(key), *content)
 
 
+def stand_ins(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """Each value of a column with a number of its own, to shuffle in its place. Stored, it is safe from retries."""
+    return materialize(distinct_rows(rows, column).withColumn(out, F.monotonically_increasing_id()))
+
+
 def number_lines(rows: DataFrame, parent: str, order_by: str, out: str) -> DataFrame:
     """Number each parent's lines from 1, by an integer column that is unique within the parent."""
     block = F.floor(F.col(order_by) / BLOCK_ROWS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.analytics.dashboards import sales_cube
+from ordermart.analytics.products import centrality
 from ordermart.models import recommendations
 from ordermart.operators import sieves
 from ordermart.operators.joins import narrowed_to
@@ -145,3 +146,12 @@ def test_held_rows_meet_late_parents_without_shuffling_either_side(spark, feeds,
         released = append_load._concerned_rejects(schemas.ORDERS, feeds | {schemas.CUSTOMERS: customers}, database)
     assert released.count() == 20
     assert sum(stages) < 0.5 * ID_BYTES
+
+
+def test_the_network_of_products_is_worked_out_on_numbers(spark, feeds):
+    """Orders of two products each form one ring."""
+    items = with_long_ids(feeds[schemas.ITEMS], order_id="id div 2", product_id=f"(id + 1) div 2 % {ROWS // 2}")
+    with shuffled_bytes(spark) as stages:
+        ranked = rows_of(centrality(items, iterations=2))
+    assert ranked == [(name, 2, pytest.approx(2 / ROWS)) for (name,) in rows_of(items.select("product_id").distinct())]
+    assert sum(stages) < 8 * ID_BYTES
