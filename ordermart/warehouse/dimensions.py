@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.times import SUNDAY, date_key, date_parts, day_of_week
-from ordermart.operators.joins import lookup_key, narrowed_to
+from ordermart.operators.joins import lookup_key
 from ordermart.operators.numbering import surrogate_key
 from ordermart.operators.relational import conform_columns, distinct_rows
+from ordermart.operators.sieves import possibly_among
 from ordermart.operators.timeline import union_dates
 
 # Feed columns and their names in the warehouse.
@@ -72,7 +73,7 @@ def dim_product(products: DataFrame, categories: DataFrame, stored: DataFrame |
     attributes = schemas.DIM_PRODUCT.attributes
     members = linked.select(attributes)
     if stored is not None:
-        members = members.exceptAll(narrowed_to(stored, products, ["product_id"]).select(attributes))
+        members = members.exceptAll(possibly_among(stored, products, ["product_id"]).select(attributes))
     counted = members.groupBy(attributes).agg(F.count("*").alias("copies"))
     return surrogate_key(counted, "product_key", after=highest_key(stored, "product_key"), copies="copies")
 
@@ -99,6 +100,7 @@ def highest_key(dimension: DataFrame | None, key: str) -> int:
 
 def _keyed(members: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     if stored is not None:
-        namesakes = narrowed_to(stored, members, members.columns[:1])
+        ids = distinct_rows(members, members.columns[0])
+        namesakes = possibly_among(stored, ids, ids.columns)
         members = members.subtract(namesakes.select(members.columns))
     return surrogate_key(members, key, after=highest_key(stored, key))

@@ -155,3 +155,13 @@ def test_the_network_of_products_is_worked_out_on_numbers(spark, feeds):
         ranked = rows_of(centrality(items, iterations=2))
     assert ranked == [(name, 2, pytest.approx(2 / ROWS)) for (name,) in rows_of(items.select("product_id").distinct())]
     assert sum(stages) < 8 * ID_BYTES
+
+
+def test_new_members_are_found_without_shuffling_the_stored_dimension(spark, feeds, database):
+    customers = with_long_ids(feeds[schemas.CUSTOMERS], customer_id="id")
+    stored = database.write_table(schemas.DIM_CUSTOMER, dimensions.dim_customer(customers))
+    delivered = with_long_ids(customers, 10, customer_id=f"id + {ROWS - 8}")
+    with shuffled_rows(spark) as stages:
+        added = dimensions.dim_customer(delivered, stored).collect()
+    assert sorted(row.customer_key for row in added) == [ROWS + 1, ROWS + 2]
+    assert max(stages) < 100
