@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import check_foreign_key, check_not_null, check_primary_key, check_width
 from ordermart.operators.relational import union_all
+from ordermart.operators.sieves import split_repeats
 from ordermart.quality.checks import broken_column_rules
-from ordermart.schemas import Table
+from ordermart.schemas import Kind, Table
 from ordermart.session import run_together
 from ordermart.sources.inputs import Tables
 
@@ -57,7 +58,10 @@ def _offenders(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:
     """What each check finds, with at least ``column_name``, ``rule`` and ``n``."""
     rows = star[table]
     key = ", ".join(table.key)
-    yield check_primary_key(rows, table.key).withColumns({"column_name": F.lit(key), "rule": F.lit("primary_key")})
+    # The hash of an id is cheaper to shuffle than the id. That of a number is not.
+    has_id = any(field.kind is Kind.ID for field in table.fields if field.name in table.key)
+    repeats = check_primary_key(split_repeats(rows, table.key)[1] if has_id else rows, table.key)
+    yield repeats.withColumns({"column_name": F.lit(key), "rule": F.lit("primary_key")})
     for parent in dict.fromkeys(table.parents.values()):
         columns = [name for name in table.parents if table.parents[name] == parent]
         yield check_foreign_key(rows, columns, star[parent], parent.key[0]).withColumn("rule", F.lit("foreign_key"))

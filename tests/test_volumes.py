@@ -18,6 +18,7 @@ from ordermart.plans import append_load, versioned_load
 from ordermart.session import configured
 from ordermart.sources import csv_files
 from ordermart.warehouse import dimensions, facts
+from ordermart.warehouse.audit import violations
 from tests.helpers import executed_plan, feed_frames, frame, rows_of, shuffled_bytes, shuffled_rows
 from tests.shops import small_shop
 
@@ -165,3 +166,13 @@ def test_new_members_are_found_without_shuffling_the_stored_dimension(spark, fee
         added = dimensions.dim_customer(delivered, stored).collect()
     assert sorted(row.customer_key for row in added) == [ROWS + 1, ROWS + 2]
     assert max(stages) < 100
+
+
+def test_the_audit_shuffles_only_the_keys_that_may_repeat(spark, feeds):
+    payments = with_long_ids(frame(spark, schemas.FACT_PAYMENTS, [("o", 1, 1, 1, 5)]), order_id="greatest(id, 2)")
+    star = {schemas.FACT_PAYMENTS: payments}
+    star[schemas.DIM_PAYMENT_TYPE] = dimensions.dim_payment_type(feeds[schemas.PAYMENTS])
+    with shuffled_bytes(spark) as stages:
+        found = rows_of(violations(star, schemas.FACT_PAYMENTS))
+    assert found == [("fact_payments", "order_id, payment_seq", "primary_key", 3)]
+    assert sum(stages) < 0.2 * ID_BYTES
