@@ -12,6 +12,7 @@ from ordermart.functions import wide_hash
 from ordermart.functions.money import TOTAL, or_zero, total
 from ordermart.functions.times import day_from_key, year_month
 from ordermart.operators.relational import union_all
+from ordermart.operators.sieves import split_repeats
 from ordermart.schemas import DIMENSIONS, FACT_FEEDS, STAR, Table, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.inputs import Tables
@@ -110,7 +111,9 @@ def reconciliation(feeds: Tables, warehouse: Database) -> DataFrame:
         def amount(fate: str) -> Column:
             return total(F.when(F.col("fate") == fate, F.col("amount")))
 
-        offered = entries(feeds[feed].groupBy(feed.columns).count(), "offered", F.col("count"))
+        single, doubtful = split_repeats(feeds[feed].select(feed.columns), feed.columns)
+        counted = doubtful.groupBy(feed.columns).count().union(single.withColumn("count", F.lit(1)))
+        offered = entries(counted, "offered", F.col("count"))
         loaded = entries(warehouse.read(fact), "loaded", F.lit(0))
         rejected = entries(warehouse.read_or_empty(quarantine_table(feed)), "rejected", F.lit(0))
         delivered = or_zero(F.sum("copies"))

@@ -19,6 +19,7 @@ from ordermart.session import configured
 from ordermart.sources import csv_files
 from ordermart.warehouse import dimensions, facts
 from ordermart.warehouse.audit import violations
+from ordermart.warehouse.totals import reconciliation
 from tests.helpers import executed_plan, feed_frames, frame, rows_of, shuffled_bytes, shuffled_rows
 from tests.shops import small_shop
 
@@ -176,3 +177,12 @@ def test_the_audit_shuffles_only_the_keys_that_may_repeat(spark, feeds):
         found = rows_of(violations(star, schemas.FACT_PAYMENTS))
     assert found == [("fact_payments", "order_id, payment_seq", "primary_key", 3)]
     assert sum(stages) < 0.2 * ID_BYTES
+
+
+def test_reconciliation_shuffles_only_the_rows_that_may_repeat(spark, feeds, database):
+    database.create_missing(schemas.FACT_FEEDS)
+    payments = with_long_ids(feeds[schemas.PAYMENTS], order_id="greatest(id, 2)")
+    with shuffled_bytes(spark) as stages:
+        accounts = rows_of(reconciliation(feeds | {schemas.PAYMENTS: payments}, database))
+    assert ("fact_payments", ROWS, 2, 0, 0, ROWS - 2) in [account[:6] for account in accounts]
+    assert sum(stages) < 0.2 * ID_BYTES
