@@ -68,4 +68,4 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Store a step's result in the shared checkpoint folder and free the shuffle files that led to it."""
     with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        return materialize(rows, compression=None)

@@ -105,7 +105,7 @@ def train_language_model(
     sample = labelled.where(ticket < documents_per_language).select(language.alias("language"), "text")
     with temporary_results(labelled.sparkSession):
         counted = sample.distinct().mapInArrow(_count_words, "language int, word string, count long")
-        words = materialize(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
+        words = materialize(counted.groupBy("language", "word").agg(F.sum("count").alias("count")), compression=None)
         for _ in range(iterations):
             model = model_from(_expectation(words, model))
     return model

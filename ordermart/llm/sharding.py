@@ -41,7 +41,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     packed = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_CELLS // shards)
     permuted = packed.sortWithinPartitions(_draw(seed, F.monotonically_increasing_id()))
     # All later steps follow from the stored tags, so a retried task can't see a different permutation.
-    tagged = materialize(permuted.withColumn("tag", F.monotonically_increasing_id()))
+    tagged = materialize(permuted.withColumn("tag", F.monotonically_increasing_id()), compression=None)
     tagged = tagged.withColumn("partition", F.shiftright("tag", _POSITION_BITS))
 
     sizes = dict(sorted(tagged.groupBy("partition").count().collect()))

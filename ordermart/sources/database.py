@@ -16,7 +16,7 @@ from ordermart.schemas import SOURCE_DIGEST, Table
 from ordermart.session import run_together
 from ordermart.sources import filesystem
 from ordermart.sources.inputs import Tables, no_rows
-from ordermart.sources.scratch import scratch_folder
+from ordermart.sources.scratch import COMPRESSION, scratch_folder
 
 _MONTH_COLUMNS = "year int, month int"
 
@@ -69,7 +69,8 @@ class Database:
             # Without the rebalance, which also splits large months, every task would leave a small file in every month.
             by_month = rows.withColumns(months).hint("rebalance", *months)
             writer = by_month.sortWithinPartitions(*months, table.dated_by).write.partitionBy(*months)
-        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path(table.name))
+        writer = writer.mode(mode).options(partitionOverwriteMode="static", compression=COMPRESSION)
+        writer.parquet(self.path(table.name))
         return self.read(table)
 
     def write_all(self, tables: Tables, mode: str = "overwrite") -> Tables:
@@ -78,7 +79,7 @@ class Database:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table that has no declaration, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.path(name), compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def reset(self, tables: Iterable[Table]) -> None:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.session import is_local
 from ordermart.sources import filesystem
 
+# Ids repeat too rarely for Snappy to shorten them, but their few distinct characters let Zstandard do so.
+COMPRESSION = "zstd"
+
 _cleanup: ContextVar[ExitStack] = ContextVar("cleanup")
 
 
@@ -28,7 +31,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{(root or _folder_of_this_process()).rstrip('/')}/ordermart-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = COMPRESSION) -> DataFrame:
     """Compute rows once and return them read back from shared storage.
 
     This cuts the lineage in a way that survives lost executors. Being Parquet, the copy also lets

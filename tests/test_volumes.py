@@ -186,3 +186,9 @@ def test_reconciliation_shuffles_only_the_rows_that_may_repeat(spark, feeds, dat
         accounts = rows_of(reconciliation(feeds | {schemas.PAYMENTS: payments}, database))
     assert ("fact_payments", ROWS, 2, 0, 0, ROWS - 2) in [account[:6] for account in accounts]
     assert sum(stages) < 0.2 * ID_BYTES
+
+
+def test_stored_ids_take_less_room_than_their_text(feeds, database, tmp_path):
+    payments = with_long_ids(feeds[schemas.PAYMENTS], order_id="id")
+    assert rows_of(database.write_table(schemas.staging_table(schemas.PAYMENTS), payments)) == rows_of(payments)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * ID_BYTES
