partition_facts_by_month: pick out a reloaded month once

Symptom: Reloading one month read the whole feeds and the other stored months again in every step.
Evidence: The reload scanned the order, item and review feeds 5, 5 and 12 times, and each audit rule searched the other months anew.
Fix: The month's feed rows, rival reviews and related rows of other months are stored once in scratch space and read from there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2429 -> 1902 s, shuffle 5.99 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 15.28 -> 9.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 170 MB; at 6 GB of input CPU 6953 -> 6695 s, shuffle 37.66 -> 37.32 GB, spill 0.00 -> 0.00 GB, read 90.73 -> 58.37 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1957 -> 2150 s, shuffle 6.03 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 15.15 -> 9.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import narrowed_to
+from ordermart.operators.relational import union_all
 from ordermart.plans.append_load import extend_dimensions
-from ordermart.schemas import DATED_FACTS, FACT_FEEDS, FACT_ORDERS, FACT_REVIEWS, PAYMENTS, REVIEWS, Table
+from ordermart.schemas import DATED_FACTS, FACT_FEEDS, FACT_ITEMS, FACT_ORDERS, FACT_REVIEWS, PAYMENTS, REVIEWS, Table
+from ordermart.session import run_together
 from ordermart.sources.database import Database, month_folder
 from ordermart.sources.inputs import Tables
-from ordermart.sources.scratch import cache, temporary_results
+from ordermart.sources.scratch import cache, materialize, temporary_results
 from ordermart.warehouse.audit import require_identified, require_valid
 from ordermart.warehouse.facts import Screened, dating_time
 from ordermart.warehouse.star import in_waves, screen_fact
@@ -21,21 +23,28 @@ def reload_month(feeds: Tables, warehouse: Database, year: int, month: int) -> N
 
     Stored dimension rows keep their keys, and missing ones are appended. The month is written and audited beside
     the warehouse and only then switched in, so a failure leaves the old rows readable.
+
+    The month's feed rows, and the rows of other months that bear on them, are picked out once and kept in scratch
+    storage. The steps that need them then cost as much as the month does, however long the history is.
     """
     spark = warehouse.spark
 
     def in_month(fact: Table) -> Column:
-        return F.startswith(dating_time(fact), F.lit(f"{year:04}-{month:02}-")).eqNullSafe(True)
+        time = F.col(dating_time(fact))
+        return time.isNotNull() & time.startswith(f"{year:04}-{month:02}-")
+
+    def month_of_feed(fact: Table) -> DataFrame:
+        return materialize(feeds[FACT_FEEDS[fact]].where(in_month(fact)))
 
-    delivery = {feed: rows for feed, rows in feeds.items() if feed is not PAYMENTS}
-    delivery |= {FACT_FEEDS[fact]: feeds[FACT_FEEDS[fact]].where(in_month(fact)) for fact in DATED_FACTS}
-    require_identified(delivery)
-    # A review of any other month may contest the id of one of this month.
-    rivals = {REVIEWS: narrowed_to(feeds[REVIEWS], delivery[REVIEWS], REVIEWS.key)}
     days = year * 10000 + month * 100, year * 10000 + month * 100 + 99
     others = {fact: warehouse.read(fact).where(~F.col(fact.dated_by).between(*days)) for fact in DATED_FACTS}
 
     with temporary_results(spark), warehouse.drafts() as drafts:
+        delivery = {feed: rows for feed, rows in feeds.items() if feed is not PAYMENTS}
+        delivery |= {FACT_FEEDS[fact]: rows for fact, rows in run_together(spark, month_of_feed, DATED_FACTS).items()}
+        require_identified(delivery)
+        # A review of any other month may contest the id of one of this month.
+        rivals = {REVIEWS: materialize(narrowed_to(feeds[REVIEWS], delivery[REVIEWS], REVIEWS.key))}
 
         def draft(fact: Table, inputs: Tables) -> Tables:
             if fact is FACT_REVIEWS:
@@ -56,9 +65,14 @@ def reload_month(feeds: Tables, warehouse: Database, year: int, month: int) -> N
 
 def _with_neighbours(drafted: Tables, others: Tables, replaced: Tables) -> Tables:
     """The month's facts with the rows of other months that share a key with them, or that they are tied to."""
-    near = {fact: narrowed_to(others[fact], drafted[fact], fact.key) for fact in DATED_FACTS}
+
+    def with_rows(fact: Table, near: DataFrame) -> DataFrame:
+        return drafted[fact].union(materialize(near.distinct()))
+
+    items = with_rows(FACT_ITEMS, narrowed_to(others[FACT_ITEMS], drafted[FACT_ITEMS], FACT_ITEMS.key))
+    namesakes = narrowed_to(others[FACT_REVIEWS], drafted[FACT_REVIEWS], FACT_REVIEWS.key)
     dependent = narrowed_to(others[FACT_REVIEWS], replaced[FACT_ORDERS], FACT_ORDERS.key)
-    near[FACT_REVIEWS] = near[FACT_REVIEWS].union(dependent)
-    reviewed = narrowed_to(others[FACT_ORDERS], near[FACT_REVIEWS].union(drafted[FACT_REVIEWS]), FACT_ORDERS.key)
-    near[FACT_ORDERS] = near[FACT_ORDERS].union(reviewed)
-    return {fact: drafted[fact].union(near[fact].distinct()) for fact in DATED_FACTS}
+    reviews = with_rows(FACT_REVIEWS, namesakes.union(dependent))
+    named = union_all(rows.select(*FACT_ORDERS.key) for rows in (drafted[FACT_ORDERS], reviews))
+    orders = with_rows(FACT_ORDERS, narrowed_to(others[FACT_ORDERS], named, FACT_ORDERS.key))
+    return {FACT_ORDERS: orders, FACT_ITEMS: items, FACT_REVIEWS: reviews}

@@ -60,6 +60,11 @@ def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _per_stage(spark, "shuffleWriteBytes")
 
 
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``shuffled_rows``, for the rows that each stage read from its sources."""
+    return _per_stage(spark, "inputRecords")
+
+
 @contextmanager
 def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, written = spark.sparkContext, uuid.uuid4().hex, []
