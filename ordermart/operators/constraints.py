@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions import any_of
 from ordermart.functions.times import is_bad_time
 from ordermart.operators.relational import filter_present
 
@@ -17,23 +18,28 @@ def check_primary_key(rows: DataFrame, key: Sequence[str], copies: Column | None
     return rows.groupBy(*key).agg(n.alias("n")).where(F.col("n") > 1)
 
 
-def check_foreign_key(child: DataFrame, columns: Sequence[str], parent: DataFrame, key: str) -> DataFrame:
+def check_foreign_key(
+    child: DataFrame, columns: Sequence[str], parent: DataFrame, key: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Per ``column_name``, each non-null ``missing_value`` that no parent row holds, and its number of rows ``n``.
 
     All columns that point to one parent are checked together. Their values and the parent's keys are
-    counted in a single aggregate, so there is no join for a hot value to skew.
+    counted in a single aggregate, so there is no join for a hot value to skew. ``within`` names further
+    columns of both tables, in which the parent row has to agree too and by which the result is broken down.
     """
-    uses = child.unpivot([], list(columns), "column_name", "missing_value")
-    values = filter_present(uses.union(parent.select(F.lit(None), key)), "missing_value")
+    uses = child.unpivot(list(within), list(columns), "column_name", "missing_value")
+    values = filter_present(uses.union(parent.select(*within, F.lit(None), key)), "missing_value")
     counts = [F.count_if(F.col("column_name") == name).alias(name) for name in columns]
-    per_value = values.groupBy("missing_value").agg(F.bool_or(F.isnull("column_name")).alias("_held"), *counts)
-    missing = per_value.where("NOT _held").unpivot("missing_value", list(columns), "column_name", "n")
-    return missing.where("n > 0").select("column_name", "missing_value", "n")
+    held = F.bool_or(F.isnull("column_name")).alias("_held")
+    per_value = values.groupBy(*within, "missing_value").agg(held, *counts)
+    missing = per_value.where("NOT _held").unpivot([*within, "missing_value"], list(columns), "column_name", "n")
+    return missing.where("n > 0").select(*within, "column_name", "missing_value", "n")
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that hold nulls, as ``check_columns`` reports them."""
-    return check_columns(rows, required=columns)
+    # Parquet counts its nulls, so with this filter the row groups that have none aren't read.
+    return check_columns(rows.where(any_of(map(F.isnull, columns))), required=columns)
 
 
 def check_width(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ordermart.operators.constraints import check_foreign_key, check_not_null, c
 from ordermart.operators.relational import union_all
 from ordermart.operators.sieves import split_repeats
 from ordermart.quality.checks import broken_column_rules
-from ordermart.schemas import Kind, Table
+from ordermart.schemas import Field, Kind, Table
 from ordermart.session import run_together
 from ordermart.sources.inputs import Tables
 
@@ -62,9 +62,27 @@ def _offenders(star: Tables, table: Table, widths: bool) -> Iterator[DataFrame]:
     has_id = any(field.kind is Kind.ID for field in table.fields if field.name in table.key)
     repeats = check_primary_key(split_repeats(rows, table.key)[1] if has_id else rows, table.key)
     yield repeats.withColumns({"column_name": F.lit(key), "rule": F.lit("primary_key")})
-    for parent in dict.fromkeys(table.parents.values()):
-        columns = [name for name in table.parents if table.parents[name] == parent]
-        yield check_foreign_key(rows, columns, star[parent], parent.key[0]).withColumn("rule", F.lit("foreign_key"))
+    # Ids and numbers are checked apart, so that no number has to be shuffled as text.
+    for is_text in (False, True):
+        if pointers := [field for field in table.fields if field.parent and field.is_text == is_text]:
+            yield _dangling(rows, pointers, star).withColumn("rule", F.lit("foreign_key"))
     yield check_not_null(rows, table.required)
     if widths and table.widths:
         yield check_width(rows, table.widths)
+
+
+def _dangling(rows: DataFrame, pointers: Sequence[Field], star: Tables) -> DataFrame:
+    """The ``column_name`` and rows ``n`` of each value that its parent lacks. One scan of the rows serves all parents.
+
+    Values are stacked under the ``position`` of their column, and a parent's keys under those that point to it.
+    """
+
+    def keys_of(parent: Table) -> DataFrame:
+        positions = [at for at, field in enumerate(pointers) if field.parent == parent]
+        return star[parent].select(F.explode(F.lit(positions)), parent.key[0]).toDF("position", "value")
+
+    names = [field.name for field in pointers]
+    values = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
+    keys = union_all(map(keys_of, dict.fromkeys(field.parent for field in pointers)))
+    missing = check_foreign_key(values, ["value"], keys, "value", within=["position"])
+    return missing.select(F.get(F.lit(names), "position").alias("column_name"), "n")

@@ -11,9 +11,9 @@ from ordermart.plans.month_load import reload_month
 from ordermart.schemas import ITEMS, ORDERS, REVIEWS, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
-from ordermart.warehouse.audit import ConstraintError
+from ordermart.warehouse.audit import ConstraintError, require_identified, violations
 from ordermart.warehouse.star import load_tables
-from tests.helpers import feed_frames, rows_of, scanned_rows
+from tests.helpers import feed_frames, frame, rows_of, scanned_rows
 from tests.shops import small_shop
 
 ROWS = 20_000
@@ -67,3 +67,33 @@ def test_a_reload_is_refused_for_keys_that_other_months_hold(spark, copy):
         "fact_orders.order_id primary_key: 2 rows",
         "fact_reviews.review_id primary_key: 2 rows",
     ]
+
+
+def test_the_audit_reads_a_fact_once_for_its_key_and_once_for_all_parents(spark, loaded):
+    with scanned_rows(spark) as stages:
+        assert rows_of(violations(loaded.read_all(schemas.STAR), schemas.FACT_ITEMS)) == []
+    assert passes(stages) == 2
+
+
+def test_files_without_nulls_are_not_read_for_missing_values(spark, feeds):
+    with scanned_rows(spark) as stages:
+        require_identified(feeds)
+    assert sum(stages) == 0
+
+
+def test_the_audit_holds_each_column_against_its_own_parent(spark, loaded):
+    day, customer = 20230101, 1
+    orders = [
+        ("fine", customer, "new", day, day, None, None, day),
+        *[("swapped", day, "new", day, customer, customer, None, day)] * 2,
+        (None, None, "new", day, day, customer, None, day),
+    ]
+    star = loaded.read_all(schemas.STAR) | {schemas.FACT_ORDERS: materialize(frame(spark, schemas.FACT_ORDERS, orders))}
+    assert rows_of(violations(star, schemas.FACT_ORDERS).drop("table_name")) == [
+        ("approved_date_key", "foreign_key", 2),
+        ("customer_key", "foreign_key", 2),
+        ("customer_key", "required", 1),
+        ("delivered_carrier_date_key", "foreign_key", 3),
+        ("order_id", "primary_key", 2),
+        ("order_id", "required", 1),
+    ]
