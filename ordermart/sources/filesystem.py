@@ -28,6 +28,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def is_splittable(spark: SparkSession, suffix: str) -> bool:
+    """Whether Spark can cut a text file with this suffix over tasks, which most compression codecs rule out."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(hadoop.fs.Path(f"file{suffix}"))
+    return codec is None or hadoop.io.compress.SplittableCompressionCodec._java_lang_class.isInstance(codec)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a location that doesn't exist yet."""
     (system, old), (_, new) = resolve(spark, source), resolve(spark, target)

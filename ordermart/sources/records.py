@@ -2,7 +2,8 @@
 
 Spark cuts text files at line ends, but a line end inside quotes doesn't end a record. Whether a split starts
 inside quotes follows from the number of quotes before it, which a first scan counts per split. Each task then
-joins its own lines into records, and only the few records that straddle two splits are shuffled.
+joins its own lines into records, and only the few records that straddle two splits are shuffled. Files whose
+compression keeps them in one piece need no first scan.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions import any_of
+from ordermart.sources import filesystem
 from ordermart.sources.scratch import materialize
 
 # A record that is still open after this much text is taken for a stray quote.
 MAX_RECORD_BYTES = 64 << 20
 
+_CODEC_SUFFIXES = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 # The functions that run inside tasks travel with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,7 +36,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Each non-empty ``record`` after the first line of every file, without its LF or CRLF ending."""
     files = spark.read.text(path, lineSep="\n")
     lines = _with_split(files)
-    continued = _continued_splits(_with_split(files.where("_metadata.file_block_length < _metadata.file_size")))
+    continued = _continued_splits(_with_split(_of_split_files(files)))
     if continued.isEmpty():
         records = _joined(lines.withColumn("opener", F.lit(None).cast("long"))).select("text")
     else:
@@ -68,6 +73,16 @@ def _with_split(text_files: DataFrame, *others) -> DataFrame:
     return text_files.select(*split, "value", *others)
 
 
+def _of_split_files(text_files: DataFrame) -> DataFrame:
+    """The lines of the files that are cut over several tasks.
+
+    Spark tests a file's name before it opens the file, but the length of a split only on each line that it has read.
+    """
+    whole = [suffix for suffix in _CODEC_SUFFIXES if not filesystem.is_splittable(text_files.sparkSession, suffix)]
+    splittable = text_files.where(~any_of(map(F.col("_metadata.file_name").endswith, whole)))
+    return splittable.where("_metadata.file_block_length < _metadata.file_size")
+
+
 def _continued_splits(lines: DataFrame) -> DataFrame:
     """The splits that start inside quotes, each with the split in which its record began, the ``opener``.
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from ordermart.sources import csv_files
 from ordermart.sources.batches import BatchTable, KeyedTable, RunningTotals
 from ordermart.sources.scratch import keeping_only_result, materialize, scratch_folder, temporary_results
 from tests import shops
-from tests.helpers import feed_frames, frame, in_order, rows_of
+from tests.helpers import feed_frames, frame, in_order, rows_of, scanned_rows
 
 PAYMENT_HEADER = ",".join(schemas.PAYMENTS.columns)
 
@@ -81,6 +82,21 @@ def test_a_file_reads_the_same_however_it_is_split(spark, tmp_path, split_bytes,
         assert rows_of(read) == in_order((f"o{n}", 1, written[field], 1, n + 0.5) for n, field in enumerate(fields))
 
 
+def test_a_gzipped_file_is_read_once_also_beside_a_split_one(spark, tmp_path):
+    # Payments whose type spans two lines, made up for this test.
+    text = "\n".join([PAYMENT_HEADER, *['o,1,"two\nlines",,2'] * 100, "", ""]).encode()
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text))
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    payment = ("o", 1, "two\nlines", None, 2)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        with scanned_rows(spark) as stages:
+            assert rows_of(csv_files.read_feed(spark, schemas.PAYMENTS, str(tmp_path))) == [payment] * 100
+        assert sum(stages) == text.count(b"\n")
+
+        (tmp_path / "plain.gz.csv").write_bytes(text)
+        assert rows_of(csv_files.read_feed(spark, schemas.PAYMENTS, str(tmp_path))) == [payment] * 200
+
+
 def test_tables_are_replaced_or_appended_to(spark, database):
     table = schemas.DIM_REVIEW_SCORE
     row = spark.createDataFrame([("ignored", 5, 1)], "other string, review_score long, review_score_key int")
