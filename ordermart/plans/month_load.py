@@ -15,7 +15,7 @@ from ordermart.sources.inputs import Tables
 from ordermart.sources.scratch import cache, materialize, temporary_results
 from ordermart.warehouse.audit import require_identified, require_valid
 from ordermart.warehouse.facts import Screened, dating_time
-from ordermart.warehouse.star import in_waves, screen_fact
+from ordermart.warehouse.star import in_waves, save_cached_fact, screen_fact
 
 
 def reload_month(feeds: Tables, warehouse: Database, year: int, month: int) -> None:
@@ -53,7 +53,8 @@ def reload_month(feeds: Tables, warehouse: Database, year: int, month: int) -> N
             screened = Screened(fact, screen_fact(fact, inputs).rows.where(in_month(fact)))
             tables = screened.tables(cache)
             still_rejected = warehouse.read_or_empty(screened.quarantine).where(~in_month(fact))
-            return drafts.write_all(tables | {screened.quarantine: tables[screened.quarantine].union(still_rejected)})
+            tables[screened.quarantine] = tables[screened.quarantine].union(still_rejected)
+            return save_cached_fact(fact, tables, drafts)
 
         dimensions = extend_dimensions(delivery, warehouse)
         drafted = in_waves(spark, delivery | rivals | dimensions, draft, DATED_FACTS)

@@ -90,7 +90,13 @@ def save_table(table: Table, inputs: Tables, database: Database) -> Tables:
     if table in DIMENSION_BUILDERS:
         return {table: database.write_table(table, build_dimension(table, inputs))}
     with temporary_results(database.spark):
-        return database.write_all(screen_fact(table, inputs).tables(cache))
+        return save_cached_fact(table, screen_fact(table, inputs).tables(cache), database)
+
+
+def save_cached_fact(fact: Table, tables: Tables, database: Database) -> Tables:
+    """Write a fact, and then the tables that read the same cache. Side by side, each write would compute its rows."""
+    stored = {fact: database.write_table(fact, tables[fact])}
+    return stored | database.write_all({table: rows for table, rows in tables.items() if table != fact})
 
 
 def draft_table(table: Table, inputs: Tables) -> Tables:

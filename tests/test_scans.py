@@ -12,7 +12,7 @@ from ordermart.schemas import ITEMS, ORDERS, REVIEWS, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
 from ordermart.warehouse.audit import ConstraintError, require_identified, violations
-from ordermart.warehouse.star import load_tables
+from ordermart.warehouse.star import load_tables, save_table
 from tests.helpers import feed_frames, frame, rows_of, scanned_rows
 from tests.shops import small_shop
 
@@ -97,3 +97,19 @@ def test_the_audit_holds_each_column_against_its_own_parent(spark, loaded):
         ("order_id", "primary_key", 2),
         ("order_id", "required", 1),
     ]
+
+
+def test_a_quarantine_is_written_from_the_cache_that_its_fact_has_filled(spark, feeds, loaded, database, monkeypatch):
+    write_table, steps = database.write_table, []
+
+    def recorded(table, *args):
+        steps.append(f"start {table.name}")
+        stored = write_table(table, *args)
+        steps.append(f"end {table.name}")
+        return stored
+
+    monkeypatch.setattr(database, "write_table", recorded)
+    saved = save_table(schemas.FACT_ITEMS, feeds | loaded.read_all(schemas.DIMENSIONS), database)
+    assert steps[:3] == ["start fact_order_items", "end fact_order_items", "start rejected_order_items"]
+    for table in (schemas.FACT_ITEMS, quarantine_table(ITEMS)):
+        assert rows_of(saved[table]) == rows_of(loaded.read(table))
