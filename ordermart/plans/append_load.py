@@ -100,14 +100,14 @@ def _extend_fact(fact: Table, inputs: Tables, warehouse: Database, needs_order:
 def _concerned_rejects(feed: Table, inputs: Tables, warehouse: Database) -> DataFrame:
     """The quarantined rows that have the key of a delivered row, or that name a delivered parent."""
     quarantine = quarantine_table(feed)
-    if not warehouse.exists(quarantine):
+    if not warehouse.exists(quarantine) or (rejected := warehouse.read(quarantine)).isEmpty():
         return no_rows(warehouse.spark, quarantine.schema)
-    rejected = warehouse.read(quarantine)
 
     def concerned(cause: Table) -> DataFrame:
         # Either side may be the large one, so each is thinned out by the other.
-        likely = possibly_among(rejected, inputs[cause], cause.key)
-        return narrowed_to(rejected, possibly_among(inputs[cause], likely, cause.key), cause.key)
+        keys = inputs[cause].select(*cause.key)
+        likely = possibly_among(rejected, keys, cause.key)
+        return narrowed_to(rejected, materialize(possibly_among(keys, likely, cause.key)), cause.key)
 
     return materialize(union_all(map(concerned, (feed, *feed.parents.values()))).distinct())
 
@@ -115,19 +115,35 @@ def _concerned_rejects(feed: Table, inputs: Tables, warehouse: Database) -> Data
 def _not_loaded(rows: DataFrame, fact: Table, warehouse: Database) -> DataFrame:
     """Distinct feed rows, but for those already loaded. A row ``is_contested`` if another has or wants its key."""
     feed = FACT_FEEDS[fact]
-    key = F.struct(*feed.key).alias("key")
+    free, taken = _free_and_taken(rows, fact, warehouse)
+    fresh, doubtful = split_repeats(free, feed.key)
+    differing = doubtful.distinct().withColumn("key", F.struct(*feed.key))
+    compared = lookup(differing, differing.groupBy("key").count().where("count > 1"), "key", "left")
+    judged = (
+        fresh.withColumn("is_contested", F.lit(False)),
+        compared.select(*feed.columns, F.isnotnull("count").alias("is_contested")),
+        taken.distinct().withColumn("is_contested", F.lit(True)),
+    )
+    return materialize(union_all(judged))
+
+
+def _free_and_taken(rows: DataFrame, fact: Table, warehouse: Database) -> tuple[DataFrame, DataFrame]:
+    """The feed rows whose key isn't stored, and those whose key is held by a different row.
+
+    One join drops the rows that are loaded already, so that no later step reads them again.
+    """
+    feed = FACT_FEEDS[fact]
+    if not warehouse.exists(fact):
+        return rows, rows.limit(0)
     digests = warehouse.read_digests(fact).toDF(*feed.key, SOURCE_DIGEST)
-    likely = possibly_among(digests, rows, feed.key)
-    fresh, doubtful = split_repeats(rows, feed.key, likely)
-    digested = doubtful.withColumn(SOURCE_DIGEST, source_digest(feed))
-    unloaded = digested.join(likely, digests.columns, "left_anti").select(feed.columns).distinct()
-    new = materialize(fresh.withColumn("is_fresh", F.lit(True)).union(unloaded.withColumn("is_fresh", F.lit(False))))
-
-    differing = new.where("NOT is_fresh")
-    claims = narrowed_to(digests, differing, feed.key).select(key).union(differing.select(key))
-    compared = lookup(differing.select("*", key), claims.groupBy("key").count().where("count > 1"), "key", "left")
-    judged = materialize(compared).unionByName(new.where("is_fresh"), allowMissingColumns=True)
-    return judged.select(*feed.columns, F.isnotnull("count").alias("is_contested"))
+    likely = possibly_among(digests, rows, feed.key).withColumn("is_taken", F.lit(True))
+    unmatched = rows.join(likely, list(feed.key), "left").where(~source_digest(feed).eqNullSafe(F.col(SOURCE_DIGEST)))
+    new = materialize(unmatched.select(*feed.columns, "is_taken"))
+
+    # A load without an audit may have left several rows under one key, and a copy of any of them counts as loaded.
+    taken = new.where("is_taken").withColumn(SOURCE_DIGEST, source_digest(feed))
+    taken = taken.join(narrowed_to(digests, taken, feed.key), digests.columns, "left_anti")
+    return new.where(F.isnull("is_taken")).select(feed.columns), taken.select(feed.columns)
 
 
 def _screen(fact: Table, inputs: Tables, untranslated: DataFrame, needs_order: bool) -> Screened:

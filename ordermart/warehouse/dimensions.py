append_warehouse_load: stop rereading a delivery in every step

Symptom: Each step of an append went back to the whole delivery and the stored facts, even for rows already known to be loaded.
Evidence: Finding the new rows scanned a feed four times and its fact up to three times. Lookup values and even empty quarantines added more scans.
Fix: What a pass finds is stored and reused: the rows left after one join with the fact, the keys that concern rejected rows, and the lookup values. Empty quarantines are skipped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2045 -> 1689 s, shuffle 6.35 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 6.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 177 MB; at 6 GB of input CPU 6872 -> 5110 s, shuffle 39.62 -> 35.15 GB, spill 0.00 -> 0.00 GB, read 50.95 -> 37.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1881 -> 1688 s, shuffle 6.28 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 175 MB.

@@ -16,6 +16,7 @@ from ordermart.operators.numbering import surrogate_key
 from ordermart.operators.relational import conform_columns, distinct_rows
 from ordermart.operators.sieves import possibly_among
 from ordermart.operators.timeline import union_dates
+from ordermart.sources.scratch import materialize
 
 # Feed columns and their names in the warehouse.
 CUSTOMER_COLUMNS = dict(zip(schemas.CUSTOMERS.columns, schemas.DIM_CUSTOMER.attributes))
@@ -56,12 +57,12 @@ def dim_category(translation: DataFrame, stored: DataFrame | None = None) -> Dat
 
 def dim_payment_type(payments: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The payment types that occur."""
-    return _keyed(distinct_rows(payments, "payment_type"), "payment_type_key", stored)
+    return _keyed_values(payments, "payment_type", "payment_type_key", stored)
 
 
 def dim_review_score(reviews: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The scores that occur, in or out of range. A key needn't equal its score."""
-    return _keyed(distinct_rows(reviews, "review_score"), "review_score_key", stored)
+    return _keyed_values(reviews, "review_score", "review_score_key", stored)
 
 
 def dim_product(products: DataFrame, categories: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -98,6 +99,12 @@ def highest_key(dimension: DataFrame | None, key: str) -> int:
     return 0 if dimension is None else dimension.agg(F.max(key)).first()[0] or 0
 
 
+def _keyed_values(feed: DataFrame, column: str, key: str, stored: DataFrame | None) -> DataFrame:
+    values = distinct_rows(feed, column)
+    # The comparison with the stored values takes two passes, which needn't both go over the whole feed.
+    return _keyed(values if stored is None else materialize(values), key, stored)
+
+
 def _keyed(members: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     if stored is not None:
         ids = distinct_rows(members, members.columns[0])

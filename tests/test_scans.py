@@ -7,14 +7,15 @@ import shutil
 import pytest
 
 from ordermart import schemas
+from ordermart.plans.append_load import append_delivery
 from ordermart.plans.month_load import reload_month
-from ordermart.schemas import ITEMS, ORDERS, REVIEWS, quarantine_table
+from ordermart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, quarantine_table
 from ordermart.sources.database import Database
 from ordermart.sources.scratch import materialize
 from ordermart.warehouse.audit import ConstraintError, require_identified, violations
 from ordermart.warehouse.star import load_tables, save_table
 from tests.helpers import feed_frames, frame, rows_of, scanned_rows
-from tests.shops import small_shop
+from tests.shops import parse, small_shop
 
 ROWS = 20_000
 FEBRUARY = "2023-02-03 10:00:00"
@@ -113,3 +114,36 @@ def test_a_quarantine_is_written_from_the_cache_that_its_fact_has_filled(spark,
     assert steps[:3] == ["start fact_order_items", "end fact_order_items", "start rejected_order_items"]
     for table in (schemas.FACT_ITEMS, quarantine_table(ITEMS)):
         assert rows_of(saved[table]) == rows_of(loaded.read(table))
+
+
+@pytest.mark.parametrize(("rejected", "expected"), [("", 4), ("o9,1,cash,1,1.00\no9,1,cash,1,2.00", 6)])
+def test_loaded_rows_are_not_read_again_after_they_have_met_the_stored_ones(spark, database, rejected, expected):
+    """The fact is read once. The delivery is read for its types, for its keys, whole, and twice for any rejects."""
+    bulk = spark.range(ROWS).selectExpr("'bulk'", "int(id)", "'cash'", "1", "1.00")
+    delivery = {PAYMENTS: materialize(frame(spark, PAYMENTS, parse(PAYMENTS, rejected)).union(bulk))}
+    append_delivery(delivery, database)
+    with scanned_rows(spark) as stages:
+        stored = append_delivery(delivery, database)
+    assert stored[schemas.FACT_PAYMENTS].count() == ROWS
+    assert passes(stages) == expected
+
+
+def test_appending_tells_copies_from_conflicts_among_repeated_and_null_keys(spark, database):
+    def orders(*rows: str) -> list[tuple]:
+        return parse(ORDERS, "\n".join(f"{row},{FEBRUARY},{FEBRUARY},,,{FEBRUARY}" for row in rows))
+
+    first = {
+        CUSTOMERS: parse(CUSTOMERS, "c1,u1,,,"),
+        ORDERS: orders("once,c1,a", "twice,c1,a", "twice,c1,b", "held,c2,a", ",c2,a", ",c2,b"),
+    }
+    load_tables(feed_frames(spark, first), database, schemas.DIM_CUSTOMER, schemas.FACT_ORDERS)
+    resent = orders("once,c1,a", "once,c1,b", "twice,c1,b", "twice,c1,c", "new,c1,a", "rival,c1,a", "rival,c1,b")
+    later = {CUSTOMERS: parse(CUSTOMERS, "c1,u1,,,\nc2,u2,,,") * 2, ORDERS: resent * 2}
+    for delivery in (later, later, {CUSTOMERS: [], ORDERS: []}):
+        stored = append_delivery(feed_frames(spark, delivery), database)
+        assert rows_of(stored[schemas.DIM_CUSTOMER].select("customer_key", "customer_id")) == [(1, "c1"), (2, "c2")]
+        kept = stored[schemas.FACT_ORDERS].select("order_id", "order_status")
+        assert rows_of(kept) == [("held", "a"), ("new", "a"), ("once", "a"), ("twice", "a"), ("twice", "b")]
+        refused = database.read(quarantine_table(ORDERS)).select("order_id", "order_status", "reason")
+        conflicts = [(None, "a"), (None, "b"), ("once", "b"), ("rival", "a"), ("rival", "b"), ("twice", "c")]
+        assert rows_of(refused) == [(*conflict, "repeated_key") for conflict in conflicts]
